@@ -1,5 +1,6 @@
 """Figures read from mergeable summaries whose size does not follow the data's."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,7 @@ def approx_system_overlap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_lateness_quantiles(spark: SparkSession, source: Source, *, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def approx_lateness_quantiles(spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate typical and tail lateness per override reason, to within 0.1% of the group in rank."""
     fractions = F.lit([pct / 100 for pct in percentiles])
     return (

@@ -16,11 +16,12 @@ class Tables:
     """The source tables by name.
 
     A table is the DataFrame given under its name or else ``NAME.parquet`` in ``folder``, which can
-    be one file or a folder of files.
+    be one file or a folder of files. With ``checked``, each is held to its schema when first used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None = None, checked: bool = False, **frames: DataFrame):
         self.spark = spark
+        self._checked = checked
         self._folder = folder
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
@@ -32,10 +33,12 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Self:
         """The same tables with some of them swapped for the given DataFrames."""
-        return type(self)(self.spark, self._folder, **(self._given | frames))
+        return type(self)(self.spark, self._folder, self._checked, **(self._given | frames))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
+            if self._checked:
+                self.check([name])
             if name in self._given:
                 self._opened[name] = self._given[name].select(*SCHEMAS[name])
             else:
@@ -46,6 +49,8 @@ class Tables:
         """A table as a stream: the streaming DataFrame given for it, or the files that land in it."""
         if name in self._given:
             return self[name]
+        if self._checked:
+            self.check([name])
         reader = self.spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only as a glob; this one matches a file or a folder.
         return reader.parquet(self._path(f"{{{name}.parquet}}"))
