@@ -1,3 +1,4 @@
+import itertools
 import os
 from pathlib import Path
 
@@ -5,6 +6,7 @@ import pytest
 
 from afterbill.operators import components, sequences
 from afterbill.session import build_session
+from afterbill.storage.files import Folder
 from tests.builders import odd_rows, write_tables
 
 
@@ -53,3 +55,35 @@ def as_if_huge(monkeypatch):
     """Lower the size limits, so that small input takes the paths meant for hot keys and large graphs."""
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 2)
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 3)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Call with n to kill the job once: its nth version from now is written, but never published."""
+
+    def arm(count: int = 1) -> None:
+        publish, calls = Folder.create_text, itertools.count(1)
+
+        def publish_or_stop(folder, name, text):
+            if next(calls) == count:
+                raise InterruptedError("stopped for the test")
+            publish(folder, name, text)
+
+        monkeypatch.setattr(Folder, "create_text", publish_or_stop)
+
+    return arm
+
+
+@pytest.fixture
+def settings(spark):
+    """Call with SQL settings to change them for one test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
