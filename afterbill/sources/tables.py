@@ -47,11 +47,10 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream: the streaming DataFrame given for it, or the files that land in it."""
+        table = self[name]
         if name in self._given:
-            return self[name]
-        if self._checked:
-            self.check([name])
-        reader = self.spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_batch)
+            return table
+        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only as a glob; this one matches a file or a folder.
         return reader.parquet(self._path(f"{{{name}.parquet}}"))
 

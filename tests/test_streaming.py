@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from afterbill import Journal, Tables
 from afterbill.definitions import sql_definitions
@@ -62,6 +62,11 @@ def test_a_batch_that_was_published_but_not_acknowledged_is_not_applied_twice(sp
     assert [row.overrides for row in stream_staff_sessions(spark, source, tmp_path / "out").collect()] == [1]
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_state_ingest(spark, tmp_path)
+
+
 def test_any_streaming_dataframe_can_be_the_feed(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "1.json").write_text('{"id": 1, "actor_id": 7, "updated_at": "2024-01-01T00:00:00Z"}')
