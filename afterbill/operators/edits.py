@@ -2,33 +2,39 @@
 
 from pyspark.sql import DataFrame
 
-# Each signature hashes the scope with a pattern: the text around a one-character hole, or a whole text.
-_PLACES = "filter(sequence(0, length({text})), i -> i > 0)"
-_HOLES = f"transform({_PLACES}, i -> xxhash64({{scope}}, i, left({{text}}, i - 1), substr({{text}}, i + 1)))"
-_GAPS = "transform(sequence(1, length({text}) + 1), i -> xxhash64({scope}, i, left({text}, i - 1), substr({text}, i)))"
-_WHOLE = "array(xxhash64({scope}, {text}))"
-_SHORTENED = f"transform({_PLACES}, i -> xxhash64({{scope}}, left({{text}}, i - 1) || substr({{text}}, i + 1)))"
-
-
-def _signed(rows: DataFrame, scope: str, text: str, *patterns: str) -> DataFrame:
-    signatures = ", ".join(pattern.format(scope=scope, text=text) for pattern in patterns)
-    texts = rows.select(scope, text).dropna().distinct()
-    return texts.selectExpr(scope, text, f"explode(array_distinct(concat({signatures}))) AS _signature")
-
 
 def within_one_edit(left: DataFrame, right: DataFrame, scope: str, left_text: str, right_text: str) -> DataFrame:
-    """Distinct pairs of texts with equal ``scope`` that differ by at most one code point, with ``distance``.
+    """Join rows with equal ``scope`` whose texts differ by at most one code point, adding ``distance``.
 
     A right text is filed whole and with a hole at each position. A left text asks for the same with
     a hole in place of a character (replacement) or between two (insertion), and whole with or without
-    one character (equality, deletion). Only true matches share a signature, hash collisions aside, so
-    a long common prefix or suffix adds no candidates.
+    one character (equality, deletion). Only true matches share such a signature, so a long common
+    prefix or suffix adds no candidates. Signatures travel as hashes, and the matches are verified.
     """
-    asked = _signed(left, scope, left_text, _HOLES, _GAPS, _WHOLE, _SHORTENED)
-    filed = _signed(right, scope, right_text, _HOLES, _WHOLE)
-    return (
-        asked.join(filed, [scope, "_signature"])
-        .selectExpr(scope, left_text, right_text, f"levenshtein({left_text}, {right_text}, 1) AS distance")
-        .where("distance >= 0")
+
+    def hole(text: str, width: int) -> str:
+        return f"xxhash64({scope}, _i, left({text}, _i - 1), substr({text}, _i + {width}))"
+
+    def without(text: str) -> str:
+        return f"xxhash64({scope}, left({text}, _i - 1) || substr({text}, _i + 1))"
+
+    def places(rows: DataFrame, text: str) -> DataFrame:
+        """Each distinct text once per position. Removing the position past its end leaves it whole."""
+        return rows.select(scope, text).dropna().distinct().selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _i")
+
+    asked = places(left, left_text).selectExpr(
+        scope, left_text, f"explode(array({hole(left_text, 1)}, {hole(left_text, 0)}, {without(left_text)})) AS _signature"
+    )
+    right_id = f"xxhash64({scope}, {right_text}) AS _right"
+    filed = places(right, right_text).selectExpr(
+        right_id, f"if(_i <= length({right_text}), {hole(right_text, 1)}, {without(right_text)}) AS _signature"
+    )
+    matches = (
+        asked.join(filed, "_signature")
+        .drop("_signature")
         .distinct()
+        .join(right.selectExpr("*", right_id), ["_right", scope])
+        .selectExpr("*", f"levenshtein({left_text}, {right_text}, 1) AS distance")
+        .where("distance >= 0")
     )
+    return left.join(matches, [scope, left_text]).drop("_right")

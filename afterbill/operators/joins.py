@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_BLOCK = 4096
@@ -25,6 +25,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrow(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
+    """Drop rows whose ``key`` is not in the one column of ``wanted``, to spare later steps the work.
+
+    Only hashes are compared, which are cheap to send and to sort. Null matches null, and a collision
+    lets an unwanted row through, so results must not depend on the rows being gone.
+    """
+    hashes = wanted.distinct().select(F.xxhash64(*wanted.columns).alias("_wanted"))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def mark_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a boolean column that says whether a row equals some row of ``keys`` in all of its columns."""
     marks = keys.distinct().selectExpr("*", f"true AS {name}")

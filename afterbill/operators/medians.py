@@ -14,11 +14,10 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Spark's own ``median`` gathers a group's values in one task's memory. This ranks the distinct
     values in slices instead. ``rows`` are read more than once, so materialize them if they are costly.
     """
-    values = rows.where(f"{value} IS NOT NULL")
-    counts = values.groupBy(*keys, value).agg(*named(_copies="count(1)"))
     middle = (
-        Sequences.of(counts, keys, [value], like=values)
-        .scan(_up_to=running_sum("_copies"), _rows=key_total("_copies"))
-        .where("2 * _up_to >= _rows AND 2 * (_up_to - _copies) <= _rows")
+        Sequences.of(rows.select(*keys, value).where(f"{value} IS NOT NULL"), keys, [value])
+        .distinct("_ties")
+        .scan(_up_to=running_sum("_ties"), _rows=key_total("_ties"))
+        .where("2 * _up_to >= _rows AND 2 * (_up_to - _ties) <= _rows")
     )
     return middle.rows().groupBy(*keys).agg(*named(median=f"avg({value})"))

@@ -1,26 +1,20 @@
 """Runs of equal values along a sequence, as validity intervals."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from afterbill.operators.sequences import Sequences, following, key_total, position, preceding
 
 
-def value_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, like: DataFrame | None = None
-) -> DataFrame:
-    """One row per run of consecutive rows of a key with the same non-null ``value``.
+def value_runs(sequences: Sequences, value: str, time: str) -> DataFrame:
+    """The first row of each run of consecutive rows with the same non-null ``value``.
 
-    Besides the keys and the value it has ``seq`` (the run's number), ``run_rows``, ``valid_from``
-    (the first order column of its first row) and ``valid_to`` (that of the next run, or null).
+    Added are ``seq`` (the run's number within its key), ``run_rows``, ``valid_from`` (the row's ``time``)
+    and ``valid_to`` (that of the next run, or null).
     """
-    time = order[0]
     starts = (
-        Sequences.of(rows, keys, order, like)
-        .scan(_before=preceding(value), _at=position(), _rows=key_total("1"))
+        sequences.scan(_before=preceding(value), _at=position(), _rows=key_total("1"))
         .where(f"NOT {value} <=> _before")
         .scan(seq=position(), valid_to=following(time), _next_at=following("_at"))
     )
     run_rows = "coalesce(_next_at, _rows + 1) - _at AS run_rows"
-    return starts.rows().selectExpr(*keys, "seq", value, run_rows, f"{time} AS valid_from", "valid_to")
+    return starts.rows().selectExpr("*", run_rows, f"{time} AS valid_from").drop("_before", "_at", "_rows", "_next_at")

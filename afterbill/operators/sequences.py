@@ -80,7 +80,7 @@ def key_total(value: str) -> Measure:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows arranged per key in ascending order. Chained scans and filters share one shuffle."""
+    """Rows arranged per key in ascending order. Chained steps share one shuffle."""
 
     _sliced: DataFrame
     _keys: list[str]
@@ -88,30 +88,45 @@ class Sequences:
     _has_hot_keys: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
-        """Arrange rows by ``keys`` (none for one sequence) and ``order``, which must not tie within a key.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Arrange rows by ``keys`` (none for one sequence) and ``order``, in which only copies may tie.
 
-        This counts and samples the rows at once. If they are costly to compute, materialize them or
-        pass in ``like`` a cheaper DataFrame in which the same columns are distributed similarly.
+        This counts and samples the rows at once, so materialize them first if they are costly.
         """
-        like = rows if like is None else like
         if not keys:
-            keys = ["_all"]
-            rows, like = (frame.selectExpr("*", "0 AS _all") for frame in (rows, like))
-        keys, place = list(keys), f"struct({', '.join(order)})"
-        cuts, most_cuts = _find_cuts(like, keys, place)
-        sliced = rows.selectExpr("*", "0 AS _slice")
+            rows, keys = rows.selectExpr("*", "0 AS _all"), ["_all"]
+        keys, place = list(keys), _place(order)
+        cuts, most_cuts = _find_cuts(rows, keys, place)
         if most_cuts:
-            sliced = lookup(sliced, F.broadcast(cuts), keys, match_nulls=True)
-            for power in reversed(range(most_cuts.bit_length())):
-                halve = f"_slice + if(get(_cuts, _slice + {2**power - 1}) <= {place}, {2**power}, 0)"
-                sliced = sliced.withColumn("_slice", F.expr(halve))
-            sliced = sliced.selectExpr("*", "_cuts IS NOT NULL AS _hot").drop("_cuts")
-        return cls(sliced, keys, list(order), most_cuts > 0)
+            rows = lookup(rows.selectExpr("*", "0 AS _slice"), F.broadcast(cuts), keys, match_nulls=True)
+            # A row's slice is the number of its key's cuts up to it, found by binary search.
+            for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+                passed = f"get(_cuts, _slice + {step - 1}) <= {place}"
+                rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+            rows = rows.selectExpr("*", "_cuts IS NOT NULL AS _hot").drop("_cuts")
+        return cls(rows, keys, list(order), most_cuts > 0)
+
+    def distinct(self, copies: str = "copies") -> Self:
+        """Keep each row once, with the number of its ``copies``.
+
+        Copies are neighbours once the rows are sorted, so this needs no shuffle of its own. Only hot keys
+        are reduced beforehand, because a flood of copies makes its key hot but cannot be cut into slices.
+        """
+        rows = self._sliced.selectExpr("*", "1L AS _copies")
+        if self._has_hot_keys:
+            reduced = rows.where("_hot").groupBy(self._sliced.columns).agg(*named(_copies="count(1)"))
+            rows = rows.where("NOT _hot").union(reduced)
+        window = " ".join(_window(self._partition(), self._order).values())
+        marked = rows.selectExpr(
+            *self._sliced.columns,
+            f"sum(_copies) OVER ({window} RANGE CURRENT ROW) AS {copies}",
+            f"lag({_place(self._order)}) OVER ({window}) <=> {_place(self._order)} AS _repeat",
+        )
+        return replace(self, _sliced=marked.where("NOT _repeat").drop("_repeat"))
 
     def scan(self, **measures: Measure) -> Self:
         """Add one column per measure."""
-        window = _window(self._keys + ["_slice"], self._order)
+        window = _window(self._partition(), self._order)
         inside = {name: m.inside.format(value=f"({m.value})", **window) for name, m in measures.items()}
         scanned = self._sliced.select("*", *named(**inside))
         if self._has_hot_keys:
@@ -119,7 +134,7 @@ class Sequences:
             combined = {
                 name: F.expr(m.combine.format(inside=name, outside=f"_outside_{name}")) for name, m in measures.items()
             }
-            scanned = lookup(scanned, others, self._keys + ["_slice"], match_nulls=True)
+            scanned = lookup(scanned, others, [*self._keys, "_slice"], match_nulls=True)
             scanned = scanned.withColumns(combined).drop(*(f"_outside_{name}" for name in measures))
         return replace(self, _sliced=scanned)
 
@@ -131,15 +146,23 @@ class Sequences:
         """The rows with the columns that were added."""
         return self._sliced.drop("_slice", "_hot", "_all")
 
+    def _partition(self) -> list[str]:
+        # With _hot among the partition columns, the filter for hot rows is pushed below earlier windows.
+        return [*self._keys, "_hot", "_slice"] if self._has_hot_keys else self._keys
+
     def _other_slices(self, measures: dict[str, Measure]) -> DataFrame:
         """What the rest of its key contributes to each slice of a hot key: two rows per cut at most."""
-        place, window = f"struct({', '.join(self._order)})", _window(self._keys, ["_slice"])
+        place, window = _place(self._order), _window(self._keys, ["_slice"])
         summaries = {name: m.summary.format(value=f"({m.value})", place=place) for name, m in measures.items()}
         outside = {f"_outside_{name}": m.outside.format(value=name, **window) for name, m in measures.items()}
         slices = self._sliced.where("_hot").groupBy(*self._keys, "_slice").agg(*named(**summaries))
         return slices.select(*self._keys, "_slice", *named(**outside))
 
 
+def _place(order: Sequence[str]) -> str:
+    return f"struct({', '.join(order)})"
+
+
 def _window(keys: list[str], order: list[str]) -> dict[str, str]:
     return {"partition": f"PARTITION BY {', '.join(keys)}", "order": f"ORDER BY {', '.join(order)}"}
 
@@ -148,23 +171,22 @@ def _find_cuts(rows: DataFrame, keys: list[str], place: str) -> tuple[DataFrame
     """The sorted cut points of every key that is larger than a slice, and the most that one key has.
 
     Slices grow with the input, so whatever its size there are about ``MAX_SLICES`` cuts at most and
-    ``_SAMPLES_PER_SLICE`` times as many sampled rows. That bound is what allows the broadcasts.
+    ``_SAMPLES_PER_SLICE`` times as many sampled rows. That bound is what allows the broadcasts. The
+    cuts are collected, so that a task that is run again finds the same ones.
     """
     spark, total = rows.sparkSession, rows.count()
     slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     slice_rows = max(total // slices, MIN_SLICE_ROWS)
     if total <= slice_rows:
         return None, 0
-    stride = max(slice_rows // _SAMPLES_PER_SLICE, 1)
-    key_list = ", ".join(keys)
+    samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = (
-        rows.where(f"pmod(xxhash64({key_list}, {place}), {stride}) = 0")
-        .selectExpr(*keys, f"{place} AS _place")
-        .distinct()
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {key_list} ORDER BY _place) AS _rank")
-        .where(f"_rank % {slice_rows // stride} = 0")
+        rows.selectExpr(*keys, f"{place} AS _place")
+        .sample(samples_per_slice / slice_rows, seed=0)
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _place) AS _rank")
+        .where(f"_rank % {samples_per_slice} = 0")
         .groupBy(keys)
-        .agg(*named(_cuts="sort_array(collect_list(_place))"))
+        .agg(*named(_cuts="sort_array(collect_set(_place))"))
         .toArrow()
     )
     if not cuts.num_rows:

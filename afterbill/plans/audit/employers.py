@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbill.functions.expressions import named
 from afterbill.operators.joins import lookup
 from afterbill.plans.audit.overrides import audited_overrides, late_overrides
-from afterbill.plans.audit.people import committed_people
-from afterbill.sources.tables import Source, Tables, open_tables
+from afterbill.plans.audit.people import people_behind
+from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.csv_reports import write_report
 from afterbill.storage.journal import Journal
 from afterbill.storage.scratch import materialize
@@ -15,10 +15,6 @@ _STUDENT_AT_SCHOOL = ["student_external_id", "academic_partner_id"]
 _DELIVERED_COLUMNS = ["override_id", "key", "updated_at", "reason", "tuition_eligible", "comment"]
 
 
-def _people(tables: Tables) -> DataFrame:
-    return committed_people(tables.spark, tables).withColumnRenamed("student_id", "student_external_id")
-
-
 def _with_own_employer(overrides: DataFrame, people: DataFrame) -> DataFrame:
     """Count the ``employers`` of the student id at the override's own school, and name a sole one."""
     own = people.groupBy(_STUDENT_AT_SCHOOL).agg(
@@ -38,7 +34,8 @@ def override_employer_by_partner(spark: SparkSession, source: Source) -> DataFra
     ``override_listing`` does, repeats the override or names an employer from another school.
     """
     tables = open_tables(spark, source)
-    people = _people(tables)
+    people = people_behind(tables["tuition_eligibility_overrides"], tables)
+    people = materialize(people.select(*_STUDENT_AT_SCHOOL, "employer_uuid", "ep_name"))
     anywhere = people.groupBy("student_external_id").agg(
         *named(people="count(1)", all_employers="count(DISTINCT employer_uuid)")
     )
@@ -60,7 +57,8 @@ def employer_report_folders(spark: SparkSession, source: Source, output_dir: str
     ``delivery`` and ``manifest`` replace the earlier delivery as a whole, so no stale recipient remains.
     """
     tables = open_tables(spark, source)
-    late = _with_own_employer(late_overrides(tables), _people(tables))
+    late = materialize(late_overrides(tables).select(*_DELIVERED_COLUMNS, *_STUDENT_AT_SCHOOL))
+    late = _with_own_employer(late, people_behind(late, tables))
     records = materialize(late.selectExpr(*_DELIVERED_COLUMNS, "coalesce(employer_uuid, 'unassigned') AS recipient", "ep_name"))
     manifest = records.groupBy("recipient").agg(
         *named(

@@ -7,7 +7,7 @@ from afterbill.functions.money import cents_to_units
 from afterbill.functions.text import link, term_key
 from afterbill.functions.times import seconds_between
 from afterbill.operators.joins import lookup
-from afterbill.plans.audit.lines import latest_lines
+from afterbill.plans.audit.lines import among, latest_lines
 from afterbill.plans.audit.people import school_names
 from afterbill.sources.tables import Source, Tables, open_tables
 
@@ -38,7 +38,9 @@ def flag_status(matched: str) -> Column:
 
 def judged_flags(tables: Tables) -> DataFrame:
     """``standing_flags`` with ``commit_date``, ``status`` and ``late_seconds``."""
-    matched = lookup(standing_flags(tables), latest_lines(tables, "member_uuid"), ["key"], match_nulls=True)
+    flagged_keys = tables["payor_control_flags"].select(term_key("member_uuid").alias("key"))
+    lines = latest_lines(tables, "member_uuid", among(flagged_keys, term_key("member_uuid")))
+    matched = lookup(standing_flags(tables), lines, ["key"], match_nulls=True)
     return (
         matched.selectExpr("*", "line.commit_date")
         .withColumn("status", flag_status(matched="line IS NOT NULL"))

@@ -1,11 +1,14 @@
 """The committed lines of the three billing systems, and the latest one per key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.functions.money import derived_payment_reason
 from afterbill.functions.text import term_key
+from afterbill.operators.joins import narrow
 from afterbill.sources.tables import Source, Tables, open_tables
 
 LINE_COLUMNS = [
@@ -20,29 +23,42 @@ LINE_COLUMNS = [
     "funded_cents",
 ]
 
+LineFilter = Callable[[DataFrame], DataFrame]
+
+
+def every_line(lines: DataFrame) -> DataFrame:
+    """The filter that keeps all lines."""
+    return lines
+
+
+def among(wanted: DataFrame, key: Column | str) -> LineFilter:
+    """The filter for a job that will only look up the lines whose ``key`` is one of the ``wanted``.
+
+    Few lines have an override or a flag. Dropping the others first takes them out of the joins with
+    decisions and commits, and out of every grouping after that.
+    """
+    return lambda lines: narrow(lines, key, wanted)
+
 
 def commit_events(states: DataFrame) -> DataFrame:
     """``line_id`` and ``commit_date`` of every 'Committed' row of the state log, repeats included."""
     return states.where("name = 'Committed'").selectExpr("student_term_line_item_id AS line_id", "set_on AS commit_date")
 
 
-def currently_committed(tables: Tables) -> DataFrame:
+def currently_committed(tables: Tables, keep: LineFilter = every_line) -> DataFrame:
     """The term system's lines that are committed now, with the reason of their current decision."""
     decisions = tables["payment_decisions"].selectExpr("id AS current_payment_decision_id", "payment_reason")
-    return (
-        tables["student_term_line_items"]
-        .where("current_state_name = 'Committed'")
-        .join(decisions, "current_payment_decision_id")
-        .selectExpr(
-            "id AS line_id",
-            "'term' AS source",
-            "term_code",
-            "partner_student_id AS student_id",
-            "member_uuid",
-            "created_at",
-            "payment_reason",
-        )
+    lines = tables["student_term_line_items"].where("current_state_name = 'Committed'")
+    lines = lines.selectExpr(
+        "id AS line_id",
+        "'term' AS source",
+        "term_code",
+        "partner_student_id AS student_id",
+        "member_uuid",
+        "created_at",
+        "current_payment_decision_id",
     )
+    return keep(lines).join(decisions, "current_payment_decision_id").drop("current_payment_decision_id")
 
 
 def invoice_charges(tables: Tables) -> DataFrame:
@@ -79,18 +95,22 @@ def priced_lines(tables: Tables) -> DataFrame:
     return invoice_charges(tables).drop("invoice_id").unionByName(legacy_charges(tables))
 
 
+def line_commits(tables: Tables, keep: LineFilter = every_line) -> DataFrame:
+    """One row per commit of a line in any of the three systems."""
+    term = currently_committed(tables, keep).join(commit_events(tables["line_item_states"]), "line_id")
+    return term.unionByName(keep(priced_lines(tables)), allowMissingColumns=True).select(LINE_COLUMNS)
+
+
 def committed_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Bring the committed lines of the three billing systems into one shape.
 
     A term line appears once per 'Committed' row of its state log. Invoice and legacy lines store no
     payment reason, so theirs is derived from the amounts. Repeats and nulls are kept.
     """
-    tables = open_tables(spark, source)
-    term = currently_committed(tables).join(commit_events(tables["line_item_states"]), "line_id")
-    return term.unionByName(priced_lines(tables), allowMissingColumns=True).select(LINE_COLUMNS)
+    return line_commits(open_tables(spark, source))
 
 
-def billed_lines(tables: Tables) -> DataFrame:
+def billed_lines(tables: Tables, keep: LineFilter = every_line) -> DataFrame:
     """``committed_lines`` with all commits of a term line folded into one row before any join.
 
     A line stuck in a retry loop thus costs no more than any other. ``commits`` counts the folded rows
@@ -110,14 +130,14 @@ def billed_lines(tables: Tables) -> DataFrame:
             )
         )
     )
-    priced = priced_lines(tables).selectExpr(
+    priced = keep(priced_lines(tables)).selectExpr(
         "*",
         "1L AS commits",
         "bigint(commit_date IS NOT NULL) AS dated_commits",
         "commit_date AS first_commit",
         "commit_date AS last_commit",
     )
-    term = currently_committed(tables).join(commits, "line_id").drop("line_id")
+    term = currently_committed(tables, keep).join(commits, "line_id").drop("line_id")
     return term.unionByName(priced, allowMissingColumns=True)
 
 
@@ -133,9 +153,9 @@ def pick_line(commit: str = "commit_date", newest: bool = True, undated_first: b
     return F.expr(f"min_by(struct({commit} AS commit_date, payment_reason, created_at), {rank})")
 
 
-def latest_lines(tables: Tables, person: str) -> DataFrame:
+def latest_lines(tables: Tables, person: str, keep: LineFilter = every_line) -> DataFrame:
     """``key`` and its latest ``line``, for keys made with the ``student_id`` or the ``member_uuid``."""
-    return billed_lines(tables).groupBy(term_key(person).alias("key")).agg(pick_line().alias("line"))
+    return billed_lines(tables, keep).groupBy(term_key(person).alias("key")).agg(pick_line().alias("line"))
 
 
 def latest_line_by_student(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from afterbill.functions.expressions import named
 from afterbill.functions.text import link, term_key
 from afterbill.functions.times import seconds_between
-from afterbill.operators.joins import lookup, mark_matches, repeat_rows
-from afterbill.plans.audit.lines import billed_lines, latest_lines
-from afterbill.plans.audit.people import committed_people, school_names
+from afterbill.operators.joins import lookup, mark_matches, narrow, repeat_rows
+from afterbill.plans.audit.lines import LineFilter, among, billed_lines, latest_lines
+from afterbill.plans.audit.people import people_behind, school_names
 from afterbill.plans.audit.rules import STANDARD_RULE, LatenessRule
 from afterbill.sources.tables import Source, Tables, open_tables
+from afterbill.storage.scratch import materialize
 
 SEARCH_LINK_PREFIX = "https://admin.example.invalid/member-payments?searchTerm="
 SEARCH_LINK_SUFFIX = "&page=0&attribute=studentId"
@@ -41,13 +42,17 @@ def audited_overrides(tables: Tables) -> DataFrame:
     return overrides.join(staff, "actor_id").join(school_names(tables), "academic_partner_id")
 
 
-def student_key_facts(tables: Tables, lines: DataFrame | None = None) -> DataFrame:
-    """One row per student key with its latest ``line`` (or its row of ``lines``) and ``permitted``.
+def overridden(tables: Tables) -> LineFilter:
+    """The filter for the lines whose student key has an override."""
+    return among(keyed_overrides(tables["tuition_eligibility_overrides"]).select("key"), term_key("student_id"))
+
+
+def student_key_facts(tables: Tables, lines: DataFrame) -> DataFrame:
+    """One row per student key that is on the allow-list (``permitted``) or has a row in ``lines``.
 
     Both inputs are already grouped by key. Merging them first leaves the overrides, whose keys can be
     hot, a single join.
     """
-    lines = latest_lines(tables, "student_id") if lines is None else lines
     permitted = tables["permitted_keys"].dropna().distinct().selectExpr("permitted_key AS key", "true AS permitted")
     return lines.join(permitted, "key", "full")
 
@@ -64,7 +69,8 @@ def judge(overrides: DataFrame, key_facts: DataFrame, rule: LatenessRule = STAND
 
 def judged_overrides(tables: Tables, rule: LatenessRule = STANDARD_RULE) -> DataFrame:
     """Every audited override, with all its columns and its verdict."""
-    return judge(audited_overrides(tables), student_key_facts(tables), rule)
+    lines = latest_lines(tables, "student_id", overridden(tables))
+    return judge(audited_overrides(tables), student_key_facts(tables, lines), rule)
 
 
 def late_overrides(tables: Tables, rule: LatenessRule = STANDARD_RULE) -> DataFrame:
@@ -78,11 +84,7 @@ def listed(overrides: DataFrame, tables: Tables, link_prefix: str) -> DataFrame:
     People are counted per student id and employer name before the join and the copies made after it,
     so an id that very many people share is still only a few rows on the lookup side.
     """
-    employers = (
-        committed_people(tables.spark, tables)
-        .groupBy(*named(student_external_id="student_id"), "ep_name")
-        .agg(*named(people="count(1)"))
-    )
+    employers = people_behind(overrides, tables).groupBy("student_external_id", "ep_name").agg(*named(people="count(1)"))
     rows = repeat_rows(lookup(overrides, employers, ["student_external_id"]), "people", "copy")
     rows = rows.withColumn("mp_search_url", link(link_prefix, "student_external_id", SEARCH_LINK_SUFFIX))
     return rows.select("override_id", "created_at", "copy", *LISTING_COLUMNS)
@@ -143,8 +145,10 @@ def unmatched_overrides(spark: SparkSession, source: Source) -> DataFrame:
         .union(charges.select(term_key("student_external_id")))
     )
     unmatched = judged_overrides(tables).where("status = 'unmatched'")
-    unmatched = mark_matches(unmatched, line_keys, "has_line")
-    unmatched = mark_matches(unmatched, billed_lines(tables).selectExpr("student_id AS student_external_id"), "was_billed")
+    unmatched = materialize(unmatched.selectExpr("override_id", "key", "updated_at", "student_external_id AS student_id"))
+    billed = billed_lines(tables, among(unmatched.select("student_id"), "student_id"))
+    unmatched = mark_matches(unmatched, narrow(line_keys, "key", unmatched.select("key")), "has_line")
+    unmatched = mark_matches(unmatched, billed.select("student_id"), "was_billed")
     cause = """CASE WHEN key IS NULL THEN 'no_key'
                     WHEN has_line THEN 'not_committed'
                     WHEN was_billed THEN 'other_term'

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.functions.payloads import with_payload_ids
+from afterbill.operators.joins import narrow
 from afterbill.sources.tables import Source, Tables, open_tables
 
 
@@ -14,20 +15,17 @@ def school_names(tables: Tables) -> DataFrame:
 def committed_people(spark: SparkSession, source: Source) -> DataFrame:
     """List the distinct people on committed term lines with their school and employer.
 
-    The employer is the one named in the JSON of the line's current payment decision. Lines whose
-    decision, school or employer is unknown are left out; the state log is not consulted.
+    The employer is the one named in the JSON of the line's current payment decision; no other payload
+    is parsed. Lines whose decision, school or employer is unknown are left out, and the state log is
+    not consulted.
     """
     tables = open_tables(spark, source)
-    employers = tables["partners"].selectExpr("uuid AS employer_uuid", "name AS ep_name")
-    decisions = with_payload_ids(tables["payment_decisions"]).selectExpr(
-        "id AS current_payment_decision_id", "employee_id", "employer_uuid"
-    )
+    decisions = tables["payment_decisions"].selectExpr("id AS current_payment_decision_id", "supporting_information")
+    lines = tables["student_term_line_items"].where("current_state_name = 'Committed'")
     return (
-        tables["student_term_line_items"]
-        .where("current_state_name = 'Committed'")
-        .join(decisions, "current_payment_decision_id")
+        with_payload_ids(lines.join(decisions, "current_payment_decision_id"))
         .join(school_names(tables), "academic_partner_id")
-        .join(employers, "employer_uuid")
+        .join(tables["partners"].selectExpr("uuid AS employer_uuid", "name AS ep_name"), "employer_uuid")
         .selectExpr(
             "member_uuid",
             "partner_student_id AS student_id",
@@ -39,3 +37,10 @@ def committed_people(spark: SparkSession, source: Source) -> DataFrame:
         )
         .distinct()
     )
+
+
+def people_behind(overrides: DataFrame, tables: Tables) -> DataFrame:
+    """The ``committed_people`` that some overrides may concern, with their id as ``student_external_id``."""
+    lines = narrow(tables["student_term_line_items"], "partner_student_id", overrides.select("student_external_id"))
+    people = committed_people(tables.spark, tables.replacing(student_term_line_items=lines))
+    return people.withColumnRenamed("student_id", "student_external_id")

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,8 @@ def _checked_tables(spark: SparkSession, source: Source, names: list[str], allow
 
 
 def _override_report(tables: Tables, rule: LatenessRule, link_prefix: str) -> _Report:
-    late = materialize(listed(late_overrides(tables, rule), tables, link_prefix))
-    return _Report("late_override_report", newest_first(late).select(LISTING_COLUMNS), OVERRIDE_HEADERS)
+    listing = materialize(listed(materialize(late_overrides(tables, rule)), tables, link_prefix))
+    return _Report("late_override_report", newest_first(listing).select(LISTING_COLUMNS), OVERRIDE_HEADERS)
 
 
 def _flag_reports(tables: Tables, statuses: list[str], link_prefix: str) -> list[_Report]:
@@ -122,4 +123,4 @@ def audit_run(
     counts = _publish(spark, output_dir, overrides, *_flag_reports(tables, ["late", "unmatched"], member_link_prefix))
     print(f"Late flags: {counts['late_flag_report']}")
     print(f"Late overrides: {counts['late_override_report']}")
-    return spark.createDataFrame(list(counts.items()), "report string, row_count bigint")
+    return spark.createDataFrame(pa.table({"report": list(counts), "row_count": list(counts.values())}))

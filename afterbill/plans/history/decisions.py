@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbill.functions.expressions import named
 from afterbill.operators.joins import lookup
 from afterbill.operators.runs import value_runs
+from afterbill.operators.sequences import Sequences
 from afterbill.plans.audit.lines import commit_events
 from afterbill.plans.loads.payloads import classified_payloads
 from afterbill.sources.tables import Source, open_tables
@@ -48,5 +49,5 @@ def member_employer_history(spark: SparkSession, source: Source) -> DataFrame:
         .where("status = 'ok' AND created_at IS NOT NULL AND member_uuid IS NOT NULL")
         .select("member_uuid", "created_at", "id", "employer_uuid")
     )
-    runs = value_runs(sightings, ["member_uuid"], ["created_at", "id"], "employer_uuid")
-    return runs.withColumnRenamed("run_rows", "decisions")
+    runs = value_runs(Sequences.of(sightings, ["member_uuid"], ["created_at", "id"]), "employer_uuid", "created_at")
+    return runs.selectExpr("member_uuid", "seq", "employer_uuid", "run_rows AS decisions", "valid_from", "valid_to")

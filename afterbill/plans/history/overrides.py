@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbill.functions.expressions import named
 from afterbill.functions.text import term_key
 from afterbill.functions.times import seconds_between
-from afterbill.operators.joins import lookup
+from afterbill.operators.joins import lookup, narrow
 from afterbill.operators.sequences import Sequences, following, position, preceding, running_sum
-from afterbill.plans.audit.lines import committed_lines
-from afterbill.plans.audit.overrides import judged_overrides, keyed_overrides
+from afterbill.plans.audit.lines import among, line_commits
+from afterbill.plans.audit.overrides import judged_overrides, keyed_overrides, overridden
 from afterbill.plans.history.states import usable_states
 from afterbill.sources.tables import Source, Tables, open_tables
 from afterbill.storage.scratch import materialize
@@ -41,7 +41,7 @@ def line_state_at_override(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     events = states.unionByName(decisions, allowMissingColumns=True)
-    events = lookup(events, asks.select("line_id").distinct(), ["line_id"], "left_semi").distinct()
+    events = narrow(events, "line_id", asks.select("line_id")).distinct()
     merged = materialize(events).unionByName(asks, allowMissingColumns=True)
     return (
         Sequences.of(merged, ["line_id"], ["at", "asks", "id"])
@@ -59,9 +59,8 @@ def recommits_after_override(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     overrides = _dated_overrides(tables)
-    commits = committed_lines(spark, tables).where("commit_date IS NOT NULL")
-    commits = commits.select(term_key("student_id").alias("key"), "commit_date")
-    commits = materialize(lookup(commits, overrides.select("key").distinct(), ["key"], "left_semi").distinct())
+    commits = line_commits(tables, overridden(tables)).where("commit_date IS NOT NULL")
+    commits = materialize(commits.select(term_key("student_id").alias("key"), "commit_date").distinct())
     merged = commits.selectExpr("*", "commit_date AS at", "1 AS is_commit").unionByName(
         overrides.selectExpr("override_id", "key", "updated_at AS at", "0 AS is_commit"), allowMissingColumns=True
     )
@@ -83,13 +82,13 @@ def late_key_timelines(spark: SparkSession, source: Source) -> DataFrame:
     """Give the full, numbered sequence of line creations, commits and overrides of every key with a late override."""
     tables = open_tables(spark, source)
     verdicts = materialize(judged_overrides(tables).select("key", "updated_at", "status"))
-    lines = committed_lines(spark, tables).withColumn("key", term_key("student_id"))
+    late_keys = verdicts.where("status = 'late' AND key IS NOT NULL").select("key").distinct()
+    lines = line_commits(tables, among(late_keys, term_key("student_id"))).withColumn("key", term_key("student_id"))
     events = lines.selectExpr(
         "key",
         "source AS detail",
         "stack(2, created_at, 1, 'line_created', commit_date, 2, 'line_committed') AS (happened_at, stage, event)",
     ).union(verdicts.selectExpr("key", "status", "updated_at", "3", "'override'"))
-    late_keys = verdicts.where("status = 'late'").select("key").distinct()
     counted = materialize(
         lookup(events.where("happened_at IS NOT NULL"), late_keys, ["key"], "left_semi")
         .groupBy("key", "happened_at", "stage", "event", "detail")

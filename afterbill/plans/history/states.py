@@ -17,7 +17,6 @@ from afterbill.sources.tables import Source, Tables, open_tables
 from afterbill.storage.journal import Journal
 from afterbill.storage.scratch import materialize, write_table
 
-STATE_ORDER = ["set_on", "id"]
 IS_FINISHED = "state IN ('Committed', 'Cancelled')"
 
 
@@ -30,8 +29,7 @@ def usable_states(states: DataFrame, *extra: str) -> DataFrame:
 
 def state_sequences(tables: Tables) -> Sequences:
     """Each line's usable state changes in order, each of them once."""
-    states = usable_states(tables["line_item_states"])
-    return Sequences.of(states.distinct(), ["line_id"], STATE_ORDER, like=states)
+    return Sequences.of(usable_states(tables["line_item_states"]), ["line_id"], ["set_on", "id"]).distinct()
 
 
 def line_state_intervals(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -40,10 +38,10 @@ def line_state_intervals(spark: SparkSession, source: Source, output_dir: str |
     Consecutive changes to the same state are one interval. A line's intervals adjoin, and its last one
     is open.
     """
-    states = usable_states(open_tables(spark, source)["line_item_states"])
-    intervals = value_runs(states.distinct(), ["line_id"], STATE_ORDER, "state", like=states)
+    runs = value_runs(state_sequences(open_tables(spark, source)), "state", "set_on")
+    intervals = runs.selectExpr("line_id", "seq", "state", "run_rows AS events", "valid_from", "valid_to")
     with Journal(spark, output_dir).new_version() as version:
-        return write_table(intervals.withColumnRenamed("run_rows", "events"), version.add("intervals"))
+        return write_table(intervals, version.add("intervals"))
 
 
 def state_transition_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,9 +106,8 @@ def sync_delay_profile(spark: SparkSession, source: Source) -> DataFrame:
         "set_on",
         "synced_at",
     )
-    events = deliveries.groupBy(deliveries.columns).agg(*named(copies="count(1)"))
     # Changes that arrived together are sorted by set_on, so that none of them overtakes another.
-    arrivals = Sequences.of(events, ["lineless", "owner"], ["synced_at", "set_on", "id"], like=deliveries)
+    arrivals = Sequences.of(deliveries, ["owner", "lineless"], ["synced_at", "set_on", "id"]).distinct()
     return (
         arrivals.scan(newest_seen=running_max("set_on"))
         .rows()

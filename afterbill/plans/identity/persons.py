@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbill.functions.expressions import named
 from afterbill.operators.components import connected_components
 from afterbill.operators.joins import lookup
-from afterbill.plans.audit.lines import billed_lines
+from afterbill.plans.audit.lines import among, billed_lines
 from afterbill.plans.audit.overrides import judged_overrides
 from afterbill.sources.tables import Source, Tables, open_tables
 from afterbill.storage.scratch import materialize
@@ -63,12 +63,14 @@ def overrides_matched_by_identity(spark: SparkSession, source: Source) -> DataFr
     overrides = lookup(unmatched, _anchors(ties), _STUDENT, "inner").selectExpr(
         "override_id", "term_code", "updated_at", "anchor AS member_uuid"
     )
-    lines = billed_lines(tables).where("dated_commits > 0").select("member_uuid", "term_code", "dated_commits", "last_commit")
+    overrides = materialize(_with_person(overrides, linked))
+    accounts = overrides.select("member_uuid").union(linked.select("member_uuid"))
+    lines = billed_lines(tables, among(accounts, "member_uuid")).where("dated_commits > 0")
     billed = (
         _with_person(lines, linked)
         .groupBy("person_id", "term_code")
         .agg(*named(line_count="sum(dated_commits)", commit_date="max(last_commit)"))
     )
-    return lookup(_with_person(overrides, linked), billed, ["person_id", "term_code"], "inner").selectExpr(
+    return lookup(overrides, billed, ["person_id", "term_code"], "inner").selectExpr(
         "override_id", "person_id", "line_count", "commit_date", "updated_at > commit_date AS after_commit"
     )

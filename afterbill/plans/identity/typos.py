@@ -35,5 +35,5 @@ def near_miss_student_ids(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
         .select("*", _cleaned("line_term_code", "term"), _cleaned("line_student_id", "stored"))
     )
-    suggestions = within_one_edit(unmatched, billed, "term", "typed", "stored").join(billed, ["term", "stored"])
-    return unmatched.join(suggestions, ["term", "typed"]).select("override_id", "line_term_code", "line_student_id", "distance")
+    suggestions = within_one_edit(unmatched, billed, "term", "typed", "stored")
+    return suggestions.select("override_id", "line_term_code", "line_student_id", "distance")

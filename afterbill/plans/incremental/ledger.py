@@ -10,8 +10,8 @@ from afterbill.functions.expressions import named
 from afterbill.functions.text import term_key
 from afterbill.functions.times import utc_date
 from afterbill.operators.joins import lookup
-from afterbill.plans.audit.lines import committed_lines, pick_line
-from afterbill.plans.audit.overrides import audited_overrides
+from afterbill.plans.audit.lines import line_commits, pick_line
+from afterbill.plans.audit.overrides import audited_overrides, overridden
 from afterbill.plans.audit.rules import STANDARD_RULE
 from afterbill.sources.tables import Source, Tables, open_tables
 from afterbill.storage.journal import Journal
@@ -33,13 +33,8 @@ def _findings(tables: Tables, runs: Sequence[date]) -> DataFrame:
         return rows.withColumn("run", F.explode(F.lit(list(runs)))).where(utc_date(time) < F.col("run"))
 
     permitted = tables["permitted_keys"].toDF("key").distinct()
-    overrides = materialize(
-        lookup(audited_overrides(tables), permitted, ["key"], "left_anti").selectExpr(
-            "override_id", "key", "updated_at", "reason", "tuition_eligible", "false AS permitted"
-        )
-    )
-    lines = committed_lines(tables.spark, tables).withColumn("key", term_key("student_id"))
-    lines = lookup(lines, overrides.select("key").distinct(), ["key"], "left_semi", match_nulls=True)
+    overrides = lookup(audited_overrides(tables), permitted, ["key"], "left_anti").withColumn("permitted", F.lit(False))
+    lines = line_commits(tables, overridden(tables)).withColumn("key", term_key("student_id"))
     latest = seen_by_runs(lines, "commit_date").groupBy("key", "run").agg(pick_line().alias("line"))
     matched = lookup(seen_by_runs(overrides, "updated_at"), latest, ["key", "run"], "inner", match_nulls=True)
     return matched.where(STANDARD_RULE.status() == "late").select("override_id", "key", "run")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afterbill.functions.expressions import named
 from afterbill.functions.times import utc_month_label
 from afterbill.plans.audit.overrides import override_verdicts
-from afterbill.sources.tables import Source
+from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.journal import Journal
 from afterbill.storage.tables import PeriodTable
 
@@ -30,8 +30,12 @@ def store_verdicts(
     journal = Journal(spark, output_dir)
     table = PeriodTable(journal, "verdicts", _SCHEMA)
     period = F.coalesce(utc_month_label("updated_at"), F.lit("undated"))
+    tables = open_tables(spark, source)
+    if periods is not None:
+        overrides = tables["tuition_eligibility_overrides"].where(period.isin(list(periods)))
+        tables = tables.replacing(tuition_eligibility_overrides=overrides)
     with journal.new_version() as version:
-        table.replace(version, override_verdicts(spark, source).withColumn("period", period), periods)
+        table.replace(version, override_verdicts(spark, tables).withColumn("period", period), periods)
     return table.read()
 
 

@@ -49,14 +49,16 @@ def commit_delay_model(
     hasher = FeatureHasher(inputCols=school, categoricalCols=school, outputCol="features", numFeatures=2**14)
     regression = LinearRegression(weightCol="lines", regParam=_PRIOR_ROWS / overall.lines, standardization=False, maxIter=30)
     fitted = Pipeline(stages=[hasher, regression]).fit(schools)
-    held_out = lines.where(F.col("created_at") >= utc_midnight(cutoff))
 
-    def assess(model: PipelineModel) -> Quality:
-        errors = predict_commit_delay(model, held_out).agg(
+    def predict(model: PipelineModel) -> DataFrame:
+        predicted = predict_commit_delay(model, lines.where(F.col("created_at") >= utc_midnight(cutoff)))
+        return predicted.select("line_id", "actual_days", "predicted_days")
+
+    def assess(predicted: DataFrame) -> Quality:
+        errors = predicted.agg(
             F.expr("avg(abs(actual_days - predicted_days)) AS mean_absolute_error"),
             F.avg(F.abs(F.col("actual_days") - overall.median)).alias("median_guess_error"),
         )
         return {"training_lines": overall.lines} | errors.first().asDict()
 
-    predicted = predict_commit_delay(publish_model(spark, output_dir, fitted, assess), held_out)
-    return predicted.select("line_id", "actual_days", "predicted_days")
+    return publish_model(spark, output_dir, fitted, predict, assess)

@@ -75,11 +75,13 @@ def late_override_risk_model(
     )
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**13)
     fitted = Pipeline(stages=[hasher, regression]).fit(examples)
-    held_out = lines.where(~before_cutoff)
 
-    def assess(model: PipelineModel) -> Quality:
-        scored = score_late_risk(model, held_out).selectExpr("risk", "double(got_late) AS label")
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
+    def predict(model: PipelineModel) -> DataFrame:
+        return score_late_risk(model, lines.where(~before_cutoff)).select("line_id", "got_late", "risk")
+
+    def assess(scored: DataFrame) -> Quality:
+        labelled = scored.selectExpr("risk", "double(got_late) AS label")
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
         return {"training_lines": training_lines, "area_under_roc": area}
 
-    return score_late_risk(publish_model(spark, output_dir, fitted, assess), held_out).select("line_id", "got_late", "risk")
+    return publish_model(spark, output_dir, fitted, predict, assess)

@@ -46,14 +46,16 @@ def override_reason_classifier(
         IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=labels.labels),
     ]
     fitted = Pipeline(stages=stages).fit(labels.transform(training))
-    held_out = commented.where(~teaches)
 
-    def assess(model: PipelineModel) -> Quality:
-        figures = suggest_reasons(model, held_out).agg(
+    def predict(model: PipelineModel) -> DataFrame:
+        suggested = suggest_reasons(model, commented.where(~teaches))
+        return suggested.select("override_id", "stated_reason", "predicted_reason")
+
+    def assess(suggested: DataFrame) -> Quality:
+        figures = suggested.agg(
             F.expr("avg(int(stated_reason = predicted_reason)) AS accuracy"),
             F.avg((F.col("stated_reason") == labels.labels[0]).cast("int")).alias("commonest_reason_accuracy"),
         )
         return figures.first().asDict()
 
-    suggested = suggest_reasons(publish_model(spark, output_dir, fitted, assess), held_out)
-    return suggested.select("override_id", "stated_reason", "predicted_reason")
+    return publish_model(spark, output_dir, fitted, predict, assess)

@@ -4,10 +4,11 @@ import json
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.storage.files import Folder
 from afterbill.storage.journal import Journal
+from afterbill.storage.scratch import materialize
 
 # Sums over partitions differ in their last bits from run to run; scores are cut short of that noise.
 SCORE_DIGITS = 6
@@ -16,21 +17,25 @@ Quality = dict[str, float | None]
 
 
 def publish_model(
-    spark: SparkSession, output_dir: str | None, fitted: PipelineModel, assess: Callable[[PipelineModel], Quality]
-) -> PipelineModel:
-    """Publish a pipeline as ``model`` and its held-out figures as ``quality.json``, and print the figures.
-
-    It is the stored copy that is assessed and returned, so the figures describe what later jobs load.
-    That copy is also rid of the training summary, which holds the session and cannot be sent to tasks.
+    spark: SparkSession,
+    output_dir: str | None,
+    fitted: PipelineModel,
+    predict: Callable[[PipelineModel], DataFrame],
+    assess: Callable[[DataFrame], Quality],
+) -> DataFrame:
+    """Publish a pipeline as ``model`` with its ``quality.json``, and return its held-out predictions.
+
+    It is the stored copy that predicts, so the figures, which are also printed, describe what later jobs
+    load. That copy is also rid of the training summary, which holds the session and cannot be sent to tasks.
     """
     with Journal(spark, output_dir).new_version() as version:
         fitted.save(version.add("model"))
-        model = PipelineModel.load(version.path("model"))
-        quality = assess(model)
+        predictions = materialize(predict(PipelineModel.load(version.path("model"))))
+        quality = assess(predictions)
         version.add("quality.json", **quality)
         Folder(spark, version.folder).create_text("quality.json", json.dumps(quality))
     print(f"Model quality: {json.dumps(quality)}")
-    return model
+    return predictions
 
 
 def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:

@@ -3,14 +3,13 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.functions.money import FUNDING_CAP
 from afterbill.functions.text import term_key
 from afterbill.operators.joins import lookup
-from afterbill.plans.audit.lines import billed_lines, pick_line
-from afterbill.plans.audit.overrides import audited_overrides, judge, student_key_facts
+from afterbill.plans.audit.lines import among, billed_lines, latest_lines, pick_line
+from afterbill.plans.audit.overrides import audited_overrides, judge, overridden, student_key_facts
 from afterbill.plans.audit.rules import STANDARD_RULE, LatenessRule
 from afterbill.sources.tables import Source, open_tables
 
@@ -23,7 +22,7 @@ def rule_variant_impact(spark: SparkSession, source: Source, *, rule: LatenessRu
     """
     tables = open_tables(spark, source)
     lines = (
-        billed_lines(tables)
+        billed_lines(tables, overridden(tables))
         .groupBy(term_key("student_id").alias("key"))
         .agg(
             pick_line().alias("line"),
@@ -50,9 +49,10 @@ def rule_variant_impact(spark: SparkSession, source: Source, *, rule: LatenessRu
 def permitted_key_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Say of each allow-list entry whether it is 'hiding' late overrides, 'idle' or 'unused'."""
     tables = open_tables(spark, source)
-    as_if_unlisted = student_key_facts(tables).where("permitted").withColumns({"permitted": F.lit(False), "listed": F.lit(True)})
-    uses = judge(audited_overrides(tables), as_if_unlisted).where("listed")
     entries = tables["permitted_keys"].dropna()
+    facts = student_key_facts(tables, latest_lines(tables, "student_id", among(entries, term_key("student_id"))))
+    as_if_unlisted = facts.selectExpr("key", "line", "permitted AS listed", "false AS permitted")
+    uses = judge(audited_overrides(tables), as_if_unlisted).where("listed")
     usage = (
         entries.unionByName(uses.selectExpr("key AS permitted_key", "status", "updated_at"), allowMissingColumns=True)
         .groupBy("permitted_key")

@@ -33,7 +33,9 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Self:
         """The same tables with some of them swapped for the given DataFrames."""
-        return type(self)(self.spark, self._folder, self._checked, **(self._given | frames))
+        swapped = type(self)(self.spark, self._folder, self._checked, **(self._given | frames))
+        swapped._opened = {name: table for name, table in self._opened.items() if name not in frames}
+        return swapped
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -6,7 +6,7 @@ from afterbill.functions.expressions import named
 from afterbill.functions.text import term_key
 from afterbill.operators.joins import lookup
 from afterbill.plans.audit.flags import flag_status, standing_flags
-from afterbill.plans.audit.lines import commit_events, currently_committed, priced_lines
+from afterbill.plans.audit.lines import commit_events, currently_committed, latest_lines, priced_lines
 from afterbill.plans.audit.overrides import audited_overrides, judge, student_key_facts
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.journal import Journal, Version
@@ -30,7 +30,7 @@ def stream_late_override_alerts(
     tables = open_tables(spark, source)
     journal = Journal(spark, output_dir)
     alerts = LogTable(journal, "alerts", _ALERTS, "updated_at")
-    key_facts = materialize(student_key_facts(tables))
+    key_facts = materialize(student_key_facts(tables, latest_lines(tables, "student_id")))
 
     def alert(batch: DataFrame, version: Version) -> None:
         verdicts = judge(audited_overrides(tables.replacing(tuition_eligibility_overrides=batch)), key_facts)

@@ -93,7 +93,8 @@ def test_thousands_of_slices_of_a_single_sequence(spark, settings, as_if_huge, m
 
 
 def test_runs_continue_across_slices(spark, events, either_way):
-    runs = value_runs(frame_of(spark, events).fillna(0), ["key"], ["time", "id"], "value")
+    runs = value_runs(Sequences.of(frame_of(spark, events).fillna(0), ["key"], ["time", "id"]), "value", "time")
+    runs = runs.select("key", "seq", "value", "run_rows", "valid_from", "valid_to")
     expected = set()
     for key, rows in events.items():
         groups = [(value, list(run)) for value, run in itertools.groupby(rows, lambda row: row[3] or 0)]
@@ -130,7 +131,7 @@ def test_one_edit_join_finds_exactly_the_neighbours(spark):
         cuts = [(text[:n], text[n + gone :]) for n in range(len(text) + 1) for gone in (0, 1)]
         return {head + middle + tail for head, tail in cuts for middle in ["", *alphabet]}
 
-    left = spark.createDataFrame([(1, text) for text in [*texts, "a", None]], "scope int, typed string")
+    left = spark.createDataFrame([(1, text) for text in [*texts, None]], "scope int, typed string")
     right = spark.createDataFrame([(scope, text) for text in texts for scope in (1, 2)], "scope int, stored string")
     expected = sorted((1, a, b, int(a != b)) for a in texts for b in neighbours(a) & set(texts))
     assert sorted(map(tuple, within_one_edit(left, right, "scope", "typed", "stored").collect())) == expected
