@@ -94,7 +94,8 @@ class Sequences:
         This counts and samples the rows at once, so materialize them first if they are costly.
         """
         if not keys:
-            rows, keys = rows.selectExpr("*", "0 AS _all"), ["_all"]
+            # Always 0, but not a literal, which the optimizer would fold into joins without a key.
+            rows, keys = rows.selectExpr("*", f"hash({order[0]}) % 1 AS _all"), ["_all"]
         keys, place = list(keys), _place(order)
         cuts, most_cuts = _find_cuts(rows, keys, place)
         if most_cuts:
