@@ -48,7 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _publish(spark: SparkSession, job: Callable[..., DataFrame], source: Tables | str, output_dir: str, **options) -> None:
+def _publish(
+    spark: SparkSession, job: Callable[..., DataFrame], source: Tables | str, output_dir: str, **options
+) -> None:
     """Run a job that stores its own outputs, or store what it returns under its name, and print the paths."""
     earlier = len(Journal(spark, output_dir).versions)
     if "output_dir" in inspect.signature(job).parameters:

@@ -11,6 +11,9 @@ REQUIREMENT_NOT_MET = "Did Not Meet Corporate Requirement(s)"
 FUNDING_CAP = "Hit funding cap"
 OTHER_STATUS = "Other Payment Status"
 
+PAID_REASONS = (FULL_PAYMENT, ANNUAL_CAP, FUNDING_CAP)
+REFUSED_REASONS = (INELIGIBLE, REQUIREMENT_NOT_MET)
+
 
 def cents_to_units(column: str) -> Column:
     """Cents as exact currency units with two decimals."""

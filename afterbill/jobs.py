@@ -13,10 +13,10 @@ from afterbill.plans.audit.overrides import (
     override_verdicts,
     suppressed_overrides,
     suppression_by_payment_reason,
-    unmatched_overrides,
 )
 from afterbill.plans.audit.people import committed_people
 from afterbill.plans.audit.reports import audit_run, late_flag_report, late_override_report, unmatched_flag_report
+from afterbill.plans.audit.unmatched import unmatched_flag_causes, unmatched_overrides
 from afterbill.plans.history.decisions import decision_changes_after_commit, member_employer_history
 from afterbill.plans.history.overrides import late_key_timelines, line_state_at_override, recommits_after_override
 from afterbill.plans.history.states import (
@@ -46,7 +46,7 @@ from afterbill.plans.models.late_risk import late_override_risk_model
 from afterbill.plans.models.reasons import override_reason_classifier
 from afterbill.plans.models.staff_anomalies import staff_anomaly_scores
 from afterbill.plans.models.topics import late_comment_topics
-from afterbill.plans.quality.entries import conflicting_overrides, overlapping_flags
+from afterbill.plans.quality.entries import duplicate_entries, overlapping_flags
 from afterbill.plans.quality.lines import (
     ambiguous_latest_lines,
     cross_system_double_billing,
@@ -54,7 +54,8 @@ from afterbill.plans.quality.lines import (
     student_key_collisions,
 )
 from afterbill.plans.quality.payloads import payload_field_drift
-from afterbill.plans.quality.rules import permitted_key_usage, rule_variant_impact
+from afterbill.plans.quality.rules import allow_list_corrections, permitted_key_usage, rule_variant_impact
+from afterbill.plans.quality.rulings import conflicting_overrides, ignored_rulings, lines_to_fix_before_commit
 from afterbill.plans.quality.sources import orphan_references, source_validation
 from afterbill.plans.sketches.estimates import (
     approx_distinct_members,
@@ -85,6 +86,7 @@ JOBS = {
         override_verdicts,
         suppressed_overrides,
         unmatched_overrides,
+        unmatched_flag_causes,
         suppression_by_payment_reason,
         override_employer_by_partner,
         employer_report_folders,
@@ -100,9 +102,13 @@ JOBS = {
         line_state_mismatches,
         cross_system_double_billing,
         conflicting_overrides,
+        ignored_rulings,
+        lines_to_fix_before_commit,
+        duplicate_entries,
         overlapping_flags,
         rule_variant_impact,
         permitted_key_usage,
+        allow_list_corrections,
         payload_field_drift,
         member_identity_clusters,
         overrides_matched_by_identity,

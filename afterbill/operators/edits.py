@@ -20,10 +20,17 @@ def within_one_edit(left: DataFrame, right: DataFrame, scope: str, left_text: st
 
     def places(rows: DataFrame, text: str) -> DataFrame:
         """Each distinct text once per position. Removing the position past its end leaves it whole."""
-        return rows.select(scope, text).dropna().distinct().selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _i")
+        return (
+            rows.select(scope, text)
+            .dropna()
+            .distinct()
+            .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _i")
+        )
 
     asked = places(left, left_text).selectExpr(
-        scope, left_text, f"explode(array({hole(left_text, 1)}, {hole(left_text, 0)}, {without(left_text)})) AS _signature"
+        scope,
+        left_text,
+        f"explode(array({hole(left_text, 1)}, {hole(left_text, 0)}, {without(left_text)})) AS _signature",
     )
     right_id = f"xxhash64({scope}, {right_text}) AS _right"
     filed = places(right, right_text).selectExpr(

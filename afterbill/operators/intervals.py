@@ -43,6 +43,8 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], row_id: str, start:
         "_reach",
         f"explode(sequence((_rank + 1) div {_BLOCK}, _reach div {_BLOCK})) AS _block",
     )
-    later = ranked.where("_rank > 1").selectExpr(*keys, "_row AS later", "_rank AS _other", f"_rank div {_BLOCK} AS _block")
+    later = ranked.where("_rank > 1").selectExpr(
+        *keys, "_row AS later", "_rank AS _other", f"_rank div {_BLOCK} AS _block"
+    )
     pairs = lookup(earlier, later, [*keys, "_block"], "inner")
     return pairs.where("_other > _rank AND _other <= _reach").select("earlier", "later")

@@ -2,5 +2,5 @@
 
 A job is a function of ``(spark, source)`` that returns a DataFrame, where ``source`` is the folder
 of the source tables or a ``Tables`` object. Jobs that store something also take ``output_dir``;
-without it they write to a scratch folder that lasts as long as the application.
+without it they write to a new folder under ``spark.checkpoint.dir``.
 """

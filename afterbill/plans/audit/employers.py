@@ -59,7 +59,9 @@ def employer_report_folders(spark: SparkSession, source: Source, output_dir: str
     tables = open_tables(spark, source)
     late = materialize(late_overrides(tables).select(*_DELIVERED_COLUMNS, *_STUDENT_AT_SCHOOL))
     late = _with_own_employer(late, people_behind(late, tables))
-    records = materialize(late.selectExpr(*_DELIVERED_COLUMNS, "coalesce(employer_uuid, 'unassigned') AS recipient", "ep_name"))
+    records = materialize(
+        late.selectExpr(*_DELIVERED_COLUMNS, "coalesce(employer_uuid, 'unassigned') AS recipient", "ep_name")
+    )
     manifest = records.groupBy("recipient").agg(
         *named(
             ep_name="min(ep_name)",

@@ -42,7 +42,9 @@ def among(wanted: DataFrame, key: Column | str) -> LineFilter:
 
 def commit_events(states: DataFrame) -> DataFrame:
     """``line_id`` and ``commit_date`` of every 'Committed' row of the state log, repeats included."""
-    return states.where("name = 'Committed'").selectExpr("student_term_line_item_id AS line_id", "set_on AS commit_date")
+    return states.where("name = 'Committed'").selectExpr(
+        "student_term_line_item_id AS line_id", "set_on AS commit_date"
+    )
 
 
 def currently_committed(tables: Tables, keep: LineFilter = every_line) -> DataFrame:
@@ -63,7 +65,9 @@ def currently_committed(tables: Tables, keep: LineFilter = every_line) -> DataFr
 
 def invoice_charges(tables: Tables) -> DataFrame:
     """The charges on committed invoices whose school is known, as lines with their ``invoice_id``."""
-    invoices = tables["invoices"].where("state = 'COMMITTED'").selectExpr("id AS invoice_id", "updated_at AS commit_date")
+    invoices = (
+        tables["invoices"].where("state = 'COMMITTED'").selectExpr("id AS invoice_id", "updated_at AS commit_date")
+    )
     students = (
         tables["student_line_items"]
         .join(tables["partners"].selectExpr("id AS academic_partner_id"), "academic_partner_id", "left_semi")

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from afterbill.functions.expressions import named
 from afterbill.functions.text import link, term_key
 from afterbill.functions.times import seconds_between
-from afterbill.operators.joins import lookup, mark_matches, narrow, repeat_rows
-from afterbill.plans.audit.lines import LineFilter, among, billed_lines, latest_lines
+from afterbill.operators.joins import lookup, repeat_rows
+from afterbill.plans.audit.lines import LineFilter, among, latest_lines
 from afterbill.plans.audit.people import people_behind, school_names
 from afterbill.plans.audit.rules import STANDARD_RULE, LatenessRule
 from afterbill.sources.tables import Source, Tables, open_tables
-from afterbill.storage.scratch import materialize
 
 SEARCH_LINK_PREFIX = "https://admin.example.invalid/member-payments?searchTerm="
 SEARCH_LINK_SUFFIX = "&page=0&attribute=studentId"
@@ -84,7 +83,9 @@ def listed(overrides: DataFrame, tables: Tables, link_prefix: str) -> DataFrame:
     People are counted per student id and employer name before the join and the copies made after it,
     so an id that very many people share is still only a few rows on the lookup side.
     """
-    employers = people_behind(overrides, tables).groupBy("student_external_id", "ep_name").agg(*named(people="count(1)"))
+    employers = (
+        people_behind(overrides, tables).groupBy("student_external_id", "ep_name").agg(*named(people="count(1)"))
+    )
     rows = repeat_rows(lookup(overrides, employers, ["student_external_id"]), "people", "copy")
     rows = rows.withColumn("mp_search_url", link(link_prefix, "student_external_id", SEARCH_LINK_SUFFIX))
     return rows.select("override_id", "created_at", "copy", *LISTING_COLUMNS)
@@ -127,33 +128,9 @@ def suppressed_overrides(spark: SparkSession, source: Source, *, rule: LatenessR
     """List the overdue overrides that the late report excuses because they agree with the line."""
     excused = judged_overrides(open_tables(spark, source), rule).where("status = 'suppressed'")
     overdue_seconds = seconds_between("deadline", rule.logged_at).alias("overdue_seconds")
-    return excused.select("override_id", "key", "updated_at", "tuition_eligible", "line.payment_reason", overdue_seconds)
-
-
-def unmatched_overrides(spark: SparkSession, source: Source) -> DataFrame:
-    """List the overrides that have no committed line, each with its likely cause.
-
-    The cause is 'no_key' (term or student id missing), 'not_committed' (a line exists but is not
-    billed yet), 'other_term' (the student was billed, but not for this term) or 'unknown_student'.
-    """
-    tables = open_tables(spark, source)
-    students = tables["student_line_items"].selectExpr("id AS student_line_item_id", "student_external_id")
-    charges = tables["term_line_items"].join(students, "student_line_item_id")
-    line_keys = (
-        tables["student_term_line_items"]
-        .select(term_key("partner_student_id").alias("key"))
-        .union(charges.select(term_key("student_external_id")))
+    return excused.select(
+        "override_id", "key", "updated_at", "tuition_eligible", "line.payment_reason", overdue_seconds
     )
-    unmatched = judged_overrides(tables).where("status = 'unmatched'")
-    unmatched = materialize(unmatched.selectExpr("override_id", "key", "updated_at", "student_external_id AS student_id"))
-    billed = billed_lines(tables, among(unmatched.select("student_id"), "student_id"))
-    unmatched = mark_matches(unmatched, narrow(line_keys, "key", unmatched.select("key")), "has_line")
-    unmatched = mark_matches(unmatched, billed.select("student_id"), "was_billed")
-    cause = """CASE WHEN key IS NULL THEN 'no_key'
-                    WHEN has_line THEN 'not_committed'
-                    WHEN was_billed THEN 'other_term'
-                    ELSE 'unknown_student' END"""
-    return unmatched.select("override_id", "key", "updated_at", *named(cause=cause))
 
 
 def suppression_by_payment_reason(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,7 +23,9 @@ OVERRIDE_HEADERS = {name: name.upper() for name in LISTING_COLUMNS} | {"mp_searc
 FLAG_HEADERS = {name: name.upper() for name in FLAG_COLUMNS} | {"key": "TERM-CODE_MEMBER-UUID"}
 
 _OVERRIDE_TABLES = [name for name in SCHEMAS if name != "payor_control_flags"]
-_FLAG_TABLES = [name for name in SCHEMAS if name not in {"tuition_eligibility_overrides", "staff_users", "permitted_keys"}]
+_FLAG_TABLES = [
+    name for name in SCHEMAS if name not in {"tuition_eligibility_overrides", "staff_users", "permitted_keys"}
+]
 
 
 @dataclass(frozen=True)
@@ -56,11 +58,13 @@ def _flag_reports(tables: Tables, statuses: list[str], link_prefix: str) -> list
 
 
 def _publish(spark: SparkSession, output_dir: str | None, *reports: _Report) -> dict[str, int]:
+    """Publish reports as one version. Their record counts are returned and noted in its journal entry."""
     with Journal(spark, output_dir).new_version() as version:
-        counts = {report.name: write_report(report.rows, version.add(report.name), report.headers) for report in reports}
-    for name, count in counts.items():
-        log.info("%s: %d records in %s", name, count, version.path(name))
-    return counts
+        for report in reports:
+            write_report(report.rows, version.add(report.name), report.headers)
+            version.notes[report.name] = report.rows.count()
+    log.info("published %s in %s", version.notes, version.folder)
+    return version.notes
 
 
 def late_override_report(

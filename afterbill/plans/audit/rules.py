@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from afterbill.functions.money import ANNUAL_CAP, FULL_PAYMENT, INELIGIBLE, REQUIREMENT_NOT_MET
+from afterbill.functions.money import ANNUAL_CAP, FULL_PAYMENT, REFUSED_REASONS
 
 OVERRIDE_STATUSES = ("late", "suppressed", "on_time", "unmatched", "incomparable", "permitted")
 
@@ -26,7 +26,7 @@ class LatenessRule:
 
     creation_reasons: tuple[str, ...] = ("mp3override",)
     granted_reasons: tuple[str, ...] = (FULL_PAYMENT, ANNUAL_CAP)
-    refused_reasons: tuple[str, ...] = (INELIGIBLE, REQUIREMENT_NOT_MET)
+    refused_reasons: tuple[str, ...] = REFUSED_REASONS
     logged_at: str = "updated_at"
     null_keys_match: bool = True
 

@@ -4,10 +4,10 @@ WITH first_commits AS (
     WHERE name = 'Committed'
     GROUP BY line_id
 ), billed AS (
-    SELECT DISTINCT ON (c.line_id) c.*, d.payment_reason AS billed_reason
+    SELECT c.*, d.payment_reason AS billed_reason
     FROM first_commits c
     JOIN payment_decisions d ON d.student_term_line_item_id = c.line_id AND d.created_at <= c.first_commit
-    ORDER BY d.created_at DESC, d.id DESC
+    QUALIFY row_number() OVER (PARTITION BY c.line_id ORDER BY d.created_at DESC, d.id DESC) = 1
 )
 SELECT b.*, d.payment_reason AS current_reason, d.created_at AS changed_at
 FROM student_term_line_items l

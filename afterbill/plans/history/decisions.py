@@ -19,8 +19,12 @@ def decision_changes_after_commit(spark: SparkSession, source: Source) -> DataFr
     """
     tables = open_tables(spark, source)
     decisions = tables["payment_decisions"]
-    current = decisions.selectExpr("id AS current_payment_decision_id", "payment_reason AS current_reason", "created_at AS changed_at")
-    first_commits = commit_events(tables["line_item_states"]).groupBy("line_id").agg(*named(first_commit="min(commit_date)"))
+    current = decisions.selectExpr(
+        "id AS current_payment_decision_id", "payment_reason AS current_reason", "created_at AS changed_at"
+    )
+    first_commits = (
+        commit_events(tables["line_item_states"]).groupBy("line_id").agg(*named(first_commit="min(commit_date)"))
+    )
     redecided = (
         tables["student_term_line_items"]
         .where("current_state_name = 'Committed'")

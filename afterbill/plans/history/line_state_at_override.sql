@@ -5,13 +5,13 @@ WITH pairs AS (
       ON l.term_code || '_' || l.partner_student_id = o.term_code || '_' || o.student_external_id
     WHERE o.updated_at IS NOT NULL
 ), with_state AS (
-    SELECT DISTINCT ON (p.override_id, p.line_id) p.*, s.name AS state, s.set_on AS state_since
+    SELECT p.*, s.name AS state, s.set_on AS state_since
     FROM pairs p
     LEFT JOIN line_item_states s
       ON s.student_term_line_item_id = p.line_id AND s.name IS NOT NULL AND s.set_on <= p.updated_at
-    ORDER BY s.set_on DESC, s.id DESC
+    QUALIFY row_number() OVER (PARTITION BY p.override_id, p.line_id ORDER BY s.set_on DESC, s.id DESC) = 1
 )
-SELECT DISTINCT ON (p.override_id, p.line_id) p.* EXCLUDE (updated_at), d.payment_reason
+SELECT p.* EXCLUDE (updated_at), d.payment_reason
 FROM with_state p
 LEFT JOIN payment_decisions d ON d.student_term_line_item_id = p.line_id AND d.created_at <= p.updated_at
-ORDER BY d.created_at DESC, d.id DESC
+QUALIFY row_number() OVER (PARTITION BY p.override_id, p.line_id ORDER BY d.created_at DESC, d.id DESC) = 1

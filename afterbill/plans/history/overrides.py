@@ -28,7 +28,9 @@ def line_state_at_override(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     lines = tables["student_term_line_items"].select(*named(line_id="id"), term_key("partner_student_id").alias("key"))
     asks = materialize(
-        _dated_overrides(tables).join(lines, "key").selectExpr("line_id", "updated_at AS at", "true AS asks", "override_id AS id")
+        _dated_overrides(tables)
+        .join(lines, "key")
+        .selectExpr("line_id", "updated_at AS at", "true AS asks", "override_id AS id")
     )
     states = usable_states(tables["line_item_states"]).selectExpr(
         "line_id", "set_on AS at", "false AS asks", "id", "struct(state, set_on AS state_since) AS change"
@@ -37,7 +39,11 @@ def line_state_at_override(spark: SparkSession, source: Source) -> DataFrame:
         tables["payment_decisions"]
         .where("created_at IS NOT NULL")
         .selectExpr(
-            "student_term_line_item_id AS line_id", "created_at AS at", "false AS asks", "id", "struct(payment_reason) AS decision"
+            "student_term_line_item_id AS line_id",
+            "created_at AS at",
+            "false AS asks",
+            "id",
+            "struct(payment_reason) AS decision",
         )
     )
     events = states.unionByName(decisions, allowMissingColumns=True)

@@ -57,7 +57,12 @@ def state_transition_stats(spark: SparkSession, source: Source) -> DataFrame:
     )
     pair = ["from_state", "to_state"]
     totals = moves.groupBy(pair).agg(
-        *named(moves="count(1)", line_count="count(DISTINCT line_id)", mean_seconds="avg(seconds)", max_seconds="max(seconds)")
+        *named(
+            moves="count(1)",
+            line_count="count(DISTINCT line_id)",
+            mean_seconds="avg(seconds)",
+            max_seconds="max(seconds)",
+        )
     )
     return lookup(totals, exact_median(moves, pair, "seconds"), pair).selectExpr(
         *pair, "moves", "line_count", "mean_seconds", "median AS median_seconds", "max_seconds"
@@ -83,8 +88,8 @@ def daily_lines_by_state(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("as_of", "state")
         .agg(*named(change="sum(change)"))
     )
-    days = balances.selectExpr("sequence(min(as_of), max(as_of))").scalar()
-    calendar = balances.select("state").distinct().withColumn("days", days).selectExpr("explode(days)", "state", "0")
+    first, last = (F.lit(day).cast("date") for day in balances.selectExpr("min(as_of)", "max(as_of)").first())
+    calendar = balances.select("state").distinct().select(F.explode(F.sequence(first, last)), "state", F.lit(0))
     return (
         balances.union(calendar)
         .groupBy("as_of", "state")

@@ -8,7 +8,8 @@ WITH spellings AS (
     FROM spellings
 )
 -- DuckDB's levenshtein counts bytes, so it only narrows the pairs; the edit is spelled out on code points.
-SELECT o.override_id, l.term_code AS line_term_code, l.student_id AS line_student_id, (o.id != l.id)::INTEGER AS distance
+SELECT o.override_id, l.term_code AS line_term_code, l.student_id AS line_student_id,
+       (o.id != l.id)::INTEGER AS distance
 FROM cleaned o
 JOIN cleaned l ON l.term = o.term
 WHERE o.override_id IS NOT NULL AND l.override_id IS NULL

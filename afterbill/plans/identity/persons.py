@@ -48,7 +48,9 @@ def member_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """
     ties = _ties(open_tables(spark, source))
     anchored = _anchors(ties).selectExpr("anchor AS member_uuid", "1 AS anchored")
-    accounts = anchored.union(ties.selectExpr("member_uuid", "0")).groupBy("member_uuid").agg(*named(anchored="sum(anchored)"))
+    accounts = (
+        anchored.union(ties.selectExpr("member_uuid", "0")).groupBy("member_uuid").agg(*named(anchored="sum(anchored)"))
+    )
     accounts = materialize(_with_person(accounts, _linked_accounts(ties)))
     sizes = accounts.groupBy("person_id").agg(*named(accounts="count(1)", student_ids="sum(anchored)"))
     return lookup(accounts, sizes, ["person_id"], "inner").drop("anchored")

@@ -2,9 +2,12 @@ WITH runs AS (
     SELECT run, timezone('UTC', run::TIMESTAMP) AS run_at, lead(run) OVER (ORDER BY run) AS next_run
     FROM (SELECT unnest(['2024-01-01', '2024-04-01', '2024-07-01', '2024-10-01', '2025-01-01'])::DATE AS run)
 ), picked AS (
-    SELECT DISTINCT ON (run, key) run, term_code || '_' || student_id AS key, commit_date, payment_reason, created_at
+    SELECT run, term_code || '_' || student_id AS key, commit_date, payment_reason, created_at
     FROM committed_lines JOIN runs ON commit_date < run_at
-    ORDER BY commit_date DESC, created_at DESC NULLS FIRST, payment_reason NULLS LAST
+    QUALIFY row_number() OVER (
+        PARTITION BY run, key
+        ORDER BY commit_date DESC, created_at DESC NULLS FIRST, payment_reason NULLS LAST
+    ) = 1
 ), cases AS (
     SELECT o.override_id, o.key, min(r.run) AS first_run, max(r.run) AS last_run, count(*) AS runs_late
     FROM audited_overrides o
@@ -16,6 +19,8 @@ WITH runs AS (
     GROUP BY o.override_id, o.key
 )
 SELECT c.*, r.next_run AS resolved_run,
-       CASE WHEN r.next_run IS NOT NULL THEN 'resolved' WHEN c.first_run = r.run THEN 'new' ELSE 'open' END AS case_status
+       CASE WHEN r.next_run IS NOT NULL THEN 'resolved'
+            WHEN c.first_run = r.run THEN 'new'
+            ELSE 'open' END AS case_status
 FROM cases c
 JOIN runs r ON r.run = c.last_run

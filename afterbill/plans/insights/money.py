@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from afterbill.functions.expressions import named
 from afterbill.functions.text import term_key
 from afterbill.functions.times import utc_start, utc_year
-from afterbill.operators.joins import lookup, mark_matches
+from afterbill.operators.joins import mark_matches
 from afterbill.operators.sequences import Sequences, key_total, running_sum
 from afterbill.plans.audit.flags import judged_flags, standing_flags
 from afterbill.plans.audit.lines import invoice_charges, priced_lines
@@ -40,7 +40,9 @@ def invoices_to_reopen(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     late_students = late_overrides(tables).selectExpr("key AS student_key")
     late_members = judged_flags(tables).where("status = 'late'").selectExpr("key AS member_key")
-    charges = invoice_charges(tables).withColumns({"student_key": term_key("student_id"), "member_key": term_key("member_uuid")})
+    charges = invoice_charges(tables).withColumns(
+        {"student_key": term_key("student_id"), "member_key": term_key("member_uuid")}
+    )
     charges = mark_matches(mark_matches(charges, late_students, "overridden"), late_members, "flagged")
     totals = named(
         charges="count(1)",
@@ -89,7 +91,10 @@ def flag_amount_reconciliation(spark: SparkSession, source: Source) -> DataFrame
                       WHEN approved_cents = unfunded_cents THEN 'equal'
                       ELSE 'under' END"""
     totals = named(
-        flags="count(flag_id)", approved_cents=_total("approved_cents"), priced_lines="count(gap)", unfunded_cents="sum(gap)"
+        flags="count(flag_id)",
+        approved_cents=_total("approved_cents"),
+        priced_lines="count(gap)",
+        unfunded_cents="sum(gap)",
     )
     return (
         flags.unionByName(gaps, allowMissingColumns=True)

@@ -72,7 +72,9 @@ def staff_late_ranking(spark: SparkSession, source: Source, *, places: int = 5)
     verdicts = judged_overrides(open_tables(spark, source)).where("updated_at IS NOT NULL")
     return (
         verdicts.groupBy(
-            utc_start("quarter", "updated_at").alias("quarter_start"), "actor_id", *named(last_name="override_logged_by")
+            utc_start("quarter", "updated_at").alias("quarter_start"),
+            "actor_id",
+            *named(last_name="override_logged_by"),
         )
         .agg(*named(overrides="count(1)", late="count_if(status = 'late')"))
         .where("late > 0")

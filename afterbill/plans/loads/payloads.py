@@ -17,7 +17,8 @@ def classified_payloads(tables: Tables) -> DataFrame:
                      WHEN employer_uuid IS NULL THEN 'no_employer'
                      WHEN NOT known THEN 'unknown_employer'
                      ELSE 'ok' END AS status"""
-    return mark_matches(decisions, tables["partners"].selectExpr("uuid AS employer_uuid"), "known").selectExpr("*", status)
+    employers = tables["partners"].selectExpr("uuid AS employer_uuid")
+    return mark_matches(decisions, employers, "known").selectExpr("*", status)
 
 
 def decision_payload_extract(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -35,6 +36,7 @@ def decision_payload_extract(spark: SparkSession, source: Source, output_dir: st
             "if(status = 'malformed', supporting_information, NULL) AS raw_text",
         )
     )
+    malformed = extracted.where("status = 'malformed'").select("decision_id", "raw_text")
     with Journal(spark, output_dir).new_version() as version:
-        extracted.where("status = 'malformed'").select("decision_id", "raw_text").write.parquet(version.add("quarantine"))
+        malformed.write.parquet(version.add("quarantine"))
     return extracted.drop("raw_text")

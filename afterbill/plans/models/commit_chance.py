@@ -40,7 +40,12 @@ def commit_probability_by_state(spark: SparkSession, source: Source) -> DataFram
         chance[hopeful] = np.linalg.solve((np.diag(moves) - between)[np.ix_(hopeful, hopeful)], commits[hopeful])
         school = pa.repeat(counts["academic_partner_id"][0], len(index))
         return pa.table(
-            {"academic_partner_id": school, "state": list(index), "moves": moves, "commit_probability": chance.clip(0, 1)}
+            {
+                "academic_partner_id": school,
+                "state": list(index),
+                "moves": moves,
+                "commit_probability": chance.clip(0, 1),
+            }
         )
 
     tables = open_tables(spark, source)

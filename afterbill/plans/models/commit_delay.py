@@ -3,8 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import StringIndexer, TargetEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +14,13 @@ from afterbill.plans.models.training import SCORE_DIGITS, Quality, publish_model
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.scratch import materialize
 
-# The weight of the L2 penalty in rows: a school with few lines stays near the overall delay.
-_PRIOR_ROWS = 1
+# The overall delay counts like this many lines of each school, which steadies schools with few.
+_PRIOR_LINES = 1.0
 
 
 def predict_commit_delay(model: PipelineModel, lines: DataFrame) -> DataFrame:
     """Add ``predicted_days`` to rows with an ``academic_partner_id``, which may be null or unseen."""
-    days = F.expr(f"round(greatest(expm1(prediction), 0), {SCORE_DIGITS}) AS predicted_days")
+    days = F.expr(f"round(expm1(typical_log_days), {SCORE_DIGITS}) AS predicted_days")
     return model.transform(lines).select(*lines.columns, days)
 
 
@@ -30,25 +29,29 @@ def commit_delay_model(
 ) -> DataFrame:
     """Learn from commits before the cutoff how long lines wait, and predict it for lines created since.
 
-    That is the time staff have for an override. Delays depend on the school and have a long tail, so a
-    ridge regression is fitted to the logarithm of each school's median, weighted by its lines. It is
+    That is the time staff have for an override. Delays follow a school's routine and have a long tail,
+    so the model is each school's mean logarithm of the delay, shrunk towards that of all schools. It is
     published with its held-out mean absolute error and that of always answering the overall median.
     """
     tables = open_tables(spark, source)
-    lines = with_first_commit(tables["student_term_line_items"].where("created_at IS NOT NULL"), tables["line_item_states"])
+    lines = with_first_commit(tables["student_term_line_items"], tables["line_item_states"])
     actual_days = days_between("created_at", "first_commit").alias("actual_days")
     lines = materialize(lines.select("line_id", "academic_partner_id", "created_at", "first_commit", actual_days))
-    training = lines.where(F.col("first_commit") < utc_midnight(cutoff))
-    summary = named(lines="count(1)", median="percentile_approx(actual_days, 0.5)")
-    overall = training.agg(*summary).first()
+    training = lines.where(F.col("first_commit") < utc_midnight(cutoff)).selectExpr("*", "log1p(actual_days) AS label")
+    overall = training.agg(*named(lines="count(1)", median="percentile_approx(actual_days, 0.5)")).first()
     if not overall.lines:
         raise ValueError(f"no line was committed before {cutoff}")
-
-    schools = training.groupBy("academic_partner_id").agg(*summary).selectExpr("*", "log1p(median) AS label")
-    school = ["academic_partner_id"]
-    hasher = FeatureHasher(inputCols=school, categoricalCols=school, outputCol="features", numFeatures=2**14)
-    regression = LinearRegression(weightCol="lines", regParam=_PRIOR_ROWS / overall.lines, standardization=False, maxIter=30)
-    fitted = Pipeline(stages=[hasher, regression]).fit(schools)
+    stages = [
+        StringIndexer(inputCol="academic_partner_id", outputCol="school", handleInvalid="keep"),
+        TargetEncoder(
+            inputCol="school",
+            outputCol="typical_log_days",
+            targetType="continuous",
+            smoothing=_PRIOR_LINES,
+            handleInvalid="keep",
+        ),
+    ]
+    fitted = Pipeline(stages=stages).fit(training)
 
     def predict(model: PipelineModel) -> DataFrame:
         predicted = predict_commit_delay(model, lines.where(F.col("created_at") >= utc_midnight(cutoff)))

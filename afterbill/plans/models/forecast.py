@@ -33,7 +33,7 @@ def late_volume_forecast(spark: SparkSession, source: Source, *, months_ahead: i
             )
         )
     )
-    return (
-        trends.selectExpr("*", f"explode(transform(sequence(1, {int(months_ahead)}), n -> add_months(last_month, n))) AS month")
-        .selectExpr("academic_partner_id", "month AS month_start", "slope", f"greatest(mean + slope * ({from_middle}), 0) AS forecast")
-    )
+    coming = f"transform(sequence(1, {int(months_ahead)}), ahead -> add_months(last_month, ahead))"
+    forecast = f"greatest(mean + slope * ({from_middle}), 0) AS forecast"
+    projected = trends.selectExpr("*", f"explode({coming}) AS month")
+    return projected.selectExpr("academic_partner_id", "month AS month_start", "slope", forecast)

@@ -20,7 +20,15 @@ from afterbill.plans.models.training import SCORE_DIGITS, Quality, publish_model
 from afterbill.sources.tables import Source, Tables, open_tables
 from afterbill.storage.scratch import materialize
 
-FEATURES = ["current_state_name", "payment_reason", "school", "employer_uuid", "was_committed", "was_held", "was_reopened"]
+FEATURES = [
+    "current_state_name",
+    "payment_reason",
+    "school",
+    "employer_uuid",
+    "was_committed",
+    "was_held",
+    "was_reopened",
+]
 
 # The weight of the L2 penalty in rows: a school or employer needs evidence to move away from the average.
 _PRIOR_ROWS = 4
@@ -34,7 +42,13 @@ def line_features(tables: Tables) -> DataFrame:
     history = (
         tables["line_item_states"]
         .groupBy(*named(id="student_term_line_item_id"))
-        .agg(*named(was_committed="any(name = 'Committed')", was_held="any(name = 'On Hold')", was_reopened="any(name = 'Reopened')"))
+        .agg(
+            *named(
+                was_committed="any(name = 'Committed')",
+                was_held="any(name = 'On Hold')",
+                was_reopened="any(name = 'Reopened')",
+            )
+        )
     )
     return (
         tables["student_term_line_items"]
@@ -67,7 +81,9 @@ def late_override_risk_model(
     training = lines.where(before_cutoff)
     training_lines = training.count()
     # One blank line per outcome keeps the model defined before any late override has been seen.
-    training = training.unionByName(spark.sql("SELECT explode(array(false, true)) AS got_late"), allowMissingColumns=True)
+    training = training.unionByName(
+        spark.sql("SELECT explode(array(false, true)) AS got_late"), allowMissingColumns=True
+    )
     # Lines with equal features are one weighted example, so each pass of the optimizer reads few rows.
     examples = training.groupBy(*FEATURES, *named(label="double(got_late)")).agg(*named(lines="count(1)"))
     regression = LogisticRegression(

@@ -34,7 +34,8 @@ def override_reason_classifier(
         .where("comment != ''")
         .select(F.col("id").alias("override_id"), "comment", "created_at", stated.alias("stated_reason"))
     )
-    teaches = F.expr("stated_reason IS NOT NULL AND created_at IS NOT NULL") & (F.col("created_at") < utc_midnight(cutoff))
+    before_cutoff = (F.col("created_at") < utc_midnight(cutoff)).eqNullSafe(True)
+    teaches = before_cutoff & F.expr("stated_reason IS NOT NULL")
     training = commented.where(teaches)
     labels = StringIndexer(inputCol="stated_reason", outputCol="label").fit(training)
     if not labels.labels:

@@ -5,12 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbill.functions.expressions import named
 from afterbill.functions.times import HOUR_MICROS, time_cell, utc_start
 from afterbill.plans.audit.overrides import judged_overrides
-from afterbill.plans.quality.entries import rulings
+from afterbill.plans.quality.rulings import rulings
 from afterbill.sources.tables import Source, open_tables
 
 _PEERS = "OVER (PARTITION BY month_start)"
 
 
+def _size_score(count: str) -> str:
+    """How far an actor's count lies above the month's, in standard deviations of the logarithm.
+
+    The deviation has a floor, so that among nearly equal peers a small difference is no finding.
+    """
+    return f"(ln({count}) - avg(ln({count})) {_PEERS}) / greatest(stddev_pop(ln({count})) {_PEERS}, 0.5)"
+
+
 def _share_score(hits: str, trials: str) -> str:
     """How far an actor's share lies from that of the month's other staff, in standard deviations.
 
@@ -59,7 +67,7 @@ def staff_anomaly_scores(spark: SparkSession, source: Source, *, lead_score: flo
         .agg(*named(**{name: f"sum({name})" for name in counts}, active_hours="count(1)"))
     )
     signals = {
-        "volume": f"coalesce(try_divide(ln(overrides) - avg(ln(overrides)) {_PEERS}, greatest(stddev_pop(ln(overrides)) {_PEERS}, 0.5)), 0)",
+        "volume": _size_score("overrides"),
         "burst": _share_score("(overrides - active_hours)", "overrides"),
         "late": _share_score("late", "overrides"),
         "grant": _share_score("granted", "decided"),

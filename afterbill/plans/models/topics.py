@@ -70,7 +70,9 @@ def _leading_terms(assigned: DataFrame, weights: DataFrame) -> DataFrame:
     )
     return (
         lookup(uses, weights, ["word"], "inner")
-        .selectExpr("topic", "word", "row_number() OVER (PARTITION BY topic ORDER BY uses * weight DESC, word) AS place")
+        .selectExpr(
+            "topic", "word", "row_number() OVER (PARTITION BY topic ORDER BY uses * weight DESC, word) AS place"
+        )
         .where(f"place <= {_TERMS_PER_TOPIC}")
         .groupBy("topic")
         .agg(*named(terms="listagg(word, ' ') WITHIN GROUP (ORDER BY place)"))
@@ -104,4 +106,6 @@ def late_comment_topics(spark: SparkSession, source: Source, *, min_entries: int
             example="nullif(max(struct(entries, wording)).wording, '')",
         )
     )
-    return summary.join(_leading_terms(assigned, weights), "topic", "left").select("topic", "terms", *summary.columns[1:])
+    return summary.join(_leading_terms(assigned, weights), "topic", "left").select(
+        "topic", "terms", *summary.columns[1:]
+    )

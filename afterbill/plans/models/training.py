@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbill.storage.files import Folder
 from afterbill.storage.journal import Journal
 from afterbill.storage.scratch import materialize
 
@@ -23,7 +22,7 @@ def publish_model(
     predict: Callable[[PipelineModel], DataFrame],
     assess: Callable[[DataFrame], Quality],
 ) -> DataFrame:
-    """Publish a pipeline as ``model`` with its ``quality.json``, and return its held-out predictions.
+    """Publish a pipeline as ``model`` with its quality in the journal entry, and return its held-out predictions.
 
     It is the stored copy that predicts, so the figures, which are also printed, describe what later jobs
     load. That copy is also rid of the training summary, which holds the session and cannot be sent to tasks.
@@ -32,8 +31,7 @@ def publish_model(
         fitted.save(version.add("model"))
         predictions = materialize(predict(PipelineModel.load(version.path("model"))))
         quality = assess(predictions)
-        version.add("quality.json", **quality)
-        Folder(spark, version.folder).create_text("quality.json", json.dumps(quality))
+        version.notes["quality"] = quality
     print(f"Model quality: {json.dumps(quality)}")
     return predictions
 
@@ -45,4 +43,4 @@ def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
 
 def model_quality(spark: SparkSession, output_dir: str) -> Quality:
     """The held-out figures of the newest model in a folder."""
-    return Journal(spark, output_dir).versions_of("quality.json")[-1].outputs["quality.json"]
+    return Journal(spark, output_dir).versions_of("model")[-1].notes["quality"]

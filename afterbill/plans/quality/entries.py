@@ -1,32 +1,34 @@
-"""Hand-made entries that contradict or double one another."""
+"""Hand-made entries that double one another."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.functions.expressions import named
 from afterbill.operators.intervals import overlapping_pairs
-from afterbill.operators.sequences import Sequences, preceding
-from afterbill.plans.audit.overrides import keyed_overrides
-from afterbill.sources.tables import Source, Tables, open_tables
-
-
-def rulings(tables: Tables) -> DataFrame:
-    """The overrides with a key, a time and a ruling; ``reverses`` marks those that overturn the one before."""
-    overrides = keyed_overrides(tables["tuition_eligibility_overrides"])
-    decided = overrides.dropna(subset=["key", "tuition_eligible", "updated_at"])
-    ordered = Sequences.of(decided, ["key"], ["updated_at", "override_id"]).scan(earlier=preceding("tuition_eligible"))
-    return ordered.rows().selectExpr("*", "(tuition_eligible != earlier) IS TRUE AS reverses")
-
-
-def conflicting_overrides(spark: SparkSession, source: Source) -> DataFrame:
-    """Find student terms on which an eligibility ruling was reversed, and the ruling that stands."""
-    summary = named(
-        overrides="count(1)",
-        reversals="count_if(reverses)",
-        actors="count(DISTINCT actor_id)",
-        final_override_id="max(struct(updated_at, override_id, tuition_eligible)).override_id",
-        final_eligible="max(struct(updated_at, override_id, tuition_eligible)).tuition_eligible",
+from afterbill.operators.joins import lookup
+from afterbill.sources.tables import Source, open_tables
+from afterbill.storage.scratch import materialize
+
+
+def _copies(entries: DataFrame, kind: str) -> DataFrame:
+    entries = entries.selectExpr("id", "struct(* EXCEPT (id)) AS content").selectExpr(
+        "*", "xxhash64(content) AS digest"
     )
-    return rulings(open_tables(spark, source)).groupBy("key").agg(*summary).where("reversals > 0")
+    # Digests find the few suspects, so that only their long texts are shuffled and compared.
+    repeated = entries.groupBy("digest").count().where("count > 1").select("digest")
+    suspects = materialize(lookup(entries, repeated, ["digest"], "left_semi"))
+    groups = suspects.groupBy("content").agg(*named(original_id="min(id)", copies="count(1)"))
+    copies = lookup(suspects, groups, ["content"], "inner").where("id != original_id")
+    return copies.selectExpr(f"'{kind}' AS kind", "id AS entry_id", "original_id", "copies")
+
+
+def duplicate_entries(spark: SparkSession, source: Source) -> DataFrame:
+    """Find overrides and flags that repeat another in everything but the id, and so inflate the reports.
+
+    The one with the least id counts as the original; ``copies`` is the size of the group, original included.
+    """
+    tables = open_tables(spark, source)
+    overrides = _copies(tables["tuition_eligibility_overrides"], "override")
+    return overrides.union(_copies(tables["payor_control_flags"], "flag"))
 
 
 def overlapping_flags(spark: SparkSession, source: Source) -> DataFrame:

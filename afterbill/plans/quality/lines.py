@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.functions.money import ANNUAL_CAP, FULL_PAYMENT, FUNDING_CAP
+from afterbill.functions.money import PAID_REASONS
 from afterbill.functions.text import ascii_lower, term_key
 from afterbill.plans.audit.lines import billed_lines, committed_lines
 from afterbill.plans.history.states import usable_states
@@ -22,10 +22,17 @@ def ambiguous_latest_lines(spark: SparkSession, source: Source) -> DataFrame:
         *named(tied_lines="count(1)", variants="count(DISTINCT struct(payment_reason, created_at))")
     )
     tops = ties.groupBy("key").agg(
-        *named(top="max(struct(commit_date IS NULL AS undated, commit_date, tied_lines, variants))", newest="max(commit_date)")
+        *named(
+            top="max(struct(commit_date IS NULL AS undated, commit_date, tied_lines, variants))",
+            newest="max(commit_date)",
+        )
     )
     return tops.selectExpr(
-        "key", "top.commit_date", "top.tied_lines", "top.variants", "if(top.undated, newest, NULL) AS hidden_commit_date"
+        "key",
+        "top.commit_date",
+        "top.tied_lines",
+        "top.variants",
+        "if(top.undated, newest, NULL) AS hidden_commit_date",
     ).where("variants > 1 OR hidden_commit_date IS NOT NULL")
 
 
@@ -36,7 +43,9 @@ def student_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
     give the same key.
     """
     tables = open_tables(spark, source)
-    lines = billed_lines(tables).select("term_code", "student_id", ascii_lower("member_uuid").alias("member"), "commits")
+    lines = billed_lines(tables).select(
+        "term_code", "student_id", ascii_lower("member_uuid").alias("member"), "commits"
+    )
     overrides = tables["tuition_eligibility_overrides"].selectExpr("term_code", "student_external_id AS student_id")
     uses = lines.unionByName(overrides, allowMissingColumns=True).dropna(subset=["term_code", "student_id"])
     counts = named(
@@ -55,7 +64,9 @@ def line_state_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     A 'claimed_commit' wrongly puts the line into the audit, a 'missed_commit' wrongly keeps it out.
     """
     tables = open_tables(spark, source)
-    logged = usable_states(tables["line_item_states"]).groupBy("line_id").agg(*named(last="max(struct(set_on, id, state))"))
+    logged = (
+        usable_states(tables["line_item_states"]).groupBy("line_id").agg(*named(last="max(struct(set_on, id, state))"))
+    )
     effect = """CASE WHEN current_state_name = 'Committed' THEN 'claimed_commit'
                      WHEN last.state = 'Committed' THEN 'missed_commit'
                      ELSE 'none' END"""
@@ -64,14 +75,16 @@ def line_state_mismatches(spark: SparkSession, source: Source) -> DataFrame:
         .withColumnRenamed("id", "line_id")
         .join(logged, "line_id", "left")
         .where("NOT current_state_name <=> last.state")
-        .select("line_id", "current_state_name", *named(logged_state="last.state", logged_at="last.set_on", effect=effect))
+        .select(
+            "line_id", "current_state_name", *named(logged_state="last.state", logged_at="last.set_on", effect=effect)
+        )
     )
 
 
 def cross_system_double_billing(spark: SparkSession, source: Source) -> DataFrame:
     """Find member terms paid in more than one billing system, which keeping only the latest line conceals."""
     lines = billed_lines(open_tables(spark, source)).dropna(subset=["term_code", "member_uuid"])
-    paid = lines.where(F.col("payment_reason").isin(FULL_PAYMENT, ANNUAL_CAP, FUNDING_CAP))
+    paid = lines.where(F.col("payment_reason").isin(*PAID_REASONS))
     totals = named(
         **{f"{system}_lines": f"sum(if(source = '{system}', commits, 0))" for system in ("term", "invoice", "legacy")},
         funded_cents="sum(funded_cents)",

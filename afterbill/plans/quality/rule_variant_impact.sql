@@ -2,11 +2,14 @@ WITH variant_names AS (
     SELECT unnest(['derived_cap_agrees', 'use_created_at', 'null_keys_unmatched', 'null_dates_last', 'first_commit'])
         AS rule_variant
 ), picked AS (
-    SELECT DISTINCT ON (rule_variant, key) rule_variant, term_code || '_' || student_id AS key,
+    SELECT rule_variant, term_code || '_' || student_id AS key,
            commit_date, payment_reason, created_at
     FROM committed_lines, variant_names
     WHERE key IS NOT NULL OR rule_variant != 'null_keys_unmatched'
-    ORDER BY (commit_date IS NULL) = (rule_variant IN ('null_dates_last', 'first_commit')),
+    QUALIFY row_number() OVER (
+        PARTITION BY rule_variant, key
+        ORDER BY (commit_date IS NULL) = (rule_variant IN ('null_dates_last', 'first_commit')),
+    ) = 1
              epoch_us(commit_date) * if(rule_variant = 'first_commit', 1, -1),
              created_at DESC NULLS FIRST, payment_reason NULLS LAST
 ), asked AS (

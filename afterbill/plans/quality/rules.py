@@ -2,16 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.functions.money import FUNDING_CAP
-from afterbill.functions.text import term_key
+from afterbill.functions.text import ascii_upper, term_key
 from afterbill.operators.joins import lookup
 from afterbill.plans.audit.lines import among, billed_lines, latest_lines, pick_line
-from afterbill.plans.audit.overrides import audited_overrides, judge, overridden, student_key_facts
+from afterbill.plans.audit.overrides import audited_overrides, judge, judged_overrides, overridden, student_key_facts
 from afterbill.plans.audit.rules import STANDARD_RULE, LatenessRule
 from afterbill.sources.tables import Source, open_tables
+from afterbill.storage.scratch import materialize
 
 
 def rule_variant_impact(spark: SparkSession, source: Source, *, rule: LatenessRule = STANDARD_RULE) -> DataFrame:
@@ -56,6 +58,30 @@ def permitted_key_usage(spark: SparkSession, source: Source) -> DataFrame:
     usage = (
         entries.unionByName(uses.selectExpr("key AS permitted_key", "status", "updated_at"), allowMissingColumns=True)
         .groupBy("permitted_key")
-        .agg(*named(overrides="count(status)", hidden_late="count_if(status = 'late')", last_updated_at="max(updated_at)"))
+        .agg(
+            *named(
+                overrides="count(status)", hidden_late="count_if(status = 'late')", last_updated_at="max(updated_at)"
+            )
+        )
+    )
+    return usage.selectExpr(
+        "*", "CASE WHEN overrides = 0 THEN 'unused' WHEN hidden_late = 0 THEN 'idle' ELSE 'hiding' END AS effect"
     )
-    return usage.selectExpr("*", "CASE WHEN overrides = 0 THEN 'unused' WHEN hidden_late = 0 THEN 'idle' ELSE 'hiding' END AS effect")
+
+
+def allow_list_corrections(spark: SparkSession, source: Source) -> DataFrame:
+    """Suggest what mistyped allow-list entries were meant to be, and count the late overrides at stake.
+
+    An entry that is the key of no override is paired with every override key that it equals
+    apart from spaces, underscores, ASCII case and a remark after a comma.
+    """
+
+    def skeleton(text: str) -> Column:
+        return ascii_upper(F.expr(f"translate({text}, ' _', '')")).alias("skeleton")
+
+    tables = open_tables(spark, source)
+    counts = named(overrides="count(1)", late_overrides="count_if(status = 'late')")
+    keys = materialize(judged_overrides(tables).groupBy(*named(suggested_key="key")).agg(*counts))
+    unused = tables["permitted_keys"].subtract(keys.select("suggested_key"))
+    entries = unused.select("permitted_key", skeleton("substring_index(permitted_key, ',', 1)")).where("skeleton != ''")
+    return entries.join(keys.select("*", skeleton("suggested_key")), "skeleton").drop("skeleton")

@@ -77,4 +77,8 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
         for child, column, parent in FOREIGN_KEYS
     ]
     problem = "if(missing_id IS NULL, 'unset', 'dangling') AS problem"
-    return reduce(DataFrame.union, orphans).distinct().selectExpr("table_name", "column_name", "row_id", "missing_id", problem)
+    return (
+        reduce(DataFrame.union, orphans)
+        .distinct()
+        .selectExpr("table_name", "column_name", "row_id", "missing_id", problem)
+    )

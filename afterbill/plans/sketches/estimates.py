@@ -56,7 +56,9 @@ def approx_system_overlap(spark: SparkSession, source: Source) -> DataFrame:
     sketches = (
         billed_lines(open_tables(spark, source))
         .where("member_uuid IS NOT NULL")
-        .selectExpr("source", "xxhash64(member_uuid) AS member", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .selectExpr(
+            "source", "xxhash64(member_uuid) AS member", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
+        )
         .groupBy("source", "merge_group")
         .agg(*named(sketch=f"theta_sketch_agg(member, {_LOG_ENTRIES})"))
         .agg(*named(**{s: f"theta_union_agg(sketch, {_LOG_ENTRIES}) FILTER (WHERE source = '{s}')" for s in systems}))
@@ -64,7 +66,8 @@ def approx_system_overlap(spark: SparkSession, source: Source) -> DataFrame:
     pairs = ", ".join(
         f"'{a}', '{b}', theta_union({a}, {b}, {_LOG_ENTRIES}), theta_intersection({a}, {b})" for a, b in _SYSTEM_PAIRS
     )
-    return sketches.selectExpr(f"stack({len(_SYSTEM_PAIRS)}, {pairs}) AS (source_a, source_b, united, shared)").selectExpr(
+    paired = sketches.selectExpr(f"stack({len(_SYSTEM_PAIRS)}, {pairs}) AS (source_a, source_b, united, shared)")
+    return paired.selectExpr(
         "source_a",
         "source_b",
         "theta_sketch_estimate(united) AS in_either",
@@ -72,7 +75,9 @@ def approx_system_overlap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_lateness_quantiles(spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def approx_lateness_quantiles(
+    spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Estimate typical and tail lateness per override reason, to within 0.1% of the group in rank."""
     fractions = F.lit([pct / 100 for pct in percentiles])
     return (

@@ -22,7 +22,11 @@ def review_sample(spark: SparkSession, source: Source, *, per_group: int = 10, s
     drawn = verdicts.withColumn("draw", F.row_number().over(Window.partitionBy(group).orderBy(digest)))
     sizes = verdicts.groupBy(group).agg(*named(group_size="count(1)"))
     weight = F.col("group_size") / F.least("group_size", F.lit(per_group))
-    return drawn.where(F.col("draw") <= per_group).join(sizes, group).select("override_id", *group, "group_size", weight.alias("weight"))
+    return (
+        drawn.where(F.col("draw") <= per_group)
+        .join(sizes, group)
+        .select("override_id", *group, "group_size", weight.alias("weight"))
+    )
 
 
 def monetary_unit_sample(

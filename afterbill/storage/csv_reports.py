@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 _DIALECT = {
     "header": True,
@@ -20,8 +19,8 @@ _DIALECT = {
 
 def write_report(
     rows: DataFrame, path: str, headers: Mapping[str, str] | None = None, folder_per: str | None = None
-) -> int:
-    """Write rows as a new folder of CSV files and return the number of records.
+) -> None:
+    """Write rows as a new folder of CSV files.
 
     Each file has a header, with ``headers`` giving the label of a column, and the order of sorted
     rows is the order of the files' names. Booleans print as True and False, nulls as nothing, times
@@ -34,10 +33,8 @@ def write_report(
             for name, kind in rows.dtypes
         )
     )
-    written = Observation()
-    writer = printed.observe(written, F.expr("count(1) AS records")).write.options(**_DIALECT, emptyValue="")
+    writer = printed.write.options(**_DIALECT, emptyValue="")
     (writer.partitionBy(folder_per) if folder_per else writer).csv(path)
-    return written.get["records"]
 
 
 def read_report(spark: SparkSession, path: str, types: Mapping[str, str], headers: Mapping[str, str]) -> DataFrame:

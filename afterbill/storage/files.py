@@ -40,9 +40,9 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        child = self._path_class(self._path, f"{prefix}-{uuid4().hex}")
-        self._system.mkdirs(child)
-        self._system.deleteOnExit(child)
-        return child.toString()
+    def create_temporary(self) -> None:
+        """Create the folder, which must not exist yet, and have it removed when the application ends."""
+        if self._system.exists(self._path):
+            raise FileExistsError(self._path.toString())
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

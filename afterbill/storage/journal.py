@@ -21,34 +21,35 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from afterbill.storage.files import Folder
-from afterbill.storage.scratch import scratch_folder
+from afterbill.storage.scratch import new_shared_path
 
 
 @dataclass(frozen=True)
 class Version:
-    """What one run or batch wrote: its outputs by name, each with a few notes for later readers."""
+    """What one run or batch wrote: the names of its outputs, and a few notes for later runs."""
 
     number: int
     label: str | None
     folder: str
-    outputs: dict[str, dict[str, Any]] = field(default_factory=dict)
+    outputs: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """Where the named output of this version lies."""
         return f"{self.folder}/{name}"
 
-    def add(self, name: str, **notes: Any) -> str:
+    def add(self, name: str) -> str:
         """Make the named output part of this version and return the path to write it to."""
-        self.outputs[name] = notes
+        self.outputs.append(name)
         return self.path(name)
 
 
 class Journal:
-    """The finished versions of an output folder. Without a folder, a scratch folder is used."""
+    """The finished versions of an output folder. The default is a new one under ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else scratch_folder(spark)
+        self.folder = str(folder) if folder else new_shared_path(spark)
         self._entries = Folder(spark, f"{self.folder}/journal")
         self.versions = [self._load(name) for name in self._entries.names()]
 
@@ -74,10 +75,18 @@ class Journal:
         subfolder = f"{number:08d}-{uuid4().hex[:8]}"
         version = Version(number, label, f"{self.folder}/{subfolder}")
         yield version
-        entry = {"number": number, "label": label, "subfolder": subfolder, "outputs": version.outputs}
+        entry = {
+            "number": number,
+            "label": label,
+            "subfolder": subfolder,
+            "outputs": version.outputs,
+            "notes": version.notes,
+        }
         self._entries.create_text(f"{number:08d}.json", json.dumps(entry))
         self.versions.append(version)
 
     def _load(self, name: str) -> Version:
         entry = json.loads(self._entries.read_text(name))
-        return Version(entry["number"], entry["label"], f"{self.folder}/{entry['subfolder']}", entry["outputs"])
+        return Version(
+            entry["number"], entry["label"], f"{self.folder}/{entry['subfolder']}", entry["outputs"], entry["notes"]
+        )

@@ -1,27 +1,29 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.storage.files import Folder
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.split("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+def new_shared_path(spark: SparkSession) -> str:
+    """An unused path under ``spark.checkpoint.dir``.
 
+    Only a single-machine session may leave that setting out; it then uses the temporary folder.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{shared or tempfile.gettempdir()}/afterbill-{uuid4().hex}"
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
 
-    Only a single-machine session may leave the setting out; it then uses the temporary folder.
-    """
-    return Folder(spark, _shared_folder(spark)).temporary_child("afterbill")
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage that is removed when the application ends."""
+    path = new_shared_path(spark)
+    Folder(spark, path).create_temporary()
+    return path
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

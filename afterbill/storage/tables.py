@@ -7,7 +7,7 @@ being written still reads the tables as they were before it.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
@@ -22,40 +22,40 @@ def _read(journal: Journal, schema: str, paths: Sequence[str]) -> DataFrame:
     return rows if paths else rows.limit(0)
 
 
-def _span(time: str) -> list[Column]:
-    return named(first=f"min(unix_micros({time}))", last=f"max(unix_micros({time}))")
-
-
 class LogTable:
-    """An append-only table that knows the time span of each addition and can skip the others."""
+    """An append-only table that notes the span of each addition in its ``time`` column, to skip the others."""
 
     def __init__(self, journal: Journal, name: str, schema: str, time: str):
         self._journal, self._name, self._schema, self._time = journal, name, schema, time
 
     def append(self, version: Version, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored."""
-        span = Observation()
-        stored = write_table(rows.observe(span, *_span(self._time)), version.path(self._name))
-        version.add(self._name, **span.get)
+        stored = write_table(rows, version.add(self._name))
+        version.notes[self._name] = self._span(stored)
         return stored
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read(self._journal.versions_of(self._name))
-
-    def around(self, rows: DataFrame, time: str, margin_micros: int = 0) -> DataFrame:
-        """The stored rows within a margin of the time span that ``rows`` cover in their ``time`` column."""
-        versions = [v for v in self._journal.versions_of(self._name) if v.outputs[self._name]["first"] is not None]
-        first, last = rows.agg(*_span(time)).first() if versions else (None, None)
-        if first is None:
-            return self._read([])
-        first, last = first - margin_micros, last + margin_micros
-        near = [v for v in versions if v.outputs[self._name]["first"] <= last and v.outputs[self._name]["last"] >= first]
-        return self._read(near).where(f"{self._time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-
-    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        versions = self._journal.versions_of(self._name)
         return _read(self._journal, self._schema, [version.path(self._name) for version in versions])
 
+    def around(self, rows: DataFrame, margin_micros: int = 0) -> DataFrame:
+        """The stored rows within a margin of the time span that ``rows`` cover."""
+        spans = {
+            version.path(self._name): version.notes[self._name] for version in self._journal.versions_of(self._name)
+        }
+        wanted = self._span(rows) if spans else None
+        if not wanted:
+            return _read(self._journal, self._schema, [])
+        first, last = wanted["first"] - margin_micros, wanted["last"] + margin_micros
+        near = [path for path, span in spans.items() if span and span["first"] <= last and span["last"] >= first]
+        within = f"{self._time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        return _read(self._journal, self._schema, near).where(within)
+
+    def _span(self, rows: DataFrame) -> dict[str, int] | None:
+        span = rows.agg(*named(first=f"unix_micros(min({self._time}))", last=f"unix_micros(max({self._time}))")).first()
+        return None if span["first"] is None else span.asDict()
+
 
 class KeyedTable:
     """A table with one row per key, in which null is a key value like any other.
@@ -91,7 +91,8 @@ class KeyedTable:
         if whole:
             earlier = _read(self._journal, f"{self._schema}, _removed boolean, _version int", paths)
             changes = self._current(earlier.unionByName(changes), overlapping=True)
-        stored = write_table(changes, version.add(self._name, whole=whole))
+        version.notes[self._name] = {"whole": whole}
+        stored = write_table(changes, version.add(self._name))
         return stored.where(f"_version = {version.number} AND NOT _removed").drop("_removed", "_version")
 
     def merge(self, version: Version, rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -107,7 +108,7 @@ class KeyedTable:
     def _live_paths(self) -> list[str]:
         paths: list[str] = []
         for version in self._journal.versions_of(self._name):
-            if version.outputs[self._name]["whole"]:
+            if version.notes[self._name]["whole"]:
                 paths.clear()
             paths.append(version.path(self._name))
         return paths
@@ -124,7 +125,8 @@ class PeriodTable:
         if periods is not None:
             periods = list(periods)
             rows = rows.where(F.col("period").isin(periods))
-        rows.hint("rebalance", "period").write.partitionBy("period").parquet(version.add(self._name, periods=periods))
+        version.notes[self._name] = {"periods": periods}
+        rows.hint("rebalance", "period").write.partitionBy("period").parquet(version.add(self._name))
 
     def read(self) -> DataFrame:
         """Every period as the newest version that replaced it left it."""
@@ -134,7 +136,7 @@ class PeriodTable:
         for version in reversed(self._journal.versions_of(self._name)):
             stored = spark.read.schema(self._schema).parquet(version.path(self._name))
             parts.append(stored.where(~F.col("period").isin(replaced)))
-            periods = version.outputs[self._name]["periods"]
+            periods = version.notes[self._name]["periods"]
             if periods is None:
                 break
             replaced = replaced + periods

@@ -51,11 +51,15 @@ def stream_commit_windows(
             .agg(*named(commits="count_if(name = 'Committed')", reopenings="count_if(name = 'Reopened')"))
             .selectExpr("*", f"explode(sequence(day - {_WINDOW_DAYS - 1}, day)) AS first_day")
             .selectExpr(
-                f"timestamp_micros(first_day * {DAY_MICROS}) AS window_start", "academic_partner_id", "commits", "reopenings"
+                f"timestamp_micros(first_day * {DAY_MICROS}) AS window_start",
+                "academic_partner_id",
+                "commits",
+                "reopenings",
             )
         )
         windows.merge(version, additions, *named(commits="sum(commits)", reopenings="sum(reopenings)"))
 
     states = tables.stream("line_item_states", files_per_batch)
-    process_available(states.where("name IN ('Committed', 'Reopened') AND set_on IS NOT NULL"), journal, update)
+    states = states.where("name IN ('Committed', 'Reopened') AND set_on IS NOT NULL")
+    process_available(states, journal, update, f"stream_commit_windows({max_delay_hours=})")
     return windows.read()

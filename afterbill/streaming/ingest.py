@@ -34,5 +34,6 @@ def stream_state_ingest(
         unusable = first_deliveries(batch.where(f"NOT ({usable})"), quarantine)
         quarantine.append(version, unusable.selectExpr("*", f"array_compact(array({missing})) AS missing"))
 
-    process_available(open_tables(spark, source).stream("line_item_states", files_per_batch), journal, ingest)
+    states = open_tables(spark, source).stream("line_item_states", files_per_batch)
+    process_available(states, journal, ingest, "stream_state_ingest")
     return clean.read()

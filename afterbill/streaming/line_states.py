@@ -51,7 +51,7 @@ def stream_current_line_state(
         current.merge(version, changes, *summary)
 
     states = open_tables(spark, source).stream("line_item_states", files_per_batch)
-    process_available(usable_states(states, "synced_at"), journal, update)
+    process_available(usable_states(states, "synced_at"), journal, update, "stream_current_line_state")
     return current.read().selectExpr(
         "line_id", "last.state", "last.set_on AS state_since", "events", "commits", "first_commit", "last_commit"
     )
@@ -82,9 +82,9 @@ def stream_stalled_lines(
 
     def update(batch: DataFrame, version: Version) -> None:
         changed = slots.merge(version, batch, *ends)
-        earlier = journal.versions[-1].outputs["clock"]["micros"] if journal.versions else None
+        earlier = journal.versions[-1].notes["clock"] if journal.versions else None
         clock = changed.agg(F.greatest(F.expr("max(unix_micros(last.set_on))"), F.lit(earlier))).first()[0]
-        version.add("clock", micros=clock)
+        version.notes["clock"] = clock
 
         lines = changed.select("line_id")
         if earlier is not None:
@@ -98,7 +98,7 @@ def stream_stalled_lines(
     slotted = states.select(
         "line_id", time_cell("set_on", limit).alias("slot"), *named(first_on="set_on", last="struct(set_on, id, state)")
     )
-    process_available(slotted, journal, update)
+    process_available(slotted, journal, update, f"stream_stalled_lines({days=})")
     return alerts.read().select("state_id", "line_id", "state", "stalled_since", "resumed_at")
 
 

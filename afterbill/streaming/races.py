@@ -12,7 +12,7 @@ from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.journal import Journal, Version
 from afterbill.storage.scratch import materialize
 from afterbill.storage.tables import KeyedTable, LogTable
-from afterbill.streaming.runner import FILES_PER_BATCH, process_available
+from afterbill.streaming.runner import FILES_PER_BATCH, first_deliveries, process_available
 
 _EVENTS = "id bigint, key string, at timestamp"
 _MATCHES = "override_id bigint, key string, commits_before bigint, commits_after bigint, nearest_commit timestamp"
@@ -33,7 +33,9 @@ def _near_commits(overrides: DataFrame, commits: DataFrame, radius: int) -> Data
     marks. At equal times ``step`` orders them: opening, override, commit, closing.
     """
     marks = overrides.selectExpr(
-        "id", "key", f"stack(3, unix_micros(at) - {radius}, 0, unix_micros(at), 1, unix_micros(at) + {radius}, 3) AS (micros, step)"
+        "id",
+        "key",
+        f"stack(3, unix_micros(at) - {radius}, 0, unix_micros(at), 1, unix_micros(at) + {radius}, 3) AS (micros, step)",
     )
     events = materialize(marks.union(commits.selectExpr("id", "key", "unix_micros(at)", "2")))
     commit = "if(step = 2, micros, NULL)"
@@ -74,18 +76,19 @@ def stream_overrides_near_commit(
     override_log = LogTable(journal, "overrides", _EVENTS, "at")
     commit_log = LogTable(journal, "commits", _EVENTS, "at")
     matches = KeyedTable(journal, "matches", _MATCHES, ["override_id"])
-    line_keys = tables["student_term_line_items"].select(*named(line_id="id"), term_key("partner_student_id").alias("key"))
+    line_keys = tables["student_term_line_items"].select(
+        *named(line_id="id"), term_key("partner_student_id").alias("key")
+    )
     radius = hours * HOUR_MICROS
 
     def update(batch: DataFrame, version: Version) -> None:
         new_overrides = override_log.append(version, batch.where("key IS NOT NULL").drop("line_id"))
-        delivered = batch.where("line_id IS NOT NULL").drop("key")
-        unseen = delivered.distinct().join(commit_log.around(delivered, "at").select("id"), "id", "left_anti")
+        unseen = first_deliveries(batch.where("line_id IS NOT NULL").drop("key"), commit_log)
         new_commits = commit_log.append(version, unseen.join(line_keys.dropna(), "line_id").select("id", "key", "at"))
 
-        reopened = _maybe_near(override_log.around(new_commits, "at", radius), new_commits, radius)
+        reopened = _maybe_near(override_log.around(new_commits, radius), new_commits, radius)
         overrides = new_overrides.union(reopened)
-        commits = _maybe_near(new_commits.union(commit_log.around(overrides, "at", radius)), overrides, radius)
+        commits = _maybe_near(new_commits.union(commit_log.around(overrides, radius)), overrides, radius)
         matches.upsert(version, _near_commits(overrides, commits, radius))
 
     override_stream = keyed_overrides(tables.stream("tuition_eligibility_overrides", files_per_batch))
@@ -93,5 +96,5 @@ def stream_overrides_near_commit(
     both = override_stream.selectExpr("override_id AS id", "key", "updated_at AS at").unionByName(
         commit_stream.selectExpr("id", "student_term_line_item_id AS line_id", "set_on AS at"), allowMissingColumns=True
     )
-    process_available(both.where("at IS NOT NULL"), journal, update)
+    process_available(both.where("at IS NOT NULL"), journal, update, f"stream_overrides_near_commit({hours=})")
     return matches.read()

@@ -4,33 +4,44 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from afterbill.storage.files import Folder
 from afterbill.storage.journal import Journal, Version
 from afterbill.storage.tables import LogTable
 
 FILES_PER_BATCH = 1000
 
 
-def process_available(stream: DataFrame, journal: Journal, apply: Callable[[DataFrame, Version], None]) -> None:
+def process_available(
+    stream: DataFrame, journal: Journal, apply: Callable[[DataFrame, Version], None], job: str
+) -> None:
     """Apply every micro-batch that is waiting, each as one version of the journal's output folder.
 
     Spark replays the last batch after a stop. If its version was published it is skipped; if not,
-    nothing of it was visible and it is done again.
+    nothing of it was visible and it is done again. ``job`` names the job with the settings that its
+    stored tables depend on, so that a folder is not continued under others.
     """
+    progress = f"{journal.folder}/progress"
+    if journal.versions:
+        if (earlier := journal.versions[-1].notes.get("job")) != job:
+            raise ValueError(f"{journal.folder} was written by {earlier or 'a batch job'}, not by {job}")
+        if not Folder(journal.spark, progress).names():
+            raise FileNotFoundError(f"{progress} is gone, so new rows cannot be told from those already applied")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if not journal.has(label):
             with journal.new_version(label) as version:
+                version.notes["job"] = job
                 apply(batch, version)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{journal.folder}/progress")
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def first_deliveries(states: DataFrame, received: LogTable) -> DataFrame:
     """The state rows of a batch that are not yet in the ``received`` table, each of them once.
 
-    A repeat is an exact copy, ``synced_at`` included, so only the stored rows from the batch's own span
-    of arrival times are read.
+    A repeat is an exact copy, times included, so only the stored rows from the batch's own span of time
+    are read.
     """
-    return states.distinct().join(received.around(states, "synced_at").select("id"), "id", "left_anti")
+    return states.distinct().join(received.around(states).select("id"), "id", "left_anti")

@@ -20,7 +20,9 @@ def _join_up(pieces: DataFrame, gap: int) -> DataFrame:
         pieces.selectExpr("*", f"unix_micros(first_at) > {reach} AS breaks")
         .selectExpr("*", f"count_if(breaks) OVER ({order}) AS session")
         .groupBy("actor_id", "session")
-        .agg(*named(first_at="min(first_at)", last_at="max(last_at)", overrides="sum(overrides)", granted="sum(granted)"))
+        .agg(
+            *named(first_at="min(first_at)", last_at="max(last_at)", overrides="sum(overrides)", granted="sum(granted)")
+        )
         .drop("session")
     )
 
@@ -44,7 +46,12 @@ def stream_staff_sessions(
     journal = Journal(spark, output_dir)
     sessions = KeyedTable(journal, "sessions", _SESSIONS, ["actor_id", "first_at"])
     gap = gap_minutes * MINUTE_MICROS
-    piece = named(first_at="min(updated_at)", last_at="max(updated_at)", overrides="count(1)", granted="count_if(tuition_eligible)")
+    piece = named(
+        first_at="min(updated_at)",
+        last_at="max(updated_at)",
+        overrides="count(1)",
+        granted="count_if(tuition_eligible)",
+    )
     span = named(reach_from=f"unix_micros(min(updated_at)) - {gap}", reach_to=f"unix_micros(max(updated_at)) + {gap}")
 
     def update(batch: DataFrame, version: Version) -> None:
@@ -59,5 +66,6 @@ def stream_staff_sessions(
 
     overrides = open_tables(spark, source).stream("tuition_eligibility_overrides", files_per_batch)
     overrides = overrides.where("actor_id IS NOT NULL AND updated_at IS NOT NULL")
-    process_available(overrides.select("actor_id", "updated_at", "tuition_eligible"), journal, update)
+    overrides = overrides.select("actor_id", "updated_at", "tuition_eligible")
+    process_available(overrides, journal, update, f"stream_staff_sessions({gap_minutes=})")
     return sessions.read()

@@ -44,7 +44,8 @@ def stream_late_override_alerts(
         )
         alerts.append(version, late)
 
-    process_available(tables.stream("tuition_eligibility_overrides", files_per_batch), journal, alert)
+    overrides = tables.stream("tuition_eligibility_overrides", files_per_batch)
+    process_available(overrides, journal, alert, "stream_late_override_alerts")
     return alerts.read()
 
 
@@ -74,12 +75,14 @@ def stream_flag_verdicts(
         arrived = standing_flags(tables.replacing(payor_control_flags=batch.where("id IS NOT NULL")))
         arrived = arrived.select("key", "flag_id", "created_at")
         revised = verdicts.read(committed.select("key")).select(arrived.columns)
-        unchanged = lookup(latest.read(arrived.select("key")), committed.select("key"), ["key"], "left_anti", match_nulls=True)
+        unchanged = lookup(
+            latest.read(arrived.select("key")), committed.select("key"), ["key"], "left_anti", match_nulls=True
+        )
         lines = committed.union(unchanged).selectExpr("*", "true AS matched")
         flags = lookup(arrived.union(revised), lines, ["key"], match_nulls=True)
         verdicts.upsert(version, flags.withColumn("status", flag_status("matched IS NOT NULL")).drop("matched"))
 
     flags = tables.stream("payor_control_flags", files_per_batch)
     commits = commit_events(tables.stream("line_item_states", files_per_batch))
-    process_available(flags.unionByName(commits, allowMissingColumns=True), journal, update)
+    process_available(flags.unionByName(commits, allowMissingColumns=True), journal, update, "stream_flag_verdicts")
     return verdicts.read().select("flag_id", "key", "commit_date", "status")

@@ -62,7 +62,9 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         return skewed(["T1", "T2", "T3", "T4", "t1", " T2", "a_b", "a", "", "T5", "T6"])
 
     def student():
-        return skewed(["S1", "s1", "S1 ", "S12", "S21", "c", "b_c", "", "É1", "é1", "😀1", *map(str, range(100, 999, 37))])
+        return skewed(
+            ["S1", "s1", "S1 ", "S12", "S21", "c", "b_c", "", "É1", "é1", "😀1", *map(str, range(100, 999, 37))]
+        )
 
     def member():
         return skewed(["m1", "M1", " m1", "", "ém", "Ém", *(f"m{number}" for number in range(2, 90))])
@@ -75,20 +77,53 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
 
     def text():
         link = "https://cases.example.invalid/case/C000000000{}/view".format
-        return pick("", " a ", 'say "x",\r\nor\\', "\ttab\n", link(1), link(1) + link(1), f"{link(2)}\n{link(3)}", link(44))
+        return pick(
+            "", " a ", 'say "x",\r\nor\\', "\ttab\n", link(1), link(1) + link(1), f"{link(2)}\n{link(3)}", link(44)
+        )
 
     def state():
-        return pick("Committed", "Committed", "Committed", "Created", "On Hold", "Approved", "Reopened", "Cancelled", "committed")
+        return pick(
+            "Committed",
+            "Committed",
+            "Committed",
+            "Created",
+            "On Hold",
+            "Approved",
+            "Reopened",
+            "Cancelled",
+            "committed",
+        )
 
     def document():
-        known = [payload("E1", "u4"), payload("E1", "u4"), payload(7, "u5"), payload('E"2', '"u5"'), payload(None, "u3")]
+        known = [
+            payload("E1", "u4"),
+            payload("E1", "u4"),
+            payload(7, "u5"),
+            payload('E"2', '"u5"'),
+            payload(None, "u3"),
+        ]
         # The payloads that are cut short or of the wrong shape are damaged on purpose.
-        damaged = ["", "[]", "{}", payload("E1", "u4")[:-1], payload("E1", "u4") + "x", '{"user": 1, "a": {"b.c": [], "b": {"c": []}}}']
+        damaged = [
+            "",
+            "[]",
+            "{}",
+            payload("E1", "u4")[:-1],
+            payload("E1", "u4") + "x",
+            '{"user": 1, "a": {"b.c": [], "b": {"c": []}}}',
+        ]
         return pick(*known * 4, payload("E3", "U4"), payload("E3", None), *damaged)
 
-    reasons = ["Full Payment Facilitated", "Hit Annual TA Cap", "Ineligible", "Did Not Meet Corporate Requirement(s)", "ineligible"]
+    reasons = [
+        "Full Payment Facilitated",
+        "Hit Annual TA Cap",
+        "Ineligible",
+        "Did Not Meet Corporate Requirement(s)",
+        "ineligible",
+    ]
     states = [
-        dict(id=n, student_term_line_item_id=skewed(ids(125)), name=state(), set_on=moment(), synced_at=moment() or at(3))
+        dict(
+            id=n, student_term_line_item_id=skewed(ids(125)), name=state(), set_on=moment(), synced_at=moment() or at(3)
+        )
         for n in ids(600)
     ]
     states += chance.choices(states, k=80) + states[:1] * 40
@@ -104,7 +139,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         )
         for _ in ids(60)
     ]
-    return {
+    rows = {
         "partners": [dict(id=n, uuid=f"u{n}", kind="academic", name=pick("A, B", 'C "D"/É', "")) for n in ids(5)],
         "staff_users": [dict(id=n, last_name=pick("Doe", "O'Roe")) for n in ids(8)],
         "student_term_line_items": [
@@ -131,7 +166,9 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
             )
             for n in ids(200)
         ],
-        "invoices": [dict(id=n, state=pick("COMMITTED", "COMMITTED", "Committed"), updated_at=moment()) for n in ids(12)],
+        "invoices": [
+            dict(id=n, state=pick("COMMITTED", "COMMITTED", "Committed"), updated_at=moment()) for n in ids(12)
+        ],
         "student_line_items": [
             dict(
                 id=n,
@@ -176,5 +213,10 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
             )
             for n in ids(400)
         ],
-        "permitted_keys": [dict(permitted_key=key) for key in ["T2_S1", "T2_S1", "a_b_c", "T1_S12 ", "T1_100", "x", "", None]],
+        "permitted_keys": [
+            dict(permitted_key=key) for key in ["T2_S1", "T2_S1", "a_b_c", "T1_S12 ", "T1_100", "x", "", None]
+        ],
     }
+    for name in ("tuition_eligibility_overrides", "payor_control_flags"):
+        rows[name] += [entry | {"id": 1000 + n} for n, entry in enumerate(rows[name][:8] + rows[name][:2])]
+    return rows

@@ -77,7 +77,8 @@ def source(tmp_path_factory):
             for number, (student, line) in lines
         ],
         payment_decisions=[
-            dict(id=number, payment_reason=line[0], supporting_information=payload("E1", "firm")) for number, (_, line) in lines
+            dict(id=number, payment_reason=line[0], supporting_information=payload("E1", "firm"))
+            for number, (_, line) in lines
         ],
         line_item_states=[
             dict(id=number, student_term_line_item_id=line, name="Committed", set_on=commit, synced_at=at(20))
@@ -99,7 +100,14 @@ def source(tmp_path_factory):
             for number, (student, edited, reason, ruling, _, _) in enumerate(CASES)
         ],
         payor_control_flags=[
-            dict(id=number, term_code="T", member_uuid=member, academic_partner_id=1, approved_amount=1050, created_at=created)
+            dict(
+                id=number,
+                term_code="T",
+                member_uuid=member,
+                academic_partner_id=1,
+                approved_amount=1050,
+                created_at=created,
+            )
             for number, (member, created) in enumerate(flags)
         ],
         permitted_keys=[dict(permitted_key="T_allowed"), dict(permitted_key=None)],
@@ -174,7 +182,9 @@ def test_the_published_files(spark, source, tmp_path, capsys, settings):
     ]
 
 
-def test_a_stopped_run_leaves_the_earlier_reports_until_it_is_repeated(spark, source, empty_dir, tmp_path, stop_before_publishing):
+def test_a_stopped_run_leaves_the_earlier_reports_until_it_is_repeated(
+    spark, source, empty_dir, tmp_path, stop_before_publishing
+):
     def published():
         journal = Journal(spark, tmp_path)
         return {name: len(read_csv(journal.current(name))[1]) for name in journal.versions[-1].outputs}
@@ -190,12 +200,14 @@ def test_a_stopped_run_leaves_the_earlier_reports_until_it_is_repeated(spark, so
 def test_nothing_is_written_from_faulty_sources(spark, source, tmp_path):
     tables = Tables(spark, source)
     with pytest.raises(SchemaError, match="payor_control_flags.deleted_at is missing"):
-        audit_run(spark, tables.replacing(payor_control_flags=tables["payor_control_flags"].drop("deleted_at")), tmp_path)
+        audit_run(
+            spark, tables.replacing(payor_control_flags=tables["payor_control_flags"].drop("deleted_at")), tmp_path
+        )
     assert not list(tmp_path.iterdir())
 
 
 def test_an_allow_list_file_takes_the_place_of_the_table(spark, source, tmp_path):
-    (tmp_path / "keys.csv").write_text("﻿KEY\r\nT_paid\r\n\r\n", encoding="utf-8")
+    (tmp_path / "keys.csv").write_text("\ufeffKEY\r\nT_paid\r\n\r\n", encoding="utf-8")
     keys = {row.key for row in late_override_report(spark, source, allow_list=tmp_path / "keys.csv").collect()}
     assert keys == {"T_derived", "T_refused", "T_undated", "T_allowed", None}
 

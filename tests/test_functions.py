@@ -26,7 +26,9 @@ def test_keys_and_links_are_null_if_a_piece_is(spark):
 
 
 def test_case_folding_leaves_other_alphabets_alone(spark):
-    assert evaluate(spark, "text string", [("aZéÉß",)], ascii_upper("text"), ascii_lower("text")) == [("AZéÉß", "azéÉß")]
+    assert evaluate(
+        spark, "text string", [("aZéÉß",)], ascii_upper("text"), ascii_lower("text")
+    ) == [("AZéÉß", "azéÉß")]
 
 
 def test_cents_convert_exactly(spark):
@@ -45,12 +47,15 @@ def test_payment_reasons_follow_from_amounts(spark):
         (5, -1): "Other Payment Status",
         (None, None): "Other Payment Status",
     }
-    assert evaluate(spark, "cost int, funded int", list(cases), derived_payment_reason("cost", "funded")) == list(cases.values())
+    assert evaluate(
+        spark, "cost int, funded int", list(cases), derived_payment_reason("cost", "funded")
+    ) == list(cases.values())
 
 
 def test_the_calendar_is_utc_in_any_session(spark):
     columns = utc_date("time"), utc_start("week", "time"), utc_month_label("time"), utc_year("time")
-    assert evaluate(spark, "time timestamp", [(at(),), (at(microseconds=-1),), (at(-19723, microseconds=-1),)], *columns) == [
+    rows = [(at(),), (at(microseconds=-1),), (at(-19723, microseconds=-1),)]
+    assert evaluate(spark, "time timestamp", rows, *columns) == [
         (date(2024, 1, 1), date(2024, 1, 1), "2024-01", 2024),
         (date(2023, 12, 31), date(2023, 12, 25), "2023-12", 2023),
         (date(1969, 12, 31), date(1969, 12, 29), "1969-12", 1969),

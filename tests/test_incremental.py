@@ -36,7 +36,9 @@ def test_latest_lines_ignore_batch_order_stops_and_replays(spark, odd_dir, tmp_p
 
 def test_a_withdrawal_wins_whenever_its_insert_comes(spark, tmp_path, stop_before_publishing):
     def insert(batch, flag, cents):
-        return dict(batch=batch, operation="insert", id=flag, approved_amount=cents, description=f"flag {flag}", created_at=at())
+        return dict(
+            batch=batch, operation="insert", id=flag, approved_amount=cents, description=f"flag {flag}", created_at=at()
+        )
 
     def delete(batch, flag):
         return dict(batch=batch, operation="delete", id=flag)
@@ -86,6 +88,8 @@ def test_a_backfill_replaces_its_periods_and_no_other_file(spark, odd_dir, tmp_p
     for _ in range(2):
         after = store_verdicts(spark, tables, tmp_path, periods=["2024-01"])
         assert_same_rows(after.where("period != '2024-01'"), before.where("period != '2024-01'"))
-        assert_same_rows(after.where("period = '2024-01'").drop("period"), override_verdicts(spark, tables).where(january))
+        assert_same_rows(
+            after.where("period = '2024-01'").drop("period"), override_verdicts(spark, tables).where(january)
+        )
     assert first_files.items() <= files(after).items()
     assert [row.period for row in verdicts_per_period(after).where("status = 'permitted'").collect()] == ["2024-01"]

@@ -86,7 +86,9 @@ def test_commit_delays_beat_the_overall_median(spark, sample_dir, tmp_path):
 
 def test_commit_delays_are_predicted_for_every_odd_line(spark, odd_dir):
     predicted = commit_delay_model(spark, odd_dir).where("predicted_days BETWEEN 0 AND 1000").drop("predicted_days")
-    assert_same_rows(predicted, run_sql(odd_dir, f"SELECT line_id, actual_days FROM {DELAYS} WHERE created_at >= '2024-07-01'"))
+    assert_same_rows(
+        predicted, run_sql(odd_dir, f"SELECT line_id, actual_days FROM {DELAYS} WHERE created_at >= '2024-07-01'")
+    )
 
 
 @pytest.mark.parametrize("job", [override_reason_classifier, commit_delay_model])
@@ -95,7 +97,9 @@ def test_training_without_examples_says_so(spark, empty_dir, job):
         job(spark, empty_dir)
 
 
-@pytest.mark.parametrize("job", [late_override_risk_model, commit_probability_by_state, late_comment_topics, staff_anomaly_scores])
+@pytest.mark.parametrize(
+    "job", [late_override_risk_model, commit_probability_by_state, late_comment_topics, staff_anomaly_scores]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
@@ -116,7 +120,9 @@ def test_commit_chances_equal_stepping_the_chain_many_times(spark, request, as_i
     chance = {(school, "Committed"): 1.0 for school, _ in moves}
     for _ in range(2000):
         for (school, state), targets in moves.items():
-            chance[school, state] = sum(n * chance.get((school, target), 0) for target, n in targets.items()) / targets.total()
+            chance[school, state] = sum(
+                n * chance.get((school, target), 0) for target, n in targets.items()
+            ) / targets.total()
     found = {row[:2]: row[2:] for row in commit_probability_by_state(spark, source).collect()}
     assert found == {key: (targets.total(), pytest.approx(chance[key], abs=1e-12)) for key, targets in moves.items()}
 
@@ -132,7 +138,11 @@ def test_a_loop_without_a_way_out_has_no_chance(spark, tmp_path):
             for step, name in enumerate(path)
         ],
     )
-    assert sorted(commit_probability_by_state(spark, source).collect()) == [(1, "A", 2, 0), (1, "B", 1, 0), (1, "C", 3, 0.5)]
+    assert sorted(commit_probability_by_state(spark, source).collect()) == [
+        (1, "A", 2, 0),
+        (1, "B", 1, 0),
+        (1, "C", 3, 0.5),
+    ]
 
 
 def overrides_on_one_line(folder, overrides):
@@ -149,9 +159,20 @@ def overrides_on_one_line(folder, overrides):
 
 def test_topics_follow_causes_rather_than_greetings(spark, tmp_path):
     # Comments made up for the test. One names its cause only after many kilobytes.
-    causes = {"payroll export failed": "employment", "transcript arrived damaged": "grades", "roster upload stalled": "roster"}
-    frames = ["Hello team, {}", "URGENT: {}. Kind regards", "{} https://cases.example.invalid/case/1", "the " * 9000 + "{}"]
-    overrides = [dict(comment=frame.format(cause), reason=reason) for cause, reason in causes.items() for frame in frames] * 3
+    causes = {
+        "payroll export failed": "employment",
+        "transcript arrived damaged": "grades",
+        "roster upload stalled": "roster",
+    }
+    frames = [
+        "Hello team, {}",
+        "URGENT: {}. Kind regards",
+        "{} https://cases.example.invalid/case/1",
+        "the " * 9000 + "{}",
+    ]
+    overrides = [
+        dict(comment=frame.format(cause), reason=reason) for cause, reason in causes.items() for frame in frames
+    ] * 3
     overrides += [dict(comment=None), dict(comment=""), dict(comment="12345")]
     topics = late_comment_topics(spark, overrides_on_one_line(tmp_path, overrides)).collect()
     assert {row.entries for row in topics if row.topic is None} == {3}
@@ -161,7 +182,10 @@ def test_topics_follow_causes_rather_than_greetings(spark, tmp_path):
 
 
 def test_topics_count_every_late_entry_once(spark, odd_dir):
-    late = [f"(SELECT count(*) FROM ({DEFINITIONS[f'{kind}_verdicts']}) WHERE status = 'late') AS {kind}s" for kind in ("override", "flag")]
+    late = [
+        f"(SELECT count(*) FROM ({DEFINITIONS[f'{kind}_verdicts']}) WHERE status = 'late') AS {kind}s"
+        for kind in ("override", "flag")
+    ]
     totals = late_comment_topics(spark, odd_dir).selectExpr("sum(overrides) AS overrides", "sum(flags) AS flags")
     assert_same_rows(totals, run_sql(odd_dir, f"SELECT {', '.join(late)}"))
 
@@ -173,7 +197,9 @@ def test_planted_staff_anomalies_are_the_only_leads(spark, tmp_path):
             "updated_at": lambda n: at(1, hours=n),
             "tuition_eligible": lambda n: n % 2 == 0,
         }
-        return [{"actor_id": actor} | {name: habit(n) for name, habit in (usual | habits).items()} for n in range(count)]
+        return [
+            {"actor_id": actor} | {name: habit(n) for name, habit in (usual | habits).items()} for n in range(count)
+        ]
 
     overrides = [
         *month(0, updated_at=lambda n: at(1, seconds=n)),

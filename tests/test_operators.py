@@ -116,10 +116,18 @@ def test_overlapping_pairs_equal_all_pairs_filtered(spark, either_way):
     for number in range(700):
         start = chance.randrange(300)
         end = chance.choice([None, start, start - 1, start + 200] + [start + chance.randrange(1, 9)] * 12)
-        rows.append((chance.choice(["hot", "hot", None, str(number % 9)]), number, chance.choice([start] * 30 + [None]), end))
-    found = overlapping_pairs(spark.createDataFrame(rows, "key string, id int, opens int, closes int"), ["key"], "id", "opens", "closes")
-    instants = {row[1]: set(range(row[2], 999 if row[3] is None else row[3])) for row in rows if row[0] and row[2] is not None}
-    expected = [(a, b) for a, b in itertools.combinations(instants, 2) if rows[a][0] == rows[b][0] and instants[a] & instants[b]]
+        rows.append(
+            (chance.choice(["hot", "hot", None, str(number % 9)]), number, chance.choice([start] * 30 + [None]), end)
+        )
+    found = overlapping_pairs(
+        spark.createDataFrame(rows, "key string, id int, opens int, closes int"), ["key"], "id", "opens", "closes"
+    )
+    instants = {
+        row[1]: set(range(row[2], 999 if row[3] is None else row[3])) for row in rows if row[0] and row[2] is not None
+    }
+    expected = [
+        (a, b) for a, b in itertools.combinations(instants, 2) if rows[a][0] == rows[b][0] and instants[a] & instants[b]
+    ]
     assert sorted(tuple(sorted((row.earlier.id, row.later.id))) for row in found.collect()) == expected
 
 
@@ -145,7 +153,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, either_way):
         *[(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000), (3001, None)],
     ]
     expected = dict.fromkeys(chain, 0) | dict.fromkeys(range(1000, 1400), 1000) | dict.fromkeys(range(2000, 2003), 2000)
-    assert sorted(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()) == sorted(expected.items())
+    assert sorted(
+        connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    ) == sorted(expected.items())
 
 
 def test_bloom_filter_misses_nothing_and_admits_little(spark):
@@ -174,7 +184,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, se
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         }
     )
-    rows = spark.range(300_000, numPartitions=16).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "xxhash64(id) AS load")
+    rows = spark.range(300_000, numPartitions=16).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS key", "xxhash64(id) AS load"
+    )
     table = rows.groupBy("key").count()
 
     def is_split(joined):
@@ -187,5 +199,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, se
 
 def test_rows_are_repeated_across_blocks(spark):
     rows = spark.createDataFrame([(None,), (1,), (4096,), (10_000,)], "times bigint")
-    copies = repeat_rows(rows, "times", "copy").groupBy("times").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
+    copies = (
+        repeat_rows(rows, "times", "copy").groupBy("times").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
+    )
     assert {row[0]: set(row[1:]) for row in copies.collect()} == {None: {1}, 1: {1}, 4096: {4096}, 10_000: {10_000}}

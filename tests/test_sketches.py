@@ -48,7 +48,9 @@ def test_distinct_members_are_within_five_percent(spark, source, tmp_path):
 
 
 def test_system_overlap_is_within_four_percent(spark, source):
-    members = dict(exact(source, f"SELECT source, list(member_uuid) FROM {LINES} WHERE member_uuid IS NOT NULL GROUP BY ALL"))
+    members = dict(
+        exact(source, f"SELECT source, list(member_uuid) FROM {LINES} WHERE member_uuid IS NOT NULL GROUP BY ALL")
+    )
     found = sorted(approx_system_overlap(spark, source).collect())
     assert [row[:2] for row in found] == [("invoice", "legacy"), ("invoice", "term"), ("legacy", "term")]
     for row in found:
@@ -66,7 +68,9 @@ def test_quantiles_are_values_near_their_rank(spark, source):
     for row in found:
         values = groups[row.reason]
         assert row.overrides == len(values)
-        near = [v for rank, v in enumerate(values, 1) if abs(rank - len(values) * row.pct / 100) <= 0.01 * len(values) + 1]
+        near = [
+            v for rank, v in enumerate(values, 1) if abs(rank - len(values) * row.pct / 100) <= 0.01 * len(values) + 1
+        ]
         assert row.late_seconds in near
 
 
@@ -95,7 +99,9 @@ def test_hot_lines_are_listed_and_quiet_ones_are_not(spark, source):
 
 def test_hot_lines_are_found_among_far_more_lines_than_the_sketch_holds(spark, tmp_path):
     line = "CASE WHEN id % 100 < 20 THEN -(id % 100) WHEN id % 1000 IN (20, 21, 22, 23) THEN -99 ELSE id END"
-    states = spark.range(300_000).selectExpr("id", f"{line} AS student_term_line_item_id", "timestamp_seconds(0) AS synced_at")
+    states = spark.range(300_000).selectExpr(
+        "id", f"{line} AS student_term_line_item_id", "timestamp_seconds(0) AS synced_at"
+    )
     states.write.parquet(str(tmp_path / "line_item_states.parquet"))
     found = approx_hot_lines(spark, tmp_path).collect()
     assert len(found) == 20
@@ -104,7 +110,8 @@ def test_hot_lines_are_found_among_far_more_lines_than_the_sketch_holds(spark, t
 
 def test_the_key_screen_is_small_and_misses_no_committed_key(spark, source, tmp_path):
     committed = {key for (key,) in exact(source, f"SELECT term_code || '_' || student_id FROM {LINES}")}
-    keyed = "SELECT id, term_code || '_' || student_external_id AS key FROM tuition_eligibility_overrides WHERE key IS NOT NULL"
+    keyed = """SELECT id, term_code || '_' || student_external_id AS key
+               FROM tuition_eligibility_overrides WHERE key IS NOT NULL"""
     screened = approx_key_screen(spark, source, tmp_path)
     rows = screened.collect()
     assert sorted(row[:2] for row in rows) == sorted(exact(source, keyed))

@@ -42,13 +42,30 @@ def test_empty_tables_are_profiled_with_zeros(spark, empty_dir):
 def test_tables_can_come_from_the_catalog(spark, odd_dir):
     for name in SCHEMAS:
         spark.read.parquet(f"{odd_dir}/{name}.parquet").createOrReplaceGlobalTempView(name)
-    assert_same_rows(override_verdicts(spark, Tables.from_catalog(spark, "global_temp")), override_verdicts(spark, odd_dir))
+    assert_same_rows(
+        override_verdicts(spark, Tables.from_catalog(spark, "global_temp")), override_verdicts(spark, odd_dir)
+    )
 
 
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_allow_list_entries_are_read_as_written(spark, tmp_path, newline):
     # Made-up keys, written as a spreadsheet would.
-    lines = ["﻿KEY", "T_007", "", " T_1 ", '"T_2, ""ok"""', '"T\n_3"', "T_4,remark", "T_5\\", "#_6", " ", "KEY", "T_007", "", ""]
+    lines = [
+        "\ufeffKEY",
+        "T_007",
+        "",
+        " T_1 ",
+        '"T_2, ""ok"""',
+        '"T\n_3"',
+        "T_4,remark",
+        "T_5\\",
+        "#_6",
+        " ",
+        "KEY",
+        "T_007",
+        "",
+        "",
+    ]
     path = tmp_path / "keys.csv"
     path.write_bytes(newline.join(lines).encode())
     expected = ["T_007", " T_1 ", 'T_2, "ok"', "T\n_3", "T_4,remark", "T_5\\", "#_6", " ", "KEY", "T_007"]
@@ -72,7 +89,9 @@ def test_loading_the_allow_list_keeps_doubtful_entries_and_lists_them(spark, tmp
 def test_malformed_payloads_are_quarantined_with_their_text(spark, tmp_path):
     # The second payload is cut short on purpose.
     texts = [payload("E1", "u1"), '{"user":', None, ""]
-    source = write_tables(tmp_path, payment_decisions=[dict(id=n, supporting_information=t) for n, t in enumerate(texts)])
+    source = write_tables(
+        tmp_path, payment_decisions=[dict(id=n, supporting_information=t) for n, t in enumerate(texts)]
+    )
     decision_payload_extract(spark, source, tmp_path / "out")
     quarantine = spark.read.parquet(Journal(spark, tmp_path / "out").current("quarantine"))
     assert sorted(quarantine.collect()) == [(1, '{"user":'), (3, "")]
@@ -82,4 +101,8 @@ def test_field_drift_counts_a_path_once_and_reads_repeated_names(spark, tmp_path
     texts = ['{"a.b":1,"a":{"b":2.5}}', '{"a":{"b":"3"},"a":{"b":"4"}}', '{"a":1},"x":2', '{"a":NaN}']
     rows = [dict(id=n, supporting_information=text, created_at=at(n)) for n, text in enumerate(texts)]
     found = payload_field_drift(spark, write_tables(tmp_path, payment_decisions=rows))
-    assert sorted(row[:3] for row in found.collect()) == [("a", "object", 2), ("a.b", "number", 1), ("a.b", "string", 1)]
+    assert sorted(row[:3] for row in found.collect()) == [
+        ("a", "object", 2),
+        ("a.b", "number", 1),
+        ("a.b", "string", 1),
+    ]

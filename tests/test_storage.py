@@ -69,7 +69,7 @@ def test_a_log_table_opens_only_the_additions_near_a_time(spark, tmp_path):
     for days in [(1, 2), (), (10, 11, 12), (20,)]:
         with journal.new_version() as version:
             table.append(version, rows(*days))
-    near = table.around(rows(10), "time", margin_micros=86_400_000_000)
+    near = table.around(rows(10), margin_micros=86_400_000_000)
     assert sorted(row.day for row in near.collect()) == [10, 11]
     assert len({Path(file).parent for file in near.inputFiles()}) == 1
     assert table.read().count() == 6
@@ -90,7 +90,7 @@ def test_awkward_text_survives_a_report_and_any_csv_reader(spark, tmp_path):
     types = {"text": "string", "agreed": "boolean", "time": "timestamp"}
     rows = spark.createDataFrame([(text, True, at(2, seconds=0.5)) for text in texts], list(types)).coalesce(1)
     headers = {"text": "SOME TEXT", "agreed": "OK", "time": "AT"}
-    assert write_report(rows, str(tmp_path / "report"), headers) == len(texts)
+    write_report(rows, str(tmp_path / "report"), headers)
     assert_same_rows(read_report(spark, tmp_path / "report", types, headers), rows)
 
     csv.field_size_limit(1_000_000)

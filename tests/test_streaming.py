@@ -32,7 +32,9 @@ STREAMED = {
 
 
 def change(number, name, day, line=1, delay_hours=0):
-    return dict(id=number, student_term_line_item_id=line, name=name, set_on=at(day), synced_at=at(day, hours=delay_hours))
+    return dict(
+        id=number, student_term_line_item_id=line, name=name, set_on=at(day), synced_at=at(day, hours=delay_hours)
+    )
 
 
 @pytest.mark.parametrize("name", STREAMED)
@@ -62,6 +64,19 @@ def test_a_batch_that_was_published_but_not_acknowledged_is_not_applied_twice(sp
     assert [row.overrides for row in stream_staff_sessions(spark, source, tmp_path / "out").collect()] == [1]
 
 
+def test_a_folder_is_not_continued_with_other_settings(spark, odd_dir, tmp_path):
+    stream_staff_sessions(spark, odd_dir, tmp_path)
+    with pytest.raises(ValueError, match="gap_minutes=30"):
+        stream_staff_sessions(spark, odd_dir, tmp_path, gap_minutes=5)
+
+
+def test_a_folder_is_not_continued_without_its_progress(spark, odd_dir, tmp_path):
+    with Journal(spark, tmp_path).new_version("batch-0") as version:
+        version.notes["job"] = "stream_state_ingest"
+    with pytest.raises(FileNotFoundError, match="progress"):
+        stream_state_ingest(spark, odd_dir, tmp_path)
+
+
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_state_ingest(spark, tmp_path)
@@ -99,7 +114,9 @@ def test_a_stall_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, tmp_p
     ]
     for changes, stalled in steps:
         deliver(tmp_path / "in", STATES, changes)
-        assert [row.state_id for row in stream_stalled_lines(spark, tmp_path / "in", tmp_path / "out").collect()] == stalled
+        assert [
+            row.state_id for row in stream_stalled_lines(spark, tmp_path / "in", tmp_path / "out").collect()
+        ] == stalled
 
 
 def test_a_late_override_joins_two_sessions(spark, tmp_path):
