@@ -20,12 +20,8 @@ def within_one_edit(left: DataFrame, right: DataFrame, scope: str, left_text: st
 
     def places(rows: DataFrame, text: str) -> DataFrame:
         """Each distinct text once per position. Removing the position past its end leaves it whole."""
-        return (
-            rows.select(scope, text)
-            .dropna()
-            .distinct()
-            .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _i")
-        )
+        texts = rows.select(scope, text).dropna().distinct()
+        return texts.selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _i")
 
     asked = places(left, left_text).selectExpr(
         scope,
@@ -36,8 +32,9 @@ def within_one_edit(left: DataFrame, right: DataFrame, scope: str, left_text: st
     filed = places(right, right_text).selectExpr(
         right_id, f"if(_i <= length({right_text}), {hole(right_text, 1)}, {without(right_text)}) AS _signature"
     )
+    # Spark's size estimates ignore explode, so it must not be left to broadcast either side.
     matches = (
-        asked.join(filed, "_signature")
+        asked.join(filed.hint("merge"), "_signature")
         .drop("_signature")
         .distinct()
         .join(right.selectExpr("*", right_id), ["_right", scope])

@@ -46,5 +46,6 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], row_id: str, start:
     later = ranked.where("_rank > 1").selectExpr(
         *keys, "_row AS later", "_rank AS _other", f"_rank div {_BLOCK} AS _block"
     )
-    pairs = lookup(earlier, later, [*keys, "_block"], "inner")
+    # Spark's size estimates ignore explode, so it must not be left to broadcast the exploded side.
+    pairs = lookup(earlier.hint("merge"), later, [*keys, "_block"], "inner")
     return pairs.where("_other > _rank AND _other <= _reach").select("earlier", "later")

@@ -11,7 +11,9 @@ from afterbill.plans.audit.lines import among, latest_lines
 from afterbill.plans.audit.people import school_names
 from afterbill.sources.tables import Source, Tables, open_tables
 
+# What stands before a member's account in a link to their payments.
 MEMBER_LINK_PREFIX = "https://admin.example.invalid/member-payments/"
+
 FLAG_COLUMNS = ["key", "created_at", "ap_name", "approved_amount", "description", "link"]
 
 

@@ -12,8 +12,10 @@ from afterbill.plans.audit.people import people_behind, school_names
 from afterbill.plans.audit.rules import STANDARD_RULE, LatenessRule
 from afterbill.sources.tables import Source, Tables, open_tables
 
+# What stands around a student id in a link to the payment search.
 SEARCH_LINK_PREFIX = "https://admin.example.invalid/member-payments?searchTerm="
 SEARCH_LINK_SUFFIX = "&page=0&attribute=studentId"
+
 LISTING_COLUMNS = [
     "key",
     "updated_at",

@@ -19,6 +19,7 @@ from afterbill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The header labels of the published files, by column.
 OVERRIDE_HEADERS = {name: name.upper() for name in LISTING_COLUMNS} | {"mp_search_url": "MP SEARCH URL"}
 FLAG_HEADERS = {name: name.upper() for name in FLAG_COLUMNS} | {"key": "TERM-CODE_MEMBER-UUID"}
 

@@ -19,10 +19,10 @@ _LINE_FIELDS = ["commit_date", "payment_reason", "created_at"]
 
 def yearly_batches(lines: DataFrame) -> list[tuple[str, DataFrame]]:
     """Cut a history of committed lines into labelled batches by UTC year of creation, undated ones last."""
-    lines = materialize(lines.select("term_code", "student_id", *_LINE_FIELDS, utc_year("created_at").alias("year")))
-    years = sorted(
-        (row.year for row in lines.select("year").distinct().collect()), key=lambda year: (year is None, year)
-    )
+    lines = lines.select("term_code", "student_id", *_LINE_FIELDS, utc_year("created_at").alias("year"))
+    lines = materialize(lines, folder_per="year")
+    years = [row.year for row in lines.select("year").distinct().collect()]
+    years.sort(key=lambda year: (year is None, year))
     return [(f"created-{year or 'undated'}", lines.where(F.col("year").eqNullSafe(year))) for year in years]
 
 

@@ -55,9 +55,9 @@ def _word_weights(wordings: DataFrame, min_entries: int) -> DataFrame:
     return (
         lookup(uses, categories, ["kind", "reason"], "inner", match_nulls=True)
         .groupBy("word", "all_entries")
-        .agg(*named(weight=weight, used_by="sum(uses)"))
+        .agg(*named(weight=weight, specificity=f"round({divergence}, {SCORE_DIGITS})", used_by="sum(uses)"))
         .where(F.col("used_by") >= min_entries)
-        .select("word", "weight")
+        .select("word", "weight", "specificity")
     )
 
 
@@ -87,16 +87,16 @@ def late_comment_topics(spark: SparkSession, source: Source, *, min_entries: int
     random, and a topic is named by its word, so that results can be compared over time.
 
     A row gives a topic's leading ``terms``, its counts, its ``share`` of all late entries, their mean
-    lateness and the commonest wording as ``example``. Entries without a recurring word form the null
-    topic, so every late entry is counted once.
+    lateness and the commonest wording as ``example``. A low ``specificity`` marks stock phrases that name
+    no cause. Entries without a recurring word form the null topic, so every late entry is counted once.
     """
     wordings = materialize(_wordings(open_tables(spark, source)))
     wordings = wordings.withColumn("all_entries", F.lit(wordings.selectExpr("sum(entries)").first()[0] or 0))
     weights = materialize(_word_weights(wordings, min_entries))
     candidates = lookup(wordings.selectExpr("wording_id", "explode(words) AS word"), weights, ["word"], "inner")
-    topics = candidates.groupBy("wording_id").agg(*named(topic="max(struct(weight, word)).word"))
-    assigned = materialize(wordings.join(topics, "wording_id", "left"))
-    summary = assigned.groupBy("topic").agg(
+    topics = candidates.groupBy("wording_id").agg(*named(heaviest="max(struct(weight, word AS topic, specificity))"))
+    assigned = materialize(wordings.join(topics.select("wording_id", "heaviest.*"), "wording_id", "left"))
+    summary = assigned.groupBy("topic", "specificity").agg(
         *named(
             entries="sum(entries)",
             overrides="sum(if(kind = 'override', entries, 0))",

@@ -8,6 +8,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet keeps no min/max statistics for the default INT96, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job has more stages than the default cache holds, so each batch would compile its code anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Noting the Python call site of every column expression costs milliseconds each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

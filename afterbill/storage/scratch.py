@@ -26,12 +26,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new Parquet table and return a DataFrame that reads it."""
-    rows.write.parquet(path)
+def write_table(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
+    """Write rows as a new Parquet table, divided by a column if one is named, and return a DataFrame that reads it."""
+    rows.write.parquet(path, partitionBy=folder_per)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder_per: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, for results that are read several times."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", folder_per)
