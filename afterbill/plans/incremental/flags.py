@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbill.functions.expressions import named
 from afterbill.sources.schemas import SCHEMAS, ddl
 from afterbill.storage.journal import Journal, Version
-from afterbill.storage.tables import KeyedTable
+from afterbill.storage.tables import KeyedTable, id_zone
 
 _FLAG_FIELDS = [name for name in SCHEMAS["payor_control_flags"] if name != "id"]
 _TOTALS = "batch int, inserts bigint, deletes bigint, live_flags bigint, live_cents bigint"
 
 
 def _flag_table(journal: Journal) -> KeyedTable:
-    return KeyedTable(journal, "flags", f"{ddl('payor_control_flags')}, withdrawn boolean", ["id"])
+    return KeyedTable(journal, "flags", f"{ddl('payor_control_flags')}, withdrawn boolean", ["id"], id_zone("id"))
 
 
 def stored_active_flags(spark: SparkSession, output_dir: str) -> DataFrame:

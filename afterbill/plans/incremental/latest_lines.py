@@ -11,7 +11,7 @@ from afterbill.functions.times import utc_year
 from afterbill.plans.audit.lines import pick_line
 from afterbill.storage.journal import Journal
 from afterbill.storage.scratch import materialize
-from afterbill.storage.tables import KeyedTable
+from afterbill.storage.tables import KeyedTable, term_zone
 
 _SCHEMA = "key string, commit_date timestamp, payment_reason string, created_at timestamp, line_count bigint"
 _LINE_FIELDS = ["commit_date", "payment_reason", "created_at"]
@@ -35,7 +35,7 @@ def upsert_latest_lines(
     ``line_count`` is the number of lines that a key has had.
     """
     journal = Journal(spark, output_dir)
-    table = KeyedTable(journal, "latest_lines", _SCHEMA, ["key"])
+    table = KeyedTable(journal, "latest_lines", _SCHEMA, ["key"], term_zone("key"))
     latest = [pick_line()[name].alias(name) for name in _LINE_FIELDS] + named(line_count="sum(line_count)")
     for label, lines in batches:
         if not journal.has(label):

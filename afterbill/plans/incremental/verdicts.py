@@ -14,7 +14,7 @@ from afterbill.storage.tables import PeriodTable
 
 _SCHEMA = (
     "override_id bigint, key string, updated_at timestamp, commit_date timestamp, line_created_at timestamp, "
-    "payment_reason string, status string, late_seconds bigint"
+    "payment_reason string, status string, late_seconds bigint, period string"
 )
 
 

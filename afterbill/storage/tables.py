@@ -5,6 +5,7 @@ being written still reads the tables as they were before it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,20 @@ from afterbill.operators.joins import lookup
 from afterbill.storage.journal import Journal, Version
 from afterbill.storage.scratch import write_table
 
+COMPACT_AFTER = 32
+_MAX_LISTED_ZONES = 500
+_BOOKKEEPING = ["_removed", "_version", "_zone"]
+
+
+def id_zone(column: str) -> str:
+    """The zone of a keyed table whose ids are handed out in ascending order."""
+    return f"{column} div 10000000"
+
+
+def term_zone(column: str) -> str:
+    """The zone of a keyed table whose keys begin with a term code."""
+    return f"substring_index({column}, '_', 1)"
+
 
 def _read(journal: Journal, schema: str, paths: Sequence[str]) -> DataFrame:
     rows = journal.spark.read.schema(schema).parquet(*paths)
@@ -22,59 +37,67 @@ def _read(journal: Journal, schema: str, paths: Sequence[str]) -> DataFrame:
     return rows if paths else rows.limit(0)
 
 
+@dataclass(frozen=True)
 class LogTable:
     """An append-only table that notes the span of each addition in its ``time`` column, to skip the others."""
 
-    def __init__(self, journal: Journal, name: str, schema: str, time: str):
-        self._journal, self._name, self._schema, self._time = journal, name, schema, time
+    journal: Journal
+    name: str
+    schema: str
+    time: str
 
     def append(self, version: Version, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored."""
-        stored = write_table(rows, version.add(self._name))
-        version.notes[self._name] = self._span(stored)
+        stored = write_table(rows, version.add(self.name))
+        version.notes[self.name] = self._span(stored)
         return stored
 
     def read(self) -> DataFrame:
         """All rows."""
-        versions = self._journal.versions_of(self._name)
-        return _read(self._journal, self._schema, [version.path(self._name) for version in versions])
+        versions = self.journal.versions_of(self.name)
+        return _read(self.journal, self.schema, [version.path(self.name) for version in versions])
 
     def around(self, rows: DataFrame, margin_micros: int = 0) -> DataFrame:
         """The stored rows within a margin of the time span that ``rows`` cover."""
-        spans = {
-            version.path(self._name): version.notes[self._name] for version in self._journal.versions_of(self._name)
-        }
+        spans = {version.path(self.name): version.notes[self.name] for version in self.journal.versions_of(self.name)}
         wanted = self._span(rows) if spans else None
         if not wanted:
-            return _read(self._journal, self._schema, [])
+            return _read(self.journal, self.schema, [])
         first, last = wanted["first"] - margin_micros, wanted["last"] + margin_micros
         near = [path for path, span in spans.items() if span and span["first"] <= last and span["last"] >= first]
-        within = f"{self._time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        return _read(self._journal, self._schema, near).where(within)
+        within = f"{self.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        return _read(self.journal, self.schema, near).where(within)
 
     def _span(self, rows: DataFrame) -> dict[str, int] | None:
-        span = rows.agg(*named(first=f"unix_micros(min({self._time}))", last=f"unix_micros(max({self._time}))")).first()
+        span = rows.agg(*named(first=f"unix_micros(min({self.time}))", last=f"unix_micros(max({self.time}))")).first()
         return None if span["first"] is None else span.asDict()
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, in which null is a key value like any other.
 
     A version stores only changed rows and removal marks; reading takes the newest of each key.
-    After ``compact_after`` versions the whole table is written out again, which bounds that work.
+    After ``COMPACT_AFTER`` versions the whole table is written out again, which bounds that work.
+
+    ``zone`` is a SQL expression of the key that is equal for keys which tend to change together, such as
+    neighbouring ids. Files are sorted by it, so that Parquet skips the zones a batch does not touch.
     """
 
-    def __init__(self, journal: Journal, name: str, schema: str, key: Sequence[str], compact_after: int = 32):
-        self._journal, self._name, self._schema, self._key = journal, name, schema, list(key)
-        self._compact_after = compact_after
+    journal: Journal
+    name: str
+    schema: str
+    key: list[str]
+    zone: str | None = None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its (key) columns."""
         paths = self._live_paths()
-        rows = _read(self._journal, f"{self._schema}, _removed boolean, _version int", paths)
+        rows = self._changes(paths)
         if paths and matching is not None:
+            rows = self._in_zones_of(rows, matching)
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi", match_nulls=True)
-        return self._current(rows, overlapping=len(paths) > 1).drop("_removed", "_version")
+        return (self._newest(rows) if len(paths) > 1 else rows).where("NOT _removed").drop(*_BOOKKEEPING)
 
     def upsert(self, version: Version, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Insert or replace rows by key, and return a DataFrame of them as stored.
@@ -83,60 +106,74 @@ class KeyedTable:
         """
         changes = rows.selectExpr("*", "false AS _removed")
         if replacing is not None:
-            gone = lookup(replacing.select(self._key), rows.select(self._key), self._key, "left_anti", match_nulls=True)
+            gone = lookup(replacing.select(self.key), rows.select(self.key), self.key, "left_anti", match_nulls=True)
             changes = changes.unionByName(gone.selectExpr("*", "true AS _removed"), allowMissingColumns=True)
-        changes = changes.selectExpr("*", f"{version.number} AS _version")
+        changes = changes.selectExpr("*", f"{version.number} AS _version", self._zone_column())
         paths = self._live_paths()
-        whole = len(paths) >= self._compact_after
+        whole = len(paths) >= COMPACT_AFTER
         if whole:
-            earlier = _read(self._journal, f"{self._schema}, _removed boolean, _version int", paths)
-            changes = self._current(earlier.unionByName(changes), overlapping=True)
-        version.notes[self._name] = {"whole": whole}
-        stored = write_table(changes, version.add(self._name))
-        return stored.where(f"_version = {version.number} AND NOT _removed").drop("_removed", "_version")
+            current = self._newest(self._changes(paths).unionByName(changes)).where("NOT _removed")
+            changes = current.repartitionByRange("_zone", *self.key)
+        version.notes[self.name] = {"whole": whole}
+        stored = write_table(changes.sortWithinPartitions("_zone"), version.add(self.name))
+        return stored.where(f"_version = {version.number} AND NOT _removed").drop(*_BOOKKEEPING)
 
     def merge(self, version: Version, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Fold rows into the stored rows of their keys with the given aggregates, and upsert the result."""
-        together = self.read(rows.select(self._key)).unionByName(rows)
-        return self.upsert(version, together.groupBy(self._key).agg(*aggregates))
-
-    def _current(self, changes: DataFrame, overlapping: bool) -> DataFrame:
-        if overlapping:
-            changes = changes.groupBy(self._key).agg(*named(row="max_by(struct(*), _version)")).select("row.*")
-        return changes.where("NOT _removed")
+        together = self.read(rows.select(self.key)).unionByName(rows)
+        return self.upsert(version, together.groupBy(self.key).agg(*aggregates))
 
     def _live_paths(self) -> list[str]:
         paths: list[str] = []
-        for version in self._journal.versions_of(self._name):
-            if version.notes[self._name]["whole"]:
+        for version in self.journal.versions_of(self.name):
+            if version.notes[self.name]["whole"]:
                 paths.clear()
-            paths.append(version.path(self._name))
+            paths.append(version.path(self.name))
         return paths
 
+    def _changes(self, paths: list[str]) -> DataFrame:
+        return _read(self.journal, f"{self.schema}, _removed boolean, _version int, _zone string", paths)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC) AS _age"
+        return changes.selectExpr("*", age).where("_age = 1").drop("_age")
+
+    def _zone_column(self) -> str:
+        return f"coalesce(string({self.zone or 'NULL'}), '') AS _zone"
+
+    def _in_zones_of(self, changes: DataFrame, keys: DataFrame) -> DataFrame:
+        """Skip the zones without any of the keys, unless those lie in too many to list."""
+        if self.zone is None:
+            return changes
+        zones = [zone for (zone,) in keys.selectExpr(self._zone_column()).distinct().take(_MAX_LISTED_ZONES + 1)]
+        return changes if len(zones) > _MAX_LISTED_ZONES else changes.where(F.col("_zone").isin(zones))
+
 
+@dataclass(frozen=True)
 class PeriodTable:
     """A table divided by a ``period`` column, whose periods are replaced one by one."""
 
-    def __init__(self, journal: Journal, name: str, schema: str):
-        self._journal, self._name, self._schema = journal, name, f"{schema}, period string"
+    journal: Journal
+    name: str
+    schema: str
 
     def replace(self, version: Version, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
         """Replace the named periods, or all, by their share of ``rows``. A period without rows ends up empty."""
         if periods is not None:
             periods = list(periods)
             rows = rows.where(F.col("period").isin(periods))
-        version.notes[self._name] = {"periods": periods}
-        rows.hint("rebalance", "period").write.partitionBy("period").parquet(version.add(self._name))
+        version.notes[self.name] = {"periods": periods}
+        rows.hint("rebalance", "period").write.partitionBy("period").parquet(version.add(self.name))
 
     def read(self) -> DataFrame:
         """Every period as the newest version that replaced it left it."""
-        spark = self._journal.spark
-        parts = [_read(self._journal, self._schema, [])]
+        spark = self.journal.spark
+        parts = [_read(self.journal, self.schema, [])]
         replaced: list[str] = []
-        for version in reversed(self._journal.versions_of(self._name)):
-            stored = spark.read.schema(self._schema).parquet(version.path(self._name))
+        for version in reversed(self.journal.versions_of(self.name)):
+            stored = spark.read.schema(self.schema).parquet(version.path(self.name))
             parts.append(stored.where(~F.col("period").isin(replaced)))
-            periods = version.notes[self._name]["periods"]
+            periods = version.notes[self.name]["periods"]
             if periods is None:
                 break
             replaced = replaced + periods

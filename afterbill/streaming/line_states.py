@@ -9,7 +9,8 @@ from afterbill.operators.joins import lookup
 from afterbill.plans.history.states import IS_FINISHED, usable_states
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.journal import Journal, Version
-from afterbill.storage.tables import KeyedTable, LogTable
+from afterbill.storage.scratch import materialize
+from afterbill.storage.tables import KeyedTable, LogTable, id_zone
 from afterbill.streaming.runner import FILES_PER_BATCH, first_deliveries, process_available
 
 _RECEIVED = "id bigint, line_id bigint, state string, set_on timestamp, synced_at timestamp"
@@ -30,7 +31,7 @@ def stream_current_line_state(
     """
     journal = Journal(spark, output_dir)
     received = LogTable(journal, "received", _RECEIVED, "synced_at")
-    current = KeyedTable(journal, "current_states", _CURRENT, ["line_id"])
+    current = KeyedTable(journal, "current_states", _CURRENT, ["line_id"], id_zone("line_id"))
     summary = named(
         last="max(last)",
         events="sum(events)",
@@ -75,8 +76,8 @@ def stream_stalled_lines(
     alter nothing.
     """
     journal = Journal(spark, output_dir)
-    slots = KeyedTable(journal, "slots", _SLOTS, ["line_id", "slot"])
-    alerts = KeyedTable(journal, "alerts", _ALERTS, ["line_id", "state_id"])
+    slots = KeyedTable(journal, "slots", _SLOTS, ["line_id", "slot"], id_zone("line_id"))
+    alerts = KeyedTable(journal, "alerts", _ALERTS, ["line_id", "state_id"], id_zone("line_id"))
     limit = days * DAY_MICROS
     ends = named(first_on="min(first_on)", last="max(last)")
 
@@ -88,8 +89,10 @@ def stream_stalled_lines(
 
         lines = changed.select("line_id")
         if earlier is not None:
-            due = slots.read().where(f"unix_micros(last.set_on) + {limit} BETWEEN {earlier} AND {clock - 1}")
-            lines = lines.union(due.select("line_id"))
+            # The advancing clock makes lines due that were not in the batch.
+            recent = slots.read().where(f"slot >= {earlier // limit - 1}")
+            due = recent.where(f"unix_micros(last.set_on) + {limit} BETWEEN {earlier} AND {clock - 1}")
+            lines = materialize(lines.union(due.select("line_id")))
         unchanged = lookup(slots.read(lines), changed.select("line_id", "slot"), ["line_id", "slot"], "left_anti")
         stalls = _stalls(changed.unionByName(unchanged), clock, limit)
         alerts.upsert(version, stalls, replacing=alerts.read(lines))

@@ -11,7 +11,7 @@ from afterbill.plans.audit.overrides import audited_overrides, judge, student_ke
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.journal import Journal, Version
 from afterbill.storage.scratch import materialize
-from afterbill.storage.tables import KeyedTable, LogTable
+from afterbill.storage.tables import KeyedTable, LogTable, term_zone
 from afterbill.streaming.runner import FILES_PER_BATCH, process_available
 
 _ALERTS = (
@@ -59,8 +59,8 @@ def stream_flag_verdicts(
     """
     tables = open_tables(spark, source)
     journal = Journal(spark, output_dir)
-    latest = KeyedTable(journal, "latest_commits", "key string, commit_date timestamp", ["key"])
-    verdicts = KeyedTable(journal, "verdicts", _FLAG_VERDICTS, ["key", "flag_id"])
+    latest = KeyedTable(journal, "latest_commits", "key string, commit_date timestamp", ["key"], term_zone("key"))
+    verdicts = KeyedTable(journal, "verdicts", _FLAG_VERDICTS, ["key", "flag_id"], term_zone("key"))
     member_key = term_key("member_uuid").alias("key")
     line_keys = materialize(currently_committed(tables).select("line_id", member_key))
     undated_or_newest = named(commit_date="if(count(1) = count(commit_date), max(commit_date), NULL)")

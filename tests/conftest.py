@@ -6,6 +6,7 @@ import pytest
 
 from afterbill.operators import components, sequences
 from afterbill.session import build_session
+from afterbill.storage import tables
 from afterbill.storage.files import Folder
 from tests.builders import odd_rows, write_tables
 
@@ -54,9 +55,10 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Lower the size limits, so that small input takes the paths meant for hot keys and large graphs."""
+    """Lower the size limits, so that small input takes the paths meant for hot keys and long histories."""
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 2)
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 3)
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from afterbill import Journal
 from afterbill.storage.csv_reports import read_report, write_report
 from afterbill.storage.scratch import materialize, scratch_folder
-from afterbill.storage.tables import KeyedTable, LogTable, PeriodTable
+from afterbill.storage.tables import KeyedTable, LogTable, PeriodTable, id_zone, term_zone
 from tests.builders import at
 from tests.compare import assert_same_rows
 
@@ -44,22 +44,35 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert [version.label for version in Journal(spark, tmp_path).versions] == ["quick"]
 
 
-def test_a_keyed_table_follows_upserts_and_removals_through_compaction(spark, tmp_path):
+def test_a_keyed_table_follows_upserts_and_removals_through_compaction(spark, tmp_path, as_if_huge):
     schema = "key string, value int"
     steps = [({"a": 1, None: 1, "b": 1}, []), ({"a": 2}, ["a", None]), ({"c": 3}, ["b"]), ({None: 4}, []), ({}, ["c"])]
     expected = {}
     for changes, replaced in steps:
         journal = Journal(spark, tmp_path)
-        table = KeyedTable(journal, "table", schema, ["key"], compact_after=2)
+        table = KeyedTable(journal, "table", schema, ["key"], term_zone("key"))
         with journal.new_version() as version:
             replacing = spark.createDataFrame([(key,) for key in replaced], "key string")
             written = table.upsert(version, spark.createDataFrame(list(changes.items()), schema), replacing)
         expected = {key: value for key, value in expected.items() if key not in replaced} | changes
         assert dict(written.collect()) == changes
         assert dict(table.read().collect()) == expected
+        assert dict(table.read(written.select("key")).collect()) == changes
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
 
+@pytest.mark.parametrize(("wanted", "pushed_down"), [(3, True), (900, False)])
+def test_a_keyed_table_leaves_few_zones_to_the_scan_and_loses_none_of_many(spark, tmp_path, wanted, pushed_down):
+    ids = spark.range(0, 1000 * 10**7, 10**7)
+    journal = Journal(spark, tmp_path)
+    table = KeyedTable(journal, "table", "id bigint", ["id"], id_zone("id"))
+    with journal.new_version() as version:
+        table.upsert(version, ids)
+    found = table.read(ids.where(f"id < {wanted * 10**7}"))
+    assert found.count() == wanted
+    assert ("In(_zone" in found._jdf.queryExecution().executedPlan().toString()) == pushed_down
+
+
 def test_a_log_table_opens_only_the_additions_near_a_time(spark, tmp_path):
     def rows(*days):
         return spark.createDataFrame([(day, at(day)) for day in days], "day int, time timestamp")
@@ -77,7 +90,7 @@ def test_a_log_table_opens_only_the_additions_near_a_time(spark, tmp_path):
 
 def test_a_period_without_rows_is_emptied_by_its_replacement(spark, tmp_path):
     journal = Journal(spark, tmp_path)
-    table = PeriodTable(journal, "table", "value int")
+    table = PeriodTable(journal, "table", "value int, period string")
     for value, present, replaced in [(1, "abc", None), (2, "ac", ["a", "b"])]:
         with journal.new_version() as version:
             rows = spark.createDataFrame([(value, period) for period in present], "value int, period string")

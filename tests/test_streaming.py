@@ -38,7 +38,7 @@ def change(number, name, day, line=1, delay_hours=0):
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_shuffled_deliveries_with_a_stop_in_between(spark, tmp_path, stop_before_publishing, name):
+def test_shuffled_deliveries_with_a_stop_in_between(spark, tmp_path, stop_before_publishing, as_if_huge, name):
     rows = odd_rows(seed=11)
     waiting = {table: random.Random(5).sample(rows[table], len(rows[table])) for table in STREAMED[name]}
     source = write_tables(tmp_path / "in", **(rows | {table: all_rows[0::4] for table, all_rows in waiting.items()}))
