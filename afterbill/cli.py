@@ -18,6 +18,7 @@ _FILE_LOADS = {load.__name__: load for load in (load_allow_list, load_report_arc
 
 # How a job's keyword parameter of each type is given on the command line.
 _OPTION_TYPES = {
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     str: {},

@@ -71,8 +71,9 @@ def employer_report_folders(spark: SparkSession, source: Source, output_dir: str
         )
     )
     with Journal(spark, output_dir).new_version() as version:
-        # Unlike repartitioning, rebalancing spreads a very large employer over several tasks.
-        by_recipient = records.drop("ep_name").hint("rebalance", "recipient")
+        # Ranges keep a small employer in one file and spread a very large one over several tasks.
+        tasks = spark.sparkContext.defaultParallelism
+        by_recipient = records.drop("ep_name").repartitionByRange(tasks, "recipient", "override_id")
         write_report(by_recipient, version.add("delivery"), folder_per="recipient")
         write_report(manifest, version.add("manifest"))
     return manifest

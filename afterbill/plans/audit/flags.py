@@ -38,11 +38,11 @@ def flag_status(matched: str) -> Column:
     )
 
 
-def judged_flags(tables: Tables) -> DataFrame:
+def judged_flags(tables: Tables, null_keys_match: bool = True) -> DataFrame:
     """``standing_flags`` with ``commit_date``, ``status`` and ``late_seconds``."""
     flagged_keys = tables["payor_control_flags"].select(term_key("member_uuid").alias("key"))
     lines = latest_lines(tables, "member_uuid", among(flagged_keys, term_key("member_uuid")))
-    matched = lookup(standing_flags(tables), lines, ["key"], match_nulls=True)
+    matched = lookup(standing_flags(tables), lines, ["key"], match_nulls=null_keys_match)
     return (
         matched.selectExpr("*", "line.commit_date")
         .withColumn("status", flag_status(matched="line IS NOT NULL"))
@@ -63,11 +63,11 @@ def active_control_flags(spark: SparkSession, source: Source, *, link_prefix: st
     return with_amount_and_link(flags, link_prefix).select("flag_id", *FLAG_COLUMNS)
 
 
-def flag_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+def flag_verdicts(spark: SparkSession, source: Source, *, null_keys_match: bool = True) -> DataFrame:
     """Give every active control flag one verdict against the latest line of its member and term.
 
     A flag is 'late' if it was created strictly after the commit, 'unmatched' without a line,
-    'incomparable' if either time is missing, and otherwise 'on_time'. A null key meets the null key.
+    'incomparable' if either time is missing, and otherwise 'on_time'.
     """
-    flags = judged_flags(open_tables(spark, source))
+    flags = judged_flags(open_tables(spark, source), null_keys_match)
     return flags.select("flag_id", "key", "created_at", "commit_date", "status", "late_seconds")

@@ -79,16 +79,15 @@ def late_overrides(tables: Tables, rule: LatenessRule = STANDARD_RULE) -> DataFr
     return judged_overrides(tables, rule).where("status = 'late'")
 
 
-def listed(overrides: DataFrame, tables: Tables, link_prefix: str) -> DataFrame:
+def listed(overrides: DataFrame, tables: Tables, link_prefix: str, same_school: bool = False) -> DataFrame:
     """Overrides as listing rows: one per committed person with their student id, or one without employer.
 
     People are counted per student id and employer name before the join and the copies made after it,
     so an id that very many people share is still only a few rows on the lookup side.
     """
-    employers = (
-        people_behind(overrides, tables).groupBy("student_external_id", "ep_name").agg(*named(people="count(1)"))
-    )
-    rows = repeat_rows(lookup(overrides, employers, ["student_external_id"]), "people", "copy")
+    on = ["student_external_id", "academic_partner_id"] if same_school else ["student_external_id"]
+    employers = people_behind(overrides, tables).groupBy(*on, "ep_name").agg(*named(people="count(1)"))
+    rows = repeat_rows(lookup(overrides, employers, on), "people", "copy")
     rows = rows.withColumn("mp_search_url", link(link_prefix, "student_external_id", SEARCH_LINK_SUFFIX))
     return rows.select("override_id", "created_at", "copy", *LISTING_COLUMNS)
 
@@ -98,14 +97,16 @@ def newest_first(listing: DataFrame) -> DataFrame:
     return listing.orderBy(F.desc_nulls_first("created_at"), "override_id", "ep_name", "copy").drop("copy")
 
 
-def override_listing(spark: SparkSession, source: Source, *, link_prefix: str = SEARCH_LINK_PREFIX) -> DataFrame:
+def override_listing(
+    spark: SparkSession, source: Source, *, link_prefix: str = SEARCH_LINK_PREFIX, same_school: bool = False
+) -> DataFrame:
     """List all eligibility overrides, newest first, with author, school, employer and a search link.
 
-    The employer is matched on the student id alone, so an id that several people share repeats the
-    override. ``override_employer_by_partner`` shows where that happens.
+    Unless ``same_school`` is set, the employer is matched on the student id alone, so an id in use at
+    several schools repeats the override. ``override_employer_by_partner`` shows where that happens.
     """
     tables = open_tables(spark, source)
-    return newest_first(listed(audited_overrides(tables), tables, link_prefix))
+    return newest_first(listed(audited_overrides(tables), tables, link_prefix, same_school))
 
 
 def override_verdicts(spark: SparkSession, source: Source, *, rule: LatenessRule = STANDARD_RULE) -> DataFrame:

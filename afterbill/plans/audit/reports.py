@@ -49,8 +49,8 @@ def _override_report(tables: Tables, rule: LatenessRule, link_prefix: str) -> _R
     return _Report("late_override_report", newest_first(listing).select(LISTING_COLUMNS), OVERRIDE_HEADERS)
 
 
-def _flag_reports(tables: Tables, statuses: list[str], link_prefix: str) -> list[_Report]:
-    flags = with_amount_and_link(judged_flags(tables), link_prefix).where(F.col("status").isin(statuses))
+def _flag_reports(verdicts: DataFrame, statuses: list[str], link_prefix: str) -> list[_Report]:
+    flags = with_amount_and_link(verdicts, link_prefix).where(F.col("status").isin(statuses))
     flags = materialize(flags.select("status", *FLAG_COLUMNS))
     return [
         _Report(f"{status}_flag_report", flags.where(f"status = '{status}'").drop("status"), FLAG_HEADERS)
@@ -94,7 +94,8 @@ def late_flag_report(
 
     Prints the count and returns the report's rows.
     """
-    (report,) = _flag_reports(_checked_tables(spark, source, _FLAG_TABLES), ["late"], link_prefix)
+    verdicts = judged_flags(_checked_tables(spark, source, _FLAG_TABLES))
+    (report,) = _flag_reports(verdicts, ["late"], link_prefix)
     print(f"Late flags: {_publish(spark, output_dir, report)[report.name]}")
     return report.rows
 
@@ -103,7 +104,8 @@ def unmatched_flag_report(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, link_prefix: str = MEMBER_LINK_PREFIX
 ) -> DataFrame:
     """Publish the control flags whose member and term have no committed line, and return the rows."""
-    (report,) = _flag_reports(_checked_tables(spark, source, _FLAG_TABLES), ["unmatched"], link_prefix)
+    verdicts = judged_flags(_checked_tables(spark, source, _FLAG_TABLES))
+    (report,) = _flag_reports(verdicts, ["unmatched"], link_prefix)
     _publish(spark, output_dir, report)
     return report.rows
 
@@ -125,7 +127,8 @@ def audit_run(
     """
     tables = _checked_tables(spark, source, list(SCHEMAS), allow_list)
     overrides = _override_report(tables, rule, search_link_prefix)
-    counts = _publish(spark, output_dir, overrides, *_flag_reports(tables, ["late", "unmatched"], member_link_prefix))
+    flags = _flag_reports(judged_flags(tables, rule.null_keys_match), ["late", "unmatched"], member_link_prefix)
+    counts = _publish(spark, output_dir, overrides, *flags)
     print(f"Late flags: {counts['late_flag_report']}")
     print(f"Late overrides: {counts['late_override_report']}")
     return spark.createDataFrame(pa.table({"report": list(counts), "row_count": list(counts.values())}))

@@ -1,5 +1,6 @@
 """Control flags as a stored table that follows a feed of inserts and withdrawals."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.functions.expressions import named
@@ -8,16 +9,19 @@ from afterbill.storage.journal import Journal, Version
 from afterbill.storage.tables import KeyedTable, id_zone
 
 _FLAG_FIELDS = [name for name in SCHEMAS["payor_control_flags"] if name != "id"]
-_TOTALS = "batch int, inserts bigint, deletes bigint, live_flags bigint, live_cents bigint"
+_MOVED = ["moved_flags", "moved_cents"]
+_SCHEMA = f"{ddl('payor_control_flags')}, withdrawn boolean, moved_flags bigint, moved_cents bigint"
+_COUNTS = ["inserts", "deletes", "live_flags", "live_cents"]
+_TOTALS = pa.schema({"batch": pa.int32()} | dict.fromkeys(_COUNTS, pa.int64()))
 
 
 def _flag_table(journal: Journal) -> KeyedTable:
-    return KeyedTable(journal, "flags", f"{ddl('payor_control_flags')}, withdrawn boolean", ["id"], id_zone("id"))
+    return KeyedTable(journal, "flags", _SCHEMA, ["id"], id_zone("id"))
 
 
 def stored_active_flags(spark: SparkSession, output_dir: str) -> DataFrame:
     """The flags that are active in a table kept by ``merge_flag_changes``."""
-    return _flag_table(Journal(spark, output_dir)).read().where("NOT withdrawn").drop("withdrawn")
+    return _flag_table(Journal(spark, output_dir)).read().where("NOT withdrawn").drop("withdrawn", *_MOVED)
 
 
 def merge_flag_changes(spark: SparkSession, changes: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -28,43 +32,32 @@ def merge_flag_changes(spark: SparkSession, changes: DataFrame, output_dir: str
     insert cannot bring it back, however late that arrives.
     """
     journal = Journal(spark, output_dir)
-    for batch in sorted(row.batch for row in changes.select("batch").distinct().collect()):
-        if not journal.has(f"batch-{batch}"):
-            with journal.new_version(f"batch-{batch}") as version:
-                _merge_batch(journal, version, changes.where(f"batch = {batch}"))
-    movements = [version.path("movements") for version in journal.versions_of("movements")]
-    # There is one row per batch, so summing them up in one task is no burden.
-    return (
-        spark.read.schema(_TOTALS)
-        .parquet(*movements)
-        .selectExpr(
-            "batch",
-            "inserts",
-            "deletes",
-            "sum(live_flags) OVER (ORDER BY batch) AS live_flags",
-            "sum(live_cents) OVER (ORDER BY batch) AS live_cents",
-        )
+    sizes = named(inserts="count_if(operation = 'insert')", deletes="count_if(operation = 'delete')")
+    for batch in sorted(changes.groupBy("batch").agg(*sizes).collect()):
+        label = f"batch-{batch.batch}"
+        if journal.has(label):
+            continue
+        earlier = journal.versions[-1].notes["totals"] if journal.versions else dict.fromkeys(_COUNTS, 0)
+        with journal.new_version(label) as version:
+            flags, cents = _merge_batch(_flag_table(journal), version, changes.where(f"batch = {batch.batch}"))
+            live = {"live_flags": earlier["live_flags"] + flags, "live_cents": earlier["live_cents"] + cents}
+            version.notes["totals"] = batch.asDict() | live
+    return spark.createDataFrame(
+        pa.Table.from_pylist([version.notes["totals"] for version in journal.versions], _TOTALS)
     )
 
 
-def _merge_batch(journal: Journal, version: Version, changes: DataFrame) -> None:
-    """Merge one batch, and note how it moved the totals, so that the whole table is never summed up."""
-    table = _flag_table(journal)
-    before = table.read(changes.select("id"))
-    arriving = changes.selectExpr("id", *_FLAG_FIELDS, "operation = 'delete' AS withdrawn")
-    # All changes of a flag describe the same row, but a delete may leave its columns empty.
-    merged = named(**{name: f"max({name})" for name in [*_FLAG_FIELDS, "withdrawn"]})
-    after = table.upsert(version, before.unionByName(arriving).groupBy("id").agg(*merged))
-
-    def live(flags: DataFrame, sign: int) -> DataFrame:
-        return flags.where("NOT withdrawn").selectExpr("NULL", "NULL", str(sign), f"{sign} * approved_amount")
-
-    counted = changes.selectExpr("batch", "operation", "0 AS flags", "0L AS cents")
-    movement = named(
-        batch="int(max(batch))",
-        inserts="count_if(operation = 'insert')",
-        deletes="count_if(operation = 'delete')",
-        live_flags="sum(flags)",
-        live_cents="sum(cents)",
+def _merge_batch(table: KeyedTable, version: Version, changes: DataFrame) -> tuple[int, int]:
+    """Merge one batch and say how it moved the active flags and their cents, without summing up the table."""
+    stored = table.read(changes.select("id")).drop(*_MOVED).selectExpr("*", "NOT withdrawn AS was_live")
+    arriving = changes.selectExpr("id", *_FLAG_FIELDS, "operation = 'delete' AS withdrawn", "false AS was_live")
+    merged = named(
+        # All changes of a flag describe the same row, but a delete may leave its columns empty.
+        **{name: f"max({name})" for name in _FLAG_FIELDS},
+        withdrawn="any(withdrawn)",
+        moved_flags="int(NOT any(withdrawn)) - count_if(was_live)",
+        moved_cents="""if(any(withdrawn), 0, zeroifnull(max(approved_amount)))
+                       - zeroifnull(sum(approved_amount) FILTER (WHERE was_live))""",
     )
-    counted.union(live(after, 1)).union(live(before, -1)).agg(*movement).write.parquet(version.add("movements"))
+    changed = table.upsert(version, stored.unionByName(arriving).groupBy("id").agg(*merged))
+    return tuple(changed.groupBy().sum(*_MOVED).first())

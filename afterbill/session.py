@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2000 partitions Spark reports average block sizes, which would hide a hot partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Parquet keeps no min/max statistics for the default INT96, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job has more stages than the default cache holds, so each batch would compile its code anew.

@@ -141,6 +141,23 @@ def test_the_rule_can_be_changed(spark, source):
 def test_each_flag_gets_its_expected_verdict(spark, source):
     found = [row.status for row in flag_verdicts(spark, source).orderBy("flag_id").collect()]
     assert found == ["on_time", "late", "incomparable", "incomparable", "unmatched", "late"]
+    assert flag_verdicts(spark, source, null_keys_match=False).where("key IS NULL").first().status == "unmatched"
+
+
+def test_a_student_id_used_at_two_schools_repeats_an_override_unless_schools_must_match(spark, tmp_path):
+    line = dict(partner_student_id="S", current_state_name="Committed")
+    source = write_tables(
+        tmp_path,
+        partners=[dict(id=n, uuid=f"u{n}", name=f"Partner {n}") for n in (1, 2)],
+        staff_users=[dict(id=1)],
+        student_term_line_items=[
+            dict(line, id=n, academic_partner_id=n, current_payment_decision_id=n) for n in (1, 2)
+        ],
+        payment_decisions=[dict(id=n, supporting_information=payload("E", f"u{n}")) for n in (1, 2)],
+        tuition_eligibility_overrides=[dict(id=1, student_external_id="S", academic_partner_id=2, actor_id=1)],
+    )
+    assert [row.ep_name for row in override_listing(spark, source).collect()] == ["Partner 1", "Partner 2"]
+    assert [row.ep_name for row in override_listing(spark, source, same_school=True).collect()] == ["Partner 2"]
 
 
 def test_the_listing_is_newest_first_with_undated_rows_on_top(spark, odd_dir):
