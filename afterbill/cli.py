@@ -11,8 +11,11 @@ from afterbill.jobs import JOBS
 from afterbill.plans.loads.files import load_allow_list, load_report_archive
 from afterbill.session import build_session
 from afterbill.sources.schemas import SchemaError
-from afterbill.sources.tables import Tables
+from afterbill.sources.tables import Source, Tables
 from afterbill.storage.journal import Journal
+from afterbill.storage.scratch import write_table
+
+Job = Callable[..., DataFrame]
 
 _FILE_LOADS = {load.__name__: load for load in (load_allow_list, load_report_archive)}
 
@@ -30,42 +33,54 @@ _OPTION_TYPES = {
 }
 
 
+def _add_job_arguments(command: argparse.ArgumentParser, job: Job, input_help: str) -> None:
+    command.add_argument("input", help=input_help)
+    command.add_argument("output_dir", help="folder to publish in; give the same one to continue or replace")
+    command.add_argument("--export", help="also write the job's whole result to this new Parquet folder")
+    for option in inspect.signature(job).parameters.values():
+        if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_TYPES:
+            flag, parsing = f"--{option.name.replace('_', '-')}", _OPTION_TYPES[option.annotation]
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="afterbill", description="Audit tuition billing for entries that came late.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in (JOBS | _FILE_LOADS).items():
-        text = inspect.getdoc(job).replace("%", "%%").replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("input", help="CSV file or folder" if name in _FILE_LOADS else "folder of NAME.parquet")
-        command.add_argument("output_dir", help="folder to publish in; give the same one to continue or replace")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_TYPES:
-                flag = f"--{option.name.replace('_', '-')}"
-                parsing = _OPTION_TYPES[option.annotation]
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
-    locate = commands.add_parser("locate", help="Print the path of the current copy of a published output.")
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        _add_job_arguments(command, job, "CSV file or folder" if name in _FILE_LOADS else "folder of NAME.parquet")
+
+    several = commands.add_parser("several", help="Run jobs one after another, working out the verdicts only once.")
+    several.add_argument("input", help="folder of NAME.parquet")
+    several.add_argument("output_dir", help="folder that gets one output folder per job")
+    several.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
+
+    locate = commands.add_parser("locate", help="Print the path of the newest version of a published output.")
     locate.add_argument("output_dir")
     locate.add_argument("name")
     return parser
 
 
 def _publish(
-    spark: SparkSession, job: Callable[..., DataFrame], source: Tables | str, output_dir: str, **options
+    spark: SparkSession, job: Job, source: Source, output_dir: str, export: str | None = None, **options
 ) -> None:
     """Run a job that stores its own outputs, or store what it returns under its name, and print the paths."""
     earlier = len(Journal(spark, output_dir).versions)
     if "output_dir" in inspect.signature(job).parameters:
-        job(spark, source, output_dir, **options)
+        result = job(spark, source, output_dir, **options)
     else:
         with Journal(spark, output_dir).new_version() as version:
-            job(spark, source, **options).write.parquet(version.add(job.__name__))
+            result = write_table(job(spark, source, **options), version.add(job.__name__))
     for version in Journal(spark, output_dir).versions[earlier:]:
         for name in version.outputs:
             print(f"Published {version.path(name)}")
+    if export:
+        result.write.parquet(export)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Faulty sources end it with a message before anything is published."""
+    """Run one command. Faulty sources end it with a message before the job publishes anything."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
@@ -73,6 +88,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         if command == "locate":
             print(Journal(spark, options["output_dir"]).current(options["name"]))
+        elif command == "several":
+            tables = Tables(spark, options["input"], checked=True, shared=True)
+            for name in options["jobs"]:
+                _publish(spark, JOBS[name], tables, f"{options['output_dir']}/{name}")
         elif command in _FILE_LOADS:
             _publish(spark, _FILE_LOADS[command], options.pop("input"), **options)
         else:

@@ -40,14 +40,18 @@ def flag_status(matched: str) -> Column:
 
 def judged_flags(tables: Tables, null_keys_match: bool = True) -> DataFrame:
     """``standing_flags`` with ``commit_date``, ``status`` and ``late_seconds``."""
-    flagged_keys = tables["payor_control_flags"].select(term_key("member_uuid").alias("key"))
-    lines = latest_lines(tables, "member_uuid", among(flagged_keys, term_key("member_uuid")))
-    matched = lookup(standing_flags(tables), lines, ["key"], match_nulls=null_keys_match)
-    return (
-        matched.selectExpr("*", "line.commit_date")
-        .withColumn("status", flag_status(matched="line IS NOT NULL"))
-        .withColumn("late_seconds", F.when(F.expr("status = 'late'"), seconds_between("commit_date", "created_at")))
-    )
+
+    def build() -> DataFrame:
+        key = term_key("member_uuid")
+        lines = latest_lines(tables, "member_uuid", among(tables["payor_control_flags"].select(key.alias("key")), key))
+        return (
+            lookup(standing_flags(tables), lines, ["key"], match_nulls=null_keys_match)
+            .selectExpr("*", "line.commit_date")
+            .withColumn("status", flag_status(matched="line IS NOT NULL"))
+            .withColumn("late_seconds", F.when(F.expr("status = 'late'"), seconds_between("commit_date", "created_at")))
+        )
+
+    return tables.derived(("judged_flags", null_keys_match), build)
 
 
 def with_amount_and_link(flags: DataFrame, link_prefix: str) -> DataFrame:

@@ -70,8 +70,12 @@ def judge(overrides: DataFrame, key_facts: DataFrame, rule: LatenessRule = STAND
 
 def judged_overrides(tables: Tables, rule: LatenessRule = STANDARD_RULE) -> DataFrame:
     """Every audited override, with all its columns and its verdict."""
-    lines = latest_lines(tables, "student_id", overridden(tables))
-    return judge(audited_overrides(tables), student_key_facts(tables, lines), rule)
+
+    def build() -> DataFrame:
+        lines = latest_lines(tables, "student_id", overridden(tables))
+        return judge(audited_overrides(tables), student_key_facts(tables, lines), rule)
+
+    return tables.derived(("judged_overrides", rule), build)
 
 
 def late_overrides(tables: Tables, rule: LatenessRule = STANDARD_RULE) -> DataFrame:

@@ -1,6 +1,6 @@
 """Access to the source tables, as batches or as streams."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from os import PathLike
 from typing import Self
@@ -10,30 +10,44 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.sources.schemas import SCHEMAS, SchemaError, ddl, schema_faults
+from afterbill.storage.scratch import materialize
 
 
 class Tables:
     """The source tables by name.
 
-    A table is the DataFrame given under its name or else ``NAME.parquet`` in ``folder``, which can
-    be one file or a folder of files. With ``checked``, each is held to its schema when first used.
+    A table is the DataFrame given under its name or else ``NAME.parquet`` in ``folder``, which can be
+    one file or a folder of files. With ``checked``, each is held to its schema when first used. With
+    ``shared``, the jobs that are given this object work out the verdicts once between them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, checked: bool = False, **frames: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        *,
+        checked: bool = False,
+        shared: bool = False,
+        **frames: DataFrame,
+    ):
+        if unknown := frames.keys() - SCHEMAS.keys():
+            raise SchemaError(f"no such source table: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self._checked = checked
         self._folder = folder
+        self._checked = checked
+        self._shared = shared
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
+        self._derived: dict[Hashable, DataFrame] = {}
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> Self:
+    def from_catalog(cls, spark: SparkSession, database: str, **options: bool) -> Self:
         """Take every source table from a database of the session's catalog."""
-        return cls(spark, **{name: spark.table(f"{database}.{name}") for name in SCHEMAS})
+        return cls(spark, **options, **{name: spark.table(f"{database}.{name}") for name in SCHEMAS})
 
     def replacing(self, **frames: DataFrame) -> Self:
-        """The same tables with some of them swapped for the given DataFrames."""
-        swapped = type(self)(self.spark, self._folder, self._checked, **(self._given | frames))
+        """The same tables with some of them swapped for the given DataFrames. Nothing derived is shared."""
+        swapped = type(self)(self.spark, self._folder, checked=self._checked, **(self._given | frames))
         swapped._opened = {name: table for name, table in self._opened.items() if name not in frames}
         return swapped
 
@@ -47,6 +61,14 @@ class Tables:
                 self._opened[name] = self.spark.read.schema(ddl(name)).parquet(self._path(f"{name}.parquet"))
         return self._opened[name]
 
+    def derived(self, name: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """What ``build`` derives from these tables: stored once if they are shared, else left to the optimizer."""
+        if not self._shared:
+            return build()
+        if name not in self._derived:
+            self._derived[name] = materialize(build())
+        return self._derived[name]
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream: the streaming DataFrame given for it, or the files that land in it."""
         table = self[name]

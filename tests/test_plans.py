@@ -36,6 +36,13 @@ def test_verdicts_read_only_commits_and_no_long_text(spark, odd_dir, settings):
     assert not re.search("comment|supporting_information|Python|Window", plan)
 
 
+def test_jobs_on_shared_tables_read_the_same_stored_verdicts(spark, odd_dir):
+    tables = Tables(spark, odd_dir, shared=True)
+    files = JOBS["override_verdicts"](spark, tables).inputFiles()
+    assert files == JOBS["late_rate_rollup"](spark, tables).inputFiles()
+    assert not any(odd_dir in file for file in files)
+
+
 def test_the_review_sample_is_cut_before_its_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(JOBS["review_sample"](spark, odd_dir)))
 
