@@ -46,7 +46,7 @@ from afterbill.plans.models.late_risk import late_override_risk_model
 from afterbill.plans.models.reasons import override_reason_classifier
 from afterbill.plans.models.staff_anomalies import staff_anomaly_scores
 from afterbill.plans.models.topics import late_comment_topics
-from afterbill.plans.quality.entries import duplicate_entries, overlapping_flags
+from afterbill.plans.quality.entries import duplicate_entries, overlapping_flag_periods, overlapping_flags
 from afterbill.plans.quality.lines import (
     ambiguous_latest_lines,
     cross_system_double_billing,
@@ -106,6 +106,7 @@ JOBS = {
         lines_to_fix_before_commit,
         duplicate_entries,
         overlapping_flags,
+        overlapping_flag_periods,
         rule_variant_impact,
         permitted_key_usage,
         allow_list_corrections,

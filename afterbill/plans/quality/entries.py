@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbill.functions.expressions import named
 from afterbill.operators.intervals import overlapping_pairs
 from afterbill.operators.joins import lookup
+from afterbill.operators.sequences import Sequences, following, running_sum
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.scratch import materialize
 
@@ -46,3 +47,25 @@ def overlapping_flags(spark: SparkSession, source: Source) -> DataFrame:
             same_amount="(earlier.approved_amount = later.approved_amount) IS TRUE",
         )
     )
+
+
+def overlapping_flag_periods(spark: SparkSession, source: Source) -> DataFrame:
+    """Show when a member's term had several control flags in force, how many, and the cents they approved.
+
+    A period ends whenever a flag is created or withdrawn. There are at most two per flag, whereas the
+    pairs of ``overlapping_flags`` grow with the square of the flags in force.
+    """
+    term = ["term_code", "member_uuid"]
+    changes = materialize(
+        open_tables(spark, source)["payor_control_flags"]
+        .dropna(subset=[*term, "created_at"])
+        .where("deleted_at IS NULL OR deleted_at > created_at")
+        .selectExpr(*term, "approved_amount", "stack(2, created_at, 1, deleted_at, -1) AS (valid_from, step)")
+        .where("valid_from IS NOT NULL")
+        .groupBy(*term, "valid_from")
+        .agg(*named(more_flags="sum(step)", more_cents="sum(step * zeroifnull(approved_amount))"))
+    )
+    periods = Sequences.of(changes, term, ["valid_from"]).scan(
+        valid_to=following("valid_from"), flags=running_sum("more_flags"), approved_cents=running_sum("more_cents")
+    )
+    return periods.rows().where("flags > 1").drop("more_flags", "more_cents")
