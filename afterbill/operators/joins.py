@@ -44,8 +44,15 @@ def mark_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Repeat each row ``times`` times (at least once), numbering the copies from 1.
 
-    Copies are made block by block, so no array grows with the count.
+    A row with very many copies is first cut into blocks that are dealt out over all tasks, so neither
+    an array nor one task's output grows with the count.
     """
-    blocks = rows.selectExpr("*", f"explode(sequence(1L, greatest({times}, 1), {_COPIES_PER_BLOCK})) AS _from")
-    last = f"least(_from + {_COPIES_PER_BLOCK - 1}, greatest({times}, 1))"
-    return blocks.selectExpr("*", f"explode(sequence(_from, {last})) AS {number}").drop("_from")
+    last = f"greatest({times}, 1)"
+    few = rows.where(f"{last} <= {_COPIES_PER_BLOCK}").selectExpr("*", "1L AS _from")
+    blocks = (
+        rows.where(f"{times} > {_COPIES_PER_BLOCK}")
+        .selectExpr("*", f"explode(sequence(1L, {times}, {_COPIES_PER_BLOCK})) AS _from")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_from", *rows.columns)
+    )
+    copies = f"explode(sequence(_from, least(_from + {_COPIES_PER_BLOCK - 1}, {last}))) AS {number}"
+    return few.union(blocks).selectExpr("*", copies).drop("_from")

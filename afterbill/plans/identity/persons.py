@@ -47,6 +47,7 @@ def member_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     numbers of accounts and student ids.
     """
     ties = _ties(open_tables(spark, source))
+    # Each student id is counted at its anchor, and so once per person.
     anchored = _anchors(ties).selectExpr("anchor AS member_uuid", "1 AS anchored")
     accounts = (
         anchored.union(ties.selectExpr("member_uuid", "0")).groupBy("member_uuid").agg(*named(anchored="sum(anchored)"))

@@ -11,9 +11,8 @@ from afterbill.storage.scratch import materialize
 
 
 def _copies(entries: DataFrame, kind: str) -> DataFrame:
-    entries = entries.selectExpr("id", "struct(* EXCEPT (id)) AS content").selectExpr(
-        "*", "xxhash64(content) AS digest"
-    )
+    content = "struct(* EXCEPT (id))"
+    entries = entries.select("id", *named(content=content, digest=f"xxhash64({content})"))
     # Digests find the few suspects, so that only their long texts are shuffled and compared.
     repeated = entries.groupBy("digest").count().where("count > 1").select("digest")
     suspects = materialize(lookup(entries, repeated, ["digest"], "left_semi"))

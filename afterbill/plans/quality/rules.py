@@ -55,18 +55,11 @@ def permitted_key_usage(spark: SparkSession, source: Source) -> DataFrame:
     facts = student_key_facts(tables, latest_lines(tables, "student_id", among(entries, term_key("student_id"))))
     as_if_unlisted = facts.selectExpr("key", "line", "permitted AS listed", "false AS permitted")
     uses = judge(audited_overrides(tables), as_if_unlisted).where("listed")
-    usage = (
-        entries.unionByName(uses.selectExpr("key AS permitted_key", "status", "updated_at"), allowMissingColumns=True)
-        .groupBy("permitted_key")
-        .agg(
-            *named(
-                overrides="count(status)", hidden_late="count_if(status = 'late')", last_updated_at="max(updated_at)"
-            )
-        )
-    )
-    return usage.selectExpr(
-        "*", "CASE WHEN overrides = 0 THEN 'unused' WHEN hidden_late = 0 THEN 'idle' ELSE 'hiding' END AS effect"
-    )
+    uses = uses.selectExpr("key AS permitted_key", "status", "updated_at")
+    usage = named(overrides="count(status)", hidden_late="count_if(status = 'late')", last_updated_at="max(updated_at)")
+    effect = "CASE WHEN overrides = 0 THEN 'unused' WHEN hidden_late = 0 THEN 'idle' ELSE 'hiding' END AS effect"
+    per_entry = entries.unionByName(uses, allowMissingColumns=True).groupBy("permitted_key")
+    return per_entry.agg(*usage).selectExpr("*", effect)
 
 
 def allow_list_corrections(spark: SparkSession, source: Source) -> DataFrame:

@@ -203,3 +203,8 @@ def test_rows_are_repeated_across_blocks(spark):
         repeat_rows(rows, "times", "copy").groupBy("times").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
     )
     assert {row[0]: set(row[1:]) for row in copies.collect()} == {None: {1}, 1: {1}, 4096: {4096}, 10_000: {10_000}}
+
+
+def test_the_copies_of_one_row_are_spread_over_tasks(spark):
+    copies = repeat_rows(spark.sql("SELECT 2000000L AS times"), "times", "copy")
+    assert copies.groupBy(F.spark_partition_id()).count().count() > spark.sparkContext.defaultParallelism / 2
