@@ -5,19 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from afterbill.functions.expressions import named
-from afterbill.operators.sequences import Sequences, key_total, running_sum
+from afterbill.operators.sequences import Sequences
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of each group's non-null values: the middle one, or the mean of the middle two.
 
-    Spark's own ``median`` gathers a group's values in one task's memory. This ranks the distinct
-    values in slices instead. ``rows`` are read more than once, so materialize them if they are costly.
+    Spark's own ``median`` gathers a group's values in one task's memory; this does not. ``rows`` are
+    read more than once, so materialize them if they are costly.
     """
-    middle = (
-        Sequences.of(rows.select(*keys, value).where(f"{value} IS NOT NULL"), keys, [value])
-        .distinct("_ties")
-        .scan(_up_to=running_sum("_ties"), _rows=key_total("_ties"))
-        .where("2 * _up_to >= _rows AND 2 * (_up_to - _ties) <= _rows")
-    )
-    return middle.rows().groupBy(*keys).agg(*named(median=f"avg({value})"))
+    values = rows.select(*keys, value).where(f"{value} IS NOT NULL")
+    return Sequences.of(values, keys, [value]).middle().groupBy(*keys).agg(*named(median=f"avg({value})"))

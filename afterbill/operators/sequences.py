@@ -24,6 +24,7 @@ _SAMPLES_PER_SLICE = 32
 
 _BEFORE = "OVER ({partition} {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _SO_FAR = "OVER ({partition} {order} ROWS UNBOUNDED PRECEDING)"
+_WHOLE = "OVER ({partition} {order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def position() -> Measure:
 
 def key_total(value: str) -> Measure:
     """The sum of a value over all rows of the key."""
-    window = "sum({value}) OVER ({partition} {order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    window = f"sum({{value}}) {_WHOLE}"
     return Measure(value, window, "sum({value})", window, "coalesce({outside}, {inside})")
 
 
@@ -147,6 +148,19 @@ class Sequences:
         """The rows with the columns that were added."""
         return self._sliced.drop("_slice", "_hot", "_all")
 
+    def middle(self) -> DataFrame:
+        """The distinct rows in the middle of each key's sequence: one, or two if it falls between them.
+
+        Counting a hot key's slices shows which of them holds the middle, and only that one is sorted.
+        """
+        rows = self._sliced.selectExpr("*", "0L AS _tilt")
+        if self._has_hot_keys:
+            in_slice = [*self._keys, "_slice"]
+            slices = _balancing(rows.where("_hot").select(*in_slice, "_tilt"), self._keys, ["_slice"])
+            rows = lookup(self._sliced, F.broadcast(slices), in_slice, match_nulls=True)
+            rows = rows.where("NOT _hot OR _tilt IS NOT NULL").fillna(0, ["_tilt"])
+        return _balancing(rows, self._partition(), self._order).drop("_slice", "_hot", "_all", "_tilt")
+
     def _partition(self) -> list[str]:
         # With _hot among the partition columns, the filter for hot rows is pushed below earlier windows.
         return [*self._keys, "_hot", "_slice"] if self._has_hot_keys else self._keys
@@ -168,6 +182,16 @@ def _window(keys: list[str], order: list[str]) -> dict[str, str]:
     return {"partition": f"PARTITION BY {', '.join(keys)}", "order": f"ORDER BY {', '.join(order)}"}
 
 
+def _balancing(rows: DataFrame, partition: list[str], order: list[str]) -> DataFrame:
+    """The distinct rows whose copies make up for their ``_tilt``: the rows before them less those after.
+
+    On entry ``_tilt`` is that of the whole partition.
+    """
+    tilt = f"_tilt + 2 * sum(_rows) {_SO_FAR} - _rows - sum(_rows) {_WHOLE}".format(**_window(partition, order))
+    counted = rows.groupBy(rows.columns).agg(*named(_rows="count(1)"))
+    return counted.withColumn("_tilt", F.expr(tilt)).where("abs(_tilt) <= _rows").drop("_rows")
+
+
 def _find_cuts(rows: DataFrame, keys: list[str], place: str) -> tuple[DataFrame | None, int]:
     """The sorted cut points of every key that is larger than a slice, and the most that one key has.
 

@@ -11,7 +11,7 @@ from afterbill.functions.text import term_key
 from afterbill.functions.times import utc_date
 from afterbill.operators.joins import lookup
 from afterbill.plans.audit.lines import line_commits, pick_line
-from afterbill.plans.audit.overrides import audited_overrides, overridden
+from afterbill.plans.audit.overrides import audited_overrides, overridden, student_key_facts
 from afterbill.plans.audit.rules import STANDARD_RULE
 from afterbill.sources.tables import Source, Tables, open_tables
 from afterbill.storage.journal import Journal
@@ -28,15 +28,25 @@ _SCHEMA = (
 
 def _findings(tables: Tables, runs: Sequence[date]) -> DataFrame:
     """The overrides that are late at each ``run``. However many runs are due, the sources are read once."""
+    all_runs = F.lit(list(runs))
 
-    def seen_by_runs(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn("run", F.explode(F.lit(list(runs)))).where(utc_date(time) < F.col("run"))
+    def runs_after(time: str) -> Column:
+        return F.filter(all_runs, lambda run: utc_date(time) < run)
 
-    permitted = tables["permitted_keys"].toDF("key").distinct()
-    overrides = lookup(audited_overrides(tables), permitted, ["key"], "left_anti").withColumn("permitted", F.lit(False))
-    lines = line_commits(tables, overridden(tables)).withColumn("key", term_key("student_id"))
-    latest = seen_by_runs(lines, "commit_date").groupBy("key", "run").agg(pick_line().alias("line"))
-    matched = lookup(seen_by_runs(overrides, "updated_at"), latest, ["key", "run"], "inner", match_nulls=True)
+    # A key's history holds one line per run at most: the latest of those that the run is the first to see.
+    histories = (
+        line_commits(tables, overridden(tables))
+        .groupBy(term_key("student_id").alias("key"), F.array_min(runs_after("commit_date")).alias("since"))
+        .agg(pick_line().alias("line"))
+        .groupBy("key")
+        .agg(*named(history="collect_list(struct(since, line))"))
+    )
+    matched = (
+        lookup(audited_overrides(tables), student_key_facts(tables, histories), ["key"], match_nulls=True)
+        .withColumn("run", F.explode(runs_after("updated_at")))
+        # As a generator the pick is made once per row, not again for each use in the rule.
+        .selectExpr("*", "explode(array(array_max(filter(history, seen -> seen.since <= run)).line)) AS line")
+    )
     return matched.where(STANDARD_RULE.status() == "late").select("override_id", "key", "run")
 
 
