@@ -74,7 +74,10 @@ class Tables:
         table = self[name]
         if name in self._given:
             return table
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+        # By default a file is ignored for good if it is dated a week before the newest one.
+        reader = self.spark.readStream.schema(table.schema).options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        )
         # The file source takes a single file only as a glob; this one matches a file or a folder.
         return reader.parquet(self._path(f"{{{name}.parquet}}"))
 

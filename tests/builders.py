@@ -22,11 +22,13 @@ def _arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({column: _TYPES[kind] for column, kind in SCHEMAS[name].items()}))
 
 
-def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one file to a table. Columns that a row leaves out are null."""
+def deliver(folder: Path | str, name: str, rows: list[dict]) -> Path:
+    """Add one file to a table and return it. Columns that a row leaves out are null."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), table / f"{len(list(table.iterdir())):04d}.parquet")
+    file = table / f"{len(list(table.iterdir())):04d}.parquet"
+    pq.write_table(_arrow(name, rows), file)
+    return file
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:

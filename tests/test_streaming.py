@@ -1,5 +1,6 @@
 """Streams give the batch answer however their rows are cut, repeated, delayed or interrupted."""
 
+import os
 import random
 from collections import Counter
 
@@ -77,6 +78,14 @@ def test_a_folder_is_not_continued_without_its_progress(spark, odd_dir, tmp_path
         stream_state_ingest(spark, odd_dir, tmp_path)
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    deliver(tmp_path, OVERRIDES, [dict(id=1, actor_id=1, updated_at=at())])
+    stream_staff_sessions(spark, tmp_path, tmp_path / "out")
+    restored = deliver(tmp_path, OVERRIDES, [dict(id=2, actor_id=2, updated_at=at())])
+    os.utime(restored, (at().timestamp(), at().timestamp()))
+    assert stream_staff_sessions(spark, tmp_path, tmp_path / "out").count() == 2
+
+
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_state_ingest(spark, tmp_path)
