@@ -10,9 +10,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.sources.schemas import SCHEMAS, SchemaError, ddl, schema_faults
+from afterbill.storage.files import Folder
 from afterbill.storage.scratch import materialize
 
 
+def _declared(name: str, table: DataFrame) -> DataFrame:
+    """A table with just its declared columns; partition folders, for one, add others."""
+    columns = list(SCHEMAS[name])
+    return table if table.columns == columns else table.select(columns)
+
+
 class Tables:
     """The source tables by name.
 
@@ -53,12 +60,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if self._checked:
-                self.check([name])
-            if name in self._given:
-                self._opened[name] = self._given[name].select(*SCHEMAS[name])
-            else:
-                self._opened[name] = self.spark.read.schema(ddl(name)).parquet(self._path(f"{name}.parquet"))
+            self._opened[name] = _declared(name, self._open(name))
         return self._opened[name]
 
     def derived(self, name: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
@@ -71,15 +73,16 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream: the streaming DataFrame given for it, or the files that land in it."""
-        table = self[name]
-        if name in self._given:
-            return table
-        # By default a file is ignored for good if it is dated a week before the newest one.
-        reader = self.spark.readStream.schema(table.schema).options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-        )
-        # The file source takes a single file only as a glob; this one matches a file or a folder.
-        return reader.parquet(self._path(f"{{{name}.parquet}}"))
+        table = self._open(name)
+        if name not in self._given:
+            reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+            path = self._path(f"{name}.parquet")
+            if not Folder(self.spark, path).exists():
+                # The file source takes a single file only as a glob.
+                path = self._path(f"{{{name}.parquet}}")
+            # By default a file is ignored for good if it is dated a week before the newest one.
+            table = reader.option("maxFileAge", "36500d").parquet(path)
+        return _declared(name, table)
 
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise ``SchemaError`` naming every missing table and every missing or mistyped column."""
@@ -89,6 +92,13 @@ class Tables:
         if faults:
             raise SchemaError("; ".join(faults))
 
+    def _open(self, name: str) -> DataFrame:
+        if self._checked:
+            self.check([name])
+        if name in self._given:
+            return self._given[name]
+        return self.spark.read.schema(ddl(name)).parquet(self._path(f"{name}.parquet"))
+
     def _faults(self, name: str) -> list[str]:
         if name in self._given:
             return schema_faults(name, self._given[name].schema)

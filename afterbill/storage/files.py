@@ -13,9 +13,13 @@ class Folder:
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a folder, rather than a file or nothing, at the path."""
+        return self._system.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))

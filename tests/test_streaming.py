@@ -86,6 +86,13 @@ def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
     assert stream_staff_sessions(spark, tmp_path, tmp_path / "out").count() == 2
 
 
+def test_a_table_may_be_divided_into_partition_folders(spark, odd_dir, tmp_path):
+    states = Tables(spark, odd_dir)[STATES].selectExpr("*", "monotonically_increasing_id() % 2 AS load")
+    states.write.partitionBy("load", "name").parquet(str(tmp_path / f"{STATES}.parquet"))
+    for name in ("stream_state_ingest", "sync_delay_profile"):
+        assert_same_rows(JOBS[name](spark, tmp_path), run_sql(odd_dir, sql_definitions()[name]))
+
+
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_state_ingest(spark, tmp_path)
