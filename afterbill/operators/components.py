@@ -29,6 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simplified(edges)
 
     roots = _join_remainder(edges)
+    if not merges:
+        return roots.toDF("node", "component")
     for step in reversed(merges):
         resolved = lookup(step, roots.toDF("root", "final_root"), ["root"])
         roots = materialize(resolved.selectExpr("node", "coalesce(final_root, root) AS root"))
@@ -48,6 +50,8 @@ def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _join_remainder(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a small graph with its ``root``, the least node that it is connected to."""
+
     def union_find(batches):
         parents = {}
 
@@ -59,7 +63,8 @@ def _join_remainder(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"], batch["b"]):
-                parents[find(a)] = find(b)
+                least, other = sorted((find(a), find(b)))
+                parents[other] = least
         if parents:
             yield pd.DataFrame({"node": list(parents), "root": [find(node) for node in parents]})
 

@@ -89,16 +89,17 @@ class Sequences:
     _has_hot_keys: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> Self:
         """Arrange rows by ``keys`` (none for one sequence) and ``order``, in which only copies may tie.
 
-        This counts and samples the rows at once, so materialize them first if they are costly.
+        This counts and samples the rows at once, so materialize them first if they are costly. A close
+        upper bound on their number, ``at_most``, saves the count.
         """
         if not keys:
             # Always 0, but not a literal, which the optimizer would fold into joins without a key.
             rows, keys = rows.selectExpr("*", f"hash({order[0]}) % 1 AS _all"), ["_all"]
         keys, place = list(keys), _place(order)
-        cuts, most_cuts = _find_cuts(rows, keys, place)
+        cuts, most_cuts = _find_cuts(rows, keys, place, rows.count() if at_most is None else at_most)
         if most_cuts:
             rows = lookup(rows.selectExpr("*", "0 AS _slice"), F.broadcast(cuts), keys, match_nulls=True)
             # A row's slice is the number of its key's cuts up to it, found by binary search.
@@ -192,14 +193,14 @@ def _balancing(rows: DataFrame, partition: list[str], order: list[str]) -> DataF
     return counted.withColumn("_tilt", F.expr(tilt)).where("abs(_tilt) <= _rows").drop("_rows")
 
 
-def _find_cuts(rows: DataFrame, keys: list[str], place: str) -> tuple[DataFrame | None, int]:
+def _find_cuts(rows: DataFrame, keys: list[str], place: str, total: int) -> tuple[DataFrame | None, int]:
     """The sorted cut points of every key that is larger than a slice, and the most that one key has.
 
     Slices grow with the input, so whatever its size there are about ``MAX_SLICES`` cuts at most and
     ``_SAMPLES_PER_SLICE`` times as many sampled rows. That bound is what allows the broadcasts. The
     cuts are collected, so that a task that is run again finds the same ones.
     """
-    spark, total = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
     slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     slice_rows = max(total // slices, MIN_SLICE_ROWS)
     if total <= slice_rows:

@@ -29,7 +29,9 @@ def usable_states(states: DataFrame, *extra: str) -> DataFrame:
 
 def state_sequences(tables: Tables) -> Sequences:
     """Each line's usable state changes in order, each of them once."""
-    return Sequences.of(usable_states(tables["line_item_states"]), ["line_id"], ["set_on", "id"]).distinct()
+    states = tables["line_item_states"]
+    # Parquet's footers tell the size of the whole log, whereas counting the usable rows would read it.
+    return Sequences.of(usable_states(states), ["line_id"], ["set_on", "id"], at_most=states.count()).distinct()
 
 
 def line_state_intervals(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

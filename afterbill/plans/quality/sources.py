@@ -2,11 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.sources.schemas import SCHEMAS
 from afterbill.sources.tables import Source, Tables, open_tables
+from afterbill.storage.scratch import materialize
 
 # Child table, its column, and the table whose id the column should hold.
 FOREIGN_KEYS = [
@@ -24,40 +26,28 @@ FOREIGN_KEYS = [
 
 
 def _cells(tables: Tables, table: str, first_place: int) -> DataFrame:
-    """One row per column and distinct row of a table. Strings go in ``text``, all else in ``number``."""
+    """One row per column and row of a table. Strings go in ``text``, all else in ``number``."""
     cells = []
     for place, (column, kind) in enumerate(SCHEMAS[table].items(), first_place):
         number = {"string": "NULL", "timestamp": f"unix_micros({column})"}.get(kind, column)
         text = column if kind == "string" else "string(NULL)"
         cells.append(f"struct({place} AS place, {text} AS text, bigint({number}) AS number)")
-    distinct_rows = tables[table].groupBy(*SCHEMAS[table]).count()
-    return distinct_rows.selectExpr("count AS copies", f"inline(array({', '.join(cells)}))")
+    return tables[table].selectExpr(f"inline(array({', '.join(cells)}))")
 
 
-def source_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Check all source tables against their schemas and profile nulls, blanks, padding and repeats.
-
-    Raises ``SchemaError`` naming each missing or mistyped column. All counts are exact, and each table
-    is read once.
-    """
-    tables = open_tables(spark, source)
-    tables.check()
+def _column_profile(tables: Tables) -> DataFrame:
+    """One row per declared column, with the counts that need no other column."""
     columns: list[str] = []
     cells = []
     for table, schema in SCHEMAS.items():
         cells.append(_cells(tables, table, first_place=len(columns)))
         columns += [f"'{table}', '{column}'" for column in schema]
     listed = ", ".join(f"({place}, {names})" for place, names in enumerate(columns))
-    declared = spark.sql(f"SELECT * FROM VALUES {listed} AS declared(place, table_name, column_name)")
+    declared = tables.spark.sql(f"SELECT * FROM VALUES {listed} AS declared(place, table_name, column_name)")
 
-    values = (
-        reduce(DataFrame.union, cells)
-        .groupBy("place", "text", "number")
-        .agg(*named(cells="sum(copies)", repeats="sum(copies - 1)"))
-    )
+    values = reduce(DataFrame.union, cells).groupBy("place", "text", "number").agg(*named(cells="count(1)"))
     counts = {
         "row_count": "sum(cells)",
-        "repeated_rows": "sum(repeats)",
         "null_count": "sum(cells) FILTER (WHERE text IS NULL AND number IS NULL)",
         "distinct_count": "count(text) + count(number)",
         "blank_count": "sum(cells) FILTER (WHERE trim(text) = '')",
@@ -67,6 +57,40 @@ def source_validation(spark: SparkSession, source: Source) -> DataFrame:
     return declared.join(profile, "place", "left").fillna(0, list(counts)).drop("place")
 
 
+def _repeated_rows(tables: Tables, profile: DataFrame) -> Column:
+    """How many rows of a profiled column's table repeat another.
+
+    A column with as many values as rows proves that none does. Only the tables without such a column
+    are compared row by row, which spares the wide ones a second shuffle.
+    """
+    keyless = profile.groupBy("table_name").agg(*named(keyed="any(distinct_count = row_count)")).where("NOT keyed")
+    distinct_rows = F.col("row_count")
+    for table, _ in keyless.collect():
+        counted = tables[table].distinct().selectExpr("count(1)").scalar()
+        distinct_rows = F.when(F.col("table_name") == table, counted).otherwise(distinct_rows)
+    return F.col("row_count") - distinct_rows
+
+
+def source_validation(spark: SparkSession, source: Source) -> DataFrame:
+    """Check all source tables against their schemas and profile nulls, blanks, padding and repeats.
+
+    Raises ``SchemaError`` naming each missing or mistyped column. All counts are exact.
+    """
+    tables = open_tables(spark, source)
+    tables.check()
+    profile = materialize(_column_profile(tables))
+    return profile.select(
+        "table_name",
+        "column_name",
+        "row_count",
+        _repeated_rows(tables, profile).alias("repeated_rows"),
+        "null_count",
+        "distinct_count",
+        "blank_count",
+        "padded_count",
+    )
+
+
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """List the rows whose foreign keys are 'unset' or 'dangling'; the audit's joins drop most of them."""
     tables = open_tables(spark, source)

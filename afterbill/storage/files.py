@@ -24,14 +24,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._system.open(self._path_class(self._path, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. The name must be free."""
         draft = self._path_class(self._path, f".{uuid4().hex}")

@@ -51,7 +51,9 @@ class Journal:
         self.spark = spark
         self.folder = str(folder) if folder else new_shared_path(spark)
         self._entries = Folder(spark, f"{self.folder}/journal")
-        self.versions = [self._load(name) for name in self._entries.names()]
+        # A stream leaves one entry per batch, so Spark reads them side by side.
+        entries = spark.read.text(f"{self.folder}/journal").collect() if self._entries.exists() else []
+        self.versions = sorted((self._load(entry.value) for entry in entries), key=lambda version: version.number)
 
     def has(self, label: str) -> bool:
         """Whether a batch or run with this label has been finished."""
@@ -85,8 +87,8 @@ class Journal:
         self._entries.create_text(f"{number:08d}.json", json.dumps(entry))
         self.versions.append(version)
 
-    def _load(self, name: str) -> Version:
-        entry = json.loads(self._entries.read_text(name))
+    def _load(self, text: str) -> Version:
+        entry = json.loads(text)
         return Version(
             entry["number"], entry["label"], f"{self.folder}/{entry['subfolder']}", entry["outputs"], entry["notes"]
         )
