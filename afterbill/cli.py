@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.jobs import JOBS
+from afterbill.plans.audit.rules import LatenessRule
 from afterbill.plans.loads.files import load_allow_list, load_report_archive
 from afterbill.session import build_session
 from afterbill.sources.schemas import SchemaError
@@ -27,14 +28,23 @@ _OPTION_TYPES = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat},
+    LatenessRule: {"type": LatenessRule.from_json, "metavar": "JSON"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
 }
 
 
-def _add_job_arguments(command: argparse.ArgumentParser, job: Job, input_help: str) -> None:
-    command.add_argument("input", help=input_help)
+def _add_table_input(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input", help="folder of NAME.parquet")
+    command.add_argument("--catalog", action="store_true", help="the input is a database of the catalog instead")
+
+
+def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    if job in _FILE_LOADS.values():
+        command.add_argument("input", help="CSV file or folder")
+    else:
+        _add_table_input(command)
     command.add_argument("output_dir", help="folder to publish in; give the same one to continue or replace")
     command.add_argument("--export", help="also write the job's whole result to this new Parquet folder")
     for option in inspect.signature(job).parameters.values():
@@ -49,10 +59,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in (JOBS | _FILE_LOADS).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        _add_job_arguments(command, job, "CSV file or folder" if name in _FILE_LOADS else "folder of NAME.parquet")
+        _add_job_arguments(command, job)
 
     several = commands.add_parser("several", help="Run jobs one after another, working out the verdicts only once.")
-    several.add_argument("input", help="folder of NAME.parquet")
+    _add_table_input(several)
     several.add_argument("output_dir", help="folder that gets one output folder per job")
     several.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
 
@@ -62,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _tables(spark: SparkSession, source: str, in_catalog: bool, shared: bool = False) -> Tables:
+    return (Tables.from_catalog if in_catalog else Tables)(spark, source, checked=True, shared=shared)
+
+
 def _publish(
     spark: SparkSession, job: Job, source: Source, output_dir: str, export: str | None = None, **options
 ) -> None:
@@ -89,12 +103,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if command == "locate":
             print(Journal(spark, options["output_dir"]).current(options["name"]))
         elif command == "several":
-            tables = Tables(spark, options["input"], checked=True, shared=True)
+            tables = _tables(spark, options["input"], options["catalog"], shared=True)
             for name in options["jobs"]:
                 _publish(spark, JOBS[name], tables, f"{options['output_dir']}/{name}")
         elif command in _FILE_LOADS:
             _publish(spark, _FILE_LOADS[command], options.pop("input"), **options)
         else:
-            _publish(spark, JOBS[command], Tables(spark, options.pop("input"), checked=True), **options)
+            _publish(spark, JOBS[command], _tables(spark, options.pop("input"), options.pop("catalog")), **options)
     except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"afterbill: {error}\n")

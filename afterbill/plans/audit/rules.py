@@ -1,6 +1,8 @@
 """When an override counts as late."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +32,16 @@ class LatenessRule:
     logged_at: str = "updated_at"
     null_keys_match: bool = True
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The standard rule with the choices that a JSON object names, such as ``{"logged_at": "created_at"}``."""
+        given = dict(json.loads(text))
+        choices = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+        kinds = {name: type(value) for name, value in asdict(cls()).items()}
+        if wrong := [name for name, value in choices.items() if type(value) is not kinds.get(name)]:
+            raise ValueError(f"unknown or mistyped choice: {', '.join(wrong)}")
+        return cls(**choices)
+
     def deadline(self, line: str = "line") -> Column:
         """The last moment at which the override would still have been on time, if that is known."""
         creation = F.when(F.col("reason").isin(*self.creation_reasons), F.expr(f"{line}.created_at"))

@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from afterbill.sources.schemas import SCHEMAS, SchemaError, ddl, schema_faults
 from afterbill.storage.files import Folder
@@ -23,9 +23,10 @@ def _declared(name: str, table: DataFrame) -> DataFrame:
 class Tables:
     """The source tables by name.
 
-    A table is the DataFrame given under its name or else ``NAME.parquet`` in ``folder``, which can be
-    one file or a folder of files. With ``checked``, each is held to its schema when first used. With
-    ``shared``, the jobs that are given this object work out the verdicts once between them.
+    A table is the DataFrame given under its name, or else the table of that name in the catalog's
+    ``database``, or else ``NAME.parquet`` in ``folder``, which can be one file or a folder of files.
+    With ``checked``, each is held to its schema when first used. With ``shared``, the jobs that are
+    given this object work out the verdicts once between them.
     """
 
     def __init__(
@@ -33,6 +34,7 @@ class Tables:
         spark: SparkSession,
         folder: str | None = None,
         *,
+        database: str | None = None,
         checked: bool = False,
         shared: bool = False,
         **frames: DataFrame,
@@ -41,6 +43,7 @@ class Tables:
             raise SchemaError(f"no such source table: {', '.join(sorted(unknown))}")
         self.spark = spark
         self._folder = folder
+        self._database = database
         self._checked = checked
         self._shared = shared
         self._given = frames
@@ -50,11 +53,12 @@ class Tables:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, **options: bool) -> Self:
         """Take every source table from a database of the session's catalog."""
-        return cls(spark, **options, **{name: spark.table(f"{database}.{name}") for name in SCHEMAS})
+        return cls(spark, database=database, **options)
 
     def replacing(self, **frames: DataFrame) -> Self:
         """The same tables with some of them swapped for the given DataFrames. Nothing derived is shared."""
-        swapped = type(self)(self.spark, self._folder, checked=self._checked, **(self._given | frames))
+        given = self._given | frames
+        swapped = type(self)(self.spark, self._folder, database=self._database, checked=self._checked, **given)
         swapped._opened = {name: table for name, table in self._opened.items() if name not in frames}
         return swapped
 
@@ -74,15 +78,17 @@ class Tables:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream: the streaming DataFrame given for it, or the files that land in it."""
         table = self._open(name)
-        if name not in self._given:
-            reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-            path = self._path(f"{name}.parquet")
-            if not Folder(self.spark, path).exists():
-                # The file source takes a single file only as a glob.
-                path = self._path(f"{{{name}.parquet}}")
-            # By default a file is ignored for good if it is dated a week before the newest one.
-            table = reader.option("maxFileAge", "36500d").parquet(path)
-        return _declared(name, table)
+        if name in self._given:
+            return _declared(name, table)
+        # By default a file is ignored for good if it is dated a week before the newest one.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        if self._database:
+            return _declared(name, reader.table(f"{self._database}.{name}"))
+        path = self._path(f"{name}.parquet")
+        if not Folder(self.spark, path).exists():
+            # The file source takes a single file only as a glob.
+            path = self._path(f"{{{name}.parquet}}")
+        return _declared(name, reader.schema(table.schema).parquet(path))
 
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise ``SchemaError`` naming every missing table and every missing or mistyped column."""
@@ -95,15 +101,18 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         if self._checked:
             self.check([name])
+        return self._find(name, self.spark.read.schema(ddl(name)))
+
+    def _find(self, name: str, files: DataFrameReader) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        return self.spark.read.schema(ddl(name)).parquet(self._path(f"{name}.parquet"))
+        if self._database:
+            return self.spark.table(f"{self._database}.{name}")
+        return files.parquet(self._path(f"{name}.parquet"))
 
     def _faults(self, name: str) -> list[str]:
-        if name in self._given:
-            return schema_faults(name, self._given[name].schema)
         try:
-            return schema_faults(name, self.spark.read.parquet(self._path(f"{name}.parquet")).schema)
+            return schema_faults(name, self._find(name, self.spark.read).schema)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
 
