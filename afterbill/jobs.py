@@ -1,7 +1,8 @@
 """Every job that runs on the source tables, by name."""
 
+from afterbill.plans.audit.coverage import audit_coverage
 from afterbill.plans.audit.employers import employer_report_folders, override_employer_by_partner
-from afterbill.plans.audit.flags import active_control_flags, flag_verdicts
+from afterbill.plans.audit.flags import active_control_flags, flag_verdicts, late_flag_withdrawals
 from afterbill.plans.audit.lines import (
     committed_lines,
     latest_line_by_member,
@@ -55,7 +56,12 @@ from afterbill.plans.quality.lines import (
 )
 from afterbill.plans.quality.payloads import payload_field_drift
 from afterbill.plans.quality.rules import allow_list_corrections, permitted_key_usage, rule_variant_impact
-from afterbill.plans.quality.rulings import conflicting_overrides, ignored_rulings, lines_to_fix_before_commit
+from afterbill.plans.quality.rulings import (
+    conflicting_overrides,
+    ignored_rulings,
+    lines_to_fix_before_commit,
+    rebilling_worklist,
+)
 from afterbill.plans.quality.sources import orphan_references, source_validation
 from afterbill.plans.sketches.estimates import (
     approx_distinct_members,
@@ -82,6 +88,7 @@ JOBS = {
         committed_people,
         active_control_flags,
         flag_verdicts,
+        late_flag_withdrawals,
         override_listing,
         override_verdicts,
         suppressed_overrides,
@@ -94,6 +101,7 @@ JOBS = {
         late_flag_report,
         unmatched_flag_report,
         audit_run,
+        audit_coverage,
         decision_payload_extract,
         source_validation,
         orphan_references,
@@ -103,6 +111,7 @@ JOBS = {
         cross_system_double_billing,
         conflicting_overrides,
         ignored_rulings,
+        rebilling_worklist,
         lines_to_fix_before_commit,
         duplicate_entries,
         overlapping_flags,

@@ -17,17 +17,27 @@ MEMBER_LINK_PREFIX = "https://admin.example.invalid/member-payments/"
 FLAG_COLUMNS = ["key", "created_at", "ap_name", "approved_amount", "description", "link"]
 
 
-def standing_flags(tables: Tables) -> DataFrame:
-    """The flags that are not withdrawn and whose school is known, with member ``key`` and ``ap_name``."""
+def _keyed_flags(tables: Tables) -> DataFrame:
     return (
         tables["payor_control_flags"]
-        .where("deleted_at IS NULL")
         .join(school_names(tables), "academic_partner_id")
         .withColumnsRenamed({"id": "flag_id", "approved_amount": "approved_cents"})
         .withColumn("key", term_key("member_uuid"))
     )
 
 
+def standing_flags(tables: Tables) -> DataFrame:
+    """The flags that are not withdrawn and whose school is known, with member ``key`` and ``ap_name``."""
+    return _keyed_flags(tables).where("deleted_at IS NULL")
+
+
+def _with_latest_line(flags: DataFrame, tables: Tables, null_keys_match: bool) -> DataFrame:
+    """Add the latest ``line`` of each flag's member key, and that line's ``commit_date``."""
+    key = term_key("member_uuid")
+    lines = latest_lines(tables, "member_uuid", among(tables["payor_control_flags"].select(key.alias("key")), key))
+    return lookup(flags, lines, ["key"], match_nulls=null_keys_match).selectExpr("*", "line.commit_date")
+
+
 def flag_status(matched: str) -> Column:
     """A flag's verdict from its ``created_at``, its line's ``commit_date`` and whether it has a line."""
     return F.expr(
@@ -42,11 +52,8 @@ def judged_flags(tables: Tables, null_keys_match: bool = True) -> DataFrame:
     """``standing_flags`` with ``commit_date``, ``status`` and ``late_seconds``."""
 
     def build() -> DataFrame:
-        key = term_key("member_uuid")
-        lines = latest_lines(tables, "member_uuid", among(tables["payor_control_flags"].select(key.alias("key")), key))
         return (
-            lookup(standing_flags(tables), lines, ["key"], match_nulls=null_keys_match)
-            .selectExpr("*", "line.commit_date")
+            _with_latest_line(standing_flags(tables), tables, null_keys_match)
             .withColumn("status", flag_status(matched="line IS NOT NULL"))
             .withColumn("late_seconds", F.when(F.expr("status = 'late'"), seconds_between("commit_date", "created_at")))
         )
@@ -75,3 +82,18 @@ def flag_verdicts(spark: SparkSession, source: Source, *, null_keys_match: bool
     """
     flags = judged_flags(open_tables(spark, source), null_keys_match)
     return flags.select("flag_id", "key", "created_at", "commit_date", "status", "late_seconds")
+
+
+def late_flag_withdrawals(spark: SparkSession, source: Source, *, null_keys_match: bool = True) -> DataFrame:
+    """Find control flags that were in force at their line's latest commit and were withdrawn after it.
+
+    The bill may rest on an approval that no longer stands. The late flag report cannot show this, because
+    it leaves withdrawn flags out. ``late_seconds`` runs from the commit to the withdrawal.
+    """
+    tables = open_tables(spark, source)
+    return (
+        _with_latest_line(_keyed_flags(tables), tables, null_keys_match)
+        .where("created_at <= commit_date AND deleted_at > commit_date")
+        .withColumn("late_seconds", seconds_between("commit_date", "deleted_at"))
+        .select("flag_id", "key", "created_at", "commit_date", "deleted_at", "approved_cents", "late_seconds")
+    )

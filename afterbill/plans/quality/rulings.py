@@ -9,7 +9,7 @@ from afterbill.functions.text import term_key
 from afterbill.operators.joins import lookup
 from afterbill.operators.sequences import Sequences, preceding
 from afterbill.plans.audit.lines import latest_lines
-from afterbill.plans.audit.overrides import keyed_overrides, overridden
+from afterbill.plans.audit.overrides import judged_overrides, keyed_overrides, overridden
 from afterbill.plans.history.states import IS_FINISHED
 from afterbill.sources.tables import Source, Tables, open_tables
 
@@ -81,3 +81,29 @@ def lines_to_fix_before_commit(spark: SparkSession, source: Source) -> DataFrame
         .withColumn("finding", _contradiction())
         .where("finding IS NOT NULL")
     )
+
+
+def rebilling_worklist(spark: SparkSession, source: Source) -> DataFrame:
+    """Turn the late overrides into one ``action`` per student term, by the ruling that stands on it.
+
+    The late report lists every override, also those that a later one took back. Here a key's last ruling
+    meets its line: 'recover' what was paid for an ineligible student, 'pay' for an eligible one who was
+    refused, 'none' if the two agree after all, and 'review' if either does not say.
+    """
+    summary = named(
+        late_overrides="count_if(status = 'late')",
+        first_late_at="min(updated_at) FILTER (WHERE status = 'late')",
+        last=f"{_LAST_RULING} FILTER (WHERE tuition_eligible IS NOT NULL AND updated_at IS NOT NULL)",
+    )
+    reason, eligible = F.col("payment_reason"), F.col("last.tuition_eligible")
+    paid = F.when(reason.isin(*PAID_REASONS), True).when(reason.isin(*REFUSED_REASONS), False)
+    action = F.when(paid == eligible, "none").when(paid & ~eligible, "recover").when(~paid & eligible, "pay")
+    return (
+        judged_overrides(open_tables(spark, source))
+        .where("key IS NOT NULL")
+        .groupBy("key", "line.commit_date", "line.payment_reason")
+        .agg(*summary)
+        .where("late_overrides > 0")
+        .select("*", "last.override_id", eligible, action.otherwise("review").alias("action"))
+        .drop("last")
+    )
