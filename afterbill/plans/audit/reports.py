@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from afterbill.plans.audit.flags import FLAG_COLUMNS, MEMBER_LINK_PREFIX, judged_flags, with_amount_and_link
 from afterbill.plans.audit.overrides import LISTING_COLUMNS, SEARCH_LINK_PREFIX, late_overrides, listed, newest_first
 from afterbill.plans.audit.rules import STANDARD_RULE, LatenessRule
+from afterbill.session import side_by_side
 from afterbill.sources.allow_list import read_allow_list
 from afterbill.sources.schemas import SCHEMAS
 from afterbill.sources.tables import Source, Tables, open_tables
@@ -35,6 +37,11 @@ class _Report:
     rows: DataFrame
     headers: dict[str, str]
 
+    def write(self, path: str) -> int:
+        """Write the CSV files and return the number of records."""
+        write_report(self.rows, path, self.headers)
+        return self.rows.count()
+
 
 def _checked_tables(spark: SparkSession, source: Source, names: list[str], allow_list: str | None = None) -> Tables:
     tables = open_tables(spark, source)
@@ -61,9 +68,8 @@ def _flag_reports(verdicts: DataFrame, statuses: list[str], link_prefix: str) ->
 def _publish(spark: SparkSession, output_dir: str | None, *reports: _Report) -> dict[str, int]:
     """Publish reports as one version. Their record counts are returned and noted in its journal entry."""
     with Journal(spark, output_dir).new_version() as version:
-        for report in reports:
-            write_report(report.rows, version.add(report.name), report.headers)
-            version.notes[report.name] = report.rows.count()
+        counts = side_by_side(spark, *(partial(report.write, version.add(report.name)) for report in reports))
+        version.notes.update(zip(version.outputs, counts))
     log.info("published %s in %s", version.notes, version.folder)
     return version.notes
 
@@ -126,8 +132,11 @@ def audit_run(
     runs, and a stopped run is completed by starting it again.
     """
     tables = _checked_tables(spark, source, list(SCHEMAS), allow_list)
-    overrides = _override_report(tables, rule, search_link_prefix)
-    flags = _flag_reports(judged_flags(tables, rule.null_keys_match), ["late", "unmatched"], member_link_prefix)
+    overrides, flags = side_by_side(
+        spark,
+        lambda: _override_report(tables, rule, search_link_prefix),
+        lambda: _flag_reports(judged_flags(tables, rule.null_keys_match), ["late", "unmatched"], member_link_prefix),
+    )
     counts = _publish(spark, output_dir, overrides, *flags)
     print(f"Late flags: {counts['late_flag_report']}")
     print(f"Late overrides: {counts['late_override_report']}")

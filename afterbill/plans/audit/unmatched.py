@@ -22,6 +22,7 @@ def _mark_pending(entries: DataFrame, tables: Tables, person: str) -> DataFrame:
         .selectExpr("term_code", "partner_student_id AS student_id", "member_uuid")
         .union(charges.select("term_code", "student_external_id", "member_uuid"))
         .select(term_key(person).alias("key"))
+        .distinct()
     )
     return mark_matches(entries, narrow(lines, "key", entries.select("key")), "has_line")
 

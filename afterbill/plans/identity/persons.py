@@ -7,6 +7,7 @@ from afterbill.operators.components import connected_components
 from afterbill.operators.joins import lookup
 from afterbill.plans.audit.lines import among, billed_lines
 from afterbill.plans.audit.overrides import judged_overrides
+from afterbill.session import side_by_side
 from afterbill.sources.tables import Source, Tables, open_tables
 from afterbill.storage.scratch import materialize
 
@@ -40,6 +41,11 @@ def _with_person(rows: DataFrame, linked: DataFrame) -> DataFrame:
     return found.selectExpr(*rows.columns, "coalesce(person_id, member_uuid) AS person_id")
 
 
+def _unmatched(tables: Tables) -> DataFrame:
+    overrides = judged_overrides(tables).where("status = 'unmatched' AND key IS NOT NULL")
+    return materialize(overrides.select("override_id", "term_code", "updated_at", *_STUDENT))
+
+
 def member_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Link member accounts that share a student id at one school, directly or through a chain of any length.
 
@@ -61,8 +67,7 @@ def overrides_matched_by_identity(spark: SparkSession, source: Source) -> DataFr
     """Recover unmatched overrides logged under a person's other student id, and say which came after the commit."""
     tables = open_tables(spark, source)
     ties = _ties(tables)
-    linked = _linked_accounts(ties)
-    unmatched = judged_overrides(tables).where("status = 'unmatched' AND key IS NOT NULL")
+    linked, unmatched = side_by_side(spark, lambda: _linked_accounts(ties), lambda: _unmatched(tables))
     overrides = lookup(unmatched, _anchors(ties), _STUDENT, "inner").selectExpr(
         "override_id", "term_code", "updated_at", "anchor AS member_uuid"
     )

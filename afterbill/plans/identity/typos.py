@@ -1,5 +1,7 @@
 """Student ids that were probably mistyped."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from afterbill.functions.text import ascii_upper
 from afterbill.operators.edits import within_one_edit
 from afterbill.plans.audit.lines import billed_lines
 from afterbill.plans.audit.overrides import judged_overrides
+from afterbill.session import side_by_side
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.scratch import materialize
 
@@ -23,17 +26,18 @@ def near_miss_student_ids(spark: SparkSession, source: Source) -> DataFrame:
     spelled as its line stores it.
     """
     tables = open_tables(spark, source)
-    unmatched = materialize(
+    unmatched = (
         judged_overrides(tables)
         .where("status = 'unmatched' AND key IS NOT NULL")
         .select("override_id", _cleaned("term_code", "term"), _cleaned("student_external_id", "typed"))
     )
-    billed = materialize(
+    billed = (
         billed_lines(tables)
         .select(*named(line_term_code="term_code", line_student_id="student_id"))
         .dropna()
         .distinct()
         .select("*", _cleaned("line_term_code", "term"), _cleaned("line_student_id", "stored"))
     )
+    unmatched, billed = side_by_side(spark, partial(materialize, unmatched), partial(materialize, billed))
     suggestions = within_one_edit(unmatched, billed, "term", "typed", "stored")
     return suggestions.select("override_id", "line_term_code", "line_student_id", "distance")

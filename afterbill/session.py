@@ -1,5 +1,9 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and a way to keep it busy."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these; they only make the jobs faster.
@@ -22,3 +26,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session without the web UI. Master, memory and ``spark.checkpoint.dir`` come from the cluster."""
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     return SparkSession.builder.appName("afterbill").config(map=defaults | TUNING | (settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once and return their results, so that one fills the cores another leaves idle.
+
+    All steps have ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

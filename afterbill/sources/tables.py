@@ -1,14 +1,14 @@
 """Access to the source tables, as batches or as streams."""
 
 from collections.abc import Callable, Hashable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from os import PathLike
 from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from afterbill.session import side_by_side
 from afterbill.sources.schemas import SCHEMAS, SchemaError, ddl, schema_faults
 from afterbill.storage.files import Folder
 from afterbill.storage.scratch import materialize
@@ -92,8 +92,7 @@ class Tables:
 
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise ``SchemaError`` naming every missing table and every missing or mistyped column."""
-        with ThreadPoolExecutor() as pool:
-            found = pool.map(inheritable_thread_target(self.spark)(self._faults), names)
+        found = side_by_side(self.spark, *(partial(self._faults, name) for name in names))
         faults = [fault for table_faults in found for fault in table_faults]
         if faults:
             raise SchemaError("; ".join(faults))
