@@ -1,4 +1,10 @@
-"""Strict reading of the JSON payload that comes with a payment decision."""
+"""Strict reading of the JSON payload that comes with a payment decision.
+
+Spark's parsers stop after the first value and ignore what follows it. A payload is therefore parsed
+inside an envelope, where trailing text is a syntax error or displaces a seal.
+"""
+
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +12,23 @@ from pyspark.sql import functions as F
 from afterbill.functions.expressions import named
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# Random, so that no payload can hold it. It never reaches a result.
+_SEAL = token_hex(8)
 
 
 def _parse(column: str, user_type: str) -> Column:
-    """Parse a payload inside an envelope.
+    """Parse a payload as the middle element of ``docs``, between two seals."""
+    seal = f'{{"seal":"{_SEAL}"}}'
+    envelope = F.concat(F.lit(f'{{"docs":[{seal},'), column, F.lit(f",{seal}]}}"))
+    return F.from_json(envelope, f"docs array<struct<user: {user_type}, seal: string>>, fault string", _STRICT)
 
-    Spark's parser stops after the first value and ignores what follows it. Inside the envelope,
-    trailing text is a syntax error or a second element.
-    """
-    envelope = F.expr(f"""concat('{{"docs":[', {column}, '],"closed":true}}')""")
-    return F.from_json(envelope, f"docs array<struct<user: {user_type}>>, closed boolean, fault string", _STRICT)
+
+def _user_field(column: str, field: str) -> str:
+    value = f"get(_parsed.docs, 1).user.{field}"
+    # Spark rewrites a number such as 12345678.0 with an exponent, so its spelling is looked up in the text.
+    numbers = rf"""regexp_extract_all({column}, r'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)')"""
+    spelled = f"get(filter({numbers}, number -> try_cast(number AS double) = try_cast({value} AS double)), 0)"
+    return f"""if(readable, replace(coalesce(if({value} LIKE '%.%E%', {spelled}, NULL), {value}), '"'), NULL)"""
 
 
 def with_payload_ids(rows: DataFrame, column: str = "supporting_information") -> DataFrame:
@@ -30,9 +43,18 @@ def with_payload_ids(rows: DataFrame, column: str = "supporting_information") ->
     parsed = rows.withColumn("_parsed", F.explode(F.array(typed)))
     # A fault may only mean that `user` is no object, which a second, untyped reading settles.
     well_formed = F.expr("_parsed.fault IS NULL") | _parse(column, "string")["fault"].isNull()
-    one_object = F.expr("(_parsed.closed AND size(_parsed.docs) = 1 AND get(_parsed.docs, 0) IS NOT NULL) IS TRUE")
-    ids = named(
-        employee_id="""if(readable, replace(get(_parsed.docs, 0).user.employeeId, '"'), NULL)""",
-        employer_uuid="""if(readable, replace(get(_parsed.docs, 0).user.employerId, '"'), NULL)""",
+    one_object = F.expr(
+        f"""size(_parsed.docs) = 3 AND get(_parsed.docs, 1) IS NOT NULL
+            AND get(_parsed.docs, 0).seal <=> '{_SEAL}' AND get(_parsed.docs, 2).seal <=> '{_SEAL}'"""
     )
+    ids = named(employee_id=_user_field(column, "employeeId"), employer_uuid=_user_field(column, "employerId"))
     return parsed.withColumn("readable", one_object & well_formed).select("*", *ids).drop("_parsed")
+
+
+def payload_layout(column: str = "supporting_information") -> Column:
+    """A text that payloads share if they have the same fields and types; null if Spark cannot tell.
+
+    A valid payload never shares it with a damaged one.
+    """
+    envelope = F.concat(F.lit('{"doc":'), column, F.lit(f',"{_SEAL}":true}}'))
+    return F.schema_of_variant(F.try_parse_json(envelope))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
+from afterbill.functions.payloads import payload_layout
 from afterbill.sources.tables import Source, open_tables
 
 
@@ -40,10 +41,8 @@ def payload_field_drift(spark: SparkSession, source: Source) -> DataFrame:
     layout is walked in Python. A payload whose layout Spark cannot tell is a group of its own.
     """
     decisions = open_tables(spark, source)["payment_decisions"].where("supporting_information IS NOT NULL")
-    # The envelope makes text that trails the first JSON value count, which the parser would ignore.
-    enveloped = """concat('{"doc":', supporting_information, ',"closed":true}')"""
     layouts = (
-        decisions.selectExpr("*", f"schema_of_variant(try_parse_json({enveloped})) AS layout")
+        decisions.withColumn("layout", payload_layout())
         .groupBy("layout", F.expr("if(layout IS NULL, supporting_information, NULL)"))
         .agg(
             *named(

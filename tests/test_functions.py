@@ -4,7 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from afterbill.functions.money import cents_to_units, derived_payment_reason
-from afterbill.functions.payloads import with_payload_ids
+from afterbill.functions.payloads import payload_layout, with_payload_ids
 from afterbill.functions.text import ascii_lower, ascii_upper, link, term_key
 from afterbill.functions.times import seconds_between, utc_date, utc_month_label, utc_start, utc_year
 from tests.builders import at
@@ -96,3 +96,20 @@ def test_payloads_are_read_strictly(spark):
     rows = spark.createDataFrame([(text,) for text in [*readable, *unreadable]], "text string")
     found = {row.text: (row.readable, row.employee_id) for row in with_payload_ids(rows, "text").collect()}
     assert found == {text: (True, value) for text, value in readable.items()} | dict.fromkeys(unreadable, (False, None))
+
+
+def test_trailing_text_cannot_pass_for_the_end_of_a_payload(spark):
+    valid = '{"user":{"employeeId":"a"}}'
+    # Made-up damage, shaped to close the brackets that a parser may have put around the payload.
+    tails = ['],"x":[1', "]}", '],"docs":[{}', ',{"seal":"0"}]}', "}", ',"closed":true}', ',"x":1']
+    rows = spark.createDataFrame([(valid + tail,) for tail in ["", *tails]], "supporting_information string")
+    whole, *damaged = with_payload_ids(rows).select("readable", payload_layout().alias("layout")).collect()
+    assert whole.readable and whole.layout is not None
+    assert all(row.readable is False and row.layout != whole.layout for row in damaged)
+
+
+def test_numeric_ids_get_no_exponent(spark):
+    values = ["12345678.0", "-12345678.5", "0.0001", "1.5", "12345678901234567890123", '"1.2E7"', '"a.E"']
+    texts = [(f'{{"old":{{"employeeId":7.5}},"user":{{"employeeId" : {value}}}}}',) for value in values]
+    found = with_payload_ids(spark.createDataFrame(texts, "supporting_information string")).collect()
+    assert [row.employee_id for row in found] == [value.strip('"') for value in values]
