@@ -6,11 +6,15 @@ from pathlib import Path
 import pytest
 
 from afterbill import Journal, LatenessRule, SchemaError, Tables
+from afterbill.plans.audit.coverage import audit_coverage
 from afterbill.plans.audit.employers import employer_report_folders
-from afterbill.plans.audit.flags import flag_verdicts
+from afterbill.plans.audit.flags import flag_verdicts, late_flag_withdrawals
+from afterbill.plans.audit.lines import billed_lines
 from afterbill.plans.audit.overrides import override_listing, override_verdicts
 from afterbill.plans.audit.reports import audit_run, late_override_report
 from afterbill.plans.loads.files import load_report_archive
+from afterbill.plans.quality.rulings import rebilling_worklist
+from afterbill.sources.schemas import ddl
 from tests.builders import at, payload, write_tables
 from tests.compare import assert_same_rows
 
@@ -246,3 +250,64 @@ def test_a_new_delivery_leaves_no_stale_recipient(spark, source, odd_dir, tmp_pa
     assert folders["recipient=firm"][0] == ["override_id", "key", "updated_at", "reason", "tuition_eligible", "comment"]
     manifest = sorted(record[:3] for record in read_csv(journal.current("manifest"))[1])
     assert manifest == [["firm", "Example, Inc.", str(len(LATE_CASES) - 1)], ["unassigned", "", "1"]]
+
+
+def with_entries(spark, source: str, table: str, entries: list[dict]) -> Tables:
+    """The hand-made tables with other overrides or flags, numbered from 0."""
+    rows = [dict(id=number, term_code="T", academic_partner_id=1) | entry for number, entry in enumerate(entries)]
+    return Tables(spark, source, **{table: spark.createDataFrame(rows, ddl(table))})
+
+
+def test_coverage_accounts_for_every_row_and_agrees_with_the_audit(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    coverage = audit_coverage(spark, tables).collect()
+    lines = dict(billed_lines(tables).groupBy("source").count().collect())
+    audited = {
+        "student_term_line_items": lines["term"],
+        "term_line_items": lines["invoice"],
+        "legacy_line_items": lines["legacy"],
+        "tuition_eligibility_overrides": override_verdicts(spark, tables).count(),
+        "payor_control_flags": flag_verdicts(spark, tables).count(),
+    }
+    assert {row.table_name: row.row_count for row in coverage if row.outcome == "audited"} == audited
+    for table in audited:
+        assert sum(row.row_count for row in coverage if row.table_name == table) == tables[table].count()
+
+
+def test_a_withdrawal_is_late_only_if_the_flag_was_in_force_at_the_commit(spark, source):
+    periods = [
+        ("paid", at(10), at(11)),
+        ("paid", at(1), at(10)),
+        ("paid", at(1), at(7)),
+        ("paid", at(11), at(12)),
+        ("paid", at(1), None),
+        ("paid", None, at(11)),
+        ("undated", at(1), at(11)),
+        ("unknown", at(1), at(11)),
+    ]
+    flags = [dict(member_uuid=member, created_at=start, deleted_at=end) for member, start, end in periods]
+    withdrawals = late_flag_withdrawals(spark, with_entries(spark, source, "payor_control_flags", flags))
+    assert withdrawals.select("flag_id", "late_seconds").collect() == [(0, 86_400)]
+
+
+def test_the_worklist_follows_the_last_ruling_of_each_late_key(spark, source):
+    rulings = [
+        ("paid", 11, False),
+        ("capped", 11, False),
+        ("capped", 12, True),
+        ("refused", 11, True),
+        ("refused", 12, None),
+        ("derived", 11, None),
+        ("allowed", 11, False),
+    ]
+    overrides = [
+        dict(student_external_id=student, actor_id=1, updated_at=at(day), tuition_eligible=eligible)
+        for student, day, eligible in rulings
+    ]
+    worklist = rebilling_worklist(spark, with_entries(spark, source, "tuition_eligibility_overrides", overrides))
+    assert {row.key: (row.late_overrides, row.action) for row in worklist.collect()} == {
+        "T_paid": (1, "recover"),
+        "T_capped": (1, "none"),
+        "T_refused": (2, "pay"),
+        "T_derived": (1, "review"),
+    }
