@@ -7,7 +7,7 @@ from afterbill.functions.money import cents_to_units
 from afterbill.functions.text import link, term_key
 from afterbill.functions.times import seconds_between
 from afterbill.operators.joins import lookup
-from afterbill.plans.audit.lines import among, latest_lines
+from afterbill.plans.audit.lines import among, latest_commits
 from afterbill.plans.audit.people import school_names
 from afterbill.sources.tables import Source, Tables, open_tables
 
@@ -31,20 +31,19 @@ def standing_flags(tables: Tables) -> DataFrame:
     return _keyed_flags(tables).where("deleted_at IS NULL")
 
 
-def _with_latest_line(flags: DataFrame, tables: Tables, null_keys_match: bool) -> DataFrame:
-    """Add the latest ``line`` of each flag's member key, and that line's ``commit_date``."""
-    key = term_key("member_uuid")
-    lines = latest_lines(tables, "member_uuid", among(tables["payor_control_flags"].select(key.alias("key")), key))
-    return lookup(flags, lines, ["key"], match_nulls=null_keys_match).selectExpr("*", "line.commit_date")
+def _with_latest_commit(flags: DataFrame, tables: Tables, null_keys_match: bool) -> DataFrame:
+    """Add the latest ``commit_date`` of each flag's member key, and ``matched``, which is null without a line."""
+    commits = latest_commits(tables, "member_uuid", among(flags.select("key"), term_key("member_uuid")))
+    return lookup(flags, commits.selectExpr("*", "true AS matched"), ["key"], match_nulls=null_keys_match)
 
 
-def flag_status(matched: str) -> Column:
-    """A flag's verdict from its ``created_at``, its line's ``commit_date`` and whether it has a line."""
+def flag_status() -> Column:
+    """A flag's verdict from its ``created_at``, its line's ``commit_date`` and ``matched``, null without a line."""
     return F.expr(
-        f"""CASE WHEN NOT ({matched}) THEN 'unmatched'
-                 WHEN created_at > commit_date THEN 'late'
-                 WHEN created_at <= commit_date THEN 'on_time'
-                 ELSE 'incomparable' END"""
+        """CASE WHEN matched IS NULL THEN 'unmatched'
+                WHEN created_at > commit_date THEN 'late'
+                WHEN created_at <= commit_date THEN 'on_time'
+                ELSE 'incomparable' END"""
     )
 
 
@@ -53,8 +52,8 @@ def judged_flags(tables: Tables, null_keys_match: bool = True) -> DataFrame:
 
     def build() -> DataFrame:
         return (
-            _with_latest_line(standing_flags(tables), tables, null_keys_match)
-            .withColumn("status", flag_status(matched="line IS NOT NULL"))
+            _with_latest_commit(standing_flags(tables), tables, null_keys_match)
+            .withColumn("status", flag_status())
             .withColumn("late_seconds", F.when(F.expr("status = 'late'"), seconds_between("commit_date", "created_at")))
         )
 
@@ -92,7 +91,7 @@ def late_flag_withdrawals(spark: SparkSession, source: Source, *, null_keys_matc
     """
     tables = open_tables(spark, source)
     return (
-        _with_latest_line(_keyed_flags(tables), tables, null_keys_match)
+        _with_latest_commit(_keyed_flags(tables).where("deleted_at IS NOT NULL"), tables, null_keys_match)
         .where("created_at <= commit_date AND deleted_at > commit_date")
         .withColumn("late_seconds", seconds_between("commit_date", "deleted_at"))
         .select("flag_id", "key", "created_at", "commit_date", "deleted_at", "approved_cents", "late_seconds")

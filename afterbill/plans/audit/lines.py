@@ -23,6 +23,9 @@ LINE_COLUMNS = [
     "funded_cents",
 ]
 
+# The commit date that ranks highest in a group: null if any commit is undated, else the last.
+TOP_COMMIT = "if(count(1) = count(commit_date), max(commit_date), NULL)"
+
 LineFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -130,7 +133,7 @@ def billed_lines(tables: Tables, keep: LineFilter = every_line) -> DataFrame:
                 dated_commits="count(commit_date)",
                 first_commit="min(commit_date)",
                 last_commit="max(commit_date)",
-                commit_date="if(count(1) = count(commit_date), max(commit_date), NULL)",
+                commit_date=TOP_COMMIT,
             )
         )
     )
@@ -162,6 +165,11 @@ def latest_lines(tables: Tables, person: str, keep: LineFilter = every_line) ->
     return billed_lines(tables, keep).groupBy(term_key(person).alias("key")).agg(pick_line().alias("line"))
 
 
+def latest_commits(tables: Tables, person: str, keep: LineFilter = every_line) -> DataFrame:
+    """Just ``key`` and ``commit_date`` of the ``latest_lines``, which takes no sort and no other column."""
+    return billed_lines(tables, keep).groupBy(term_key(person).alias("key")).agg(*named(commit_date=TOP_COMMIT))
+
+
 def latest_line_by_student(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the most recently committed line per term and student id. All null keys are one group."""
     return latest_lines(open_tables(spark, source), "student_id").select("key", "line.*")

@@ -6,7 +6,7 @@ from afterbill.functions.expressions import named
 from afterbill.functions.text import term_key
 from afterbill.operators.joins import lookup
 from afterbill.plans.audit.flags import flag_status, standing_flags
-from afterbill.plans.audit.lines import commit_events, currently_committed, latest_lines, priced_lines
+from afterbill.plans.audit.lines import TOP_COMMIT, commit_events, currently_committed, latest_lines, priced_lines
 from afterbill.plans.audit.overrides import audited_overrides, judge, student_key_facts
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.journal import Journal, Version
@@ -63,7 +63,7 @@ def stream_flag_verdicts(
     verdicts = KeyedTable(journal, "verdicts", _FLAG_VERDICTS, ["key", "flag_id"], term_zone("key"))
     member_key = term_key("member_uuid").alias("key")
     line_keys = materialize(currently_committed(tables).select("line_id", member_key))
-    undated_or_newest = named(commit_date="if(count(1) = count(commit_date), max(commit_date), NULL)")
+    undated_or_newest = named(commit_date=TOP_COMMIT)
 
     def update(batch: DataFrame, version: Version) -> None:
         commits = batch.where("line_id IS NOT NULL").groupBy("line_id").agg(*undated_or_newest)
@@ -80,7 +80,7 @@ def stream_flag_verdicts(
         )
         lines = committed.union(unchanged).selectExpr("*", "true AS matched")
         flags = lookup(arrived.union(revised), lines, ["key"], match_nulls=True)
-        verdicts.upsert(version, flags.withColumn("status", flag_status("matched IS NOT NULL")).drop("matched"))
+        verdicts.upsert(version, flags.withColumn("status", flag_status()).drop("matched"))
 
     flags = tables.stream("payor_control_flags", files_per_batch)
     commits = commit_events(tables.stream("line_item_states", files_per_batch))

@@ -36,6 +36,11 @@ def test_verdicts_read_only_commits_and_no_long_text(spark, odd_dir, settings):
     assert not re.search("comment|supporting_information|Python|Window", plan)
 
 
+def test_flag_verdicts_sort_no_lines_and_read_no_reasons_or_amounts(spark, odd_dir):
+    plan = plan_of(JOBS["flag_verdicts"](spark, odd_dir))
+    assert not re.search("SortAggregate|Window|payment_reason|_cents|description", plan)
+
+
 def test_jobs_on_shared_tables_read_the_same_stored_verdicts(spark, odd_dir):
     tables = Tables(spark, odd_dir, shared=True)
     files = JOBS["override_verdicts"](spark, tables).inputFiles()
