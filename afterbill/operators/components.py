@@ -1,36 +1,30 @@
 """Connected components by repeated contraction."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from afterbill.functions.expressions import named
 from afterbill.operators.joins import lookup
 from afterbill.storage.scratch import materialize
 
-MAX_EDGES_PER_TASK = 100_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``, each linked ``node`` with its ``component``, the least node in it.
 
-    In each pass every node merges into the node of its neighbourhood with the smallest hash. A new hash
-    per pass shrinks every component, chains included, by a constant factor on average, so the number
-    of passes is logarithmic. A hub is handled by aggregation and splittable joins, never as a list of
-    neighbours. Once a count shows that at most ``MAX_EDGES_PER_TASK`` edges are left, one task joins
-    this remainder, which saves a tail of nearly empty passes.
+    In each pass every node merges into the node of its neighbourhood with the smallest hash, until no
+    edge is left. A new hash shrinks every component, chains included, by a constant factor on average,
+    so the number of passes is logarithmic. Each hash serves two passes, which is enough to finish a
+    star. A hub is handled by aggregation and splittable joins, never as a list of neighbours.
     """
     edges = _simplified(edges)
     merges = []
-    while edges.count() > MAX_EDGES_PER_TASK:
-        merges.append(_merge_step(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        merges.append(_merge_step(edges, seed=len(merges) // 2))
         for end in ("a", "b"):
             moved = lookup(edges, merges[-1].withColumnRenamed("node", end), [end], "inner")
             edges = moved.drop(end).withColumnRenamed("root", end)
         edges = _simplified(edges)
 
-    roots = _join_remainder(edges)
-    if not merges:
-        return roots.toDF("node", "component")
+    roots = merges.pop() if merges else edges.toDF("node", "root")
     for step in reversed(merges):
         resolved = lookup(step, roots.toDF("root", "final_root"), ["root"])
         roots = materialize(resolved.selectExpr("node", "coalesce(final_root, root) AS root"))
@@ -47,26 +41,3 @@ def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
         "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS root"
     )
     return materialize(choices.groupBy("node").agg(*named(root=f"min(struct(xxhash64({seed}, root), root)).root")))
-
-
-def _join_remainder(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a small graph with its ``root``, the least node that it is connected to."""
-
-    def union_find(batches):
-        parents = {}
-
-        def find(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                least, other = sorted((find(a), find(b)))
-                parents[other] = least
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "root": [find(node) for node in parents]})
-
-    kind = dict(edges.dtypes)["a"]
-    return materialize(edges.coalesce(1).mapInPandas(union_find, f"node {kind}, root {kind}"))

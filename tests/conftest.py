@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from afterbill.operators import components, sequences
+from afterbill.operators import sequences
 from afterbill.session import build_session
 from afterbill.storage import tables
 from afterbill.storage.files import Folder
@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,7 +59,6 @@ def empty_dir(tmp_path_factory) -> str:
 def as_if_huge(monkeypatch):
     """Lower the size limits, so that small input takes the paths meant for hot keys and long histories."""
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 2)
-    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 3)
     monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
 
 

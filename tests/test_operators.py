@@ -145,7 +145,7 @@ def test_one_edit_join_finds_exactly_the_neighbours(spark):
     assert sorted(map(tuple, within_one_edit(left, right, "scope", "typed", "stored").collect())) == expected
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, either_way):
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(3).sample(range(300), 300)
     edges = [
         *itertools.pairwise(chain),
@@ -158,6 +158,11 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, either_way):
     ) == sorted(expected.items())
 
 
+def test_components_of_no_edges(spark):
+    found = connected_components(spark.createDataFrame([("a", "a")], "a string, b string"))
+    assert (found.dtypes, found.count()) == ([("node", "string"), ("component", "string")], 0)
+
+
 def test_bloom_filter_misses_nothing_and_admits_little(spark):
     keys = spark.range(200_000).selectExpr("id < 100000 AS stored", "string(id) AS key")
     bloom = build_filter(keys.where("stored"), "key")
