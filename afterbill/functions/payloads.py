@@ -9,26 +9,39 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbill.functions.expressions import named
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 # Random, so that no payload can hold it. It never reaches a result.
 _SEAL = token_hex(8)
+_IDS = "struct<employeeId: string, employerId: string>"
+_STRING_OR_NUMBER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-]*+)'
+# A value that Spark may have spelled anew: a fraction, an overflow, a zero, or an array or object.
+_MAYBE_RESPELLED = r'^(-?[0-9]+\.[0-9E-]+|"?-?Infinity"?|0)$|^[\[{]'
 
 
-def _parse(column: str, user_type: str) -> Column:
+def _parse(column: Column | str, user_type: str) -> Column:
     """Parse a payload as the middle element of ``docs``, between two seals."""
     seal = f'{{"seal":"{_SEAL}"}}'
     envelope = F.concat(F.lit(f'{{"docs":[{seal},'), column, F.lit(f",{seal}]}}"))
     return F.from_json(envelope, f"docs array<struct<user: {user_type}, seal: string>>, fault string", _STRICT)
 
 
-def _user_field(column: str, field: str) -> str:
-    value = f"get(_parsed.docs, 1).user.{field}"
-    # Spark rewrites a number such as 12345678.0 with an exponent, so its spelling is looked up in the text.
-    numbers = rf"""regexp_extract_all({column}, r'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)')"""
-    spelled = f"get(filter({numbers}, number -> try_cast(number AS double) = try_cast({value} AS double)), 0)"
-    return f"""if(readable, replace(coalesce(if({value} LIKE '%.%E%', {spelled}, NULL), {value}), '"'), NULL)"""
+def _is_one_object(parsed: Column) -> Column:
+    first, payload, last = (F.get(parsed["docs"], place) for place in range(3))
+    sealed = first["seal"].eqNullSafe(_SEAL) & last["seal"].eqNullSafe(_SEAL)
+    return parsed["fault"].isNull() & sealed & payload.isNotNull()
+
+
+def is_readable(column: str = "supporting_information") -> Column:
+    """Whether a text is exactly one complete JSON object."""
+    return F.exists(F.array(_parse(column, "string")), _is_one_object)
+
+
+def _user_field(column: str, field: str) -> Column:
+    value = F.expr(f"get(_parsed.docs, 1).user.{field}")
+    # Numbers keep their spelling if the payload is read again with all of them in quotes.
+    quoted = _parse(F.regexp_replace(column, _STRING_OR_NUMBER, '"$1$2"'), _IDS)
+    spelled = F.when(value.rlike(_MAYBE_RESPELLED), F.get(quoted["docs"], 1)["user"][field]).otherwise(value)
+    return F.when(F.col("readable"), F.replace(spelled, F.lit('"')))
 
 
 def with_payload_ids(rows: DataFrame, column: str = "supporting_information") -> DataFrame:
@@ -38,17 +51,13 @@ def with_payload_ids(rows: DataFrame, column: str = "supporting_information") ->
     at ``user.employeeId`` and ``user.employerId`` as text without double quotes, and null if the
     payload is not readable.
     """
-    typed = _parse(column, "struct<employeeId: string, employerId: string>")
+    typed = _parse(column, _IDS)
     # A generator is evaluated once per row; a plain column would be parsed again for every use.
     parsed = rows.withColumn("_parsed", F.explode(F.array(typed)))
     # A fault may only mean that `user` is no object, which a second, untyped reading settles.
-    well_formed = F.expr("_parsed.fault IS NULL") | _parse(column, "string")["fault"].isNull()
-    one_object = F.expr(
-        f"""size(_parsed.docs) = 3 AND get(_parsed.docs, 1) IS NOT NULL
-            AND get(_parsed.docs, 0).seal <=> '{_SEAL}' AND get(_parsed.docs, 2).seal <=> '{_SEAL}'"""
-    )
-    ids = named(employee_id=_user_field(column, "employeeId"), employer_uuid=_user_field(column, "employerId"))
-    return parsed.withColumn("readable", one_object & well_formed).select("*", *ids).drop("_parsed")
+    readable = _is_one_object(F.col("_parsed")) | is_readable(column)
+    ids = {"employee_id": _user_field(column, "employeeId"), "employer_uuid": _user_field(column, "employerId")}
+    return parsed.withColumn("readable", readable).withColumns(ids).drop("_parsed")
 
 
 def payload_layout(column: str = "supporting_information") -> Column:

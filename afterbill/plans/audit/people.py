@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.functions.payloads import with_payload_ids
 from afterbill.operators.joins import narrow
+from afterbill.operators.pruning import screen
 from afterbill.sources.tables import Source, Tables, open_tables
 
 
@@ -15,15 +16,16 @@ def school_names(tables: Tables) -> DataFrame:
 def committed_people(spark: SparkSession, source: Source) -> DataFrame:
     """List the distinct people on committed term lines with their school and employer.
 
-    The employer is the one named in the JSON of the line's current payment decision; no other payload
-    is parsed. Lines whose decision, school or employer is unknown are left out, and the state log is
-    not consulted.
+    The employer is the one named in the JSON of the line's current payment decision. Other decisions are
+    screened out, and the rest cut down to their two ids, where they are read, so no payload is shuffled.
+    Lines whose decision, school or employer is unknown are left out, and the state log is not consulted.
     """
     tables = open_tables(spark, source)
-    decisions = tables["payment_decisions"].selectExpr("id AS current_payment_decision_id", "supporting_information")
     lines = tables["student_term_line_items"].where("current_state_name = 'Committed'")
+    current = screen(tables["payment_decisions"], "id", lines.select("current_payment_decision_id"))
+    ids = with_payload_ids(current).selectExpr("id AS current_payment_decision_id", "employee_id", "employer_uuid")
     return (
-        with_payload_ids(lines.join(decisions, "current_payment_decision_id"))
+        lines.join(ids, "current_payment_decision_id")
         .join(school_names(tables), "academic_partner_id")
         .join(tables["partners"].selectExpr("uuid AS employer_uuid", "name AS ep_name"), "employer_uuid")
         .selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.functions.payloads import payload_layout
+from afterbill.functions.payloads import is_readable, payload_layout
 from afterbill.sources.tables import Source, open_tables
 
 
@@ -38,11 +38,14 @@ def payload_field_drift(spark: SparkSession, source: Source) -> DataFrame:
 
     A renamed or retyped field, which would break the employer lookup, shows as one row ending and
     another beginning. Spark first groups the payloads by their layout, so only one example of each
-    layout is walked in Python. A payload whose layout Spark cannot tell is a group of its own.
+    layout is walked in Python. Damaged payloads are dropped before that. A sound one whose layout
+    Spark cannot tell, as when it repeats a name, is a group of its own.
     """
     decisions = open_tables(spark, source)["payment_decisions"].where("supporting_information IS NOT NULL")
     layouts = (
-        decisions.withColumn("layout", payload_layout())
+        # As a generator the layout is worked out once per row, not again for the filter.
+        decisions.withColumn("layout", F.explode(F.array(payload_layout())))
+        .where(F.col("layout").isNotNull() | is_readable())
         .groupBy("layout", F.expr("if(layout IS NULL, supporting_information, NULL)"))
         .agg(
             *named(

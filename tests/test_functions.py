@@ -108,8 +108,10 @@ def test_trailing_text_cannot_pass_for_the_end_of_a_payload(spark):
     assert all(row.readable is False and row.layout != whole.layout for row in damaged)
 
 
-def test_numeric_ids_get_no_exponent(spark):
+def test_numeric_ids_keep_their_spelling(spark):
     values = ["12345678.0", "-12345678.5", "0.0001", "1.5", "12345678901234567890123", '"1.2E7"', '"a.E"']
-    texts = [(f'{{"old":{{"employeeId":7.5}},"user":{{"employeeId" : {value}}}}}',) for value in values]
+    values += ["1.50", "1e3", "-0", "1e400", "[12345678.0,-0,true]", "0.12345678901234567890123", '"Infinity"']
+    note = 'says \\"1.0\\" \\\\' * 20_000
+    texts = [(f'{{"note":"{note}","old":{{"employeeId":7.5}},"user":{{"employeeId" : {value}}}}}',) for value in values]
     found = with_payload_ids(spark.createDataFrame(texts, "supporting_information string")).collect()
     assert [row.employee_id for row in found] == [value.strip('"') for value in values]

@@ -14,6 +14,7 @@ from afterbill.operators.edits import within_one_edit
 from afterbill.operators.intervals import overlapping_pairs
 from afterbill.operators.joins import lookup, mark_matches, repeat_rows
 from afterbill.operators.medians import exact_median
+from afterbill.operators.pruning import screen, spans_of
 from afterbill.operators.runs import value_runs
 from afterbill.operators.sequences import Sequences, following, key_total, position, preceding, running_max, running_sum
 
@@ -163,6 +164,15 @@ def test_components_of_no_edges(spark):
     assert (found.dtypes, found.count()) == ([("node", "string"), ("component", "string")], 0)
 
 
+@pytest.mark.parametrize("wanted", [0, 3, 5_000])
+def test_pruning_keeps_every_wanted_row_and_few_others(spark, wanted):
+    rows = spark.range(100_000)
+    keys = rows.where(f"id % 2 = 0 AND id < {2 * wanted}")
+    for kept in (rows.where(spans_of(keys)("id")), screen(rows, "id", keys)):
+        assert kept.join(keys, "id").count() == wanted
+        assert kept.count() <= 2 * wanted
+
+
 def test_bloom_filter_misses_nothing_and_admits_little(spark):
     keys = spark.range(200_000).selectExpr("id < 100000 AS stored", "string(id) AS key")
     bloom = build_filter(keys.where("stored"), "key")
