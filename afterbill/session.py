@@ -6,10 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Split a hot join partition even where the next step then needs a shuffle of its own.
+_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Results never depend on these; they only make the jobs faster.
 TUNING = {
-    # Split a hot join partition even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEW: "true",
     # Above 2000 partitions Spark reports average block sizes, which would hide a hot partition.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Parquet keeps no min/max statistics for the default INT96, so time filters could skip nothing.
@@ -28,6 +30,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("afterbill").config(map=defaults | TUNING | (settings or {})).getOrCreate()
 
 
+def allow_skew_splits(spark: SparkSession) -> None:
+    """Let a session that was started elsewhere split every hot join, unless its owner has chosen otherwise."""
+    if spark.conf.get(_SPLIT_SKEW, None) is None:
+        spark.conf.set(_SPLIT_SKEW, "true")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once and return their results, so that one fills the cores another leaves idle.
 

@@ -6,10 +6,10 @@ from os import PathLike
 from typing import Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from afterbill.session import side_by_side
-from afterbill.sources.schemas import SCHEMAS, SchemaError, ddl, schema_faults
+from afterbill.session import allow_skew_splits, side_by_side
+from afterbill.sources.schemas import SCHEMAS, SchemaError, schema_faults
 from afterbill.storage.files import Folder
 from afterbill.storage.scratch import materialize
 
@@ -25,8 +25,8 @@ class Tables:
 
     A table is the DataFrame given under its name, or else the table of that name in the catalog's
     ``database``, or else ``NAME.parquet`` in ``folder``, which can be one file or a folder of files.
-    With ``checked``, each is held to its schema when first used. With ``shared``, the jobs that are
-    given this object work out the verdicts once between them.
+    Each is held to its schema when first used, which raises ``SchemaError`` if it falls short. With
+    ``shared``, the jobs that are given this object work out the verdicts once between them.
     """
 
     def __init__(
@@ -35,19 +35,19 @@ class Tables:
         folder: str | None = None,
         *,
         database: str | None = None,
-        checked: bool = False,
         shared: bool = False,
         **frames: DataFrame,
     ):
         if unknown := frames.keys() - SCHEMAS.keys():
             raise SchemaError(f"no such source table: {', '.join(sorted(unknown))}")
+        allow_skew_splits(spark)
         self.spark = spark
         self._folder = folder
         self._database = database
-        self._checked = checked
         self._shared = shared
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
         self._derived: dict[Hashable, DataFrame] = {}
 
     @classmethod
@@ -58,8 +58,9 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Self:
         """The same tables with some of them swapped for the given DataFrames. Nothing derived is shared."""
         given = self._given | frames
-        swapped = type(self)(self.spark, self._folder, database=self._database, checked=self._checked, **given)
+        swapped = type(self)(self.spark, self._folder, database=self._database, **given)
         swapped._opened = {name: table for name, table in self._opened.items() if name not in frames}
+        swapped._stored = self._stored
         return swapped
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -98,20 +99,24 @@ class Tables:
             raise SchemaError("; ".join(faults))
 
     def _open(self, name: str) -> DataFrame:
-        if self._checked:
-            self.check([name])
-        return self._find(name, self.spark.read.schema(ddl(name)))
+        if faults := self._faults(name):
+            raise SchemaError("; ".join(faults))
+        return self._find(name)
 
-    def _find(self, name: str, files: DataFrameReader) -> DataFrame:
+    def _find(self, name: str) -> DataFrame:
+        """A table with the schema that it really has, which is looked up only once."""
         if name in self._given:
             return self._given[name]
-        if self._database:
-            return self.spark.table(f"{self._database}.{name}")
-        return files.parquet(self._path(f"{name}.parquet"))
+        if name not in self._stored:
+            read = self.spark.read
+            self._stored[name] = (
+                read.table(f"{self._database}.{name}") if self._database else read.parquet(self._path(f"{name}.parquet"))
+            )
+        return self._stored[name]
 
     def _faults(self, name: str) -> list[str]:
         try:
-            return schema_faults(name, self._find(name, self.spark.read).schema)
+            return schema_faults(name, self._find(name).schema)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
 

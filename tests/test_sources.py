@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterbill import Journal, SchemaError, Tables
+from afterbill.plans.audit.flags import active_control_flags
 from afterbill.plans.audit.overrides import override_verdicts
 from afterbill.plans.loads.files import load_allow_list
 from afterbill.plans.loads.payloads import decision_payload_extract
+from afterbill.plans.quality import payloads
 from afterbill.plans.quality.payloads import payload_field_drift
 from afterbill.plans.quality.sources import source_validation
 from afterbill.sources.allow_list import read_allow_list
@@ -25,15 +27,30 @@ def test_every_faulty_column_is_named(spark, odd_dir):
         source_validation(spark, faulty)
 
 
-def test_checked_tables_refuse_a_file_without_a_declared_column(spark, tmp_path):
+def test_tables_refuse_a_file_without_a_declared_column(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "staff_users.parquet"))
-    tables = Tables(spark, str(tmp_path), checked=True)
+    tables = Tables(spark, str(tmp_path))
     with pytest.raises(SchemaError, match="staff_users.last_name is missing"):
         tables["staff_users"]
     with pytest.raises(SchemaError, match="invoices cannot be read"):
         tables["invoices"]
 
 
+def test_a_plain_call_names_a_missing_column_rather_than_reading_it_as_null(spark, odd_dir, tmp_path):
+    for name in ("partners", "payor_control_flags"):
+        Tables(spark, odd_dir)[name].drop("deleted_at").write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(SchemaError, match="payor_control_flags.deleted_at is missing"):
+        active_control_flags(spark, tmp_path)
+
+
+def test_a_session_from_elsewhere_splits_hot_joins_unless_told_otherwise(spark, settings):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    settings({setting: "false"})
+    assert Tables(spark).spark.conf.get(setting) == "false"
+    spark.conf.unset(setting)
+    assert Tables(spark).spark.conf.get(setting) == "true"
+
+
 def test_empty_tables_are_profiled_with_zeros(spark, empty_dir):
     found = sorted(map(tuple, source_validation(spark, empty_dir).collect()))
     assert found == sorted((table, column, 0, 0, 0, 0, 0, 0) for table in SCHEMAS for column in SCHEMAS[table])
@@ -106,3 +123,15 @@ def test_field_drift_counts_a_path_once_and_reads_repeated_names(spark, tmp_path
         ("a.b", "number", 1),
         ("a.b", "string", 1),
     ]
+
+
+def test_field_drift_hands_no_damaged_payload_to_python(spark, tmp_path, monkeypatch):
+    def echo(column):
+        return F.array(F.struct(F.col(column).alias("path"), F.lit("text").alias("json_type")))
+
+    monkeypatch.setattr(payloads, "_field_lister", lambda: echo)
+    sound = ['{"a":1}', '{"a":1,"a":2}']
+    # These payloads are damaged on purpose.
+    rows = [dict(id=n, supporting_information=text) for n, text in enumerate([*sound, "", '{"a":', '{"a":1}x'])]
+    found = payload_field_drift(spark, write_tables(tmp_path, payment_decisions=rows))
+    assert sorted(row.path for row in found.collect()) == sorted(sound)
