@@ -73,20 +73,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _tables(spark: SparkSession, source: str, in_catalog: bool, shared: bool = False) -> Tables:
-    return (Tables.from_catalog if in_catalog else Tables)(spark, source, checked=True, shared=shared)
+    return (Tables.from_catalog if in_catalog else Tables)(spark, source, shared=shared)
 
 
 def _publish(
     spark: SparkSession, job: Job, source: Source, output_dir: str, export: str | None = None, **options
 ) -> None:
     """Run a job that stores its own outputs, or store what it returns under its name, and print the paths."""
-    earlier = len(Journal(spark, output_dir).versions)
+    earlier = Journal(spark, output_dir).count
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, source, output_dir, **options)
     else:
         with Journal(spark, output_dir).new_version() as version:
             result = write_table(job(spark, source, **options), version.add(job.__name__))
-    for version in Journal(spark, output_dir).versions[earlier:]:
+    journal = Journal(spark, output_dir)
+    for version in map(journal.version, range(earlier + 1, journal.count + 1)):
         for name in version.outputs:
             print(f"Published {version.path(name)}")
     if export:

@@ -70,7 +70,7 @@ def _publish(spark: SparkSession, output_dir: str | None, *reports: _Report) ->
     with Journal(spark, output_dir).new_version() as version:
         counts = side_by_side(spark, *(partial(report.write, version.add(report.name)) for report in reports))
         version.notes.update(zip(version.outputs, counts))
-    log.info("published %s in %s", version.notes, version.folder)
+    log.info("published %s in %s/%s", version.notes, version.root, version.subfolder)
     return version.notes
 
 

@@ -37,14 +37,13 @@ def merge_flag_changes(spark: SparkSession, changes: DataFrame, output_dir: str
         label = f"batch-{batch.batch}"
         if journal.has(label):
             continue
-        earlier = journal.versions[-1].notes["totals"] if journal.versions else dict.fromkeys(_COUNTS, 0)
+        earlier = journal.last.notes["totals"] if journal.last else dict.fromkeys(_COUNTS, 0)
         with journal.new_version(label) as version:
             flags, cents = _merge_batch(_flag_table(journal), version, changes.where(f"batch = {batch.batch}"))
             live = {"live_flags": earlier["live_flags"] + flags, "live_cents": earlier["live_cents"] + cents}
             version.notes["totals"] = batch.asDict() | live
-    return spark.createDataFrame(
-        pa.Table.from_pylist([version.notes["totals"] for version in journal.versions], _TOTALS)
-    )
+    totals = [journal.version(number).notes["totals"] for number in range(1, journal.count + 1)]
+    return spark.createDataFrame(pa.Table.from_pylist(totals, _TOTALS))
 
 
 def _merge_batch(table: KeyedTable, version: Version, changes: DataFrame) -> tuple[int, int]:

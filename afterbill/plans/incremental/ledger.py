@@ -75,20 +75,21 @@ def late_case_ledger(
     """
     journal = Journal(spark, output_dir)
     ledger = KeyedTable(journal, "ledger", _SCHEMA, ["override_id"])
-    finished = {date.fromisoformat(version.label) for version in journal.versions_of("ledger")}
-    due = sorted(set(runs) - finished)
+    due = sorted({run for run in runs if not journal.has(run.isoformat())})
     if not due:
         return ledger.read()
-    if finished and due[0] < max(finished):
-        raise ValueError(f"the ledger is already at {max(finished)}, so the run of {due[0]} comes too late")
+    if (latest := journal.newest("ledger")) and due[0] < date.fromisoformat(latest.label):
+        raise ValueError(f"the ledger is already at {latest.label}, so the run of {due[0]} comes too late")
 
     findings = materialize(_findings(open_tables(spark, source), due))
     for run in due:
         found = findings.where(F.col("run") == run).selectExpr(
             "override_id", "key", "run AS first_run", "run AS last_run", "1L AS runs_late"
         )
-        cases = ledger.read().unionByName(found, allowMissingColumns=True).groupBy("override_id")
-        merged = cases.agg(*_case_after(run), *named(touched="any(resolved_run IS NULL)"))
+        # Every run rewrites all cases that are not resolved, so the run before holds them.
+        unresolved = ledger.last_written().where("resolved_run IS NULL")
+        concerned = ledger.read(unresolved.select("override_id").union(found.select("override_id")))
+        cases = concerned.unionByName(found, allowMissingColumns=True).groupBy("override_id")
         with journal.new_version(run.isoformat()) as version:
-            ledger.upsert(version, merged.where("touched").drop("touched"))
+            ledger.upsert(version, cases.agg(*_case_after(run)))
     return ledger.read()

@@ -43,4 +43,4 @@ def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
 
 def model_quality(spark: SparkSession, output_dir: str) -> Quality:
     """The held-out figures of the newest model in a folder."""
-    return Journal(spark, output_dir).versions_of("model")[-1].notes["quality"]
+    return Journal(spark, output_dir).newest("model").notes["quality"]

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,14 +11,22 @@ class Folder:
     """A folder on the Hadoop file system that its path names (local, HDFS, an object store)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same to every machine and library."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a folder, rather than a file or nothing, at the path."""
         return self._system.isDirectory(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something of this name."""
+        return self._system.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it does not exist."""
         if not self.exists():
@@ -24,21 +34,35 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._system.open(self._path_class(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Give a small UTF-8 file this content, whether or not it exists."""
+        with closing(self._system.create(self._path_class(self._path, name), True)) as stream:
+            stream.write(text.encode())
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. The name must be free."""
-        draft = self._path_class(self._path, f".{uuid4().hex}")
-        target = self._path_class(self._path, name)
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        draft, target = f".{uuid4().hex}", self._path_class(self._path, name)
+        self.write_text(draft, text)
+        if self.has(name) or not self._system.rename(self._path_class(self._path, draft), target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must not exist yet, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create the folder, which must not exist yet, and have it removed when the application ends.
+
+        The function that is returned removes it sooner.
+        """
         if self._system.exists(self._path):
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
+        return remove

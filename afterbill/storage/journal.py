@@ -2,19 +2,23 @@
 
 An output folder holds one subfolder per version and a journal that lists the finished ones::
 
+    CURRENT.json
     journal/00000001.json
     journal/00000002.json
     00000001-9f3c2a1b/late_flag_report/part-*.csv
     00000002-07d1e6aa/late_flag_report/part-*.csv
 
 A version counts from the moment its journal entry exists. Whatever a stopped job left behind has no
-entry and is never read. One job at a time may write to an output folder.
+entry and is never read. One job at a time may write to an output folder. ``CURRENT.json`` is for people
+and tools without Spark: it is rewritten right after each entry, with the subfolder of every current output.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from hashlib import sha1
 from typing import Any
 from uuid import uuid4
 
@@ -30,13 +34,18 @@ class Version:
 
     number: int
     label: str | None
-    folder: str
+    root: str
+    subfolder: str
     outputs: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def place(self, name: str) -> str:
+        """Where the named output of this version lies within the output folder."""
+        return f"{self.subfolder}/{name}"
+
     def path(self, name: str) -> str:
-        """Where the named output of this version lies."""
-        return f"{self.folder}/{name}"
+        """The whole path of the named output of this version."""
+        return f"{self.root}/{self.place(name)}"
 
     def add(self, name: str) -> str:
         """Make the named output part of this version and return the path to write it to."""
@@ -45,50 +54,77 @@ class Version:
 
 
 class Journal:
-    """The finished versions of an output folder. The default is a new one under ``spark.checkpoint.dir``."""
+    """The finished versions of an output folder. The default is a new one under ``spark.checkpoint.dir``.
+
+    Opening it reads only the ``last`` entry, which names the newest version of every output.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else new_shared_path(spark)
+        self._root = Folder(spark, self.folder)
         self._entries = Folder(spark, f"{self.folder}/journal")
-        # A stream leaves one entry per batch, so Spark reads them side by side.
-        entries = spark.read.text(f"{self.folder}/journal").collect() if self._entries.exists() else []
-        self.versions = sorted((self._load(entry.value) for entry in entries), key=lambda version: version.number)
+        self.last, self._current = self._read(count) if (count := self._count_entries()) else (None, {})
+
+    @property
+    def count(self) -> int:
+        """The number of finished versions."""
+        return self.last.number if self.last else 0
 
     def has(self, label: str) -> bool:
         """Whether a batch or run with this label has been finished."""
-        return any(version.label == label for version in self.versions)
+        claim = self._root.read_text(_claim_name(label)) if self._root.has(_claim_name(label)) else ""
+        return claim.isdigit() and int(claim) <= self.count and self.version(int(claim)).label == label
 
-    def versions_of(self, name: str) -> list[Version]:
-        """The versions that hold the named output, oldest first."""
-        return [version for version in self.versions if name in version.outputs]
+    def version(self, number: int) -> Version:
+        """A finished version by its number, counted from 1."""
+        return self.last if number == self.count else self._read(number)[0]
+
+    def newest(self, name: str) -> Version | None:
+        """The newest version that holds the named output, if any does."""
+        return self.version(self._current[name]["number"]) if name in self._current else None
 
     def current(self, name: str) -> str:
         """The path of the newest finished copy of an output."""
-        versions = self.versions_of(name)
-        if not versions:
+        if name not in self._current:
             raise FileNotFoundError(f"{name} has not been published in {self.folder}")
-        return versions[-1].path(name)
+        return f"{self.folder}/{self._current[name]['path']}"
 
     @contextmanager
     def new_version(self, label: str | None = None) -> Iterator[Version]:
         """Give a version to write outputs to, and publish them together if the block succeeds."""
-        number = len(self.versions) + 1
-        subfolder = f"{number:08d}-{uuid4().hex[:8]}"
-        version = Version(number, label, f"{self.folder}/{subfolder}")
+        number = self.count + 1
+        version = Version(number, label, self.folder, f"{number:08d}-{uuid4().hex[:8]}")
         yield version
-        entry = {
-            "number": number,
-            "label": label,
-            "subfolder": subfolder,
-            "outputs": version.outputs,
-            "notes": version.notes,
-        }
-        self._entries.create_text(f"{number:08d}.json", json.dumps(entry))
-        self.versions.append(version)
-
-    def _load(self, text: str) -> Version:
-        entry = json.loads(text)
-        return Version(
-            entry["number"], entry["label"], f"{self.folder}/{entry['subfolder']}", entry["outputs"], entry["notes"]
-        )
+        if label is not None and not self.has(label):
+            # The claim only says where to look. It means nothing unless that entry gets written with the label.
+            self._root.write_text(_claim_name(label), str(number))
+        current = self._current | {name: {"number": number, "path": version.place(name)} for name in version.outputs}
+        entry = {"label": label, "subfolder": version.subfolder, "outputs": version.outputs, "notes": version.notes}
+        self._entries.create_text(_entry_name(number), json.dumps(entry | {"current": current}))
+        self.last, self._current = version, current
+        self._root.write_text("CURRENT.json", json.dumps({name: at["path"] for name, at in current.items()}, indent=2))
+
+    def _count_entries(self) -> int:
+        """Entries are numbered without gaps, so doubling and halving finds the last without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._entries.has(_entry_name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _read(self, number: int) -> tuple[Version, dict[str, dict]]:
+        entry = json.loads(self._entries.read_text(_entry_name(number)))
+        current = entry.pop("current")
+        return Version(number, root=self.folder, **entry), current
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _claim_name(label: str) -> str:
+    return f"labels/{sha1(label.encode()).hexdigest()}"

@@ -1,12 +1,17 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.storage.files import Folder
 
+_REMOVALS: ContextVar[list[Callable[[], None]]] = ContextVar("removals")
+
 
 def new_shared_path(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``.
@@ -20,12 +25,25 @@ def new_shared_path(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that is removed when the application ends."""
+    """A new folder on shared storage that is removed when the application or the ``scratch_scope`` ends."""
     path = new_shared_path(spark)
-    Folder(spark, path).create_temporary()
+    _REMOVALS.get([]).append(Folder(spark, path).create_temporary())
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of the block the scratch folders that this thread made in it."""
+    removals = []
+    token = _REMOVALS.set(removals)
+    try:
+        yield
+    finally:
+        _REMOVALS.reset(token)
+        for remove in removals:
+            remove()
+
+
 def write_table(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
     """Write rows as a new Parquet table, divided by a column if one is named, and return a DataFrame that reads it."""
     rows.write.parquet(path, partitionBy=folder_per)

@@ -1,7 +1,8 @@
 """Parquet tables that change version by version: by appending, by key or by whole periods.
 
 Each change writes only the rows it concerns. Reads see finished versions only, so a batch that is
-being written still reads the tables as they were before it.
+being written still reads the tables as they were before it. The notes of a table's newest version list
+all parts that make it up, and old parts are merged so that this list stays short.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.operators.joins import lookup
+from afterbill.operators.pruning import spans_of
 from afterbill.storage.journal import Journal, Version
-from afterbill.storage.scratch import write_table
+from afterbill.storage.scratch import materialize, scratch_scope, write_table
 
 COMPACT_AFTER = 32
-_MAX_LISTED_ZONES = 500
 _BOOKKEEPING = ["_removed", "_version", "_zone"]
 
 
@@ -31,12 +32,21 @@ def term_zone(column: str) -> str:
     return f"substring_index({column}, '_', 1)"
 
 
+def _parts(journal: Journal, name: str) -> list:
+    newest = journal.newest(name)
+    return newest.notes[name] if newest else []
+
+
 def _read(journal: Journal, schema: str, paths: Sequence[str]) -> DataFrame:
-    rows = journal.spark.read.schema(schema).parquet(*paths)
+    rows = journal.spark.read.schema(schema).parquet(*(f"{journal.folder}/{path}" for path in paths))
     # A known-empty side lets the optimizer drop the joins around it.
     return rows if paths else rows.limit(0)
 
 
+def _written_by(changes: DataFrame, number: int) -> DataFrame:
+    return changes.where(f"_version = {number} AND NOT _removed").drop(*_BOOKKEEPING)
+
+
 @dataclass(frozen=True)
 class LogTable:
     """An append-only table that notes the span of each addition in its ``time`` column, to skip the others."""
@@ -49,24 +59,40 @@ class LogTable:
     def append(self, version: Version, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored."""
         stored = write_table(rows, version.add(self.name))
-        version.notes[self.name] = self._span(stored)
+        parts, span = self._merged_parts(version), self._span(stored)
+        version.notes[self.name] = [*parts, span | {"path": version.place(self.name), "merges": 0}] if span else parts
         return stored
 
     def read(self) -> DataFrame:
         """All rows."""
-        versions = self.journal.versions_of(self.name)
-        return _read(self.journal, self.schema, [version.path(self.name) for version in versions])
+        return self._rows_of(_parts(self.journal, self.name))
 
     def around(self, rows: DataFrame, margin_micros: int = 0) -> DataFrame:
         """The stored rows within a margin of the time span that ``rows`` cover."""
-        spans = {version.path(self.name): version.notes[self.name] for version in self.journal.versions_of(self.name)}
-        wanted = self._span(rows) if spans else None
+        parts = _parts(self.journal, self.name)
+        wanted = self._span(rows) if parts else None
         if not wanted:
-            return _read(self.journal, self.schema, [])
+            return self._rows_of([])
         first, last = wanted["first"] - margin_micros, wanted["last"] + margin_micros
-        near = [path for path, span in spans.items() if span and span["first"] <= last and span["last"] >= first]
-        within = f"{self.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        return _read(self.journal, self.schema, near).where(within)
+        near = self._rows_of([part for part in parts if part["first"] <= last and part["last"] >= first])
+        return near.where(f"{self.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+
+    def _rows_of(self, parts: list[dict]) -> DataFrame:
+        return _read(self.journal, self.schema, [part["path"] for part in parts])
+
+    def _merged_parts(self, version: Version) -> list[dict]:
+        """Merge every ``COMPACT_AFTER`` parts that were merged equally often, like the carry of a counter.
+
+        Both the number of parts and the times that a row is rewritten grow with the logarithm of the additions.
+        """
+        parts = _parts(self.journal, self.name)
+        while len(tail := parts[-COMPACT_AFTER:]) == COMPACT_AFTER and tail[0]["merges"] == tail[-1]["merges"]:
+            merges = tail[0]["merges"] + 1
+            name = f"{self.name}_merged_{merges}"
+            self._rows_of(tail).orderBy(self.time).write.parquet(version.path(name))
+            span = {"first": min(part["first"] for part in tail), "last": max(part["last"] for part in tail)}
+            parts = [*parts[:-COMPACT_AFTER], span | {"path": version.place(name), "merges": merges}]
+        return parts
 
     def _span(self, rows: DataFrame) -> dict[str, int] | None:
         span = rows.agg(*named(first=f"unix_micros(min({self.time}))", last=f"unix_micros(max({self.time}))")).first()
@@ -92,13 +118,18 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its (key) columns."""
-        paths = self._live_paths()
+        paths = _parts(self.journal, self.name)
         rows = self._changes(paths)
         if paths and matching is not None:
             rows = self._in_zones_of(rows, matching)
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi", match_nulls=True)
         return (self._newest(rows) if len(paths) > 1 else rows).where("NOT _removed").drop(*_BOOKKEEPING)
 
+    def last_written(self) -> DataFrame:
+        """The rows that the newest version inserted or replaced."""
+        newest = self.journal.newest(self.name)
+        return _written_by(self._changes(_parts(self.journal, self.name)[-1:]), newest.number if newest else 0)
+
     def upsert(self, version: Version, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Insert or replace rows by key, and return a DataFrame of them as stored.
 
@@ -109,27 +140,24 @@ class KeyedTable:
             gone = lookup(replacing.select(self.key), rows.select(self.key), self.key, "left_anti", match_nulls=True)
             changes = changes.unionByName(gone.selectExpr("*", "true AS _removed"), allowMissingColumns=True)
         changes = changes.selectExpr("*", f"{version.number} AS _version", self._zone_column())
-        paths = self._live_paths()
+        paths = _parts(self.journal, self.name)
         whole = len(paths) >= COMPACT_AFTER
         if whole:
             current = self._newest(self._changes(paths).unionByName(changes)).where("NOT _removed")
             changes = current.repartitionByRange("_zone", *self.key)
-        version.notes[self.name] = {"whole": whole}
+        version.notes[self.name] = [*([] if whole else paths), version.place(self.name)]
         stored = write_table(changes.sortWithinPartitions("_zone"), version.add(self.name))
-        return stored.where(f"_version = {version.number} AND NOT _removed").drop(*_BOOKKEEPING)
+        return _written_by(stored, version.number)
 
     def merge(self, version: Version, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Fold rows into the stored rows of their keys with the given aggregates, and upsert the result."""
-        together = self.read(rows.select(self.key)).unionByName(rows)
-        return self.upsert(version, together.groupBy(self.key).agg(*aggregates))
-
-    def _live_paths(self) -> list[str]:
-        paths: list[str] = []
-        for version in self.journal.versions_of(self.name):
-            if version.notes[self.name]["whole"]:
-                paths.clear()
-            paths.append(version.path(self.name))
-        return paths
+        folded = rows.groupBy(self.key).agg(*aggregates)
+        if not self.journal.newest(self.name):
+            return self.upsert(version, folded)
+        with scratch_scope():
+            folded = materialize(folded)
+            together = self.read(folded.select(self.key)).unionByName(folded)
+            return self.upsert(version, together.groupBy(self.key).agg(*aggregates))
 
     def _changes(self, paths: list[str]) -> DataFrame:
         return _read(self.journal, f"{self.schema}, _removed boolean, _version int, _zone string", paths)
@@ -142,11 +170,8 @@ class KeyedTable:
         return f"coalesce(string({self.zone or 'NULL'}), '') AS _zone"
 
     def _in_zones_of(self, changes: DataFrame, keys: DataFrame) -> DataFrame:
-        """Skip the zones without any of the keys, unless those lie in too many to list."""
-        if self.zone is None:
-            return changes
-        zones = [zone for (zone,) in keys.selectExpr(self._zone_column()).distinct().take(_MAX_LISTED_ZONES + 1)]
-        return changes if len(zones) > _MAX_LISTED_ZONES else changes.where(F.col("_zone").isin(zones))
+        """Skip the zones outside the ranges in which the keys lie."""
+        return changes.where(spans_of(keys.selectExpr(self._zone_column()))("_zone")) if self.zone else changes
 
 
 @dataclass(frozen=True)
@@ -159,22 +184,20 @@ class PeriodTable:
 
     def replace(self, version: Version, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
         """Replace the named periods, or all, by their share of ``rows``. A period without rows ends up empty."""
+        earlier = []
         if periods is not None:
             periods = list(periods)
             rows = rows.where(F.col("period").isin(periods))
-        version.notes[self.name] = {"periods": periods}
+            parts = _parts(self.journal, self.name)
+            earlier = [part for part in parts if part["periods"] is None or set(part["periods"]) - set(periods)]
+        version.notes[self.name] = [*earlier, {"path": version.place(self.name), "periods": periods}]
         rows.hint("rebalance", "period").write.partitionBy("period").parquet(version.add(self.name))
 
     def read(self) -> DataFrame:
         """Every period as the newest version that replaced it left it."""
-        spark = self.journal.spark
-        parts = [_read(self.journal, self.schema, [])]
+        shares = [_read(self.journal, self.schema, [])]
         replaced: list[str] = []
-        for version in reversed(self.journal.versions_of(self.name)):
-            stored = spark.read.schema(self.schema).parquet(version.path(self.name))
-            parts.append(stored.where(~F.col("period").isin(replaced)))
-            periods = version.notes[self.name]["periods"]
-            if periods is None:
-                break
-            replaced = replaced + periods
-        return reduce(DataFrame.unionByName, parts)
+        for part in reversed(_parts(self.journal, self.name)):
+            shares.append(_read(self.journal, self.schema, [part["path"]]).where(~F.col("period").isin(replaced)))
+            replaced = replaced + (part["periods"] or [])
+        return reduce(DataFrame.unionByName, shares)

@@ -83,7 +83,7 @@ def stream_stalled_lines(
 
     def update(batch: DataFrame, version: Version) -> None:
         changed = slots.merge(version, batch, *ends)
-        earlier = journal.versions[-1].notes["clock"] if journal.versions else None
+        earlier = journal.last.notes["clock"] if journal.last else None
         clock = changed.agg(F.greatest(F.expr("max(unix_micros(last.set_on))"), F.lit(earlier))).first()[0]
         version.notes["clock"] = clock
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from afterbill.storage.files import Folder
 from afterbill.storage.journal import Journal, Version
+from afterbill.storage.scratch import scratch_scope
 from afterbill.storage.tables import LogTable
 
 FILES_PER_BATCH = 1000
@@ -18,11 +19,11 @@ def process_available(
 
     Spark replays the last batch after a stop. If its version was published it is skipped; if not,
     nothing of it was visible and it is done again. ``job`` names the job with the settings that its
-    stored tables depend on, so that a folder is not continued under others.
+    stored tables depend on, so that a folder is not continued under others. A batch's scratch goes with it.
     """
     progress = f"{journal.folder}/progress"
-    if journal.versions:
-        if (earlier := journal.versions[-1].notes.get("job")) != job:
+    if journal.last:
+        if (earlier := journal.last.notes.get("job")) != job:
             raise ValueError(f"{journal.folder} was written by {earlier or 'a batch job'}, not by {job}")
         if not Folder(journal.spark, progress).names():
             raise FileNotFoundError(f"{progress} is gone, so new rows cannot be told from those already applied")
@@ -30,7 +31,7 @@ def process_available(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if not journal.has(label):
-            with journal.new_version(label) as version:
+            with scratch_scope(), journal.new_version(label) as version:
                 version.notes["job"] = job
                 apply(batch, version)
 

@@ -208,7 +208,7 @@ def test_a_stopped_run_leaves_the_earlier_reports_until_it_is_repeated(
 ):
     def published():
         journal = Journal(spark, tmp_path)
-        return {name: len(read_csv(journal.current(name))[1]) for name in journal.versions[-1].outputs}
+        return {name: len(read_csv(journal.current(name))[1]) for name in journal.last.outputs}
 
     earlier = dict(audit_run(spark, source, tmp_path).collect())
     stop_before_publishing()

@@ -28,7 +28,7 @@ def test_latest_lines_ignore_batch_order_stops_and_replays(spark, odd_dir, tmp_p
     with pytest.raises(InterruptedError):
         upsert_latest_lines(spark, reversed(batches), tmp_path)
     stored = upsert_latest_lines(spark, batches * 2, tmp_path)
-    assert len(Journal(spark, tmp_path).versions) == len(batches)
+    assert Journal(spark, tmp_path).count == len(batches)
     assert_same_rows(stored.drop("line_count"), latest_line_by_student(spark, odd_dir))
     counts = lines.groupBy(term_key("student_id")).count().toDF("key", "line_count")
     assert_same_rows(stored.select("key", "line_count"), counts)

@@ -1,6 +1,7 @@
 """Publication, stored tables and the CSV dialect."""
 
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from afterbill import Journal
 from afterbill.storage.csv_reports import read_report, write_report
+from afterbill.storage.files import Folder
 from afterbill.storage.scratch import materialize, scratch_folder
 from afterbill.storage.tables import KeyedTable, LogTable, PeriodTable, id_zone, term_zone
 from tests.builders import at
@@ -41,7 +43,33 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     with pytest.raises(FileExistsError), Journal(spark, tmp_path).new_version("slow"):
         with Journal(spark, tmp_path).new_version("quick"):
             pass
-    assert [version.label for version in Journal(spark, tmp_path).versions] == ["quick"]
+    journal = Journal(spark, tmp_path)
+    assert (journal.count, journal.has("quick"), journal.has("slow")) == (1, True, False)
+
+
+def test_a_file_of_fixed_name_points_to_the_current_outputs(spark, tmp_path, stop_before_publishing):
+    def publish(*names):
+        with Journal(spark, tmp_path).new_version() as version:
+            return {name: version.add(name) for name in names}
+
+    expected = publish("flags", "overrides") | publish("overrides")
+    stop_before_publishing()
+    with pytest.raises(InterruptedError):
+        publish("flags")
+    pointers = json.loads((tmp_path / "CURRENT.json").read_text())
+    assert {name: str(tmp_path / place) for name, place in pointers.items()} == expected
+
+
+def test_opening_a_long_journal_reads_one_entry(spark, tmp_path, monkeypatch):
+    for number in range(37):
+        with Journal(spark, tmp_path).new_version(f"batch-{number}"):
+            pass
+    read, names = Folder.read_text, []
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: names.append(name) or read(folder, name))
+    journal = Journal(spark, tmp_path)
+    assert names == ["00000037.json"]
+    assert journal.has("batch-0") and not journal.has("batch-37")
+    assert len(names) == 3
 
 
 def test_a_keyed_table_follows_upserts_and_removals_through_compaction(spark, tmp_path, as_if_huge):
@@ -61,8 +89,9 @@ def test_a_keyed_table_follows_upserts_and_removals_through_compaction(spark, tm
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
 
-@pytest.mark.parametrize(("wanted", "pushed_down"), [(3, True), (900, False)])
-def test_a_keyed_table_leaves_few_zones_to_the_scan_and_loses_none_of_many(spark, tmp_path, wanted, pushed_down):
+@pytest.mark.parametrize("wanted", [3, 900])
+def test_a_keyed_table_leaves_any_number_of_zones_to_the_scan(spark, tmp_path, settings, wanted):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
     ids = spark.range(0, 1000 * 10**7, 10**7)
     journal = Journal(spark, tmp_path)
     table = KeyedTable(journal, "table", "id bigint", ["id"], id_zone("id"))
@@ -70,7 +99,7 @@ def test_a_keyed_table_leaves_few_zones_to_the_scan_and_loses_none_of_many(spark
         table.upsert(version, ids)
     found = table.read(ids.where(f"id < {wanted * 10**7}"))
     assert found.count() == wanted
-    assert ("In(_zone" in found._jdf.queryExecution().executedPlan().toString()) == pushed_down
+    assert "GreaterThanOrEqual(_zone" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_log_table_opens_only_the_additions_near_a_time(spark, tmp_path):
@@ -88,6 +117,17 @@ def test_a_log_table_opens_only_the_additions_near_a_time(spark, tmp_path):
     assert table.read().count() == 6
 
 
+def test_a_log_table_merges_its_additions_and_keeps_every_row(spark, tmp_path, as_if_huge):
+    journal, schema = Journal(spark, tmp_path), "day int, time timestamp"
+    table = LogTable(journal, "log", schema, "time")
+    for day in range(9):
+        with journal.new_version() as version:
+            added = table.append(version, spark.createDataFrame([(day, at(day))], schema))
+    assert sorted(row.day for row in table.read().collect()) == list(range(9))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert sorted(row.day for row in table.around(added, margin_micros=86_400_000_000).collect()) == [7, 8]
+
+
 def test_a_period_without_rows_is_emptied_by_its_replacement(spark, tmp_path):
     journal = Journal(spark, tmp_path)
     table = PeriodTable(journal, "table", "value int, period string")
