@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbill.functions.expressions import named
 from afterbill.functions.times import DAY_MICROS, HOUR_MICROS, time_cell
+from afterbill.operators.pruning import spans_of
 from afterbill.sources.schemas import ddl
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.journal import Journal, Version
@@ -44,9 +45,10 @@ def stream_commit_windows(
     def update(batch: DataFrame, version: Version) -> None:
         too_late.append(version, first_deliveries(batch.where(delayed), too_late))
         changes = counted.append(version, first_deliveries(batch.where(f"NOT {delayed}"), counted))
+        is_changed = spans_of(changes.select("student_term_line_item_id"))
         # Counting by day first means that days are copied into their seven windows, not changes.
         additions = (
-            changes.join(schools, "student_term_line_item_id", "left")
+            changes.join(schools.where(is_changed("student_term_line_item_id")), "student_term_line_item_id", "left")
             .groupBy("academic_partner_id", time_cell("set_on", DAY_MICROS).alias("day"))
             .agg(*named(commits="count_if(name = 'Committed')", reopenings="count_if(name = 'Reopened')"))
             .selectExpr("*", f"explode(sequence(day - {_WINDOW_DAYS - 1}, day)) AS first_day")

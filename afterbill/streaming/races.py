@@ -6,6 +6,7 @@ from afterbill.functions.expressions import named
 from afterbill.functions.text import term_key
 from afterbill.functions.times import HOUR_MICROS, time_cell
 from afterbill.operators.joins import lookup
+from afterbill.operators.pruning import spans_of
 from afterbill.operators.sequences import Sequences, following, preceding, running_sum
 from afterbill.plans.audit.overrides import keyed_overrides
 from afterbill.sources.tables import Source, open_tables
@@ -83,8 +84,10 @@ def stream_overrides_near_commit(
 
     def update(batch: DataFrame, version: Version) -> None:
         new_overrides = override_log.append(version, batch.where("key IS NOT NULL").drop("line_id"))
-        unseen = first_deliveries(batch.where("line_id IS NOT NULL").drop("key"), commit_log)
-        new_commits = commit_log.append(version, unseen.join(line_keys.dropna(), "line_id").select("id", "key", "at"))
+        arrived = batch.where("line_id IS NOT NULL").drop("key")
+        lines = line_keys.where(spans_of(arrived.select("line_id"))("line_id")).dropna()
+        unseen = first_deliveries(arrived, commit_log)
+        new_commits = commit_log.append(version, unseen.join(lines, "line_id").select("id", "key", "at"))
 
         reopened = _maybe_near(override_log.around(new_commits, radius), new_commits, radius)
         overrides = new_overrides.union(reopened)

@@ -6,12 +6,13 @@ from afterbill.functions.expressions import named
 from afterbill.functions.text import term_key
 from afterbill.operators.joins import lookup
 from afterbill.plans.audit.flags import flag_status, standing_flags
-from afterbill.plans.audit.lines import TOP_COMMIT, commit_events, currently_committed, latest_lines, priced_lines
-from afterbill.plans.audit.overrides import audited_overrides, judge, student_key_facts
+from afterbill.plans.audit.lines import TOP_COMMIT, among, commit_events, currently_committed, priced_lines
+from afterbill.plans.audit.overrides import late_overrides
 from afterbill.sources.tables import Source, open_tables
 from afterbill.storage.journal import Journal, Version
 from afterbill.storage.scratch import materialize
 from afterbill.storage.tables import KeyedTable, LogTable, term_zone
+from afterbill.streaming.excerpts import for_lines, for_member_keys, for_overrides
 from afterbill.streaming.runner import FILES_PER_BATCH, process_available
 
 _ALERTS = (
@@ -25,16 +26,14 @@ def stream_late_override_alerts(
 ) -> DataFrame:
     """Append an alert to the table ``alerts`` as each late override arrives, and return that table.
 
-    The latest lines and the allow-list are worked out once per call, not once per micro-batch.
+    A batch works out the latest lines of its own keys only, so a call without new files reads none.
     """
     tables = open_tables(spark, source)
     journal = Journal(spark, output_dir)
     alerts = LogTable(journal, "alerts", _ALERTS, "updated_at")
-    key_facts = materialize(student_key_facts(tables, latest_lines(tables, "student_id")))
 
     def alert(batch: DataFrame, version: Version) -> None:
-        verdicts = judge(audited_overrides(tables.replacing(tuition_eligibility_overrides=batch)), key_facts)
-        late = verdicts.where("status = 'late'").selectExpr(
+        late = late_overrides(for_overrides(tables, batch)).selectExpr(
             "override_id",
             "key",
             "updated_at",
@@ -54,30 +53,29 @@ def stream_flag_verdicts(
 ) -> DataFrame:
     """Keep the table ``verdicts`` equal to ``flag_verdicts`` of the flags and commits so far, and return it.
 
-    A second table holds the commit date of each member key's latest line, starting from the invoice and
-    legacy systems. A batch judges its new flags and revises the stored flags of the keys it commits.
+    A second table holds the commit date of each member key's latest line. A key's invoice and legacy lines
+    enter it with its flags. A batch judges its new flags and revises the stored flags of the keys it touches.
     """
     tables = open_tables(spark, source)
     journal = Journal(spark, output_dir)
     latest = KeyedTable(journal, "latest_commits", "key string, commit_date timestamp", ["key"], term_zone("key"))
     verdicts = KeyedTable(journal, "verdicts", _FLAG_VERDICTS, ["key", "flag_id"], term_zone("key"))
     member_key = term_key("member_uuid").alias("key")
-    line_keys = materialize(currently_committed(tables).select("line_id", member_key))
     undated_or_newest = named(commit_date=TOP_COMMIT)
 
     def update(batch: DataFrame, version: Version) -> None:
-        commits = batch.where("line_id IS NOT NULL").groupBy("line_id").agg(*undated_or_newest)
-        commits = commits.join(line_keys, "line_id").select("key", "commit_date")
-        if not journal.versions:
-            commits = commits.union(priced_lines(tables).select(member_key, "commit_date"))
+        arrived = standing_flags(tables.replacing(payor_control_flags=batch.where("id IS NOT NULL")))
+        arrived = materialize(arrived.select("key", "flag_id", "created_at"))
+        flagged = arrived.select("key")
+        priced = among(flagged, member_key)(priced_lines(for_member_keys(tables, flagged)))
+
+        commits = materialize(batch.where("line_id IS NOT NULL").groupBy("line_id").agg(*undated_or_newest))
+        commits = commits.join(currently_committed(for_lines(tables, commits.select("line_id"))), "line_id")
+        commits = commits.select(member_key, "commit_date").union(priced.select(member_key, "commit_date"))
         committed = latest.merge(version, commits, *undated_or_newest)
 
-        arrived = standing_flags(tables.replacing(payor_control_flags=batch.where("id IS NOT NULL")))
-        arrived = arrived.select("key", "flag_id", "created_at")
         revised = verdicts.read(committed.select("key")).select(arrived.columns)
-        unchanged = lookup(
-            latest.read(arrived.select("key")), committed.select("key"), ["key"], "left_anti", match_nulls=True
-        )
+        unchanged = lookup(latest.read(flagged), committed.select("key"), ["key"], "left_anti", match_nulls=True)
         lines = committed.union(unchanged).selectExpr("*", "true AS matched")
         flags = lookup(arrived.union(revised), lines, ["key"], match_nulls=True)
         verdicts.upsert(version, flags.withColumn("status", flag_status()).drop("matched"))

@@ -3,11 +3,12 @@
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
-from afterbill import Journal, Tables
+from afterbill import Journal, SchemaError, Tables
 from afterbill.definitions import sql_definitions
 from afterbill.jobs import JOBS
 from afterbill.sources.schemas import ddl
@@ -94,7 +95,7 @@ def test_a_table_may_be_divided_into_partition_folders(spark, odd_dir, tmp_path)
 
 
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(SchemaError, match="PATH_NOT_FOUND"):
         stream_state_ingest(spark, tmp_path)
 
 
@@ -161,3 +162,63 @@ def test_a_flag_verdict_is_revised_by_each_newer_commit(spark, tmp_path):
     for arriving, status in steps:
         deliver(source, STATES, [arriving])
         assert [row.status for row in stream_flag_verdicts(spark, source, tmp_path / "out").collect()] == [status]
+
+
+def billing_of(number: int) -> dict[str, list[dict]]:
+    """A student's lines in all three systems, with a commit and an override and a flag soon after it."""
+    person = dict(term_code="T", member_uuid=f"m{number}", academic_partner_id=1, id=number, created_at=at())
+    person |= dict.fromkeys(["partner_student_id", "student_external_id"], f"s{number}")
+    return {
+        "student_term_line_items": [dict(person, current_state_name="Committed", current_payment_decision_id=number)],
+        "payment_decisions": [dict(id=number)],
+        "student_line_items": [dict(person, invoice_id=1)],
+        "term_line_items": [dict(person, student_line_item_id=number)],
+        "legacy_line_items": [dict(person, benefit_locked_on=at())],
+        STATES: [change(number, "Committed", 1, line=number)],
+        OVERRIDES: [dict(person, actor_id=1, updated_at=at(1.5))],
+        FLAGS: [dict(person, created_at=at(1.5))],
+    }
+
+
+def spoil_rows(file: Path) -> None:
+    """Overwrite a Parquet file's pages but not its footer, so that reading any of its rows fails."""
+    data = file.read_bytes()
+    footer = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+    file.write_bytes(data[:4] + b"\xff" * (footer - 4) + data[footer:])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_commit_windows", "stream_overrides_near_commit", "stream_flag_verdicts", "stream_late_override_alerts"],
+)
+def test_a_batch_reads_only_the_lines_it_needs_and_an_idle_call_reads_none(spark, tmp_path, name):
+    common = dict(partners=[dict(id=1)], staff_users=[dict(id=1)])
+    invoices = [dict(id=1, state="COMMITTED", updated_at=at())]
+    source = write_tables(tmp_path / "in", **common, invoices=invoices, **billing_of(1))
+    for table, rows in billing_of(3).items():
+        deliver(source, table, rows)
+    expected = run_sql(source, sql_definitions()[name])
+    assert expected.num_rows > 0
+    for table, rows in billing_of(2).items():
+        if table not in STREAMED[name]:
+            spoil_rows(deliver(source, table, rows))
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
+    assert_same_rows(JOBS[name](spark, source, tmp_path / "out"), expected)
+    assert set(shared.iterdir()) == scratch_before
+    for file in Path(source).glob("*/*.parquet"):
+        spoil_rows(file)
+    assert_same_rows(JOBS[name](spark, source, tmp_path / "out"), expected)
+
+
+def test_an_alert_finds_a_line_whose_key_is_cut_at_another_underscore(spark, tmp_path):
+    override = dict(id=1, term_code="a", student_external_id="b_c", academic_partner_id=1, actor_id=1, updated_at=at(1))
+    source = write_tables(
+        tmp_path,
+        partners=[dict(id=1)],
+        staff_users=[dict(id=1)],
+        legacy_line_items=[dict(term_code="a_b", partner_student_id="c", benefit_locked_on=at())],
+        tuition_eligibility_overrides=[override],
+    )
+    assert [row.key for row in JOBS["stream_late_override_alerts"](spark, source).collect()] == ["a_b_c"]
