@@ -1,4 +1,4 @@
-SELECT r.*, l.commit_date, l.payment_reason, c.finding
+SELECT r.*, v.commit_date, v.payment_reason, c.finding
 FROM standing_rulings r
-JOIN latest_line_by_student l ON l.key = r.key AND r.updated_at <= l.commit_date
-JOIN contradicted_rulings c ON c.tuition_eligible = r.tuition_eligible AND c.payment_reason = l.payment_reason
+JOIN override_verdicts v ON v.override_id = r.override_id AND v.status = 'on_time'
+JOIN contradicted_rulings c ON c.tuition_eligible = r.tuition_eligible AND c.payment_reason = v.payment_reason

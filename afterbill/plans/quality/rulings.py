@@ -8,21 +8,20 @@ from afterbill.functions.money import PAID_REASONS, REFUSED_REASONS
 from afterbill.functions.text import term_key
 from afterbill.operators.joins import lookup
 from afterbill.operators.sequences import Sequences, preceding
-from afterbill.plans.audit.lines import latest_lines
-from afterbill.plans.audit.overrides import judged_overrides, keyed_overrides, overridden
-from afterbill.plans.history.states import IS_FINISHED
+from afterbill.plans.audit.overrides import audited_overrides, judged_overrides, keyed_overrides
 from afterbill.sources.tables import Source, Tables, open_tables
 
 _LAST_RULING = "max(struct(updated_at, override_id, tuition_eligible))"
 
 
-def _decided(tables: Tables) -> DataFrame:
-    overrides = keyed_overrides(tables["tuition_eligibility_overrides"])
+def _decided(overrides: DataFrame) -> DataFrame:
     return overrides.dropna(subset=["key", "tuition_eligible", "updated_at"])
 
 
-def _standing_rulings(tables: Tables) -> DataFrame:
-    return _decided(tables).groupBy("key").agg(*named(last=_LAST_RULING)).select("key", "last.*")
+def _standing_rulings(overrides: DataFrame, *more: str) -> DataFrame:
+    """Each key's last override that has a ruling, with ``more`` of its columns."""
+    last = F.max(F.struct("updated_at", "override_id", "tuition_eligible", *more))
+    return _decided(overrides).groupBy("key").agg(last.alias("last")).select("key", "last.*")
 
 
 def _contradiction() -> Column:
@@ -33,7 +32,8 @@ def _contradiction() -> Column:
 
 def rulings(tables: Tables) -> DataFrame:
     """The overrides with a key, a time and a ruling; ``reverses`` marks those that overturn the one before."""
-    ordered = Sequences.of(_decided(tables), ["key"], ["updated_at", "override_id"])
+    decided = _decided(keyed_overrides(tables["tuition_eligibility_overrides"]))
+    ordered = Sequences.of(decided, ["key"], ["updated_at", "override_id"])
     compared = ordered.scan(earlier=preceding("tuition_eligible")).rows()
     return compared.selectExpr("*", "(tuition_eligible != earlier) IS TRUE AS reverses")
 
@@ -51,35 +51,41 @@ def conflicting_overrides(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ignored_rulings(spark: SparkSession, source: Source) -> DataFrame:
-    """Find student terms billed against their standing ruling, although it was there before the commit.
+    """Find student terms billed against their standing ruling, although the audit finds that ruling on time.
 
-    This is the counterpart of the late report: here staff were in time and billing did not follow.
+    This is the counterpart of the late report: here staff were in time and billing did not follow. As in
+    that report, only audited overrides count, and keys on the allow-list or without a key are left out.
     """
-    tables = open_tables(spark, source)
+    judged = judged_overrides(open_tables(spark, source))
     return (
-        _standing_rulings(tables)
-        .join(latest_lines(tables, "student_id", overridden(tables)), "key")
-        .select("key", "override_id", "updated_at", "tuition_eligible", "line.commit_date", "line.payment_reason")
+        _standing_rulings(judged, "status", "line.commit_date", "line.payment_reason")
+        .where("status = 'on_time'")
+        .select("key", "override_id", "updated_at", "tuition_eligible", "commit_date", "payment_reason")
         .withColumn("finding", _contradiction())
-        .where("updated_at <= commit_date AND finding IS NOT NULL")
+        .where("finding IS NOT NULL")
     )
 
 
 def lines_to_fix_before_commit(spark: SparkSession, source: Source) -> DataFrame:
-    """List open term lines whose current payment decision contradicts the standing ruling on their key.
+    """List never-billed term lines whose current decision contradicts the standing audited ruling on their key.
 
     They can still be decided again without any rebilling. ``finding`` says what a commit would make of them.
+    A line is left out if the log holds a commit of it, even one that was reopened, or if it is committed or
+    cancelled now. States are compared here without regard to case and surrounding spaces.
     """
     tables = open_tables(spark, source)
     lines = tables["student_term_line_items"].withColumnsRenamed({"id": "line_id", "current_state_name": "state"})
-    open_lines = lines.where(f"({IS_FINISHED}) IS NOT TRUE").withColumn("key", term_key("partner_student_id"))
+    open_lines = lines.where("(lower(trim(state)) IN ('committed', 'cancelled')) IS NOT TRUE")
     decisions = tables["payment_decisions"].selectExpr("id AS current_payment_decision_id", "payment_reason")
+    commits = tables["line_item_states"].where("lower(trim(name)) = 'committed'")
+    standing = _standing_rulings(audited_overrides(tables))
     return (
-        lookup(open_lines, _standing_rulings(tables), ["key"], "inner")
+        lookup(open_lines.withColumn("key", term_key("partner_student_id")), standing, ["key"], "inner")
         .join(decisions, "current_payment_decision_id")
         .select("line_id", "key", "state", "payment_reason", "override_id", "updated_at", "tuition_eligible")
         .withColumn("finding", _contradiction())
         .where("finding IS NOT NULL")
+        .join(commits.selectExpr("student_term_line_item_id AS line_id").distinct(), "line_id", "left_anti")
     )
 
 

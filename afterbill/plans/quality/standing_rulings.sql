@@ -1,4 +1,4 @@
-SELECT term_code || '_' || student_external_id AS key, id AS override_id, updated_at, tuition_eligible
-FROM tuition_eligibility_overrides
+SELECT key, override_id, updated_at, tuition_eligible
+FROM audited_overrides
 WHERE key IS NOT NULL AND updated_at IS NOT NULL AND tuition_eligible IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY key ORDER BY updated_at DESC, id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY updated_at DESC, override_id DESC) = 1
