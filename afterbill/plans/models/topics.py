@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.functions.times import DAY_SECONDS
+from afterbill.operators.components import connected_components
 from afterbill.operators.joins import lookup
 from afterbill.plans.audit.flags import judged_flags
 from afterbill.plans.audit.overrides import late_overrides
@@ -14,8 +15,12 @@ from afterbill.sources.tables import Source, Tables, open_tables
 from afterbill.storage.scratch import materialize
 
 _TERMS_PER_TOPIC = 5
-# What a word counts for if it says nothing about the category, so that texts without reasons are still grouped.
-_BASE_WEIGHT = 0.05
+# A word names a cause if it closes this much of the gap between a category's usual share and all of it, and if
+# the G statistic of that is high enough to be no accident.
+_MIN_SPECIFICITY = 0.5
+_MIN_EVIDENCE = 6.0
+# Two anchors are one topic if one of them has this share of its uses in the entries of the other.
+_MIN_SHARED = 1 / 3
 
 
 def _wordings(tables: Tables) -> DataFrame:
@@ -37,28 +42,59 @@ def _wordings(tables: Tables) -> DataFrame:
 
 
 def _word_weights(wordings: DataFrame, min_entries: int) -> DataFrame:
-    """How well each recurring word would name a cause: it should be frequent, and typical of a category.
+    """The recurring words that name a cause, each with the ``category`` that it points to and a ``weight``.
 
-    Greetings and sign-offs occur alike under every stated reason and on flags; words that name a cause
-    do not. The divergence of a word's categories from those of all entries tells the two apart.
+    Greetings and sign-offs occur alike under every stated reason; words that name a cause do not. Reasons
+    are compared among overrides only, so a habit of those who write them proves nothing. Flags state no
+    reason, and form one category that is compared with all entries.
     """
-    categories = wordings.groupBy("kind", "reason").agg(*named(in_category="sum(entries)"))
-    uses = (
-        wordings.selectExpr("kind", "reason", "explode(words) AS word", "entries", "all_entries")
-        .groupBy("word", "kind", "reason", "all_entries")
-        .agg(*named(uses="sum(entries)"))
+    views = "struct('reasons' AS scope, reason AS category), struct('kinds' AS scope, kind AS category)"
+    scoped = wordings.selectExpr(f"inline(array({views}))", "words", "entries").dropna(subset="category")
+    usual = _shares(scoped, "scope").selectExpr("scope", "category", "share AS usual")
+    found = _shares(scoped.selectExpr("*", "explode(words) AS word"), "word", "scope")
+    divergence = "share * ln(share / usual) + zeroifnull((1 - share) * ln((1 - share) / (1 - usual)))"
+    measures = named(
+        evidence=f"round(2 * uses * ({divergence}), {SCORE_DIGITS})",
+        specificity=f"round((share - usual) / (1 - usual), {SCORE_DIGITS})",
     )
-    # Two added uses shrink the divergence of rare words, which look typical by chance.
-    divergence = "(sum(uses * ln(uses / in_category * all_entries)) - sum(uses) * ln(sum(uses))) / (sum(uses) + 2)"
-    rarity = "ln(all_entries / sum(uses))"
-    weight = f"round(ln(1 + sum(uses)) * ({divergence} + {_BASE_WEIGHT} * {rarity}), {SCORE_DIGITS})"
     return (
-        lookup(uses, categories, ["kind", "reason"], "inner", match_nulls=True)
-        .groupBy("word", "all_entries")
-        .agg(*named(weight=weight, specificity=f"round({divergence}, {SCORE_DIGITS})", used_by="sum(uses)"))
-        .where(F.col("used_by") >= min_entries)
-        .select("word", "weight", "specificity")
+        lookup(found, usual.where("usual < 1 AND (scope = 'reasons' OR category = 'flag')"), ["scope", "category"])
+        .select("*", *measures)
+        .where(f"uses >= {min_entries} AND specificity >= {_MIN_SPECIFICITY} AND evidence >= {_MIN_EVIDENCE}")
+        .groupBy("word")
+        .agg(*named(best="max(struct(evidence AS weight, category, specificity))"))
+        .select("word", "best.*")
+    )
+
+
+def _shares(rows: DataFrame, *group: str) -> DataFrame:
+    """Each category's ``share`` of the ``uses`` of a group."""
+    total = f"sum(entries) OVER (PARTITION BY {', '.join(group)})"
+    counted = rows.groupBy(*group, "category").agg(*named(entries="sum(entries)"))
+    return counted.selectExpr(*group, "category", f"{total} AS uses", f"entries / {total} AS share")
+
+
+def _topics(wordings: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``topic`` of each wording with a cause word, and the ``specificity`` of the word that names it."""
+    uses = wordings.selectExpr("wording_id", "entries", "explode(words) AS word")
+    uses = materialize(lookup(uses, weights, ["word"], "inner"))
+    anchored = uses.groupBy("wording_id").agg(*named(anchor="max(struct(weight, word, category, specificity))"))
+    anchors = materialize(anchored.select("anchor.*").distinct())
+
+    beside = (
+        lookup(uses, anchors.select("word"), ["word"], "left_semi")
+        .join(anchored, "wording_id")
+        .groupBy("word", "category", "anchor")
+        .agg(*named(shared="sum(entries)"))
+        .selectExpr("*", "shared / sum(shared) OVER (PARTITION BY word) AS share")
+        .where(f"share >= {_MIN_SHARED}D AND category = anchor.category")
     )
+    components = connected_components(beside.selectExpr("word AS a", "anchor.word AS b")).toDF("word", "component")
+    grouped = lookup(anchors, components, ["word"]).withColumn("component", F.coalesce("component", "word"))
+    names = grouped.groupBy("component").agg(*named(name="max(struct(weight, word AS topic, specificity))"))
+    named_anchors = lookup(grouped.select("word", "component"), names, ["component"])
+    topics = lookup(anchored.select("wording_id", "anchor.word"), named_anchors, ["word"])
+    return topics.select("wording_id", "name.topic", "name.specificity")
 
 
 def _leading_terms(assigned: DataFrame, weights: DataFrame) -> DataFrame:
@@ -82,20 +118,18 @@ def _leading_terms(assigned: DataFrame, weights: DataFrame) -> DataFrame:
 def late_comment_topics(spark: SparkSession, source: Source, *, min_entries: int = 3) -> DataFrame:
     """Discover recurring root causes in the comments of late overrides and the descriptions of late flags.
 
-    Each word used by ``min_entries`` or more is weighted by how well it names a cause, and an entry
-    belongs to the topic of its heaviest word. The number of topics follows from the texts, nothing is
-    random, and a topic is named by its word, so that results can be compared over time.
+    A word that ``min_entries`` or more use names a cause if it is typical of one stated reason, or of flags.
+    An entry's weightiest such word is its anchor. Anchors of one category that often occur together form
+    one topic, named by the weightiest. The number of topics follows from the texts, and nothing is random.
 
-    A row gives a topic's leading ``terms``, its counts, its ``share`` of all late entries, their mean
-    lateness and the commonest wording as ``example``. A low ``specificity`` marks stock phrases that name
-    no cause. Entries without a recurring word form the null topic, so every late entry is counted once.
+    A row gives a topic's leading ``terms``, the ``specificity`` of its name (1 if only one category uses it),
+    its counts, its ``share`` of all late entries, their mean lateness and the commonest wording as ``example``.
+    Entries with nothing but stock phrases or rare words form the null topic, so each is counted once.
     """
     wordings = materialize(_wordings(open_tables(spark, source)))
     wordings = wordings.withColumn("all_entries", F.lit(wordings.selectExpr("sum(entries)").first()[0] or 0))
     weights = materialize(_word_weights(wordings, min_entries))
-    candidates = lookup(wordings.selectExpr("wording_id", "explode(words) AS word"), weights, ["word"], "inner")
-    topics = candidates.groupBy("wording_id").agg(*named(heaviest="max(struct(weight, word AS topic, specificity))"))
-    assigned = materialize(wordings.join(topics.select("wording_id", "heaviest.*"), "wording_id", "left"))
+    assigned = materialize(wordings.join(_topics(wordings, weights), "wording_id", "left"))
     summary = assigned.groupBy("topic", "specificity").agg(
         *named(
             entries="sum(entries)",

@@ -15,7 +15,7 @@ from afterbill.plans.models.reasons import override_reason_classifier, suggest_r
 from afterbill.plans.models.staff_anomalies import staff_anomaly_scores
 from afterbill.plans.models.topics import late_comment_topics
 from afterbill.plans.models.training import load_model, model_quality
-from tests.builders import at, write_tables
+from tests.builders import at, deliver, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 DEFINITIONS = sql_definitions()
@@ -181,6 +181,27 @@ def test_topics_follow_causes_rather_than_greetings(spark, tmp_path):
     }
 
 
+def test_greetings_of_overrides_name_no_topic_and_wordings_of_one_cause_share_one(spark, tmp_path):
+    # Comments and descriptions made up for the test.
+    wordings = {
+        "staffing": ["badge reader broke", "badge printer jammed", "printer ribbon ended"],
+        "grades": ["transcript arrived damaged"],
+        "leave": ["sabbatical dates swapped"],
+    }
+    greetings = ["Howdy folks", "Cheers everyone"]
+    overrides = [
+        dict(comment=f"{greeting}, {wording}", reason=reason)
+        for reason, texts in wordings.items()
+        for wording in [*texts * 3, ""]
+        for greeting in greetings
+    ]
+    source = overrides_on_one_line(tmp_path, overrides)
+    flag = dict(academic_partner_id=1, created_at=at(1), description="Goodwill")
+    deliver(source, "payor_control_flags", [flag | {"id": number} for number in range(60)])
+    found = {row.topic: (row.overrides, row.flags) for row in late_comment_topics(spark, source).collect()}
+    assert found == {"printer": (18, 0), "transcript": (6, 0), "swapped": (6, 0), "goodwill": (0, 60), None: (6, 0)}
+
+
 def test_topics_count_every_late_entry_once(spark, odd_dir):
     late = [
         f"(SELECT count(*) FROM ({DEFINITIONS[f'{kind}_verdicts']}) WHERE status = 'late') AS {kind}s"
