@@ -2,9 +2,9 @@
 
 A window partitioned by key sorts all rows of a key in one task. Here a sample first finds the keys
 that are too large for that, and the points at which to cut them into slices of even size. Windows
-run per slice. Each slice of a hot key is also summarised in one row, and the summaries of the other
-slices supply what its own window cannot see. The result is exact: the sample only decides how the
-work is divided.
+run per slice. The rows of hot keys are stored once, each of their slices is also summarised in one row,
+and the summaries of the other slices supply what its own window cannot see. The result is exact: the
+sample only decides how the work is divided.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.operators.joins import lookup
+from afterbill.storage.scratch import materialize
 
 MIN_SLICE_ROWS = 32_768
 MAX_SLICES = 65_536
@@ -101,12 +102,15 @@ class Sequences:
         keys, place = list(keys), _place(order)
         cuts, most_cuts = _find_cuts(rows, keys, place, rows.count() if at_most is None else at_most)
         if most_cuts:
-            rows = lookup(rows.selectExpr("*", "0 AS _slice"), F.broadcast(cuts), keys, match_nulls=True)
+            hot = lookup(rows.selectExpr("*", "0 AS _slice"), F.broadcast(cuts), keys, "inner", match_nulls=True)
             # A row's slice is the number of its key's cuts up to it, found by binary search.
             for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
                 passed = f"get(_cuts, _slice + {step - 1}) <= {place}"
-                rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-            rows = rows.selectExpr("*", "_cuts IS NOT NULL AS _hot").drop("_cuts")
+                hot = hot.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+            # With _hot a constant on each side, the summaries of slices read only the stored hot rows.
+            cold = lookup(rows, F.broadcast(cuts.select(keys)), keys, "left_anti", match_nulls=True)
+            hot = materialize(hot.drop("_cuts")).selectExpr("*", "true AS _hot")
+            rows = cold.selectExpr("*", "0 AS _slice", "false AS _hot").union(hot)
         return cls(rows, keys, list(order), most_cuts > 0)
 
     def distinct(self, copies: str = "copies") -> Self:

@@ -94,12 +94,15 @@ def source_validation(spark: SparkSession, source: Source) -> DataFrame:
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """List the rows whose foreign keys are 'unset' or 'dangling'; the audit's joins drop most of them."""
     tables = open_tables(spark, source)
-    orphans = [
-        tables[child]
-        .selectExpr(f"'{child}' AS table_name", f"'{column}' AS column_name", "id AS row_id", f"{column} AS missing_id")
-        .join(tables[parent].selectExpr("id AS missing_id"), "missing_id", "left_anti")
-        for child, column, parent in FOREIGN_KEYS
-    ]
+    orphans = []
+    for child, column, parent in FOREIGN_KEYS:
+        references = tables[child].select(
+            *named(table_name=f"'{child}'", column_name=f"'{column}'", row_id="id", missing_id=column)
+        )
+        # Unset references need no join, and would all meet in one of its tasks.
+        parents = tables[parent].selectExpr("id AS missing_id")
+        dangling = references.where("missing_id IS NOT NULL").join(parents, "missing_id", "left_anti")
+        orphans.append(dangling.unionByName(references.where("missing_id IS NULL")))
     problem = "if(missing_id IS NULL, 'unset', 'dangling') AS problem"
     return (
         reduce(DataFrame.union, orphans)

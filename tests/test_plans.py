@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from afterbill import Tables
 from afterbill.jobs import JOBS
+from afterbill.operators.runs import value_runs
+from afterbill.plans.history.states import state_sequences
+from afterbill.plans.quality.sources import FOREIGN_KEYS
+from afterbill.sources.schemas import SCHEMAS
 
 
 @pytest.fixture
@@ -61,7 +65,8 @@ def test_a_key_with_a_third_of_all_overrides_is_judged_by_many_tasks(spark, samp
     tables = Tables(spark, sample_dir)
     known = JOBS["override_verdicts"](spark, tables).where("status = 'late' AND key IS NOT NULL").first()
     model = tables["tuition_eligibility_overrides"].where(f"id = {known.override_id}").first().asDict()
-    columns = {name: F.lit(value) for name, value in model.items()} | {
+    kinds = SCHEMAS["tuition_eligibility_overrides"]
+    columns = {name: F.lit(value).cast(kinds[name]) for name, value in model.items()} | {
         "id": F.xxhash64("id"),
         "student_external_id": F.when(F.expr("id % 3 = 0"), model["student_external_id"]).otherwise(F.hex("id")),
     }
@@ -73,3 +78,48 @@ def test_a_key_with_a_third_of_all_overrides_is_judged_by_many_tasks(spark, samp
     total, largest = tasks.selectExpr("sum(hot)", "max(hot)").first()
     assert total == 80_000
     assert largest <= total / 8
+
+
+def test_a_student_id_with_a_third_of_all_overrides_gets_its_employer_in_many_tasks(spark, sample_dir, like_a_cluster):
+    tables = Tables(spark, sample_dir)
+    person = JOBS["committed_people"](spark, tables).dropna().first()
+    model = tables["tuition_eligibility_overrides"].dropna().first().asDict()
+    model |= {"academic_partner_id": person.academic_partner_id, "actor_id": tables["staff_users"].first().id}
+    kinds = SCHEMAS["tuition_eligibility_overrides"]
+    columns = {name: F.lit(value).cast(kinds[name]) for name, value in model.items()} | {
+        "id": F.xxhash64("id"),
+        "student_external_id": F.when(F.expr("id % 3 = 0"), person.student_id).otherwise(F.expr("'none' || id")),
+    }
+    overrides = spark.range(240_000, numPartitions=24).withColumns(columns)
+    found = JOBS["override_employer_by_partner"](spark, tables.replacing(tuition_eligibility_overrides=overrides))
+    hot = F.expr("count_if(employers > 0 AND listing_rows > 0 AND override_id != 0) AS hot")
+    total, largest = found.groupBy(F.spark_partition_id()).agg(hot).selectExpr("sum(hot)", "max(hot)").first()
+    assert total == 80_000
+    assert largest <= total / 8
+
+
+def exchanged_columns(node) -> set[str]:
+    """The names of all columns that a physical plan shuffles or broadcasts."""
+    children, output = node.children(), node.output()
+    own = {output.apply(n).name() for n in range(output.size())} if "Exchange" in node.nodeName() else set()
+    return own.union(*(exchanged_columns(children.apply(n)) for n in range(children.size())))
+
+
+@pytest.mark.parametrize("name", ["committed_people", "override_listing"])
+def test_no_exchange_carries_a_payload(spark, odd_dir, like_a_cluster, settings, name):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    exchanged = exchanged_columns(JOBS[name](spark, odd_dir)._jdf.queryExecution().executedPlan())
+    assert "employer_uuid" in exchanged and "supporting_information" not in exchanged
+
+
+def test_sliced_intervals_scan_the_log_once_more_after_storing_its_hot_rows(spark, odd_dir, as_if_huge, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(value_runs(state_sequences(Tables(spark, odd_dir)), "state", "set_on"))
+    assert "_slice" in plan
+    assert len(re.findall("FileScan.*line_item_states", plan)) == 1
+
+
+def test_unset_references_enter_no_join(spark, odd_dir, like_a_cluster):
+    plan = plan_of(JOBS["orphan_references"](spark, odd_dir))
+    joined_scans = re.findall(r"LeftAnti.*?FileScan[^\n]*PushedFilters: \[(\w*)", plan, re.DOTALL)
+    assert joined_scans == ["IsNotNull"] * len(FOREIGN_KEYS)
