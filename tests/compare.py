@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from afterbill.sources.schemas import SCHEMAS
-
 
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each source table that the folder holds."""
+    """An in-process DuckDB with a view for each table that the folder holds."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

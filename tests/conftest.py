@@ -9,6 +9,7 @@ from afterbill.session import build_session
 from afterbill.storage import tables
 from afterbill.storage.files import Folder
 from tests.builders import odd_rows, write_tables
+from tests.cases import Case
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def case(spark, tmp_path) -> Case:
+    return Case(spark, tmp_path)
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Lower the size limits, so that small input takes the paths meant for hot keys and long histories."""
