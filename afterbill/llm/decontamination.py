@@ -29,6 +29,7 @@ from afterbill.llm.words import (
     split_words,
     utf8,
 )
+from afterbill.storage.files import Folder
 from afterbill.storage.scratch import scratch_folder
 
 SHARD_BYTES = 2 << 20
@@ -81,7 +82,8 @@ def _build_shards(benchmark: DataFrame, window: int, coverage: float) -> list[st
     size = items.selectExpr("sum(octet_length(text) + octet_length(name))").first()[0]
     if not size:
         return []
-    shards, folder = -(-size // SHARD_BYTES), scratch_folder(benchmark.sparkSession)
+    spark = benchmark.sparkSession
+    shards, folder = -(-size // SHARD_BYTES), Folder(spark, scratch_folder(spark)).uri()
 
     def build(shard: pa.Table) -> pa.Table:
         words = split_words(shard["text"].combine_chunks(), LETTER_OR_DIGIT)

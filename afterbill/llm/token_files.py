@@ -47,16 +47,17 @@ def write_token_files(
     by default one per shuffle partition, and for no rows there is only an empty index.
     """
     spark = docs.sparkSession
-    if Folder(spark, folder).names():
+    target = Folder(spark, folder)
+    if target.names():
         raise FileExistsError(f"{folder} is not empty")
     order = [F.asc_nulls_last("doc_id"), F.asc("text_hash")]
     ordered = (
         keyed(docs)
-        .select("doc_id", "text_hash", "text")
+        .selectExpr("doc_id", "text_hash", "make_valid_utf8(text) AS text")
         .repartitionByRange(files or shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
     )
-    write = partial(_write_file, folder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, percentile)
+    write = partial(_write_file, target.uri(), Path(tokenizer_file).read_text(encoding="utf-8"), end_id, percentile)
     pages = store(ordered.mapInArrow(write, _PAGE_COLUMNS))
     summed = Sequences.of(pages, [], ["file", "offset"]).scan(stop=running_sum("n_tokens")).rows()
     summed.selectExpr(*pages.columns, "stop - n_tokens AS start").write.parquet(f"{folder}/index")
@@ -69,7 +70,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     pages = read_page_index(spark, folder).repartition(shuffle_partitions(spark), "file", "offset")
-    return pages.mapInArrow(partial(_read_pages, folder), "doc_id long, start long, n_tokens long, ids binary")
+    read = partial(_read_pages, Folder(spark, folder).uri())
+    return pages.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_page_index(spark: SparkSession, folder: str) -> DataFrame:

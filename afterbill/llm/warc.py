@@ -91,7 +91,7 @@ def write_warc(
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = responses.unionByName(revisits, allowMissingColumns=True)
-    records.mapInArrow(partial(_write_file, folder, date, gzip_level), "file string").count()
+    records.mapInArrow(partial(_write_file, target.uri(), date, gzip_level), "file string").count()
     target.create_text("_SUCCESS", "")
 
 
