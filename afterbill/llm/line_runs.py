@@ -79,12 +79,13 @@ def _matches(winnowed: DataFrame) -> DataFrame:
 
 
 def _extend(matched: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Every stretch of at most ``min_lines`` lines that lies around a match and counts."""
+    """Every stretch around a match that counts, up to ``min_lines`` lines, or two so as to span blank ones."""
+    most = max(min_lines, 2)
     # A stretch is coded as one number, because array_distinct takes quadratic time on structs.
-    steps = [length - 1 - back * min_lines for length in range(1, min_lines + 1) for back in range(length)]
-    around = ", ".join(f"place * {min_lines}L + {step}" for step in steps)
+    steps = [length - 1 - back * most for length in range(1, most + 1) for back in range(length)]
+    around = ", ".join(f"place * {most}L + {step}" for step in steps)
     codes = f"filter(array_distinct(flatten(transform(matches, place -> array({around})))), code -> code >= 0)"
-    extent = f"struct(int(code div {min_lines}) AS start, int(code % {min_lines}) + 1 AS length)"
+    extent = f"struct(int(code div {most}) AS start, int(code % {most}) + 1 AS length)"
     counts = _counts("it.start", "it.length", min_lines, min_words)
     counting = f"filter(transform({codes}, code -> {extent}), it -> {counts})"
     covered = f"transform({counting}, it -> slice(lines, it.start + 1, it.length))"
@@ -98,4 +99,4 @@ def _extend(matched: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 def _counts(start: str, length: str, min_lines: int, min_words: int) -> str:
     """Whether a stretch of a document's ``lines`` ends within them and is long enough to count."""
     words = f"aggregate(slice(lines, {start} + 1, {length}), 0L, (total, each) -> total + each.words)"
-    return f"{start} + {length} <= size(lines) AND ({length} = {min_lines} OR {words} >= {min_words})"
+    return f"{start} + {length} <= size(lines) AND ({length} >= {min_lines} OR {words} >= {min_words})"
