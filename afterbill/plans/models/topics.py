@@ -76,8 +76,8 @@ def _shares(rows: DataFrame, *group: str) -> DataFrame:
 
 def _topics(wordings: DataFrame, weights: DataFrame) -> DataFrame:
     """The ``topic`` of each wording with a cause word, and the ``specificity`` of the word that names it."""
-    uses = wordings.selectExpr("wording_id", "entries", "explode(words) AS word")
-    uses = materialize(lookup(uses, weights, ["word"], "inner"))
+    uses = wordings.selectExpr("wording_id", "kind", "entries", "explode(words) AS word")
+    uses = materialize(lookup(uses, weights, ["word"], "inner").where("kind = 'flag' OR category != 'flag'"))
     anchored = uses.groupBy("wording_id").agg(*named(anchor="max(struct(weight, word, category, specificity))"))
     anchors = materialize(anchored.select("anchor.*").distinct())
 
