@@ -1,7 +1,8 @@
 """Encoding with a ready-made tokenizer, for use inside tasks."""
 
 import os
-from itertools import chain, repeat
+from itertools import pairwise, repeat
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from afterbill.llm.words import binary_array, byte_table, offsets_of, ranges, ut
 
 _CACHE_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 130
-_FRAGMENTS_AT_ONCE = 2048
+_FRAGMENTS_AT_ONCE = 64
 # First bytes of characters that are certainly not white space: printable ASCII, and UTF-8 lead bytes
 # other than those under which Unicode has spaces.
 _VISIBLE = byte_table(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
@@ -51,7 +52,7 @@ class Encoder:
         data, offsets = utf8(texts)
         cuts = _fragment_starts(data, offsets) if self._may_cut else np.unique(offsets)
         fragments = binary_array(data, cuts).dictionary_encode()
-        entries = self._entries_of(fragments.dictionary.to_numpy(zero_copy_only=False))
+        entries = self._entries_of(fragments.dictionary)
         starts = self._offsets[entries]
         in_order = fragments.indices.to_numpy()
         lengths = (self._offsets[entries + 1] - starts)[in_order]
@@ -65,32 +66,54 @@ class Encoder:
         self._offsets = np.zeros(1, np.int64)
         self._cached_bytes = 0
 
-    def _entries_of(self, fragments: np.ndarray) -> np.ndarray:
+    def _entries_of(self, fragments: pa.Array) -> np.ndarray:
         """The place of each distinct fragment in the cache, to which new ones are added."""
-        entries = np.fromiter(map(self._entries.get, fragments, repeat(-1)), np.int64, len(fragments))
-        new = fragments[entries < 0].tolist()
-        places = range(len(self._entries), len(self._entries) + len(new))
-        entries[entries < 0] = np.arange(places.start, places.stop)
-        self._entries.update(zip(new, places))
-
-        encoded = []
-        for start in range(0, len(new), _FRAGMENTS_AT_ONCE):
-            texts = [fragment.decode(errors="replace") for fragment in new[start : start + _FRAGMENTS_AT_ONCE]]
-            encoded += [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(new)))
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+        keys = fragments.to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._entries.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._entries) + np.arange(len(new))
+        self._entries.update(zip(keys[new], entries[new].tolist()))
+
+        data, offsets = utf8(fragments.take(new))
+        ids, bounds = self._encode_each(data, offsets)
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + bounds[1:]])
         self._ids = np.concatenate([self._ids, ids])
-        self._cached_bytes += sum(map(len, new)) + ids.nbytes + _BYTES_PER_ENTRY * len(new)
+        self._cached_bytes += len(data) + ids.nbytes + _BYTES_PER_ENTRY * len(new)
         return entries
 
+    def _encode_each(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of fragments that lie end to end, and the offsets between them.
+
+        A fragment that starts a word gets the same ids whatever stands before it. So several go through
+        the tokenizer as one text, which halves the cost, and the places of the tokens tell them apart again.
+        """
+        joins = _word_starts(data)[offsets] & self._may_cut
+        joins[::_FRAGMENTS_AT_ONCE] = False
+        firsts = np.flatnonzero(~joins)
+        characters = offsets_of(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[offsets]
+        ids, places, counts = [], [], []
+        for start, end in pairwise(offsets[firsts].tolist()):
+            encoded = self._tokenizer.encode(data[start:end].decode(), add_special_tokens=False)
+            ids += encoded.ids
+            places += map(itemgetter(0), encoded.offsets)
+            counts.append(len(encoded))
+        origins, lengths = (np.repeat(each, counts) for each in (characters[firsts[:-1]], np.diff(characters[firsts])))
+        # A token of white space can have its place trimmed to the very end of its text.
+        places = origins + np.minimum(np.array(places, np.int64), lengths - 1)
+        return np.array(ids, "<u4"), np.searchsorted(places, characters)
+
+
+def _word_starts(data: bytes) -> np.ndarray:
+    """For each offset, the end included, whether a space and then a visible character follow."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & np.frombuffer(data.translate(_VISIBLE), bool)[1:]
+    return starts
+
 
 def _fragment_starts(data: bytes, offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, before the space that leads a word, and before a stop or comma after a letter."""
-    codes = np.frombuffer(data, np.uint8)
-    visible, letter = (np.frombuffer(data.translate(table), bool) for table in (_VISIBLE, _LETTER))
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (codes[:-1] == ord(" ")) & visible[1:]
+    codes, letter = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_LETTER), bool)
+    cut = _word_starts(data)
     cut[1:-1] |= letter[:-1] & ((codes[1:] == ord(".")) | (codes[1:] == ord(",")))
     cut[offsets] = True
     return np.flatnonzero(cut)
