@@ -107,6 +107,22 @@ def texts_without_repeated_runs(spark: SparkSession, source: str) -> DataFrame:
     return remove_repeated_runs(_texts(spark, source))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicate_classes,
+        document_quality,
+        token_file_checksums,
+        document_likelihood,
+        benchmark_contamination,
+        packed_pieces,
+        document_toxicity,
+        archived_pages,
+        texts_without_repeated_runs,
+    )
+}
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 

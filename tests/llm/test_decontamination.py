@@ -58,7 +58,8 @@ def test_hits_equal_those_of_a_search_for_every_window(spark, monkeypatch, windo
     texts = [babble(chance.randrange(30)) + (chance.choice(items)[1] or "") + " " + babble(9) for _ in range(150)]
     rows = [*enumerate(texts), *odd_documents()]
     docs, benchmark = with_clashes(frame(spark, rows)), with_clashes(frame(spark, items, ITEMS))
-    found, search = collected(find_contamination(docs, benchmark, window, coverage)), by_windows(items, window, coverage)
+    found = collected(find_contamination(docs, benchmark, window, coverage))
+    search = by_windows(items, window, coverage)
 
     assert bag(found, "doc_id", "text") == Counter(rows)
     for row in found:

@@ -2,8 +2,11 @@
 
 import pytest
 
+from afterbill import Journal
 from afterbill.definitions import sql_definitions
 from afterbill.llm import jobs
+from afterbill.llm.cli import main
+from afterbill.llm.warc import read_warc
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import write_corpus
 from tests.test_executor_loss import lose_executor, losing_executors
@@ -57,3 +60,12 @@ def test_toxicity_is_found_in_held_out_documents(spark, data_root):
     labelled = held_out.join(jobs.read_table(spark, source, "labels"), "doc_id")
     flagged = dict(labelled.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+def test_the_command_line_publishes_a_result_together_with_its_files(spark, tmp_path, capsys):
+    source = write_corpus(tmp_path, pages=[(1, "http://example.invalid/", "<p>made up</p>")])
+    main(["archived_pages", source, str(tmp_path / "out")], spark)
+    journal = Journal(spark, tmp_path / "out")
+    assert spark.read.parquet(journal.current("archived_pages")).first().record_type == "response"
+    assert read_warc(spark, journal.current("files")).first().payload == b"<p>made up</p>"
+    assert capsys.readouterr().out.count("Published") == 2
