@@ -107,11 +107,10 @@ class Tables:
         """A table with the schema that it really has, which is looked up only once."""
         if name in self._given:
             return self._given[name]
-        if name not in self._stored:
-            read = self.spark.read
-            self._stored[name] = (
-                read.table(f"{self._database}.{name}") if self._database else read.parquet(self._path(f"{name}.parquet"))
-            )
+        if name not in self._stored and self._database:
+            self._stored[name] = self.spark.table(f"{self._database}.{name}")
+        elif name not in self._stored:
+            self._stored[name] = self.spark.read.parquet(self._path(f"{name}.parquet"))
         return self._stored[name]
 
     def _faults(self, name: str) -> list[str]:

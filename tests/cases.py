@@ -1,7 +1,7 @@
 """Shorthand for hand-made cases. All names and ids are made up, and times are days since the start of 2024."""
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -49,7 +49,7 @@ class Case:
         values = dict(student_term_line_item_id=line, payment_reason=reason, created_at=day)
         return self.add("payment_decisions", **values | {"supporting_information": payload("E", employer)} | more)
 
-    def term_line(self, student, commits: Iterable = (10,), reason=PAID, state="Committed", employer="x", **more) -> int:
+    def term_line(self, student, commits=(10,), reason=PAID, state="Committed", employer="x", **more) -> int:
         """A line of the term system, created and decided on day 0."""
         decision = self.decision(len(self._tables["student_term_line_items"]) + 1, reason, employer=employer)
         values = dict(current_state_name=state, current_payment_decision_id=decision)

@@ -27,8 +27,8 @@ def billed(case):
 
 def test_the_late_rate_leaves_out_what_could_not_be_judged(billed):
     billed.permit("T_b")
-    for student, day, eligible in [("a", 1, False), ("a", 1, True), ("a", 0, False), ("a", -1, False), ("a", None, True)]:
-        billed.override(student, day, eligible)
+    for day, eligible in [(1, False), (1, True), (0, False), (-1, False), (None, True)]:
+        billed.override("a", day, eligible)
     billed.override("b")
     billed.override("a", term_code=None, academic_partner_id=2)
     assert billed.run(late_rate_rollup) == rows(
@@ -87,9 +87,9 @@ def test_a_forecast_fills_empty_months_and_stops_at_zero(billed):
 
 
 def test_late_money_adds_up_within_a_year(billed):
-    for student, day, cents in [("a", 0, 1), ("a", 1, 20), ("b", 1, 300), ("a", 60, -5), ("a", 60, None), ("a", 366, 7)]:
-        billed.flag(student, day, cents)
-    billed.flag("a", None)
+    for day, cents in [(0, 1), (1, 20), (60, -5), (60, None), (366, 7), (None, 100)]:
+        billed.flag("a", day, cents)
+    billed.flag("b", 1, 300)
     assert billed.run(late_flag_exposure) == rows(
         (1, date(2024, 1, 1), 3, 321, 1, 20, 300, 20),
         (1, date(2024, 3, 1), 2, -5, 2, -5, 0, 15),
@@ -144,7 +144,9 @@ def test_an_entry_counts_once_for_each_well_formed_case_that_it_names(billed):
     billed.override("a", 1, comment="/case/c0000000003/view /case/C000000004/view /case/C00000000055/view")
     billed.flag("a", 2, description=two)
     billed.flag("a", 5, description=two, deleted_at=6)
-    assert billed.run(support_case_summary) == rows(("C0000000001", 2, 0, 1, 0, 1, 3), ("C0000000002", 1, 2, 1, 1, 1, 5))
+    assert billed.run(support_case_summary) == rows(
+        ("C0000000001", 2, 0, 1, 0, 1, 3), ("C0000000002", 1, 2, 1, 1, 1, 5)
+    )
 
 
 def test_the_review_sample_takes_the_least_digests_of_each_group(billed):
@@ -152,7 +154,9 @@ def test_the_review_sample_takes_the_least_digests_of_each_group(billed):
     punctual, elsewhere = billed.override("a", 0), billed.override("a", academic_partner_id=2)
     drawn = sorted(late, key=lambda number: sha256(f"review:{number}".encode()).hexdigest())[:10]
     assert billed.run(review_sample) == rows(
-        *[(number, 1, "late", 15, 1.5) for number in drawn], (punctual, 1, "on_time", 1, 1), (elsewhere, 2, "late", 1, 1)
+        *[(number, 1, "late", 15, 1.5) for number in drawn],
+        (punctual, 1, "on_time", 1, 1),
+        (elsewhere, 2, "late", 1, 1),
     )
 
 

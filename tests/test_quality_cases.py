@@ -181,8 +181,9 @@ def test_allow_list_entries_hide_idle_or_miss(case):
     case.permit("T_a", "T_a", "T_b", "t c, approved", "", None)
     for student in "abc":
         case.legacy_line(student)
-    for student, day, eligible in [("a", 11, False), ("a", 9, False), ("b", 12, True), ("c", 11, False), ("c", 9, True)]:
-        case.override(student, day, eligible)
+    for student, day in [("a", 11), ("a", 9), ("c", 11), ("c", 9)]:
+        case.override(student, day)
+    case.override("b", 12, True)
     assert case.run(permitted_key_usage) == rows(
         ("T_a", 2, 1, 11, "hiding"),
         ("T_b", 1, 0, 12, "idle"),
