@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from afterbill.storage.scratch import materialize
 
-# A SQL literal: the pattern of a word, which is a run of anything but ASCII white space.
-WORD = r"r'[^\x20\x09-\x0D]+'"
+# A SQL literal: the pattern of a word. In Spark's patterns, only ASCII characters are white space.
+WORD = r"r'\S+'"
 # What tells documents apart even where ids are null or repeated.
 DOC_KEY = ["doc_id", "text_hash"]
 MAX_BROADCAST_ROWS = 1_000_000

@@ -17,7 +17,7 @@ from afterbill.operators.joins import lookup
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # A token is a run of ASCII punctuation, or a run of anything else but white space.
-_TOKEN = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+'"
+_TOKEN = r"r'[^\s\p{Punct}]+|\p{Punct}+'"
 # Log ratios are kept as whole multiples of this many nats, so that their sums are exact.
 _UNIT = 1e-4
 
@@ -76,7 +76,6 @@ def judge_quality(docs: DataFrame, log_ratios: list[int], rules: QualityRules =
         _with_features(keyed(docs), len(log_ratios)),
         log_ratio=_mean_log_ratio(log_ratios),
         words=f"regexp_extract_all(coalesce(text, ''), {WORD}, 0)",
-        word_hashes="transform(words, word -> xxhash64(word))",
         n_repeat_words=f"if({_may_repeat(width)}, {_repeated_words(width)}, 0L)",
     )
     lines = f"filter(split(coalesce(text, ''), '\\n'), line -> line RLIKE {WORD})"
@@ -115,9 +114,15 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _may_repeat(width: int) -> str:
-    """Whether two windows of words hash alike. Most texts have no such pair and are spared the sorting."""
-    hashes = f"transform(sequence(1, size(words) - {width - 1}), start -> xxhash64(slice(word_hashes, start, {width})))"
-    return f"if(size(words) > {width}, size(array_distinct({hashes})) < size(words) - {width - 1}, false)"
+    """Whether two windows of words hash alike. Most texts have no such pair and are spared the sorting.
+
+    Each pass hashes two shorter windows into one of up to twice their width.
+    """
+    hashes, covered = "transform(words, word -> xxhash64(word))", 1
+    while step := min(covered, width - covered):
+        hashes = _let("hashes", hashes, f"transform(hashes, (hash, n) -> xxhash64(hash, get(hashes, n + {step})))")
+        covered += step
+    return f"size(array_distinct({hashes})) < size(words)"
 
 
 def _repeated_words(width: int) -> str:
