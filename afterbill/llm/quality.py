@@ -40,7 +40,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15,
     ``trusted`` lists them by ``doc_id``; repeated, null and unknown ids in it change nothing. Every n-gram
     of every row is counted, and one row per bucket is collected. Both multinomials are mixed with the uniform
     one in the same share, worth ``prior`` trusted n-grams per bucket. So ratios fade to 0 as trusted text
-    gets scarce, and without any they are all 0.
+    gets scarce, and without any they are all 0. One n-gram per bucket is left out of the corpus's counts:
+    that of the document being judged, which would otherwise count against every rare word.
     """
     marks = trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
     marked = lookup(keyed(docs).select("doc_id", "text"), broadcast_if_few(marks, trusted.count()), ["doc_id"])
@@ -54,7 +55,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15,
     trusted_share = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
     ratios = [0] * buckets
     for bucket, raw, target in counts:
-        ratios[bucket] = round(math.log((target + prior) / (raw * trusted_share + prior)) / _UNIT)
+        ratios[bucket] = round(math.log((target + prior) / ((raw - 1) * trusted_share + prior)) / _UNIT)
     return ratios
 
 
