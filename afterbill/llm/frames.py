@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from afterbill.storage.scratch import materialize
+from afterbill.storage.scratch import materialize, write_table
 
 # A SQL literal: the pattern of a word. In Spark's patterns, only ASCII characters are white space.
 WORD = r"r'\S+'"
@@ -50,13 +50,13 @@ def extended(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage and read them back. The shuffle files that led to them are released."""
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write rows to a new path, or else to scratch, and read them back. The shuffle files behind them are released."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return write_table(rows, path) if path else materialize(rows)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
