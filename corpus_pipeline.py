@@ -1,10 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py INPUT_DIR OUTPUT_DIR``.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables.
 All but the last return documents with the columns that they came with. Null and repeated ids, null texts,
 extra columns and empty input are treated as the operator that a stage calls describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from afterbill.llm.line_runs import remove_repeated_runs
 from afterbill.llm.packing import cut_pieces, pack_pieces
 from afterbill.llm.quality import fit_log_ratios, judge_quality
 from afterbill.llm.tokens import tokenizer_path
+from afterbill.session import build_session
+from afterbill.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,14 +58,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each one's result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``.
+
+    Each one's result is written as Parquet under its name, to a new ``output_dir`` or else to scratch, and read
+    back. What a stage stored on the way is removed as soon as it is done.
+    """
+    folder, docs = output_dir or scratch_folder(spark), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars``, where there is such a column, true to the text."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("sf_dir", metavar="INPUT_DIR", help="folder of documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="new folder that gets a table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.sf_dir, options.output_dir)
