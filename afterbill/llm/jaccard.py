@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.llm.frames import DOC_KEY, broadcast_if_few, keyed, restore, shuffle_partitions, store
+from afterbill.llm.frames import DOC_KEY, keyed, restore, shuffle_partitions, store
 from afterbill.llm.incidence import LAST_COLUMN, Block, least_reachable, overlaps, shingle_block
 from afterbill.llm.words import chunks
 from afterbill.operators.components import connected_components
@@ -53,8 +53,7 @@ def jaccard_classes(
     - ``n_links``: the number of other rows that it links to. Repeated rows link to each other.
     """
     rows = keyed(docs)
-    classes = broadcast_if_few(_classes(rows, shingle_words, threshold, block_rows).drop("component"))
-    joined = lookup(rows, classes, DOC_KEY, match_nulls=True)
+    joined = lookup(rows, _classes(rows, shingle_words, threshold, block_rows), DOC_KEY, match_nulls=True)
     return restore(joined, docs, ["n_shingles", "component_id", "n_links"])
 
 
@@ -72,7 +71,7 @@ def drop_near_duplicates(
         *DOC_KEY, "repeats", "doc_id <=> first.doc_id AND text_hash = first.text_hash AS stays"
     )
     fates = store(fates.where("NOT stays OR repeats > 1"))
-    marked = lookup(rows, broadcast_if_few(fates), DOC_KEY, match_nulls=True)
+    marked = lookup(rows, fates, DOC_KEY, match_nulls=True)
     kept = marked.where("stays IS NULL").unionByName(marked.where("stays").dropDuplicates(DOC_KEY))
     return restore(kept, docs, [])
 
@@ -86,7 +85,7 @@ def _classes(rows: DataFrame, shingle_words: int, threshold: float, block_rows:
     texts = rows.select(*DOC_KEY, "text")
 
     loners = store(_loners(_incidence(texts, shingle_words, last_lead), similarity))
-    others = lookup(texts, broadcast_if_few(loners.select(DOC_KEY)), DOC_KEY, "left_anti", match_nulls=True)
+    others = lookup(texts, loners, DOC_KEY, "left_anti", match_nulls=True)
     members = store(_incidence(others, shingle_words, LAST_COLUMN))
     sets = store(_distinct_sets(members))
 
@@ -155,36 +154,39 @@ def _prefixes(sets: DataFrame, similarity: Fraction, last_lead: int) -> DataFram
     )
 
 
-def _blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:
-    """The ``block`` of each node whose prefix meets another.
+def _homes(prefixes: DataFrame, block_rows: int) -> DataFrame:
+    """The ``home`` of each node whose prefix meets another, and its ``slot`` among that home's ``slots``.
 
-    Rows gather at the most crowded column of their prefix, which brings near copies together. A
-    gathering of more than ``block_rows`` is dealt evenly over as many blocks as it needs.
+    A row is at home at the most crowded column of its prefix, which brings near copies together. A home's
+    rows are dealt evenly over as many slots as ``block_rows`` calls for, and each slot is a block.
     """
     crowds = prefixes.groupBy("gram").agg(*named(crowd="count(1)")).where("crowd > 1")
     choice = named(home="max(struct(crowd, gram)).gram", weight=f"greatest(max(n_shingles), {_COLUMNS_PER_ROW})")
     homes = store(lookup(prefixes, crowds, ["gram"], "inner").groupBy("node").agg(*choice))
-    needs = homes.groupBy("home").agg(*named(blocks=f"ceil(sum(weight) / {block_rows * _COLUMNS_PER_ROW})"))
-    return lookup(homes, needs, ["home"]).selectExpr("node", "xxhash64(home, pmod(xxhash64(node), blocks)) AS block")
+    needs = homes.groupBy("home").agg(*named(slots=f"ceil(sum(weight) / {block_rows * _COLUMNS_PER_ROW})"))
+    return lookup(homes, needs, ["home"]).selectExpr("node", "home", "slots", "pmod(xxhash64(node), slots) AS slot")
 
 
 def _block_pairs(prefixes: DataFrame, similarity: Fraction, block_rows: int) -> DataFrame:
-    """Each node with every ``pair`` of its own and a second block in whose product it can have a link.
+    """Each node with every ``pair`` of its own ``block`` and a second one in whose product it can have a link.
 
     Sets of sizes ``m`` and ``n`` need an overlap of ``(m + n) * t / (1 + t)``, and they cannot share more
     than either has left from their first common column on.
     """
-    placed = store(lookup(prefixes, _blocks(prefixes, block_rows), ["node"], "inner"))
-    offers = placed.groupBy("gram", F.col("block").alias("other")).agg(
+    placed = store(lookup(prefixes, _homes(prefixes, block_rows), ["node"], "inner"))
+    offers = placed.groupBy("gram", *named(other_home="home", other_slots="slots")).agg(
         *named(holders="count(1)", least_size="min(n_shingles)", most_rest="max(rest)")
     )
     part, whole = similarity.as_integer_ratio()
     return (
         lookup(placed, offers, ["gram"], "inner")
-        .where("block != other OR holders > 1")
+        .where("home != other_home OR holders > 1")
         .where(f"least(rest, most_rest) * {whole + part} >= (n_shingles + least_size) * {part}")
-        .selectExpr("node", "block", "struct(least(block, other) AS low, greatest(block, other) AS high) AS pair")
+        .selectExpr("node", "xxhash64(home, slot) AS block", "other_home", "other_slots")
         .distinct()
+        .selectExpr("*", "explode(sequence(0, other_slots - 1)) AS other_slot")
+        .withColumn("other", F.xxhash64("other_home", "other_slot"))
+        .selectExpr("node", "block", "struct(least(block, other) AS low, greatest(block, other) AS high) AS pair")
     )
 
 
