@@ -15,6 +15,7 @@ from afterbill.functions.payloads import with_payload_ids
 from afterbill.functions.text import term_key
 from afterbill.functions.times import utc_midnight
 from afterbill.operators.joins import mark_matches
+from afterbill.operators.pruning import screen
 from afterbill.plans.audit.overrides import late_overrides
 from afterbill.plans.models.training import SCORE_DIGITS, Quality, publish_model
 from afterbill.sources.tables import Source, Tables, open_tables
@@ -36,7 +37,8 @@ _PRIOR_ROWS = 4
 
 def line_features(tables: Tables) -> DataFrame:
     """``line_id``, ``key``, ``created_at`` and the ``FEATURES`` of every term line. Overrides play no part."""
-    decisions = with_payload_ids(tables["payment_decisions"]).selectExpr(
+    current = tables["student_term_line_items"].select("current_payment_decision_id")
+    decisions = with_payload_ids(screen(tables["payment_decisions"], "id", current)).selectExpr(
         "id AS current_payment_decision_id", "payment_reason", "employer_uuid"
     )
     history = (
