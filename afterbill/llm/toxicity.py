@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
@@ -44,9 +44,8 @@ def fit_toxicity_model(
     sample = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     sample = store(sample.groupBy("doc_id", "label").agg(*named(text="max(text)")))
 
-    so_far = "sum(size) OVER (PARTITION BY label ORDER BY xxhash64(doc_id), doc_id)"
-    sizes = sample.selectExpr("doc_id", "label", "octet_length(text) AS size").where(f"size <= {max_bytes_per_class}")
-    fitting = sizes.selectExpr("doc_id", f"{so_far} AS so_far").where(f"so_far <= {max_bytes_per_class}")
+    sizes = sample.selectExpr("xxhash64(doc_id) AS draw", "doc_id", "label", "octet_length(text) AS size").collect()
+    fitting = docs.sparkSession.createDataFrame(_first_that_fit(sorted(sizes), max_bytes_per_class))
     examples = sample.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     found = examples["label"].to_numpy()
     model = fit_subword_model(examples["text"].combine_chunks(), found, training)
@@ -64,6 +63,16 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     return restore(scored.selectExpr("*", "int(score >= 0.5) AS predicted"), docs, ["score", "predicted"])
 
 
+def _first_that_fit(sample: list[Row], max_bytes: int) -> pa.Table:
+    """The ids of the texts that are taken, in turn, while their class has room for them."""
+    room, taken = [max_bytes, max_bytes], []
+    for text in sample:
+        if text.size <= room[text.label]:
+            room[text.label] -= text.size
+            taken.append(text.doc_id)
+    return pa.table({"doc_id": pa.array(taken, pa.int64())})
+
+
 def _score(model: SubwordModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         yield chunk.append_column("score", pa.array(model.chances(Bags(chunk["text"], model.buckets))))
