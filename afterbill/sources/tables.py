@@ -1,12 +1,13 @@
 """Access to the source tables, as batches or as streams."""
 
 from collections.abc import Callable, Hashable, Iterable
-from functools import partial
+from functools import lru_cache, partial
 from os import PathLike
 from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from afterbill.session import allow_skew_splits, side_by_side
 from afterbill.sources.schemas import SCHEMAS, SchemaError, schema_faults
@@ -20,6 +21,16 @@ def _declared(name: str, table: DataFrame) -> DataFrame:
     return table if table.columns == columns else table.select(columns)
 
 
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_schema_of(spark, path, Folder(spark, path).modified())).parquet(path)
+
+
+@lru_cache(maxsize=256)
+def _schema_of(spark: SparkSession, path: str, modified: int | None) -> StructType:
+    """Finding a schema takes a Spark job, so it is remembered for as long as the table is not ``modified``."""
+    return spark.read.parquet(path).schema
+
+
 class Tables:
     """The source tables by name.
 
@@ -110,7 +121,7 @@ class Tables:
         if name not in self._stored and self._database:
             self._stored[name] = self.spark.table(f"{self._database}.{name}")
         elif name not in self._stored:
-            self._stored[name] = self.spark.read.parquet(self._path(f"{name}.parquet"))
+            self._stored[name] = _read_files(self.spark, self._path(f"{name}.parquet"))
         return self._stored[name]
 
     def _faults(self, name: str) -> list[str]:

@@ -23,6 +23,10 @@ class Folder:
         """Whether there is a folder, rather than a file or nothing, at the path."""
         return self._system.isDirectory(self._path)
 
+    def modified(self) -> int | None:
+        """When whatever is at the path last changed, if anything is there."""
+        return self._system.getFileStatus(self._path).getModificationTime() if self._system.exists(self._path) else None
+
     def has(self, name: str) -> bool:
         """Whether the folder holds something of this name."""
         return self._system.exists(self._path_class(self._path, name))

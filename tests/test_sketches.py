@@ -99,9 +99,8 @@ def test_hot_lines_are_listed_and_quiet_ones_are_not(spark, source):
 
 def test_hot_lines_are_found_among_far_more_lines_than_the_sketch_holds(spark, tmp_path):
     line = "CASE WHEN id % 100 < 20 THEN -(id % 100) WHEN id % 1000 IN (20, 21, 22, 23) THEN -99 ELSE id END"
-    states = spark.range(300_000).selectExpr(
-        "id", f"{line} AS student_term_line_item_id", "timestamp_seconds(0) AS synced_at"
-    )
+    others = ["'Created' AS name", "timestamp_seconds(0) AS set_on", "timestamp_seconds(0) AS synced_at"]
+    states = spark.range(300_000).selectExpr("id", f"{line} AS student_term_line_item_id", *others)
     states.write.parquet(str(tmp_path / "line_item_states.parquet"))
     found = approx_hot_lines(spark, tmp_path).collect()
     assert len(found) == 20

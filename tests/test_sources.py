@@ -1,5 +1,7 @@
 """Reading and checking the source tables and the allow-list."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,15 @@ def test_a_plain_call_names_a_missing_column_rather_than_reading_it_as_null(spar
         active_control_flags(spark, tmp_path)
 
 
+def test_a_table_that_is_replaced_is_checked_again(spark, tmp_path):
+    file = tmp_path / "staff_users.parquet"
+    pq.write_table(pa.table({"id": [1], "last_name": ["Doe"]}), file)
+    assert Tables(spark, str(tmp_path))["staff_users"].count() == 1
+    pq.write_table(pa.table({"id": [1]}), file)
+    with pytest.raises(SchemaError, match="last_name is missing"):
+        Tables(spark, str(tmp_path))["staff_users"]
+
+
 def test_a_session_from_elsewhere_splits_hot_joins_unless_told_otherwise(spark, settings):
     setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     settings({setting: "false"})
