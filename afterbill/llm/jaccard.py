@@ -12,9 +12,11 @@ columns, its *slack* at threshold ``t``. That bound decides which parts of the p
 4. Rows are dealt into blocks of bounded size. Two blocks are multiplied only if their prefixes meet, and
    only in the rows whose sizes allow a link.
 5. A product yields a count and a spanning forest of its links, never the pairs themselves.
+
+Where links need not be counted, products within a large class are skipped once it is known to be connected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -31,7 +33,7 @@ from afterbill.llm.frames import DOC_KEY, keyed, restore, shuffle_partitions, st
 from afterbill.llm.incidence import LAST_COLUMN, Block, least_reachable, overlaps, shingle_block
 from afterbill.llm.words import chunks
 from afterbill.operators.components import connected_components
-from afterbill.operators.joins import lookup
+from afterbill.operators.joins import lookup, mark_matches
 
 # The leading columns hold this many times the slack of a row, on average.
 _LEAD_PER_SLACK = Fraction(5, 2)
@@ -40,7 +42,7 @@ _COLUMNS_PER_ROW = 512
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 1024, count_links: bool = True
 ) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -50,11 +52,13 @@ def jaccard_classes(
 
     - ``n_shingles``: the size of its set.
     - ``component_id``: the least id that it reaches by links, its own included; null if all are null.
-    - ``n_links``: the number of other rows that it links to. Repeated rows link to each other.
+    - ``n_links``: the number of other rows that it links to. Repeated rows link to each other. It is left out
+      unless ``count_links``, because counting takes quadratic work in a crowd of near copies that all differ.
     """
     rows = keyed(docs)
-    joined = lookup(rows, _classes(rows, shingle_words, threshold, block_rows), DOC_KEY, match_nulls=True)
-    return restore(joined, docs, ["n_shingles", "component_id", "n_links"])
+    classes = _classes(rows, shingle_words, threshold, block_rows, count_links)
+    results = ["n_shingles", "component_id", *(["n_links"] if count_links else [])]
+    return restore(lookup(rows, classes, DOC_KEY, match_nulls=True), docs, results)
 
 
 def drop_near_duplicates(
@@ -65,7 +69,7 @@ def drop_near_duplicates(
     Ties go by a hash of the text, and among repeated rows any one stays. Rows without words all stay.
     """
     rows = keyed(docs)
-    linked = _classes(rows, shingle_words, threshold, block_rows).where("n_links > 0")
+    linked = _classes(rows, shingle_words, threshold, block_rows, count_links=False).where("n_links > 0")
     firsts = linked.groupBy("component").agg(*named(first="min(struct(isnull(doc_id), doc_id, text_hash))"))
     fates = lookup(linked, firsts, ["component"], "inner").selectExpr(
         *DOC_KEY, "repeats", "doc_id <=> first.doc_id AND text_hash = first.text_hash AS stays"
@@ -76,8 +80,11 @@ def drop_near_duplicates(
     return restore(kept, docs, [])
 
 
-def _classes(rows: DataFrame, shingle_words: int, threshold: float, block_rows: int) -> DataFrame:
-    """The results per distinct document, with the ``repeats`` of a linked one and a label for its ``component``."""
+def _classes(rows: DataFrame, shingle_words: int, threshold: float, block_rows: int, count_links: bool) -> DataFrame:
+    """The results per distinct document, with the ``repeats`` of a linked one and a label for its ``component``.
+
+    Unless ``count_links``, its ``n_links`` only says whether there are any.
+    """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     similarity = Fraction(threshold).limit_denominator(10**6)
@@ -90,13 +97,9 @@ def _classes(rows: DataFrame, shingle_words: int, threshold: float, block_rows:
     sets = store(_distinct_sets(members))
 
     prefixes = store(_prefixes(sets, similarity, last_lead))
-    factors = lookup(_block_pairs(prefixes, similarity, block_rows), sets, ["node"], "inner")
-    links = store(
-        factors.select("pair", "block", "node", "copies", "grams")
-        .repartition(shuffle_partitions(rows.sparkSession), "pair")
-        .groupBy("pair")
-        .applyInArrow(lambda pair: _multiply(pair, similarity), "node long, root long, links long")
-    )
+    products = partial(_products, sets, prefixes, similarity)
+    blocks = store(_slotted(store(_homes(prefixes)), block_rows))
+    links = products(blocks) if count_links else _connecting_links(products, blocks, block_rows)
     alone = loners.selectExpr("*", "doc_id AS component_id", "0L AS n_links")
     return store(_label_members(members, sets, links).unionByName(alone, allowMissingColumns=True))
 
@@ -154,37 +157,66 @@ def _prefixes(sets: DataFrame, similarity: Fraction, last_lead: int) -> DataFram
     )
 
 
-def _homes(prefixes: DataFrame, block_rows: int) -> DataFrame:
-    """The ``home`` of each node whose prefix meets another, and its ``slot`` among that home's ``slots``.
-
-    A row is at home at the most crowded column of its prefix, which brings near copies together. A home's
-    rows are dealt evenly over as many slots as ``block_rows`` calls for, and each slot is a block.
-    """
+def _homes(prefixes: DataFrame) -> DataFrame:
+    """The ``home`` of each node whose prefix meets another: its most crowded column, where near copies gather."""
     crowds = prefixes.groupBy("gram").agg(*named(crowd="count(1)")).where("crowd > 1")
     choice = named(home="max(struct(crowd, gram)).gram", weight=f"greatest(max(n_shingles), {_COLUMNS_PER_ROW})")
-    homes = store(lookup(prefixes, crowds, ["gram"], "inner").groupBy("node").agg(*choice))
+    return lookup(prefixes, crowds, ["gram"], "inner").groupBy("node").agg(*choice)
+
+
+def _slotted(homes: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the nodes of each home evenly over as many ``slots`` as it needs. Each ``slot`` is a block."""
     needs = homes.groupBy("home").agg(*named(slots=f"ceil(sum(weight) / {block_rows * _COLUMNS_PER_ROW})"))
-    return lookup(homes, needs, ["home"]).selectExpr("node", "home", "slots", "pmod(xxhash64(node), slots) AS slot")
+    return lookup(homes, needs, ["home"]).selectExpr("*", "pmod(xxhash64(home, slots, node), slots) AS slot")
+
 
+def _connecting_links(products: Callable[..., DataFrame], blocks: DataFrame, block_rows: int) -> DataFrame:
+    """Enough of the links to connect every class.
 
-def _block_pairs(prefixes: DataFrame, similarity: Fraction, block_rows: int) -> DataFrame:
+    The products with the first slot of each home take linear work, and connect nearly all of a crowd. Each
+    large class that they find then moves to a home of its own, with a negative number, and the other
+    products are worked out everywhere but within those homes.
+    """
+    links, others = products(blocks, first_slots_only=True), blocks.where("slot > 0")
+    if others.isEmpty():
+        return links
+    others = store(lookup(others, _components(links), ["node"]))
+    large = others.groupBy("component").count().where(f"count > {block_rows}").select("component")
+    moved = mark_matches(others, large, "moves").selectExpr("node", "if(moves, -1 - component, home) AS home", "weight")
+    return links.union(products(_slotted(moved, block_rows)))
+
+
+def _products(
+    sets: DataFrame, prefixes: DataFrame, similarity: Fraction, blocks: DataFrame, first_slots_only: bool = False
+) -> DataFrame:
+    """Send each node's row to the pairs of blocks that need it, and multiply those."""
+    pairs = _block_pairs(store(lookup(prefixes, blocks, ["node"], "inner")), similarity, first_slots_only)
+    return store(
+        lookup(pairs, sets.select("node", "copies", "grams"), ["node"], "inner")
+        .repartition(shuffle_partitions(sets.sparkSession), "pair")
+        .groupBy("pair")
+        .applyInArrow(lambda pair: _multiply(pair, similarity), "node long, root long, links long")
+    )
+
+
+def _block_pairs(placed: DataFrame, similarity: Fraction, first_slots_only: bool) -> DataFrame:
     """Each node with every ``pair`` of its own ``block`` and a second one in whose product it can have a link.
 
     Sets of sizes ``m`` and ``n`` need an overlap of ``(m + n) * t / (1 + t)``, and they cannot share more
     than either has left from their first common column on.
     """
-    placed = store(lookup(prefixes, _homes(prefixes, block_rows), ["node"], "inner"))
     offers = placed.groupBy("gram", *named(other_home="home", other_slots="slots")).agg(
         *named(holders="count(1)", least_size="min(n_shingles)", most_rest="max(rest)")
     )
     part, whole = similarity.as_integer_ratio()
+    last_slot = "if(slot = 0, other_slots - 1, 0)" if first_slots_only else "other_slots - 1"
     return (
         lookup(placed, offers, ["gram"], "inner")
-        .where("home != other_home OR holders > 1")
+        .where("home != other_home OR (holders > 1 AND home >= 0)")
         .where(f"least(rest, most_rest) * {whole + part} >= (n_shingles + least_size) * {part}")
-        .selectExpr("node", "xxhash64(home, slot) AS block", "other_home", "other_slots")
+        .select("node", "other_home", *named(block="xxhash64(home, slot)", last_slot=last_slot))
         .distinct()
-        .selectExpr("*", "explode(sequence(0, other_slots - 1)) AS other_slot")
+        .selectExpr("*", "explode(sequence(0, last_slot)) AS other_slot")
         .withColumn("other", F.xxhash64("other_home", "other_slot"))
         .selectExpr("node", "block", "struct(least(block, other) AS low, greatest(block, other) AS high) AS pair")
     )
@@ -207,11 +239,14 @@ def _multiply(rows: pa.Table, similarity: Fraction) -> pa.Table:
     return pa.table({"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0]})
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "root AS b"))
+
+
 def _label_members(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """Carry components and numbers of links from the distinct sets to their documents."""
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
     totals = links.groupBy("node").agg(*named(links="sum(links)"))
-    labelled = lookup(lookup(sets.drop("grams"), components, ["node"]), totals, ["node"]).selectExpr(
+    labelled = lookup(lookup(sets.drop("grams"), _components(links), ["node"]), totals, ["node"]).selectExpr(
         "digest", "first_id", "coalesce(component, node) AS component", "coalesce(links, 0) + copies - 1 AS n_links"
     )
     least = labelled.groupBy("component").agg(*named(component_id="min(first_id)"))

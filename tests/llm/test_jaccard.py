@@ -76,6 +76,28 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, rows, width, threshol
     assert_clashes_survive(found, replaced=["component_id"])
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (2, 0.7)])
+def test_classes_are_the_same_if_products_within_them_are_skipped(spark, rows, width, threshold):
+    found = collected(jaccard_classes(frame(spark, rows), width, threshold, block_rows=3, count_links=False))
+    reaches = [reached for _, reached, _ in by_all_pairs(rows, width, threshold)]
+    expected = [(*row, least_id(rows, reached)) for row, reached in zip(rows, reaches)]
+    assert bag(found, "doc_id", "text", "component_id") == Counter(expected)
+
+
+def test_dropping_a_crowd_of_near_copies_sends_each_row_to_only_a_few_products(spark, monkeypatch):
+    multiply, factors = jaccard._multiply, spark.sparkContext.accumulator(0)
+
+    def counting(pair, similarity):
+        factors.add(pair.num_rows)
+        return multiply(pair, similarity)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    form = prose(random.Random(2), 80)
+    docs = frame(spark, [(number, f"{form} number {number}") for number in range(3_000)])
+    assert [row.doc_id for row in drop_near_duplicates(docs, block_rows=30).collect()] == [0]
+    assert 3_000 <= factors.value < 3 * 3_000
+
+
 def test_exactly_one_row_of_each_class_stays(spark, rows):
     kept = collected(drop_near_duplicates(with_clashes(frame(spark, rows))))
     classes = {reached for _, reached, _ in by_all_pairs(rows, 5, 0.8)}
