@@ -16,9 +16,10 @@ from afterbill.llm.best_fit import Placement, best_fit_decreasing
 from afterbill.llm.frames import keyed, store
 from afterbill.llm.tokens import Encoder
 from afterbill.llm.words import binary_array, chunks, ranges
-from afterbill.operators.sequences import Sequences, position
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+# Pieces are ranked in about so many lanes of even size, however unevenly they spread over the lengths.
+_LANES = 1 << 16
 
 
 def cut_pieces(
@@ -32,7 +33,7 @@ def cut_pieces(
     id. Every row is cut on its own, also if it is repeated or has no id. Other columns are ignored.
     """
     cut = partial(_cut, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id, id_bytes)
-    return keyed(docs).select("doc_id", "text").mapInArrow(cut, _PIECE_COLUMNS)
+    return keyed(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text").mapInArrow(cut, _PIECE_COLUMNS)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -40,7 +41,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     The packing is that of the whole corpus in one go, not of each partition. Only the number of pieces of
     each length is collected, and the plan made from it is bounded by ``capacity`` too. A piece finds its
-    place in the plan by its rank among the pieces of its length, in which ties go by id and number.
+    place in the plan by its rank among the pieces of its length, which no partitioning or order changes.
     Sequences are numbered from 0 and filled from 0 without gaps. The column ``ids`` may be left out.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
@@ -55,16 +56,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .agg(*named(plan="collect_list(struct(first_piece, first_bin, per_bin, first_offset))"))
     )
 
-    order = ["doc_id", "piece", "ids_crc32"]
-    rows = pieces.select("length", *order, F.struct("*").alias("row"))
-    ranked = Sequences.of(rows, ["length"], order, at_most=sum(counts.values())).scan(rank=position()).rows()
     return (
-        ranked.join(F.broadcast(plans), "length")
-        .selectExpr("row", "rank", "array_max(filter(plan, it -> it.first_piece < rank)) AS place")
+        _ranked(pieces, counts, capacity)
+        .join(F.broadcast(plans), "length")
+        .selectExpr("row", "rank", "array_max(filter(plan, it -> it.first_piece <= rank)) AS place")
         .selectExpr(
             "row.*",
-            "place.first_bin + (rank - 1 - place.first_piece) div place.per_bin AS sequence_id",
-            "place.first_offset + (rank - 1 - place.first_piece) % place.per_bin * row.length AS offset",
+            "place.first_bin + (rank - place.first_piece) div place.per_bin AS sequence_id",
+            "place.first_offset + (rank - place.first_piece) % place.per_bin * row.length AS offset",
         )
     )
 
@@ -77,6 +76,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", *named(doc_ids="pieces.doc_id", lengths="pieces.length", ids=joined))
 
 
+def _ranked(pieces: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
+    """Each piece as a ``row``, with its ``length`` and its ``rank`` from 0 among the pieces of that length.
+
+    A length has lanes in proportion to its count, so at most ``_LANES + capacity`` rows are collected.
+    """
+    total = max(sum(counts.values()), 1)
+    lanes = ", ".join(str(counts.get(length, 0) * _LANES // total + 1) for length in range(capacity + 1))
+    lane = f"pmod(xxhash64(doc_id, piece, ids_crc32), array({lanes})[int(length)])"
+    rows = pieces.selectExpr("length", f"{lane} AS lane", "struct(*) AS row")
+    sizes = rows.groupBy("length", "lane").count().toArrow().sort_by("lane")
+    before = sizes.to_pandas().groupby("length")["count"].cumsum() - sizes["count"].to_numpy()
+    starts = pieces.sparkSession.createDataFrame(sizes.append_column("before", pa.array(before)))
+    within = "row_number() OVER (PARTITION BY length, lane ORDER BY row.doc_id, row.piece, row.ids_crc32)"
+    rows = rows.join(F.broadcast(starts), ["length", "lane"])
+    return rows.selectExpr("length", "row", f"before + {within} - 1 AS rank")
+
+
 def _cut(
     definition: str, capacity: int, end_id: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
