@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from afterbill.llm.automaton import SuffixAutomaton
 from afterbill.llm.files import create_file, open_file
-from afterbill.llm.frames import extended, keyed, restore
+from afterbill.llm.frames import extended, keyed, map_texts, restore
 from afterbill.llm.words import (
     LETTER_OR_DIGIT,
     binary_array,
@@ -61,7 +61,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         raise ValueError("a window needs a word, and the coverage must be above 0 and at most 1")
     rows = keyed(docs)
     schema = extended(rows, ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items()))
-    return restore(rows.mapInArrow(partial(_scan, _build_shards(benchmark, window, coverage)), schema), docs, _RESULTS)
+    return restore(map_texts(rows, partial(_scan, _build_shards(benchmark, window, coverage)), schema), docs, _RESULTS)
 
 
 def decontaminate(

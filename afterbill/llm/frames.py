@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ DOC_KEY = ["doc_id", "text_hash"]
 MAX_BROADCAST_ROWS = 1_000_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -50,6 +51,16 @@ def extended(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows, in batches of 4 MB unless the session has chosen a size.
+
+    A batch is held several times over outside the JVM's heap, which at Spark's default of 64 MB adds up.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return rows.mapInArrow(function, schema)
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to a new path, or else to scratch, and read them back. The shuffle files behind them are released."""
     settings = rows.sparkSession.conf

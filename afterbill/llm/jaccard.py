@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.llm.frames import DOC_KEY, keyed, restore, shuffle_partitions, store
+from afterbill.llm.frames import DOC_KEY, keyed, map_texts, restore, shuffle_partitions, store
 from afterbill.llm.incidence import LAST_COLUMN, Block, least_reachable, overlaps, shingle_block
 from afterbill.llm.words import chunks
 from afterbill.operators.components import connected_components
@@ -111,7 +111,7 @@ def _slack(similarity: Fraction) -> str:
 def _incidence(texts: DataFrame, shingle_words: int, last_column: int) -> DataFrame:
     """Each document's number of columns, and those up to ``last_column`` as ``grams``, with their ``digest``."""
     schema = "doc_id long, text_hash long, n_shingles long, grams array<long>, digest binary"
-    return texts.mapInArrow(partial(_incidence_batches, shingle_words, last_column), schema)
+    return map_texts(texts, partial(_incidence_batches, shingle_words, last_column), schema)
 
 
 def _incidence_batches(width: int, last_column: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

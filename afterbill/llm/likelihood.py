@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.llm.frames import extended, keyed, restore, shuffle_partitions, store
+from afterbill.llm.frames import extended, keyed, map_texts, restore, shuffle_partitions, store
 from afterbill.llm.lattice import Lattice, PieceTrie
 from afterbill.llm.words import chunks, segment_sums, split_words
 from afterbill.operators.joins import lookup
@@ -52,7 +52,7 @@ def fit_language_model(
     Every row counts, repeated or not, and a null text is just an end.
     """
     texts = keyed(docs).select("text")
-    counted = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(*named(count="sum(count)"))
+    counted = map_texts(texts, _count_words, "word binary, count long").groupBy("word").agg(*named(count="sum(count)"))
     word_counts = store(counted)
     n_words, n_distinct = word_counts.selectExpr("coalesce(sum(count), 0)", "count(1)").first()
     n_documents = texts.count()
@@ -93,7 +93,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     rows = keyed(docs)
     sums = "n_words long, n_common long, common_gain double, word_score double, rare array<binary>"
-    summed = rows.mapInArrow(partial(_sum_words, add_scores, common), extended(rows.drop("text"), sums))
+    summed = map_texts(rows, partial(_sum_words, add_scores, common), extended(rows.drop("text"), sums))
     summed = store(summed.withColumn("row", F.monotonically_increasing_id()))
     known = lookup(summed.selectExpr("row", "explode(rare) AS word"), model.word_counts, ["word"], "inner")
     rare = known.groupBy("row").agg(*named(n_rare="count(1)", rare_gain="sum(log10(2 * count + 1))"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.llm.best_fit import Placement, best_fit_decreasing
-from afterbill.llm.frames import keyed, store
+from afterbill.llm.frames import keyed, map_texts, store
 from afterbill.llm.tokens import Encoder
 from afterbill.llm.words import binary_array, chunks, ranges
 
@@ -33,7 +33,7 @@ def cut_pieces(
     id. Every row is cut on its own, also if it is repeated or has no id. Other columns are ignored.
     """
     cut = partial(_cut, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id, id_bytes)
-    return keyed(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text").mapInArrow(cut, _PIECE_COLUMNS)
+    return map_texts(keyed(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text"), cut, _PIECE_COLUMNS)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from afterbill.llm import pfor
 from afterbill.llm.files import create_file, open_file
-from afterbill.llm.frames import keyed, shuffle_partitions, store
+from afterbill.llm.frames import keyed, map_texts, shuffle_partitions, store
 from afterbill.llm.tokens import Encoder
 from afterbill.llm.words import binary_array, chunks, offsets_of
 from afterbill.operators.sequences import Sequences, running_sum
@@ -58,7 +58,7 @@ def write_token_files(
         .sortWithinPartitions(*order)
     )
     write = partial(_write_file, target.uri(), Path(tokenizer_file).read_text(encoding="utf-8"), end_id, percentile)
-    pages = store(ordered.mapInArrow(write, _PAGE_COLUMNS))
+    pages = store(map_texts(ordered, write, _PAGE_COLUMNS))
     summed = Sequences.of(pages, [], ["file", "offset"]).scan(stop=running_sum("n_tokens")).rows()
     summed.selectExpr(*pages.columns, "stop - n_tokens AS start").write.parquet(f"{folder}/index")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.llm.frames import extended, keyed, restore, store
+from afterbill.llm.frames import extended, keyed, map_texts, restore, store
 from afterbill.llm.subword_bags import Bags, SubwordModel, Training, fit_subword_model
 from afterbill.llm.words import chunks
 
@@ -59,7 +59,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     Only the text matters. One without words, or null, is scored by the biases alone.
     """
     rows = keyed(docs)
-    scored = rows.mapInArrow(partial(_score, model), extended(rows, "score double"))
+    scored = map_texts(rows, partial(_score, model), extended(rows, "score double"))
     return restore(scored.selectExpr("*", "int(score >= 0.5) AS predicted"), docs, ["score", "predicted"])
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from afterbill.functions.expressions import named
 from afterbill.llm.files import create_file, open_file
-from afterbill.llm.frames import broadcast_if_few, shuffle_partitions, store
+from afterbill.llm.frames import broadcast_if_few, map_texts, shuffle_partitions, store
 from afterbill.llm.warc_records import ArchiveRange, format_record
 from afterbill.llm.words import chunks
 from afterbill.operators.joins import lookup
@@ -91,7 +91,7 @@ def write_warc(
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = responses.unionByName(revisits, allowMissingColumns=True)
-    records.mapInArrow(partial(_write_file, target.uri(), date, gzip_level), "file string").count()
+    map_texts(records, partial(_write_file, target.uri(), date, gzip_level), "file string").count()
     target.create_text("_SUCCESS", "")
 
 
