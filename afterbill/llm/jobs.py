@@ -23,12 +23,22 @@ from afterbill.llm.warc import payload_digest, read_warc, write_warc
 from afterbill.operators.joins import lookup
 from afterbill.storage.scratch import scratch_folder
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table of a corpus folder."""
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The table ``documents``. A lone small file is spread over the cores, as only one task can read a row group."""
+    docs = read_table(spark, source, "documents")
+    file = docs.select("_metadata.file_size").first() if len(docs.inputFiles()) == 1 else None
+    is_small = file is not None and file.file_size <= _ROW_GROUP_BYTES
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if is_small else docs
+
+
 def trusted_documents(spark: SparkSession, source: str) -> DataFrame:
     """The ids of the documents whose quality has been vouched for."""
     return read_table(spark, source, "labels").where("quality = 1").select("doc_id")
@@ -124,7 +134,7 @@ JOBS = {
 
 
 def _texts(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "documents").select("doc_id", "text")
+    return read_documents(spark, source).select("doc_id", "text")
 
 
 def _in_fold(fold: int) -> Column:
