@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py INPUT_DIR OUTPUT_DIR``.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables.
-All but the last return documents with the columns that they came with. Null and repeated ids, null texts,
-extra columns and empty input are treated as the operator that a stage calls describes.
+All but the last return documents with the columns that they came with, whatever their names and nulls. Texts
+of any length are processed whole, a null text counts as empty, and no documents give no rows.
 """
 
 import argparse
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from afterbill.llm.decontamination import decontaminate
 from afterbill.llm.frames import WORD, keyed, restore, store
 from afterbill.llm.jaccard import drop_near_duplicates
-from afterbill.llm.jobs import read_table, trusted_documents
+from afterbill.llm.jobs import read_documents, read_table, trusted_documents
 from afterbill.llm.line_runs import remove_repeated_runs
 from afterbill.llm.packing import cut_pieces, pack_pieces
 from afterbill.llm.quality import fit_log_ratios, judge_quality
@@ -23,29 +23,45 @@ from afterbill.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repeat themselves or are unlike the trusted ones."""
+    """Drop the documents that are too short, repeat themselves or are unlike the trusted ones.
+
+    Empty texts are too short. Only the text decides, so repeated rows stay or go together.
+    """
     judged = judge_quality(keyed(docs), fit_log_ratios(docs, trusted_documents(spark, sf_dir)))
     return restore(judged.where("kept"), docs, [])
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of runs of lines, and drop the documents that this leaves without a word."""
+    """Cut later copies of runs of lines, and drop the documents that this leaves without a word.
+
+    The copy under the least id stays, a null id last. Repeated rows do not cut each other, and texts that
+    were empty before stay.
+    """
     shortened = remove_repeated_runs(keyed(docs))
-    return _recounted(restore(shortened.where(f"n_lines_removed = 0 OR text RLIKE {WORD}"), docs, []))
+    return _restore_recounted(shortened.where(f"n_lines_removed = 0 OR text RLIKE {WORD}"), docs)
 
 
 def keep_one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    That is the one with the least id, a null id last. Of repeated rows one stays, and empty texts all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of the benchmark, and drop the documents that mostly consist of them."""
-    return _recounted(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
+    """Cut passages of the benchmark, and drop the documents that mostly consist of them.
+
+    Every row is treated on its own, whatever its id, and empty texts stay.
+    """
+    return _restore_recounted(decontaminate(keyed(docs), read_table(spark, sf_dir, "benchmark")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2048 tokens, and its ids in 16 bits each."""
+    """Give each piece of each document its place in a sequence of 2048 tokens, and its ids in 16 bits each.
+
+    Every row is packed, whatever its id. An empty text is one piece with just the end id.
+    """
     return pack_pieces(cut_pieces(docs, tokenizer_path("word_bpe_49k.json"), id_bytes=2))
 
 
@@ -64,16 +80,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each one's result is written as Parquet under its name, to a new ``output_dir`` or else to scratch, and read
     back. What a stage stored on the way is removed as soon as it is done.
     """
-    folder, docs = output_dir or scratch_folder(spark), read_table(spark, sf_dir, "documents")
+    folder, docs = output_dir or scratch_folder(spark), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with scratch_scope():
             docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Keep ``n_chars``, where there is such a column, true to the text."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+def _restore_recounted(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Turn ``keyed`` rows back into documents. Where a text has changed, so does ``n_chars`` if there is one."""
+    if "n_chars" in docs.columns:
+        count = rows.columns[docs.columns.index("n_chars")]
+        rows = rows.withColumn(count, F.expr(f"if(xxhash64(text) = text_hash, {count}, length(text))"))
+    return restore(rows, docs, [])
 
 
 if __name__ == "__main__":
