@@ -65,6 +65,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     one stated) and ``text``. A null text is empty and a null ``seq`` comes last. A null conversation or message
     id is an id like any other. Events of other kinds and other columns are ignored, and a repeated event
     counts once. At equal ``seq``, deltas follow the other kinds, and further ties go by the values.
+    Texts are never shortened, and a conversation without a final message, like an empty log, gives no rows.
     """
     log = events.where("kind IN ('message', 'edit', 'delta', 'regenerate', 'delete')").selectExpr(
         *_MESSAGE, f"coalesce(bigint(seq), {_LAST}) AS seq", "kind", "role", "coalesce(text, '') AS text"
@@ -116,7 +117,7 @@ def render_conversations(
     ``loss_spans`` gives the ``start`` (from 0) and ``length`` in code points of each text of ``trained_role``.
 
     Every row is a turn, also a repeated one. A null role or text is empty, a null turn comes last, ties go
-    by a hash of the content, and null ids form one conversation. Other columns are ignored.
+    by a hash of the content, and null ids form one conversation. Other columns are ignored, and no rows give none.
     """
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turns = messages.select(

@@ -56,6 +56,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
       nothing is hit.
 
     A null text has no words, and an item without words matches nothing. Items may repeat or share an id.
+    Every row of ``docs`` is searched on its own, also if it is repeated or has no id.
+    Long texts are read whole, other columns pass through unless named like a result, and no rows give none.
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("a window needs a word, and the coverage must be above 0 and at most 1")

@@ -54,6 +54,8 @@ def jaccard_classes(
     - ``component_id``: the least id that it reaches by links, its own included; null if all are null.
     - ``n_links``: the number of other rows that it links to. Repeated rows link to each other. It is left out
       unless ``count_links``, because counting takes quadratic work in a crowd of near copies that all differ.
+
+    Long texts are read whole, other columns pass through unless named like a result, and no rows give none.
     """
     rows = keyed(docs)
     classes = _classes(rows, shingle_words, threshold, block_rows, count_links)
@@ -67,6 +69,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each class of ``jaccard_classes``: that with the least id, a null id last.
 
     Ties go by a hash of the text, and among repeated rows any one stays. Rows without words all stay.
+    All columns pass through, and no rows give none.
     """
     rows = keyed(docs)
     linked = _classes(rows, shingle_words, threshold, block_rows, count_links=False).where("n_links > 0")

@@ -84,6 +84,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``score``: its log10 probability under the subword model.
 
     Common words are looked up inside the tasks. Only the others are joined to their counts by a shuffle.
+
+    Every row is scored on its own, also if it is repeated or has no id.
+    Long texts are read whole, other columns pass through unless named like a result, and no rows give none.
     """
     common = model.word_counts.where(
         f"count >= {-(-model.n_tokens // MAX_COMMON_WORDS)} AND length(word) <= {_MAX_COMMON_WORD_BYTES}"

@@ -32,6 +32,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     text), and in it the one that starts first. Rows that agree in id and text are one document here and
     do not delete from each other. Returns ``docs`` with the shortened ``text``, which stays null where it
     was and may become empty, and with ``n_lines_removed``.
+
+    Long texts are read whole, other columns pass through unless named like a result, and no rows give none.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run needs at least one line and one word")

@@ -42,7 +42,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     The packing is that of the whole corpus in one go, not of each partition. Only the number of pieces of
     each length is collected, and the plan made from it is bounded by ``capacity`` too. A piece finds its
     place in the plan by its rank among the pieces of its length, which no partitioning or order changes.
-    Sequences are numbered from 0 and filled from 0 without gaps. The column ``ids`` may be left out.
+    Sequences are numbered from 0 and filled from 0 without gaps. Repeated pieces get a place each, and no
+    pieces give no rows. ``ids`` may be left out, and other columns pass through unless named like a result.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
     fitting = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)")

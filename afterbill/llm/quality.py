@@ -70,7 +70,8 @@ def judge_quality(docs: DataFrame, log_ratios: list[int], rules: QualityRules =
     - ``log_ratio``: the mean over its n-grams, and 0 without any.
     - ``kept``: whether it passed those counts and its score is at least the limit.
 
-    A null or empty text counts 0 throughout, so it fails for too few words.
+    A null or empty text counts 0 throughout, so it fails for too few words. Ids and repeats play no part.
+    Long texts are read whole, other columns pass through unless named like a result, and no rows give none.
     """
     width = rules.repeat_window
     rows = once(

@@ -56,7 +56,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add ``score``, the probability that a text is toxic, and ``predicted``, which is 1 from 0.5 on.
 
-    Only the text matters. One without words, or null, is scored by the biases alone.
+    Only the text matters, not ids or repeats. One without words, or null, is scored by the biases alone.
+    Long texts are read whole, other columns pass through unless named like a result, and no rows give none.
     """
     rows = keyed(docs)
     scored = map_texts(rows, partial(_score, model), extended(rows, "score double"))
