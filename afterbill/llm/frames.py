@@ -1,7 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable, Iterable
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,6 +82,16 @@ def broadcast_if_few(table: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(table) if (table.count() if count is None else count) <= MAX_BROADCAST_ROWS else table
 
 
+def broadcast_with_code(spark: SparkSession, helper: object) -> Broadcast:
+    """Send an object of this package to each Python worker once, so that what it caches outlives a task."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(helper),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

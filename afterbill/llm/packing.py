@@ -4,16 +4,16 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
 from afterbill.llm.best_fit import Placement, best_fit_decreasing
-from afterbill.llm.frames import keyed, map_texts, store
+from afterbill.llm.frames import broadcast_with_code, keyed, map_texts, store
 from afterbill.llm.tokens import Encoder
 from afterbill.llm.words import binary_array, chunks, ranges
 
@@ -32,7 +32,7 @@ def cut_pieces(
     ``ids_crc32`` is their checksum as 32-bit integers. A null or empty text is one piece with just the end
     id. Every row is cut on its own, also if it is repeated or has no id. Other columns are ignored.
     """
-    cut = partial(_cut, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id, id_bytes)
+    cut = partial(_cut, broadcast_with_code(docs.sparkSession, Encoder(tokenizer_file, end_id)), capacity, id_bytes)
     return map_texts(keyed(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text"), cut, _PIECE_COLUMNS)
 
 
@@ -95,12 +95,10 @@ def _ranked(pieces: DataFrame, counts: dict[int, int], capacity: int) -> DataFra
 
 
 def _cut(
-    definition: str, capacity: int, end_id: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, capacity: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for chunk in chunks(batches, "text"):
-        encoder = encoder or Encoder(definition, end_id)
-        ids, offsets = encoder.encode(chunk["text"])
+        ids, offsets = encoder.value.encode(chunk["text"])
         if int(ids.max()) >> 8 * id_bytes:
             raise ValueError(f"the id {ids.max()} does not fit into {id_bytes} bytes")
         per_document = -(-np.diff(offsets) // capacity)

@@ -14,17 +14,16 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbill.llm import pfor
 from afterbill.llm.files import create_file, open_file
-from afterbill.llm.frames import keyed, map_texts, shuffle_partitions, store
+from afterbill.llm.frames import broadcast_with_code, keyed, map_texts, shuffle_partitions, store
 from afterbill.llm.tokens import Encoder
 from afterbill.llm.words import binary_array, chunks, offsets_of
 from afterbill.operators.sequences import Sequences, running_sum
@@ -57,7 +56,7 @@ def write_token_files(
         .repartitionByRange(files or shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
     )
-    write = partial(_write_file, target.uri(), Path(tokenizer_file).read_text(encoding="utf-8"), end_id, percentile)
+    write = partial(_write_file, target.uri(), broadcast_with_code(spark, Encoder(tokenizer_file, end_id)), percentile)
     pages = store(map_texts(ordered, write, _PAGE_COLUMNS))
     summed = Sequences.of(pages, [], ["file", "offset"]).scan(stop=running_sum("n_tokens")).rows()
     summed.selectExpr(*pages.columns, "stop - n_tokens AS start").write.parquet(f"{folder}/index")
@@ -85,16 +84,16 @@ def read_ids(path: str, offset: int, start: int = 0, stop: int | None = None) ->
 
 
 def _write_file(
-    folder: str, definition: str, end_id: int, percentile: int, batches: Iterator[pa.RecordBatch]
+    folder: str, encoder: Broadcast, percentile: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition as one file, a page per chunk. Every attempt writes the same bytes."""
     pending = chunks(batches, "text")
     if (first := next(pending, None)) is None:
         return
-    encoder, name = Encoder(definition, end_id), f"part-{TaskContext.get().partitionId():06d}.pfor"
+    name = f"part-{TaskContext.get().partitionId():06d}.pfor"
     with create_file(folder, name) as stream:
         for chunk in chain([first], pending):
-            ids, offsets = encoder.encode(chunk["text"])
+            ids, offsets = encoder.value.encode(chunk["text"])
             entries = np.zeros(chunk.num_rows, _ENTRY)
             entries["doc_id"] = chunk["doc_id"].fill_null(0)
             entries["no_id"] = chunk["doc_id"].is_null()

@@ -1,7 +1,7 @@
 """Encoding with a ready-made tokenizer, for use inside tasks."""
 
 import os
-from itertools import pairwise, repeat
+from itertools import islice, pairwise, repeat
 from operator import itemgetter
 from pathlib import Path
 
@@ -33,22 +33,21 @@ class Encoder:
     only once. A tokenizer whose ids those cuts would change on a probe is given whole texts instead.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer_file: str, end_id: int):
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._forget()
+        self._entries: dict[bytes, int] = {}
+        self._ids, self._offsets, self._key_bytes = np.zeros(0, "<u4"), np.zeros(1, np.int64), 0
         self._may_cut = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._may_cut = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between them. A null text has just the end id."""
-        if self._cached_bytes > _CACHE_BYTES:
-            self._forget()
+        while self._key_bytes + self._ids.nbytes + _BYTES_PER_ENTRY * len(self._entries) > _CACHE_BYTES:
+            self._halve_cache()
         data, offsets = utf8(texts)
         cuts = _fragment_starts(data, offsets) if self._may_cut else np.unique(offsets)
         fragments = binary_array(data, cuts).dictionary_encode()
@@ -60,11 +59,12 @@ class Encoder:
         ids = np.insert(self._ids[ranges(starts[in_order], lengths)], bounds[1:], self._end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids = np.zeros(0, "<u4")
-        self._offsets = np.zeros(1, np.int64)
-        self._cached_bytes = 0
+    def _halve_cache(self) -> None:
+        """Keep the fragments that came first, as the common ones do."""
+        kept = len(self._entries) // 2
+        self._entries = dict(islice(self._entries.items(), kept))
+        self._ids, self._offsets = self._ids[: self._offsets[kept]], self._offsets[: kept + 1]
+        self._key_bytes = sum(map(len, self._entries))
 
     def _entries_of(self, fragments: pa.Array) -> np.ndarray:
         """The place of each distinct fragment in the cache, to which new ones are added."""
@@ -78,7 +78,7 @@ class Encoder:
         ids, bounds = self._encode_each(data, offsets)
         self._offsets = np.concatenate([self._offsets, len(self._ids) + bounds[1:]])
         self._ids = np.concatenate([self._ids, ids])
-        self._cached_bytes += len(data) + ids.nbytes + _BYTES_PER_ENTRY * len(new)
+        self._key_bytes += len(data)
         return entries
 
     def _encode_each(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,6 @@
 """Batch-wise word splitting and encoding equal the plain way of doing it text by text."""
 
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -43,8 +42,7 @@ def assert_encodes_like(tokenizer: Tokenizer, encoder: Encoder, texts: list[str
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_fragments_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 20_000)
-    definition = Path(tokenizer_path(name)).read_text(encoding="utf-8")
-    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition, end_id=0)
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name), end_id=0)
 
     @THOROUGHLY
     @given(TEXTS)
@@ -54,7 +52,8 @@ def test_cached_fragments_give_the_ids_of_whole_texts(name, monkeypatch):
     check()
 
 
-def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
+def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     tokenizer.normalizer = normalizers.Prepend("_")
-    assert_encodes_like(tokenizer, Encoder(tokenizer.to_str(), end_id=0), ["one two, three", None, "one two, three"])
+    tokenizer.save(file := str(tmp_path / "marking.json"))
+    assert_encodes_like(tokenizer, Encoder(file, end_id=0), ["one two, three", None, "one two, three"])
