@@ -64,43 +64,35 @@ def fold_events(events: DataFrame) -> DataFrame:
     Returns the final messages as ``conv_id``, ``turn`` (from 0, by their first events), ``role`` (the last
     one stated) and ``text``. A null text is empty and a null ``seq`` comes last. A null conversation or message
     id is an id like any other. Events of other kinds and other columns are ignored, and a repeated event
-    counts once. At equal ``seq``, deltas follow the other kinds, and further ties go by the values.
+    counts once. At equal ``seq``, deltas follow the other kinds, and further ties go by kind and text.
     Texts are never shortened, and a conversation without a final message, like an empty log, gives no rows.
     """
     log = events.where("kind IN ('message', 'edit', 'delta', 'regenerate', 'delete')").selectExpr(
         *_MESSAGE, f"coalesce(bigint(seq), {_LAST}) AS seq", "kind", "role", "coalesce(text, '') AS text"
     )
+    setting = "struct(seq, kind, xxhash64(text) AS tie)"
     summary = named(
         opened="min(seq)",
         role="max(if(role IS NULL, NULL, struct(seq, role))).role",
         regenerated="max(if(kind = 'regenerate', seq, NULL))",
-        base="max(if(kind = 'delta', NULL, struct(seq, kind, text)))",
+        last_set=f"max(if(kind = 'delta', NULL, {setting}))",
     )
-    heads = store(log.withColumn("text", F.expr("if(kind = 'delta', '', text)")).groupBy(_MESSAGE).agg(*summary))
-
-    # Superseded deltas are dropped before any are gathered, so a list is never longer than its final message.
-    deltas = log.where("kind = 'delta' AND text != ''").select(*_MESSAGE, "seq", "text")
-    streamed = (
-        lookup(deltas, heads.selectExpr(*_MESSAGE, "base.seq AS since"), _MESSAGE, "inner", match_nulls=True)
-        .where("since IS NULL OR seq >= since")
-        .groupBy(_MESSAGE)
-        .agg(*named(tail="array_join(sort_array(collect_set(struct(seq, text))).text, '')"))
-    )
-    messages = lookup(heads, streamed, _MESSAGE, match_nulls=True).select(
-        *_MESSAGE,
-        "opened",
-        "role",
-        "regenerated",
-        *named(deleted="base.kind <=> 'delete'", text="concat_ws('', base.text, tail)"),
-    )
-    return (
-        Sequences.of(store(messages), ["conv_id"], ["opened", "message_id"])
+    turns = (
+        Sequences.of(store(log.groupBy(_MESSAGE).agg(*summary)), ["conv_id"], ["opened", "message_id"])
         .scan(latest_regeneration=running_max("regenerated"))
         .scan(abandoned_until=preceding("latest_regeneration"))
-        .where("NOT deleted AND (abandoned_until IS NULL OR opened >= abandoned_until)")
+        .where("NOT last_set.kind <=> 'delete' AND (abandoned_until IS NULL OR opened >= abandoned_until)")
         .scan(number=position())
         .rows()
-        .selectExpr("conv_id", "number - 1 AS turn", "role", "text")
+        .selectExpr(*_MESSAGE, "number - 1 AS turn", "role", "last_set")
+    )
+    # Superseded events are dropped before any are gathered, so a list grows only with its final message.
+    return (
+        lookup(log.drop("role"), turns, _MESSAGE, "inner", match_nulls=True)
+        .where(f"if(kind = 'delta', last_set IS NULL OR seq >= last_set.seq, {setting} = last_set)")
+        .selectExpr("conv_id", "turn", "role", "if(text = '', NULL, struct(seq, kind = 'delta', text)) AS piece")
+        .groupBy("conv_id", "turn", "role")
+        .agg(*named(text="array_join(sort_array(collect_set(piece)).text, '')"))
     )
 
 
