@@ -47,7 +47,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15,
     marked = lookup(keyed(docs).select("doc_id", "text"), broadcast_if_few(marks, trusted.count()), ["doc_id"])
     counts = (
         _with_features(marked, buckets)
-        .selectExpr("is_trusted", "explode(features) AS bucket")
+        # For a plain explode, the optimizer would work the features out a second time to filter on their size.
+        .selectExpr("is_trusted", "explode_outer(features) AS bucket")
+        .where("bucket IS NOT NULL")
         .groupBy("bucket")
         .agg(*named(raw="count(1)", target="count(is_trusted)"))
         .collect()
