@@ -113,6 +113,11 @@ class Sequences:
             rows = cold.selectExpr("*", "0 AS _slice", "false AS _hot").union(hot)
         return cls(rows, keys, list(order), most_cuts > 0)
 
+    @classmethod
+    def of_small_keys(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Arrange rows whose keys are each known to fit a task. They are neither counted nor sampled."""
+        return cls(rows, list(keys), list(order), False)
+
     def distinct(self, copies: str = "copies") -> Self:
         """Keep each row once, with the number of its ``copies``.
 
