@@ -1,19 +1,26 @@
 """Chat logs as training text: events are folded into final messages, which are rendered with a loss mask.
 
-All of it runs in the JVM. Ordered work goes through ``Sequences``, so a huge conversation is spread over tasks.
+All of it runs in the JVM. The log is partitioned by conversation once, and every later step reuses that shuffle.
+Huge conversations are set apart first and go through the same steps, spread over tasks by message and slice.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.llm.frames import store
+from afterbill.llm.frames import broadcast_if_few, store
 from afterbill.operators.joins import lookup
 from afterbill.operators.sequences import Sequences, position, preceding, running_max, running_sum
 
+# A conversation of more bytes than this is huge. Each of its rows counts as its text and ``_ROW_BYTES``.
+MAX_WHOLE_BYTES = 1 << 20
+_ROW_BYTES = 64
+
 _MESSAGE = ["conv_id", "message_id"]
 _LAST = 2**63 - 1
 
@@ -67,33 +74,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     counts once. At equal ``seq``, deltas follow the other kinds, and further ties go by kind and text.
     Texts are never shortened, and a conversation without a final message, like an empty log, gives no rows.
     """
-    log = events.where("kind IN ('message', 'edit', 'delta', 'regenerate', 'delete')").selectExpr(
-        *_MESSAGE, f"coalesce(bigint(seq), {_LAST}) AS seq", "kind", "role", "coalesce(text, '') AS text"
-    )
-    setting = "struct(seq, kind, xxhash64(text) AS tie)"
-    summary = named(
-        opened="min(seq)",
-        role="max(if(role IS NULL, NULL, struct(seq, role))).role",
-        regenerated="max(if(kind = 'regenerate', seq, NULL))",
-        last_set=f"max(if(kind = 'delta', NULL, {setting}))",
-    )
-    turns = (
-        Sequences.of(store(log.groupBy(_MESSAGE).agg(*summary)), ["conv_id"], ["opened", "message_id"])
-        .scan(latest_regeneration=running_max("regenerated"))
-        .scan(abandoned_until=preceding("latest_regeneration"))
-        .where("NOT last_set.kind <=> 'delete' AND (abandoned_until IS NULL OR opened >= abandoned_until)")
-        .scan(number=position())
-        .rows()
-        .selectExpr(*_MESSAGE, "number - 1 AS turn", "role", "last_set")
-    )
-    # Superseded events are dropped before any are gathered, so a list grows only with its final message.
-    return (
-        lookup(log.drop("role"), turns, _MESSAGE, "inner", match_nulls=True)
-        .where(f"if(kind = 'delta', last_set IS NULL OR seq >= last_set.seq, {setting} = last_set)")
-        .selectExpr("conv_id", "turn", "role", "if(text = '', NULL, struct(seq, kind = 'delta', text)) AS piece")
-        .groupBy("conv_id", "turn", "role")
-        .agg(*named(text="array_join(sort_array(collect_set(piece)).text, '')"))
-    )
+    return _by_conversation(_known_events(events), _fold)
 
 
 def render_conversations(
@@ -111,6 +92,89 @@ def render_conversations(
     Every row is a turn, also a repeated one. A null role or text is empty, a null turn comes last, ties go
     by a hash of the content, and null ids form one conversation. Other columns are ignored, and no rows give none.
     """
+    turns = messages.select("conv_id", "turn", "role", "text")
+    return _by_conversation(turns, partial(_render, template, trained_role, part_chars))
+
+
+def format_conversations(
+    events: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+    part_chars: int = 1 << 17,
+) -> DataFrame:
+    """``render_conversations`` of ``fold_events``, with one shuffle of the texts for both. Odd rows fare as there."""
+    render = partial(_render, template, trained_role, part_chars)
+    return _by_conversation(_known_events(events), lambda log, huge: render(_fold(log, huge), huge))
+
+
+def parse_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
+    """The ``role`` and ``text`` of each turn of a rendered text, as they were before rendering."""
+
+    def parse(turn: Column) -> Column:
+        halves = F.split(F.substr(turn, F.lit(len(template.role_start) + 1)), re.escape(template.role_end))
+        return F.struct(template.unescape(halves[0]).alias("role"), template.unescape(halves[1]).alias("text"))
+
+    return F.transform(F.array_remove(F.split(formatted, re.escape(template.turn_end)), ""), parse)
+
+
+def masked_texts(formatted: Column | str, loss_spans: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
+    """The unescaped text under each span of a loss mask."""
+    return F.transform(loss_spans, lambda span: template.unescape(F.substr(formatted, span.start + 1, span.length)))
+
+
+def _known_events(events: DataFrame) -> DataFrame:
+    return events.where("kind IN ('message', 'edit', 'delta', 'regenerate', 'delete')").selectExpr(
+        *_MESSAGE, f"coalesce(bigint(seq), {_LAST}) AS seq", "kind", "role", "coalesce(text, '') AS text"
+    )
+
+
+def _by_conversation(rows: DataFrame, step: Callable[..., DataFrame]) -> DataFrame:
+    """Apply a step to the conversations that fit a task, each in one partition, and then to the ``huge`` ones."""
+    sizes = rows.groupBy("conv_id").agg(*named(size=f"sum(coalesce(octet_length(text), 0L) + {_ROW_BYTES})"))
+    huge_ids = store(sizes.where(f"size > {MAX_WHOLE_BYTES}").select("conv_id"))
+    count = huge_ids.count()
+    matching = partial(lookup, rows, broadcast_if_few(huge_ids, count), ["conv_id"], match_nulls=True)
+    result = step(matching("left_anti").repartition("conv_id"), huge=False)
+    return result.unionByName(step(matching("left_semi"), huge=True)) if count else result
+
+
+def _in_order(rows: DataFrame, order: list[str], huge: bool) -> Sequences:
+    if not huge:
+        return Sequences.of_small_keys(rows, ["conv_id"], order)
+    # A number of its own for each row lets even a flood of copies be cut into slices.
+    numbered = store(rows.withColumn("copy", F.monotonically_increasing_id()))
+    return Sequences.of(numbered, ["conv_id"], [*order, "copy"])
+
+
+def _fold(log: DataFrame, huge: bool) -> DataFrame:
+    summary = named(
+        opened="min(seq)",
+        role="max(if(role IS NULL, NULL, struct(seq, role))).role",
+        regenerated="max(if(kind = 'regenerate', seq, NULL))",
+        last_set="max(if(kind = 'delta', NULL, struct(seq, kind, text)))",
+        deltas="sort_array(collect_set(if(kind = 'delta' AND text != '', struct(seq, text), NULL)))",
+    )
+    appended = "filter(deltas, delta -> last_set IS NULL OR delta.seq >= last_set.seq).text"
+    final = named(deleted="last_set.kind <=> 'delete'", text=f"concat_ws('', last_set.text, {appended})")
+    messages = (_blank_superseded(log) if huge else log).groupBy(_MESSAGE).agg(*summary)
+    return (
+        _in_order(messages.select(*_MESSAGE, "opened", "regenerated", "role", *final), ["opened", "message_id"], huge)
+        .scan(latest_regeneration=running_max("regenerated"))
+        .scan(abandoned_until=preceding("latest_regeneration"))
+        .where("NOT deleted AND (abandoned_until IS NULL OR opened >= abandoned_until)")
+        .scan(number=position())
+        .rows()
+        .selectExpr("conv_id", "number - 1 AS turn", "role", "text")
+    )
+
+
+def _blank_superseded(log: DataFrame) -> DataFrame:
+    """Empty the events that a later one replaces, so that a list of deltas grows only with its final message."""
+    resets = log.where("kind != 'delta'").groupBy(_MESSAGE).agg(*named(last_reset="max(seq)"))
+    return lookup(log, resets, _MESSAGE, match_nulls=True).withColumn("text", F.expr("if(seq < last_reset, '', text)"))
+
+
+def _render(template: ChatTemplate, trained_role: str, part_chars: int, messages: DataFrame, huge: bool) -> DataFrame:
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turns = messages.select(
         "conv_id",
@@ -120,7 +184,7 @@ def render_conversations(
         F.concat(text, F.lit(template.turn_end)).alias("body"),
     )
     placed = (
-        Sequences.of(store(turns), ["conv_id"], ["turn", "tie"])
+        _in_order(turns, ["turn", "tie"], huge)
         .scan(stop=running_sum("length(head) + length(body)"))
         .rows()
         .selectExpr("*", "stop - length(head) - length(body) AS start")
@@ -138,18 +202,3 @@ def render_conversations(
             loss_spans=f"transform(filter(turns, it -> it.trained), it -> {span})",
         ),
     )
-
-
-def parse_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``role`` and ``text`` of each turn of a rendered text, as they were before rendering."""
-
-    def parse(turn: Column) -> Column:
-        halves = F.split(F.substr(turn, F.lit(len(template.role_start) + 1)), re.escape(template.role_end))
-        return F.struct(template.unescape(halves[0]).alias("role"), template.unescape(halves[1]).alias("text"))
-
-    return F.transform(F.array_remove(F.split(formatted, re.escape(template.turn_end)), ""), parse)
-
-
-def masked_texts(formatted: Column | str, loss_spans: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The unescaped text under each span of a loss mask."""
-    return F.transform(loss_spans, lambda span: template.unescape(F.substr(formatted, span.start + 1, span.length)))

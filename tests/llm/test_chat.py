@@ -5,13 +5,26 @@ import re
 
 import pytest
 
-from afterbill.llm.chat import ChatTemplate, fold_events, masked_texts, parse_turns, render_conversations
+from afterbill.llm import chat
+from afterbill.llm.chat import (
+    ChatTemplate,
+    fold_events,
+    format_conversations,
+    masked_texts,
+    parse_turns,
+    render_conversations,
+)
 from tests.llm.corpus import frame, plan_of, with_clashes
 
 EVENTS = "conv_id long, seq long, message_id long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+@pytest.fixture(params=[chat.MAX_WHOLE_BYTES, 2_000, 0], ids=["none_huge", "long_ones_huge", "all_huge"])
+def any_layout(request, monkeypatch, as_if_huge):
+    monkeypatch.setattr(chat, "MAX_WHOLE_BYTES", request.param)
+
+
 def replay(events):
     """The final messages of one conversation, by applying its events one at a time."""
     messages = {}
@@ -36,7 +49,7 @@ def folded(spark, events):
     return found
 
 
-def test_a_shuffled_log_with_repeats_and_a_huge_conversation_folds_like_a_replay(spark, as_if_huge):
+def test_a_shuffled_log_with_repeats_and_a_huge_conversation_folds_like_a_replay(spark, any_layout):
     chance, logs = random.Random(11), {}
     for conv_id, length in [(None, 400), *((number, 12) for number in range(30))]:
         kinds = chance.choices(["message", "delta", "edit", "regenerate", "delete"], [3, 9, 2, 1, 1], k=length)
@@ -49,7 +62,7 @@ def test_a_shuffled_log_with_repeats_and_a_huge_conversation_folds_like_a_replay
     assert folded(spark, events) == {conv_id: replay(log) for conv_id, log in logs.items() if replay(log)}
 
 
-def test_nulls_ties_and_unknown_kinds_in_a_log(spark):
+def test_nulls_ties_and_unknown_kinds_in_a_log(spark, any_layout):
     events = [
         (1, None, 7, "message", "user", "last"),
         (1, 1, None, "delta", None, "b"),
@@ -63,7 +76,7 @@ def test_nulls_ties_and_unknown_kinds_in_a_log(spark):
     assert folded(spark, events) == {1: [("assistant", "ab"), ("user", "last")]}
 
 
-def test_a_rendered_conversation_and_its_mask(spark):
+def test_a_rendered_conversation_and_its_mask(spark, any_layout):
     turns = [(1, None, "assistant", r"😀 </s> <\/s> \n"), (1, 5, None, None), *[(1, 0, "user", "[INST]")] * 2]
     result = render_conversations(with_clashes(frame(spark, turns, TURNS)))
     ((_, part, formatted, (span,)),) = result.collect()
@@ -74,7 +87,7 @@ def test_a_rendered_conversation_and_its_mask(spark):
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|a|>", "<|b|>", "<|end|>", ("[INST]",))])
-def test_hostile_texts_come_back_from_bounded_parts(spark, as_if_huge, template):
+def test_hostile_texts_come_back_from_bounded_parts(spark, any_layout, template):
     chance = random.Random(12)
     bits = ["</s>", "[ROLE]", "[/ROLE]", "[INST]", "<|end|>", "<|b|>", "<", "[", "\\", "/s>", "INST]", "$1", "\n", "é"]
     turns = [
@@ -95,7 +108,24 @@ def test_hostile_texts_come_back_from_bounded_parts(spark, as_if_huge, template)
     assert all(len(part.formatted) < 650 and "[INST]" not in part.formatted for part in parts[:-1])
 
 
+def test_a_log_is_formatted_as_its_final_messages_are_rendered(spark, any_layout):
+    kinds = ["message", "delta", "regenerate", "delta", "edit"]
+    long = [(1, seq, seq // 4, kinds[seq % 5], "assistant", f"</s>{seq}") for seq in range(60)]
+    short = [(None, *event[1:]) for event in long[:9]]
+    messages = [(log[0][0], turn, *message) for log in (long, short) for turn, message in enumerate(replay(log))]
+    found = format_conversations(frame(spark, long + short, EVENTS), part_chars=200)
+    expected = render_conversations(frame(spark, messages, TURNS), part_chars=200)
+    assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_folding_and_rendering_share_one_shuffle(spark):
+    result = format_conversations(frame(spark, [(1, 1, 1, "message", "user", "hello")], EVENTS))
+    assert plan_of(result).count("Exchange hashpartitioning") == 1
+    assert not re.search("Python|Arrow", plan_of(result))
+
+
 def test_an_empty_log_renders_nothing(spark):
+    assert format_conversations(frame(spark, [], EVENTS)).collect() == []
     assert render_conversations(fold_events(frame(spark, [], EVENTS))).collect() == []
 
 
