@@ -33,6 +33,11 @@ def screen(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     Each wanted key sets one bit among ``SCREEN_WORDS`` words, and that bounds the broadcast. The more keys there
     are, the more unwanted rows pass: one in a hundred at 670,000 keys.
     """
+    return sift(rows, key, wanted)[0]
+
+
+def sift(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass ``screen``, and all others, none of which is wanted. Null is a key like any other."""
 
     def word(column: str) -> str:
         return f"pmod(shiftright(xxhash64({column}), 6), {SCREEN_WORDS})"
@@ -41,4 +46,5 @@ def screen(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         return f"shiftleft(1L, int(xxhash64({column}) & 63))"
 
     words = wanted.toDF("value").groupBy(*named(_word=word("value"))).agg(*named(_bits=f"bit_or({bit('value')})"))
-    return rows.join(F.broadcast(words), F.expr(f"{word(key)} = _word AND {bit(key)} & _bits != 0"), "left_semi")
+    is_set = F.expr(f"{word(key)} = _word AND {bit(key)} & _bits != 0")
+    return rows.join(F.broadcast(words), is_set, "left_semi"), rows.join(F.broadcast(words), is_set, "left_anti")
