@@ -49,10 +49,11 @@ def write_token_files(
     target = Folder(spark, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    order = [F.asc_nulls_last("doc_id"), F.asc("text_hash")]
+    # The partition that a row comes from spreads a flood of repeats over files, and is the same in a retried task.
+    order = [F.asc_nulls_last("doc_id"), F.asc("text_hash"), F.asc("origin")]
     ordered = (
         keyed(docs)
-        .selectExpr("doc_id", "text_hash", "make_valid_utf8(text) AS text")
+        .selectExpr("doc_id", "text_hash", "make_valid_utf8(text) AS text", "spark_partition_id() AS origin")
         .repartitionByRange(files or shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
     )

@@ -58,6 +58,13 @@ def test_documents_come_back_as_one_stream_in_order_of_id(spark, tmp_path, token
         assert read_ids(f"{folder}/{page.file}", page.offset, 1, 3).tolist() == stream[page.start + 1 : page.start + 3]
 
 
+def test_a_flood_of_one_row_is_spread_over_files(spark, tmp_path, tokenizer_file):
+    docs = spark.range(900, numPartitions=6).selectExpr("7L AS doc_id", "'again' AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file, files=3)
+    assert len(list(tmp_path.glob("*.pfor"))) == 3
+    assert sorted(row.start for row in read_token_files(spark, str(tmp_path)).collect()) == list(range(0, 1_800, 2))
+
+
 def test_damage_is_noticed_and_nothing_is_overwritten(spark, tmp_path, tokenizer_file):
     docs = frame(spark, [(1, "a few words")])
     write_token_files(docs, str(tmp_path), tokenizer_file)
