@@ -16,6 +16,7 @@ from afterbill.llm.best_fit import Placement, best_fit_decreasing
 from afterbill.llm.frames import broadcast_with_code, keyed, map_texts, store
 from afterbill.llm.tokens import Encoder
 from afterbill.llm.words import binary_array, chunks, ranges
+from afterbill.operators.sequences import Sequences, position
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 # Pieces are ranked in about so many lanes of even size, however unevenly they spread over the lengths.
@@ -78,20 +79,24 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
-    """Each piece as a ``row``, with its ``length`` and its ``rank`` from 0 among the pieces of that length.
+    """Each stored piece as a ``row``, with its ``length`` and its ``rank`` from 0 among the pieces of that length.
 
     A length has lanes in proportion to its count, so at most ``_LANES + capacity`` rows are collected.
+    Repeats of a piece share a lane. One that they flood is cut into slices by where the rows are stored.
     """
     total = max(sum(counts.values()), 1)
     lanes = ", ".join(str(counts.get(length, 0) * _LANES // total + 1) for length in range(capacity + 1))
     lane = f"pmod(xxhash64(doc_id, piece, ids_crc32), array({lanes})[int(length)])"
-    rows = pieces.selectExpr("length", f"{lane} AS lane", "struct(*) AS row")
+    stored_at = pieces.metadataColumn("_metadata")
+    copy = F.hash(stored_at.file_name, stored_at.row_index).alias("copy")
+    identity = ["doc_id", "piece", "ids_crc32"]
+    rows = pieces.select("length", *identity, copy, *named(lane=lane, row="struct(*)"))
     sizes = rows.groupBy("length", "lane").count().toArrow().sort_by("lane")
     before = sizes.to_pandas().groupby("length")["count"].cumsum() - sizes["count"].to_numpy()
     starts = pieces.sparkSession.createDataFrame(sizes.append_column("before", pa.array(before)))
-    within = "row_number() OVER (PARTITION BY length, lane ORDER BY row.doc_id, row.piece, row.ids_crc32)"
-    rows = rows.join(F.broadcast(starts), ["length", "lane"])
-    return rows.selectExpr("length", "row", f"before + {within} - 1 AS rank")
+    in_lanes = Sequences.of(rows, ["length", "lane"], [*identity, "copy"], at_most=total).scan(number=position())
+    numbered = in_lanes.rows().join(F.broadcast(starts), ["length", "lane"])
+    return numbered.selectExpr("length", "row", "before + number - 1 AS rank")
 
 
 def _cut(
