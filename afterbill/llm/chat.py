@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.llm.frames import broadcast_if_few, store
+from afterbill.llm.frames import annotate, store
 from afterbill.operators.joins import lookup
 from afterbill.operators.sequences import Sequences, position, preceding, running_max, running_sum
 
@@ -131,11 +131,11 @@ def _known_events(events: DataFrame) -> DataFrame:
 def _by_conversation(rows: DataFrame, step: Callable[..., DataFrame]) -> DataFrame:
     """Apply a step to the conversations that fit a task, each in one partition, and then to the ``huge`` ones."""
     sizes = rows.groupBy("conv_id").agg(*named(size=f"sum(coalesce(octet_length(text), 0L) + {_ROW_BYTES})"))
-    huge_ids = store(sizes.where(f"size > {MAX_WHOLE_BYTES}").select("conv_id"))
-    count = huge_ids.count()
-    matching = partial(lookup, rows, broadcast_if_few(huge_ids, count), ["conv_id"], match_nulls=True)
-    result = step(matching("left_anti").repartition("conv_id"), huge=False)
-    return result.unionByName(step(matching("left_semi"), huge=True)) if count else result
+    marks = store(sizes.where(f"size > {MAX_WHOLE_BYTES}").selectExpr("conv_id", "true AS is_huge"))
+    n_huge = marks.count()
+    marked = annotate(rows, marks, ["conv_id"], n_huge)
+    result = step(marked.where("is_huge IS NULL").repartition("conv_id"), huge=False)
+    return result.unionByName(step(marked.where("is_huge"), huge=True)) if n_huge else result
 
 
 def _in_order(rows: DataFrame, order: list[str], huge: bool) -> Sequences:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from afterbill.operators.joins import lookup
+from afterbill.operators.pruning import sift
 from afterbill.storage.scratch import materialize, write_table
 
 # A SQL literal: the pattern of a word. In Spark's patterns, only ASCII characters are white space.
@@ -74,12 +76,17 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def broadcast_if_few(table: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if their count allows it, so that joining them moves no texts.
+def annotate(rows: DataFrame, notes: DataFrame, on: list[str], count: int) -> DataFrame:
+    """Left-join wide rows to narrow ``notes`` on some of them, moving as few as possible. Null matches null.
 
-    For a table of lists, give the ``count`` of their elements. Larger tables are joined by shuffle.
+    ``count`` bounds the notes, or the elements of their lists. If it allows, they are broadcast and no row
+    moves. Otherwise a bitmap of fixed size over the first key lets the rows without a note bypass the shuffle,
+    nine in ten of them at seven million notes.
     """
-    return F.broadcast(table) if (table.count() if count is None else count) <= MAX_BROADCAST_ROWS else table
+    if count <= MAX_BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(notes), on, match_nulls=True)
+    likely, others = sift(rows, on[0], notes.select(on[0]))
+    return lookup(likely, notes, on, match_nulls=True).unionByName(others, allowMissingColumns=True)
 
 
 def broadcast_with_code(spark: SparkSession, helper: object) -> Broadcast:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
-from afterbill.llm.frames import DOC_KEY, WORD, broadcast_if_few, keyed, once, restore, store
+from afterbill.llm.frames import DOC_KEY, WORD, annotate, keyed, once, restore, store
 from afterbill.operators.joins import lookup
 
 _WHITE_SPACE = r"' \t\r\u000B\u000C'"
@@ -45,7 +45,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     doomed = store(later.selectExpr(*DOC_KEY, "explode(sequence(first_line, last_line)) AS line").distinct())
 
     cuts = doomed.groupBy(DOC_KEY).agg(*named(doomed="collect_list(line)"))
-    marked = lookup(rows, broadcast_if_few(cuts, doomed.count()), DOC_KEY, match_nulls=True)
+    marked = annotate(rows, cuts, DOC_KEY, doomed.count())
     kept = "transform(array_except(sequence(0, size(lines) - 1), doomed), line -> lines[line])"
     shortened = once(marked, lines=r"if(doomed IS NULL, NULL, split(text, '\n'))").withColumns(
         {

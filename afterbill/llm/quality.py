@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from afterbill.functions.expressions import named
-from afterbill.llm.frames import WORD, broadcast_if_few, keyed, once, restore
-from afterbill.operators.joins import lookup
+from afterbill.llm.frames import WORD, annotate, keyed, once, restore
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -43,8 +42,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15,
     gets scarce, and without any they are all 0. One n-gram per bucket is left out of the corpus's counts:
     that of the document being judged, which would otherwise count against every rare word.
     """
-    marks = trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
-    marked = lookup(keyed(docs).select("doc_id", "text"), broadcast_if_few(marks, trusted.count()), ["doc_id"])
+    marks = trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").dropna().distinct()
+    marked = annotate(keyed(docs).select("doc_id", "text"), marks, ["doc_id"], trusted.count())
     counts = (
         _with_features(marked, buckets)
         # For a plain explode, the optimizer would work the features out a second time to filter on their size.

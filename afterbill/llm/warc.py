@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from afterbill.functions.expressions import named
 from afterbill.llm.files import create_file, open_file
-from afterbill.llm.frames import broadcast_if_few, map_texts, shuffle_partitions, store
+from afterbill.llm.frames import annotate, map_texts, shuffle_partitions, store
 from afterbill.llm.warc_records import ArchiveRange, format_record
 from afterbill.llm.words import chunks
 from afterbill.operators.joins import lookup
@@ -87,7 +87,8 @@ def write_warc(
         .selectExpr(*heads.columns, "original.record_id AS original_id", "original.url AS original_url")
     )
     key = ["page_id", "digest"]
-    responses = lookup(rows, broadcast_if_few(revisits.select(key)), key, "left_anti", match_nulls=True)
+    marked = annotate(rows, revisits.selectExpr(*key, "true AS is_revisit").distinct(), key, revisits.count())
+    responses = marked.where("is_revisit IS NULL").drop("is_revisit")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = responses.unionByName(revisits, allowMissingColumns=True)

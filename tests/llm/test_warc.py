@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from afterbill.llm import frames
 from afterbill.llm.warc import read_warc, write_warc
 from afterbill.llm.warc_records import format_record
 from tests.llm.corpus import bag, collected, frame, prose, with_clashes
@@ -90,3 +91,11 @@ def test_a_broken_chain_is_reported_or_read_up_to_the_break(spark, tmp_path):
     (tmp_path / "empty.warc").touch()
     found = collected(read_warc(spark, str(tmp_path), strict=False))
     assert bag(found, "record_type", "payload") == {("metadata", b"ok"): 1}
+
+
+def test_revisits_are_found_when_they_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    rows = [(1, None, "a"), (2, None, "a"), (2, None, "a"), (2, None, "b"), (None, None, "b"), (3, None, "c")]
+    write_warc(frame(spark, rows, "page_id long, url string, html string"), str(tmp_path))
+    records = read_warc(spark, str(tmp_path)).orderBy("page_id", "record_type").select("page_id", "payload")
+    assert records.collect() == [(None, b""), (1, b"a"), (2, b"b"), (2, b""), (2, b""), (3, b"c")]
