@@ -1,13 +1,15 @@
 """The corpus operators applied, with their usual settings, to the tables of a folder.
 
 A table is ``NAME.parquet``: ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html).
+(item_id, text), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and
+``chat_events`` (conv_id, seq, message_id, kind, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbill.functions.expressions import named
+from afterbill.llm.chat import format_conversations, render_conversations
 from afterbill.llm.decontamination import find_contamination
 from afterbill.llm.frames import store
 from afterbill.llm.jaccard import jaccard_classes
@@ -117,6 +119,16 @@ def texts_without_repeated_runs(spark: SparkSession, source: str) -> DataFrame:
     return remove_repeated_runs(_texts(spark, source))
 
 
+def rendered_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation of finished turns as training text, with a loss mask over what the assistant says."""
+    return render_conversations(read_table(spark, source, "conversations"))
+
+
+def formatted_chat_logs(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation of an event log as training text with a loss mask, after all edits and regenerations."""
+    return format_conversations(read_table(spark, source, "chat_events"))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -129,6 +141,8 @@ JOBS = {
         document_toxicity,
         archived_pages,
         texts_without_repeated_runs,
+        rendered_conversations,
+        formatted_chat_logs,
     )
 }
 

@@ -3,8 +3,10 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from afterbill import Journal
 from afterbill.llm import chat
 from afterbill.llm.chat import (
     ChatTemplate,
@@ -14,7 +16,8 @@ from afterbill.llm.chat import (
     parse_turns,
     render_conversations,
 )
-from tests.llm.corpus import frame, plan_of, with_clashes
+from afterbill.llm.cli import main
+from tests.llm.corpus import frame, plan_of, table, with_clashes
 
 EVENTS = "conv_id long, seq long, message_id long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -124,6 +127,16 @@ def test_folding_and_rendering_share_one_shuffle(spark):
     assert not re.search("Python|Arrow", plan_of(result))
 
 
+@pytest.mark.parametrize("job", ["rendered_conversations", "formatted_chat_logs"])
+def test_the_command_line_formats_turns_and_logs(spark, tmp_path, job):
+    events = [(1, 1, 9, "message", "assistant", "he"), (1, 2, 9, "delta", None, "llo")]
+    pq.write_table(table(events, EVENTS), tmp_path / "chat_events.parquet")
+    pq.write_table(table([(1, 0, "assistant", "hello")], TURNS), tmp_path / "conversations.parquet")
+    main([job, str(tmp_path), str(tmp_path / "out")], spark)
+    published = spark.read.parquet(Journal(spark, tmp_path / "out").current(job))
+    assert published.collect() == [(1, 0, "[ROLE]assistant[/ROLE]hello</s>", [(22, 5)])]
+
+
 def test_an_empty_log_renders_nothing(spark):
     assert format_conversations(frame(spark, [], EVENTS)).collect() == []
     assert render_conversations(fold_events(frame(spark, [], EVENTS))).collect() == []
