@@ -19,6 +19,8 @@ from afterbill.llm.packing import cut_pieces, pack_pieces
 from afterbill.llm.quality import fit_log_ratios, judge_quality
 from afterbill.llm.tokens import tokenizer_path
 from afterbill.session import build_session
+from afterbill.storage.files import Folder
+from afterbill.storage.journal import Journal
 from afterbill.storage.scratch import scratch_folder, scratch_scope
 
 
@@ -77,13 +79,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``.
 
-    Each one's result is written as Parquet under its name, to a new ``output_dir`` or else to scratch, and read
-    back. What a stage stored on the way is removed as soon as it is done.
+    Each one's result is published as Parquet under its name, in ``output_dir`` or else in scratch, and read
+    back. What a stage stored on the way is removed as soon as it is done. A run that was stopped continues
+    after its last finished stage if it is given the same folders; one begun on another corpus folder is refused.
     """
-    folder, docs = output_dir or scratch_folder(spark), read_documents(spark, sf_dir)
+    journal, docs = Journal(spark, output_dir or scratch_folder(spark)), read_documents(spark, sf_dir)
+    source = Folder(spark, sf_dir).uri()
+    if journal.last and journal.last.notes.get("source") != source:
+        raise ValueError(f"{output_dir} holds results that do not stem from {sf_dir}")
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if not journal.newest(name):
+            with scratch_scope(), journal.new_version() as version:
+                store(stage(spark, docs, sf_dir), version.add(name))
+                version.notes["source"] = source
+        docs = spark.read.parquet(journal.current(name))
     return docs
 
 
@@ -98,6 +107,6 @@ def _restore_recounted(rows: DataFrame, docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("sf_dir", metavar="INPUT_DIR", help="folder of documents, labels and benchmark as NAME.parquet")
-    parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="new folder that gets a table per stage")
+    parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="folder that gets a table per stage, or has some")
     options = parser.parse_args()
     run(build_session(), options.sf_dir, options.output_dir)
