Count a key's members and spellings without tripling its rows

Symptom: student_key_collisions shuffled 195 MB, written and read, for 0.09 GB of input.
Evidence: Two distinct counts in one aggregate made Spark expand every row to three; its two exchanges carried 2,454,365 and 1,939,892 rows, 77 and 49 MB.
Fix: Group by key and member, then by key, with the key's few spellings as a set. Members are never gathered in one row, so a key with very many of them is still spread over the tasks.
Effect: at 1 GB of input CPU 512 -> 493 s, shuffle 2.03 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 185 MB; at 6 GB of input CPU 1587 -> 1618 s, shuffle 12.49 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 451 -> 483 s, shuffle 1.79 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 185 MB.

@@ -41,6 +41,9 @@ def student_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
 
     Such a key has several ``members``, or several ``spellings``: 'a_b' with 'c' and 'a' with 'b_c'
     give the same key.
+
+    Two distinct counts in one aggregate would shuffle every row three times over. Members, of which a key
+    can have any number, are therefore grouped first. Its few spellings travel along as a set.
     """
     tables = open_tables(spark, source)
     lines = billed_lines(tables).select(
@@ -48,14 +51,21 @@ def student_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
     )
     overrides = tables["tuition_eligibility_overrides"].selectExpr("term_code", "student_external_id AS student_id")
     uses = lines.unionByName(overrides, allowMissingColumns=True).dropna(subset=["term_code", "student_id"])
+    per_member = uses.groupBy(term_key("student_id").alias("key"), "member").agg(
+        *named(
+            # Within a key, the length of the term code tells at which of its underscores it was cut.
+            cuts="collect_set(octet_length(term_code))",
+            line_count="coalesce(sum(commits), 0)",
+            override_count="count_if(commits IS NULL)",
+        )
+    )
     counts = named(
-        # Within a key, the length of the term code tells where it was cut.
-        spellings="count(DISTINCT octet_length(term_code))",
-        members="count(DISTINCT member)",
-        line_count="coalesce(sum(commits), 0)",
-        override_count="count_if(commits IS NULL)",
+        spellings="bigint(size(array_distinct(flatten(collect_set(cuts)))))",
+        members="count(member)",
+        line_count="sum(line_count)",
+        override_count="sum(override_count)",
     )
-    return uses.groupBy(term_key("student_id").alias("key")).agg(*counts).where("spellings > 1 OR members > 1")
+    return per_member.groupBy("key").agg(*counts).where("spellings > 1 OR members > 1")
 
 
 def line_state_mismatches(spark: SparkSession, source: Source) -> DataFrame:

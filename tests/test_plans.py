@@ -160,3 +160,11 @@ def test_the_one_edit_join_shuffles_a_row_per_piece_and_rejoins_only_matches(spa
     found = within_one_edit(typed, stored, "term", "typed", "stored")
     assert found.count() == 10
     assert 0 < shuffled_rows(found) < 3.2 * 5_000
+
+
+def test_key_collisions_shuffle_a_line_twice_at_most_and_collect_no_members(spark, empty_dir, shuffled_rows):
+    columns = {name: F.col("id").cast(kind) for name, kind in SCHEMAS["legacy_line_items"].items()}
+    tables = Tables(spark, empty_dir, legacy_line_items=spark.range(1_000).withColumns(columns))
+    collisions = JOBS["student_key_collisions"](spark, tables)
+    assert 0 < shuffled_rows(collisions) <= 2 * 1_000
+    assert not re.search(r"Expand|collect_\w+\(member", plan_of(collisions))

@@ -108,6 +108,18 @@ def test_a_key_collides_through_members_or_through_where_it_is_cut(case):
     assert case.run(student_key_collisions) == rows(("T_shared", 1, 2, 3, 0), ("T_b_c", 2, 1, 1, 1))
 
 
+def test_members_and_spellings_count_once_however_they_are_paired_or_repeated(case):
+    for member in ("one", "ONE", "two", "two", "", None):
+        case.legacy_line("a_b_c", member_uuid=member)
+    case.legacy_line("b_c", term_code="T_a", member_uuid="one")
+    for _ in range(2):
+        case.override("c", term_code="T_a_b")
+        case.override("_", term_code="")
+        case.override("", term_code="_")
+        case.override("c", term_code=None)
+    assert case.run(student_key_collisions) == rows(("T_a_b_c", 3, 3, 7, 2), ("__", 2, 0, 0, 4))
+
+
 def test_the_stored_state_is_compared_with_the_last_usable_one_in_the_log(case):
     case.state(case.term_line("claimed"), "Reopened", 10)
     case.term_line("missed", state="Approved")
