Shuffle ordinary lines' state changes once for the daily counts

Symptom: daily_lines_by_state shuffled 102 MB, written and read, for 0.03 GB of input.
Evidence: The log was shuffled twice, 47 and 54 MB. The first grouping, which guards against lines stuck in a retry loop, only took 2,292,389 rows down to 2,021,117.
Fix: Find the flooding lines with a sketch of bounded size and reduce only those; all other changes go straight to the one shuffle by line. The counts do not depend on which way a line goes.
Effect: at 1 GB of input CPU 354 -> 333 s, shuffle 1.08 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.78 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 235 -> 72 MB; at 6 GB of input CPU 1056 -> 714 s, shuffle 6.57 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 4.71 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 436 -> 118 MB; with hot keys, at 1 GB of input CPU 339 -> 359 s, shuffle 0.90 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.78 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 202 -> 84 MB.

@@ -19,6 +19,9 @@ from afterbill.storage.scratch import materialize, write_table
 
 IS_FINISHED = "state IN ('Committed', 'Cancelled')"
 
+_HOT_LINES_PER_PARTITION = 16
+_MAX_HOT_LINES = 10_000
+
 
 def usable_states(states: DataFrame, *extra: str) -> DataFrame:
     """``id``, ``line_id``, ``state`` and ``set_on`` of the log rows that have all of them, repeats included."""
@@ -71,18 +74,45 @@ def state_transition_stats(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _hot_lines(states: DataFrame) -> list[int]:
+    """The lines that alone would fill about a sixteenth of a shuffle partition, or more.
+
+    A frequent-items sketch finds them without a count per line. Whatever the size of the log,
+    there are ``_MAX_HOT_LINES`` at most.
+    """
+    partitions = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(_HOT_LINES_PER_PARTITION * partitions, _MAX_HOT_LINES)
+    hot = (
+        states.agg(*named(log_rows="count(1)", busiest=f"approx_top_k(line_id, {most}, {4 * most})"))
+        .selectExpr("log_rows", "inline(busiest) AS (line_id, line_rows)")
+        .where(f"line_rows > log_rows / {most}")
+    )
+    return [line.line_id for line in hot.collect()]
+
+
 def daily_lines_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Count the lines in each state at the end of every UTC day, which shows the backlog awaiting commit.
 
     Lines are not expanded to days. Each change adds one to a state and takes one from another, and the
-    daily balances are summed up. A line is first reduced to one change per day and state, so both
-    windows are bounded by the calendar, however long a line's log is.
+    daily balances are summed up. Most lines have a few changes, which are shuffled once, by line. Only a
+    line that floods the log is first reduced to one change per day and state, so that the calendar
+    bounds its window. The counts are exact whichever way a line goes.
     """
     states = usable_states(open_tables(spark, source)["line_item_states"])
-    changes = (
-        states.groupBy("line_id", utc_date("set_on").alias("as_of"), "state")
+    is_hot = F.col("line_id").isin(_hot_lines(states))
+    reduced = (
+        states.where(is_hot)
+        .groupBy("line_id", utc_date("set_on"), "state")
         .agg(*named(last="max(struct(set_on, id))"))
-        .selectExpr("as_of", "state", "lag(state) OVER (PARTITION BY line_id ORDER BY last) AS left_state")
+        .select("line_id", "state", "last.*")
+    )
+    changes = (
+        states.where(~is_hot)
+        .unionByName(reduced)
+        # These rows compress well. Without a count, adaptive execution would merge partitions into larger sorts.
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "line_id")
+        .selectExpr("set_on", "state", "lag(state) OVER (PARTITION BY line_id ORDER BY set_on, id) AS left_state")
+        .withColumn("as_of", utc_date("set_on"))
     )
     balances = materialize(
         changes.selectExpr("as_of", "stack(2, state, 1, left_state, -1) AS (state, change)")

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from afterbill.plans.history import states
 from afterbill.plans.history.decisions import decision_changes_after_commit, member_employer_history
 from afterbill.plans.history.overrides import late_key_timelines, line_state_at_override, recommits_after_override
 from afterbill.plans.history.states import (
@@ -52,6 +53,15 @@ def test_every_day_has_a_count_for_every_state(log):
     assert log.run(daily_lines_by_state) == rows(*expected)
 
 
+@pytest.mark.parametrize("hot", [[], [1], [1, 2]])
+def test_daily_counts_do_not_depend_on_which_lines_are_taken_for_hot(log, monkeypatch, hot):
+    monkeypatch.setattr(states, "_hot_lines", lambda _: hot)
+    log.state(2, "", 1.25)
+    counts = {"Created": [1, 2, 2, 1], "On Hold": [0, 0, 0, 0], "": [0, 0, 0, 0], "Committed": [0, 0, 0, 1]}
+    expected = [(date(2024, 1, day), state, n) for state, days in counts.items() for day, n in enumerate(days, 1)]
+    assert log.run(daily_lines_by_state) == rows(*expected)
+
+
 def test_the_current_state_is_the_last_by_time_and_id(log):
     assert log.run(stream_current_line_state) == rows(
         (1, "Committed", 3, 4, 1, 3, 3), (2, "Created", 1.5, 2, 0, None, None)

@@ -168,3 +168,16 @@ def test_key_collisions_shuffle_a_line_twice_at_most_and_collect_no_members(spar
     collisions = JOBS["student_key_collisions"](spark, tables)
     assert 0 < shuffled_rows(collisions) <= 2 * 1_000
     assert not re.search(r"Expand|collect_\w+\(member", plan_of(collisions))
+
+
+def test_daily_counts_shuffle_ordinary_changes_once_and_reduce_a_flood_first(spark, shuffled_rows):
+    log = spark.range(20_000, numPartitions=4).selectExpr(
+        "id",
+        "least(id div 4, 2500) AS student_term_line_item_id",
+        "string(id % 4) AS name",
+        "timestamp_seconds(id) AS set_on",
+        "timestamp_seconds(id) AS synced_at",
+    )
+    counts = JOBS["daily_lines_by_state"](spark, Tables(spark, line_item_states=log))
+    assert dict(counts.select("state", "line_count").collect()) == {"0": 0, "1": 0, "2": 0, "3": 2_501}
+    assert 0 < shuffled_rows(counts) < 1.1 * 10_000
